@@ -57,12 +57,13 @@ class Timeline:
         Keys may be null; order columns may not. Without keys, the whole table is one timeline.
         """
         key_hash, position = F.xxhash64(F.lit(0), *keys), F.struct(*order)
-        cuts = _sample_cuts(rows.select(key_hash.alias("_hash"), position.alias("_position"))).toArrow()
+        sampled = _sample_cuts(rows.select(key_hash.alias("_hash"), position.alias("_position")))
+        cuts = sampled.toArrow()
         if cuts.num_rows == 0:
             return cls(rows, keys, order)
 
         # At most 2 * MAX_SLICES cuts, whatever the size of the table.
-        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(cuts))
+        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(cuts, sampled.schema))
         sliced = rows.join(hot_keys, key_hash == F.col("_hash"), "left")
         sliced = sliced.withColumn("_slice", F.when(F.col("_hash").isNotNull(), 0))
         most_cuts = max(len(key_cuts) for key_cuts in cuts["_cuts"])

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.functions.counters import COUNTERS, counts, sums
+from adstrata.functions.counters import COUNTERS, counts, row_count, sums
 from adstrata.operators.routing import goes_to, rows_to_route
 from adstrata.schemas import EVENT_LAYERS, SILVER, Table
-from adstrata.sources.snapshot import empty_warehouse, read_tables
+from adstrata.sources.snapshot import empty_warehouse, read_table, read_tables
 from adstrata.sources.warehouse import Warehouse
 
 # `merge_action` says what the latest merge did to the row.
@@ -18,7 +18,8 @@ _LAST_INCREMENT = "advertiser_counters:increment"
 
 
 def advertiser_counters(events: DataFrame) -> DataFrame:
-    return events.groupBy("advertiser").agg(*counts(COUNTERS))
+    """The event, gender and income counters of each advertiser, from one aggregate."""
+    return events.groupBy("advertiser").agg(row_count(), *counts(COUNTERS))
 
 
 def merge_counters(warehouse: Warehouse, events: DataFrame, increment_number: int) -> DataFrame:
@@ -38,6 +39,11 @@ def merge_counters(warehouse: Warehouse, events: DataFrame, increment_number: in
         return tx.read(ADVERTISER_COUNTERS)
 
 
+def gold_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counts behind each advertiser's gold ratios, which tell how much weight a ratio deserves."""
+    return advertiser_counters(read_table(spark, sf_dir, SILVER))
+
+
 def merge_advertiser_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store silver's counters, then upsert the rows that routing would add to silver."""
     bronze, silver, silver_nok = read_tables(spark, sf_dir, *EVENT_LAYERS)

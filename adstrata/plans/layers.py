@@ -19,7 +19,12 @@ def attach_layer(warehouse: Warehouse, table: Table, path: str) -> None:
     """Take over existing Parquet data as part of a layer. New events get ids above all of its ids."""
     with warehouse.transaction() as tx:
         tx.attach(table, path)
-        tx.marks[LAST_ID] = max(_highest_stored_id(tx), tx.marks.get(LAST_ID, 0))
+        reserve_stored_ids(tx)
+
+
+def reserve_stored_ids(tx: Transaction) -> None:
+    """Make new ids start above those of rows that were numbered elsewhere."""
+    tx.marks[LAST_ID] = max(_highest_stored_id(tx), tx.marks.get(LAST_ID, 0))
 
 
 def last_id(tx: Transaction) -> int:

@@ -14,5 +14,5 @@ SELECT advertiser,
         GROUP BY campaign ORDER BY count(*) DESC, campaign LIMIT 1)::VARCHAR AS campaign_most_engaged
 FROM (
     SELECT *, a + b + c + d + e AS banded, (advertiser IS NOT NULL)::INTEGER AS named
-    FROM {{advertiser_counters}} AS counters(advertiser, n, shown, clicks, sales, men, women, a, b, c, d, e)
+    FROM {{gold_counters}} AS counters(advertiser, n, shown, clicks, sales, men, women, a, b, c, d, e)
 ) AS counted

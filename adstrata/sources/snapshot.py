@@ -1,4 +1,7 @@
-"""A snapshot folder (`sf_dir`): one `<table>.parquet` file or folder per table, which is only ever read."""
+"""The input of a named query: the folder `sf_dir`, which is only ever read.
+
+It is either a snapshot, with one `<table>.parquet` file or folder per table, or the root of a warehouse.
+"""
 
 import posixpath
 
@@ -8,20 +11,24 @@ from adstrata.schemas import Table
 from adstrata.session import scratch_folder
 from adstrata.sources.warehouse import Warehouse
 
+FILES_PER_BATCH = 10_000
+
 
 def table_path(sf_dir: str, table: Table) -> str:
     return posixpath.join(sf_dir, f"{table.name}.parquet")
 
 
 def read_table(spark: SparkSession, sf_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(table_path(sf_dir, table))
+    return read_tables(spark, sf_dir, table)[0]
 
 
 def read_tables(spark: SparkSession, sf_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, sf_dir, table) for table in tables]
+    """The tables as of one moment."""
+    paths = _data_paths(spark, sf_dir, tables)
+    return [spark.read.schema(table.ddl).parquet(*paths[table.name]) for table in tables]
 
 
-def stream_files(spark: SparkSession, path: str, table: Table, files_per_batch: int = 10_000) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream a Parquet file, or a folder into which Parquet files keep arriving, from its oldest file."""
     parent, name = posixpath.split(path.rstrip("/"))
     # The file source takes a single file only in the form of a glob.
@@ -34,13 +41,20 @@ def stream_table(spark: SparkSession, sf_dir: str, table: Table) -> DataFrame:
 
 
 def working_copy(spark: SparkSession, sf_dir: str, *tables: Table) -> Warehouse:
-    """A new warehouse that starts out with the given tables. Changing it leaves the snapshot as it is."""
-    warehouse = empty_warehouse(spark)
+    """A new warehouse that starts out with the given tables. Changing it leaves `sf_dir` as it is."""
+    warehouse, paths = empty_warehouse(spark), _data_paths(spark, sf_dir, tables)
     with warehouse.transaction() as tx:
         for table in tables:
-            tx.attach(table, table_path(sf_dir, table))
+            for path in paths[table.name]:
+                tx.attach(table, path)
     return warehouse
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
+
+
+def _data_paths(spark: SparkSession, sf_dir: str, tables: tuple[Table, ...]) -> dict[str, list[str]]:
+    warehouse = Warehouse(spark, sf_dir)
+    published = {name: list(map(warehouse.locate, folders)) for name, folders in warehouse.latest().folders.items()}
+    return {table.name: published.get(table.name, [table_path(sf_dir, table)]) for table in tables}

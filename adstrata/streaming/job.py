@@ -52,12 +52,13 @@ class StreamJob:
             query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             mark = f"{self.name}:{query_id}"
             with warehouse.transaction() as tx:
-                if number > tx.marks.get(mark, -1):
-                    self.apply(tx, Batch(rows, query_id, number))
-                    tx.marks[mark] = number
-                else:
+                if number <= tx.marks.get(mark, -1):
                     # Stateful operators save their state only when the batch is computed.
                     rows.write.format("noop").mode("append").save()
+                    return
+                self.apply(tx, Batch(rows, query_id, number))
+                if tx.has_changes:
+                    tx.marks[mark] = number
 
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit)

@@ -16,12 +16,13 @@ from adstrata.operators.gold import (
 from adstrata.operators.joins import matching
 from adstrata.operators.routing import both_targets
 from adstrata.plans.route import append_routed
-from adstrata.schemas import BRONZE, GOLD, ROUTED_FIELDS, SILVER, SILVER_NOK, Table
+from adstrata.schemas import AD_EVENTS, BRONZE, GOLD, ROUTED_FIELDS, SILVER, SILVER_NOK, Table
 from adstrata.session import cached
 from adstrata.sources.snapshot import empty_warehouse, stream_table
 from adstrata.sources.warehouse import Transaction
 from adstrata.streaming.changelog import ChangeLog
-from adstrata.streaming.job import Batch, StreamJob
+from adstrata.streaming.ingest import ingest_job
+from adstrata.streaming.job import Batch, StreamJob, following
 
 GOLD_TALLIES = ChangeLog(
     Table(
@@ -75,3 +76,11 @@ def stream_live_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold as it stands after all of silver has been streamed into it."""
     warehouse = live_gold_job(stream_table(spark, sf_dir, SILVER)).drain(empty_warehouse(spark))
     return from_stored(warehouse.read(GOLD))
+
+
+def stream_topic_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold from three chained streams, each following the layer that the one before it appends to."""
+    warehouse = ingest_job(stream_table(spark, sf_dir, AD_EVENTS)).drain(empty_warehouse(spark))
+    following(warehouse, BRONZE, routing_job).drain(warehouse)
+    following(warehouse, SILVER, live_gold_job).drain(warehouse)
+    return from_stored(warehouse.read(GOLD))

@@ -26,6 +26,11 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 
 
+def column(rows: DataFrame, name: str) -> list:
+    """The values of one column, sorted."""
+    return sorted(row[0] for row in rows.select(name).collect())
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"rows on one side only: {list(set(actual) ^ set(expected))[:5]}"
     for got, wanted in zip(actual, expected, strict=True):
