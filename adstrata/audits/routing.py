@@ -1,14 +1,15 @@
 """Audits of routing: what waits, what would collide, what went astray, and how long it took."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
-from adstrata.functions.quality import is_rejected, target_table
+from adstrata.functions.quality import is_rejected
 from adstrata.functions.times import HOUR, TEN_MINUTES, floor_time, next_tick, seconds_between
+from adstrata.operators.ids import compare_ids
 from adstrata.operators.quantiles import exact_percentiles
-from adstrata.operators.routing import as_routed, both_targets, pending, routed_near
-from adstrata.schemas import BRONZE, EVENT_LAYERS, ROUTED_FIELDS, SILVER, SILVER_NOK, Table
+from adstrata.operators.routing import as_routed, pending, routed_near
+from adstrata.schemas import BRONZE, EVENT_LAYERS, ROUTED_FIELDS
 from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table, read_tables
 
@@ -29,22 +30,14 @@ def backlog_by_run(bronze: DataFrame) -> DataFrame:
 
 def id_conflicts(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
     """The ids in at least two of three places: pending in bronze, in silver, in silver_nok."""
-
-    def names(column: str, table: Table) -> Column:
-        return F.some(F.col(column).eqNullSafe(table.name))
-
-    waiting = pending(bronze).select("id", target_table().alias("bound_for"))
-    places = both_targets(silver, silver_nok).select("id", "target_table")
-    in_silver, in_silver_nok = names("target_table", SILVER), names("target_table", SILVER_NOK)
-    blocked = in_silver & names("bound_for", SILVER) | in_silver_nok & names("bound_for", SILVER_NOK)
-    per_id = places.unionByName(waiting, allowMissingColumns=True).groupBy("id")
-    found = per_id.agg(
-        (F.count("bound_for") > 0).alias("is_pending"),
-        in_silver.alias("in_silver"),
-        in_silver_nok.alias("in_silver_nok"),
-        blocked.alias("blocks_insert"),
+    found = compare_ids(
+        "(is_pending & (in_silver | in_silver_nok)) | (in_silver & in_silver_nok)",
+        pending(bronze).select("id", F.lit(True).alias("is_pending"), is_rejected().alias("rejected")),
+        silver.selectExpr("id", "true AS in_silver"),
+        silver_nok.selectExpr("id", "true AS in_silver_nok"),
     )
-    return found.where("int(is_pending) + int(in_silver) + int(in_silver_nok) > 1")
+    blocked = F.expr("is_pending AND if(rejected, in_silver_nok, in_silver)")
+    return found.withColumn("blocks_insert", blocked).drop("rejected")
 
 
 def routing_findings(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> DataFrame:

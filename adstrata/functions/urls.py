@@ -11,4 +11,5 @@ def page_of(url: Column | str) -> Column:
 
 def section_of(url: Column | str) -> Column:
     """The text between a URL's leading slash and the next one, which may be empty; null without both."""
-    return F.btrim(F.regexp_substr(url, F.lit("^/[^/]*/")), F.lit("/"))
+    has_section = F.startswith(url, F.lit("/")) & (F.locate("/", url, 2) > 0)
+    return F.when(has_section, F.substring_index(F.substring_index(url, "/", 2), "/", -1))

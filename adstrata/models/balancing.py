@@ -1,12 +1,16 @@
-"""Weighting each advertiser's traffic to the overall gender and income mix, by raking."""
+"""Weighting each advertiser's traffic to the overall gender and income mix, by raking.
 
-from collections import Counter
-from collections.abc import Mapping
+A row's weight is a factor for its gender times a factor for its income. An advertiser has ten counts and
+seven factors, so it is raked inside its own row, with no shuffle per pass.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.functions.counters import row_count, sums
+from adstrata.functions.counters import sums
+from adstrata.functions.numbers import ratio
 from adstrata.schemas import SILVER
 from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table
@@ -14,26 +18,31 @@ from adstrata.vocabulary import GENDERS, INCOME_BANDS
 
 RAKING_PASSES = 20
 
+# The names of the ten counts: one line per gender, one place per income band.
+_BY_GENDER = [[f"rows_{line}_{place}" for place in range(len(INCOME_BANDS))] for line in range(len(GENDERS))]
+_BY_INCOME = list(zip(*_BY_GENDER, strict=True))
+_CELLS = {name: (line, place) for line, names in enumerate(_BY_GENDER) for place, name in enumerate(names)}
+
 
 def raked_weights(silver: DataFrame, passes: int = RAKING_PASSES) -> DataFrame:
-    """The `weight` of a row per advertiser, gender and income, after fitting both margins in turn.
-
-    An advertiser has at most ten such cells. They are raked inside its own row, with no shuffle per pass.
-    """
-    described = silver.where(F.col("gender").isin(*GENDERS) & F.col("income").isin(*INCOME_BANDS))
-    cells = materialize(described.dropna(subset="advertiser").groupBy("advertiser", "gender", "income").agg(row_count()))
-    targets = _overall_shares(cells)
-
-    cell = F.struct("gender", "income", "row_count", F.lit(1.0).alias("weight"))
-    advertisers = cells.groupBy("advertiser").agg(
-        F.sort_array(F.collect_list(cell)).alias("cells"), F.sum("row_count").alias("size")
-    )
-    raked = F.aggregate(
-        F.sequence(F.lit(1), F.lit(passes)),
-        F.col("cells").cast("array<struct<gender string, income string, row_count bigint, weight double>>"),
-        lambda so_far, _: _fit_margin(_fit_margin(so_far, "gender", targets), "income", targets),
-    )
-    return advertisers.select("advertiser", F.inline(raked))
+    """The `weight` of a row per advertiser, gender and income, after fitting both margins in turn."""
+    advertisers = materialize(_cell_counts(silver))
+    overall = advertisers.agg(*sums(_CELLS)).first()
+    margins = F.flatten(F.array_repeat(F.array(_margin(_BY_GENDER, overall), _margin(_BY_INCOME, overall)), passes))
+    ones = F.array_repeat(F.lit(1.0), len(INCOME_BANDS)).cast("array<double>")
+    factors = F.aggregate(margins, F.struct(ones.alias("earlier"), ones.alias("latest")), _fit_margin)
+
+    cells = [
+        F.struct(
+            F.lit(GENDERS[line]).alias("gender"),
+            F.lit(INCOME_BANDS[place]).alias("income"),
+            F.col(name).alias("row_count"),
+            F.expr(f"factors.earlier[{line}] * factors.latest[{place}] AS weight"),
+        )
+        for name, (line, place) in _CELLS.items()
+    ]
+    raked = advertisers.withColumn("factors", factors).select("advertiser", F.inline(F.array(*cells)))
+    return raked.where(F.col("row_count") > 0)
 
 
 def audience_balancing_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,23 +50,30 @@ def audience_balancing_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     return raked_weights(read_table(spark, sf_dir, SILVER))
 
 
-def _overall_shares(cells: DataFrame) -> dict[str, float]:
-    """Each gender's and each income band's share of all rows."""
-    ten_cells = cells.groupBy("gender", "income").agg(*sums(["row_count"])).collect()
-    rows_with = Counter()
-    for gender, income, count in ten_cells:
-        rows_with.update({gender: count, income: count})
-    all_rows = max(sum(cell["row_count"] for cell in ten_cells), 1)
-    return {value: rows_with[value] / all_rows for value in (*GENDERS, *INCOME_BANDS)}
+def _cell_counts(silver: DataFrame) -> DataFrame:
+    """Each advertiser's ten counts, and their sum as its `size`."""
+    counted = [
+        F.count_if((F.col("gender") == GENDERS[line]) & (F.col("income") == INCOME_BANDS[place])).alias(name)
+        for name, (line, place) in _CELLS.items()
+    ]
+    advertisers = silver.dropna(subset="advertiser").groupBy("advertiser").agg(*counted)
+    return advertisers.withColumn("size", F.expr(" + ".join(_CELLS)))
+
+
+def _margin(counts_by_value: Sequence[Sequence[str]], overall: Row) -> Column:
+    """For each gender, or each income: its `counts` along the other field, and the rows it should weigh."""
+    values = []
+    for names in counts_by_value:
+        share = sum(overall[name] for name in names) / max(sum(overall), 1)
+        values.append(F.struct(F.array(*names).alias("counts"), (F.col("size") * share).alias("target")))
+    return F.array(*values)
 
 
-def _fit_margin(cells: Column, field: str, targets: Mapping[str, float]) -> Column:
-    """Scale the cells that agree in `field`, so that their weighted rows make up that value's target."""
-    target = F.create_map(*[F.lit(part) for pair in targets.items() for part in pair])
+def _fit_margin(factors: Column, margin: Column) -> Column:
+    """Find the factors that make `margin` meet its targets, given the `latest` ones of the other field."""
 
-    def scaled(cell: Column) -> Column:
-        peers = F.filter(cells, lambda other: other[field] == cell[field])
-        mass = F.aggregate(peers, F.lit(0.0), lambda total, peer: total + peer["row_count"] * peer["weight"])
-        return cell.withField("weight", cell["weight"] * (target[cell[field]] * F.col("size") / mass))
+    def fitted(value: Column) -> Column:
+        weighted = F.zip_with(value["counts"], factors["latest"], lambda count, factor: count * F.zeroifnull(factor))
+        return ratio(value["target"], F.aggregate(weighted, F.lit(0.0), lambda total, rows: total + rows))
 
-    return F.transform(cells, scaled)
+    return F.struct(factors["latest"].alias("earlier"), F.transform(margin, fitted).alias("latest"))

@@ -14,7 +14,7 @@ from adstrata.functions.times import DAY, at_most_apart, moment
 from adstrata.functions.urls import page_of, section_of
 from adstrata.operators.timeline import Timeline, lowest
 from adstrata.schemas import SILVER
-from adstrata.session import cached, scratch_folder
+from adstrata.session import cached, materialize, scratch_folder
 from adstrata.sources.snapshot import read_table
 from adstrata.vocabulary import CLICK, CONVERSION, IMPRESSION
 
@@ -56,7 +56,8 @@ def score(model: PipelineModel, events: DataFrame, column: str) -> DataFrame:
 
 def label_clicks(silver: DataFrame) -> DataFrame:
     """The dated impressions and clicks, with `is_click`."""
-    return silver.where(is_event(IMPRESSION, CLICK)).dropna(subset="cleaning_time").withColumn("is_click", is_event(CLICK))
+    dated = silver.where(is_event(IMPRESSION, CLICK)).dropna(subset="cleaning_time")
+    return dated.withColumn("is_click", is_event(CLICK))
 
 
 def label_conversions(silver: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def label_conversions(silver: DataFrame) -> DataFrame:
     keys, time = ["user_id", "advertiser"], F.col("cleaning_time")
     steps = silver.where(is_event(CLICK, CONVERSION)).dropna(subset=[*keys, "cleaning_time"])
     # A conversion of the same routing run counts, so conversions sort after clicks.
-    timeline = Timeline.of(steps.withColumn("converts", is_event(CONVERSION)), keys, ["cleaning_time", "converts", "id"])
+    order = ["cleaning_time", "converts", "id"]
+    timeline = Timeline.of(steps.withColumn("converts", is_event(CONVERSION)), keys, order)
     ordered = timeline.looking_ahead(next_conversion=lowest(F.when(F.col("converts"), time))).rows
     converted = at_most_apart(time, F.col("next_conversion"), CONVERSION_WINDOW)
     return ordered.where(~F.col("converts")).select(*silver.columns, converted.alias("converted"))
@@ -87,7 +89,7 @@ def conversion_model(
 
     Training stops a day earlier, so that no label it uses depends on the time being predicted.
     """
-    clicks, time = label_conversions(read_table(spark, sf_dir, SILVER)), F.col("cleaning_time")
+    clicks, time = materialize(label_conversions(read_table(spark, sf_dir, SILVER))), F.col("cleaning_time")
     settled = clicks.where(time < moment(since - CONVERSION_WINDOW))
     model = train(settled, "converted", model_path or scratch_folder(spark, "model"))
     scored = score(model, clicks.where(time >= moment(since)), "conversion_probability")

@@ -1,4 +1,6 @@
-"""Graph algorithms as rounds of joins, with the lineage cut in the shared folder after each round."""
+"""Graph algorithms as repeated joins, with the lineage cut in the shared folder as they go."""
+
+import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -6,18 +8,20 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
 from adstrata.operators.joins import join_summary
-from adstrata.session import materialize
+from adstrata.session import cached, materialize, settings, task_count
 
 EDGES_PER_LANE = 100_000
-STEPS_PER_ROUND = 12
-MAX_ROUNDS = 100
+STEPS_PER_SWEEP = 12
+MAX_SWEEPS = 100
+MIN_LINKS_PER_TASK = 25_000
+MAX_LINKS_PER_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between `node` and `other`: each `node` with a neighbour, and its `component`'s smallest node.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), so a chain of n nodes takes about log n rounds instead of n.
+    and Beyond" (2014), so a chain of n nodes takes about log n passes instead of n.
     """
     node, other = F.col("node"), F.col("other")
     downhill = materialize(_downhill(edges, node, other).distinct())
@@ -38,14 +42,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     which also covers the jumps from nodes without edges. The `residual` is what has yet to be passed on.
     Once it is below `tolerance` everywhere, so is the relative error of every node's visits.
     """
-    state, links = _prepare_walk(nodes, edges, damping)
-    for _ in range(MAX_ROUNDS):
-        state = _extrapolate(materialize(_walk(state, links)))
-        visits = F.col("visits") + F.col("residual")
-        total, worst = state.agg(F.sum(visits), F.max(F.abs("residual"))).first()
-        if total is None or worst < tolerance:
-            return state.select("node", (visits / total).alias("rank"))
-    raise RuntimeError(f"the ranks did not settle within {MAX_ROUNDS} rounds")
+    spark, links = nodes.sparkSession, materialize(_links(nodes, edges, damping))
+    size = links.count()
+    tasks = max(1, min(task_count(spark), size // MIN_LINKS_PER_TASK), math.ceil(size / MAX_LINKS_PER_TASK))
+    # A step's sums arrive partitioned like the cached links, so it takes one shuffle and the links never
+    # move. Adaptive execution would merge partitions and so undo that.
+    fixed_partitions = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with settings(spark, fixed_partitions), cached(links.repartition("node", "lane")) as placed_links:
+        state = links.where("share IS NULL").selectExpr("node", "lane", "0D AS visits", "double(lane = 0) AS residual")
+        for _ in range(MAX_SWEEPS):
+            state = _extrapolate(materialize(_walk(state, placed_links)))
+            visits = F.when(F.col("lane") == 0, F.col("visits") + F.col("residual"))
+            total, worst = state.agg(F.sum(visits), F.max(F.abs("residual"))).first()
+            if total is None or worst < tolerance:
+                return state.where("lane = 0").select("node", (visits / total).alias("rank"))
+    raise RuntimeError(f"the ranks did not settle within {MAX_SWEEPS * STEPS_PER_SWEEP} steps")
 
 
 def _either(*pairs: tuple[Column, Column]) -> Column:
@@ -71,46 +82,46 @@ def _is_star_forest(downhill: DataFrame) -> bool:
     return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
 
 
-def _prepare_walk(nodes: DataFrame, edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
-    """The starting state, and the links that pass it on.
+def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` that each `node` and `lane` passes on to a `target` and `target_lane`.
 
-    The edges of a hub are dealt over several lanes, so that no join key is hot. Each node also gets a
-    link to itself without a `share`, which carries its earlier values through a step.
+    Lane 0 is the node itself. A hub first hands its visits to further lanes, each of which serves a part
+    of its edges, so that no join key is hot. Every lane also has a link to itself without a share, which
+    carries its earlier values through a step.
     """
-    sources = edges.groupBy("source").agg(
-        F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes")
-    )
+    lanes = F.when(F.count("*") > EDGES_PER_LANE, F.ceil(F.count("*") / EDGES_PER_LANE).cast("int"))
+    sources = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"), lanes.alias("lanes"))
     moves = join_summary(edges, sources, ["source"]).select(
         F.col("source").alias("node"),
-        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
+        F.coalesce(F.pmod(F.hash("target"), "lanes") + 1, F.lit(0)).alias("lane"),
         "target",
+        F.lit(0).alias("target_lane"),
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
-    stays = nodes.select("node", F.lit(0).alias("lane"), F.col("node").alias("target"))
-    start = nodes.join(sources, F.col("node") == F.col("source"), "left").select(
-        "node", F.coalesce("lanes", F.lit(1)).alias("lanes"), F.lit(0.0).alias("visits"), F.lit(1.0).alias("residual")
-    )
-    return start, materialize(moves.unionByName(stays, allowMissingColumns=True))
+    hub_lanes = sources.selectExpr("source AS node", "explode(sequence(1, lanes)) AS lane")
+    handovers = hub_lanes.selectExpr("node", "0 AS lane", "node AS target", "lane AS target_lane", "1D AS share")
+    all_lanes = nodes.selectExpr("node", "0 AS lane").union(hub_lanes)
+    stays = all_lanes.selectExpr("*", "node AS target", "lane AS target_lane", "NULL AS share")
+    return moves.unionByName(handovers).unionByName(stays)
 
 
 def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Pass the residual on for one round, with a column for what arrives at each step."""
-    for step in range(STEPS_PER_ROUND):
+    """Pass the residual on for one sweep, with a column for what arrives at each step."""
+    targets = [F.col("target").alias("node"), F.col("target_lane").alias("lane")]
+    for step in range(STEPS_PER_SWEEP):
         state = state.withColumnRenamed("residual", f"step_{step}")
-        stays = F.col("share").isNull()
-        carried = [F.max(F.when(stays, F.col(name))).alias(name) for name in state.columns if name != "node"]
-        arriving = F.coalesce(F.sum(F.col("share") * F.col(f"step_{step}")), F.lit(0.0)).alias("residual")
-        per_lane = state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        state = per_lane.join(links, ["node", "lane"]).groupBy(F.col("target").alias("node")).agg(*carried, arriving)
-    return state.withColumnRenamed("residual", f"step_{STEPS_PER_ROUND}")
+        carried = [F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in state.columns[2:]]
+        arriving = F.expr(f"sum(coalesce(share, 0) * step_{step}) AS residual")
+        state = links.join(state.hint("shuffle_hash"), ["node", "lane"]).groupBy(*targets).agg(*carried, arriving)
+    return state.withColumnRenamed("residual", f"step_{STEPS_PER_SWEEP}")
 
 
 def _extrapolate(walked: DataFrame) -> DataFrame:
-    """Mix the round's steps so that the residual is smallest (reduced rank extrapolation).
+    """Mix the sweep's steps so that the residual is smallest (reduced rank extrapolation).
 
     This removes the slow parts of the error and saves about two thirds of the steps.
     """
-    steps = [f"step_{step}" for step in range(STEPS_PER_ROUND + 1)]
+    steps = [f"step_{step}" for step in range(STEPS_PER_SWEEP + 1)]
     scaled = walked.selectExpr(*steps, f"greatest(visits + {' + '.join(steps)}, 1) AS scale")
     lines = scaled.select("*", F.posexplode(F.array(*steps)).alias("line", "factor")).groupBy("line")
     products = lines.agg(F.array(*[F.expr(f"sum(factor * {step} / scale)") for step in steps])).collect()
@@ -129,4 +140,4 @@ def _extrapolate(walked: DataFrame) -> DataFrame:
         return sum(F.col(step) * float(weight) for step, weight in zip(steps, weights, strict=True))
 
     visits = F.col("visits") + weighted(1 - mix.cumsum())
-    return walked.select("node", "lanes", visits.alias("visits"), weighted(mix).alias("residual"))
+    return walked.select("node", "lane", visits.alias("visits"), weighted(mix).alias("residual"))

@@ -1,6 +1,7 @@
-"""Giving events ids and checking that ids are unique, without a central sequence."""
+"""Giving events ids without a central sequence, checking that they are unique, and comparing sets of them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +35,20 @@ def with_serial_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFr
 def duplicate_ids(rows: DataFrame) -> DataFrame:
     """The ids that stand in more than one row, with their `row_count`."""
     return rows.groupBy("id").agg(row_count()).where(F.col("row_count") > 1)
+
+
+def compare_ids(condition: str, *tables: DataFrame) -> DataFrame:
+    """The ids that meet a condition on the sets they are in, with a boolean column for each set.
+
+    Each table has an `id` and boolean columns, which name sets and put the id into them. `condition`
+    combines those names with `&`, `|` and `~`, and must require membership of some set.
+
+    Every 64 neighbouring ids travel as the bits of one number. Ids are nearly serial, so this shuffles
+    a small fraction of the rows that a join by id would.
+    """
+    members = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+    sets = [name for name in members.columns if name != "id"]
+    bitmaps = [F.expr(f"bit_or(if({name}, shiftleft(1L, int(id & 63)), 0L)) AS {name}") for name in sets]
+    blocks = members.groupBy(F.shiftright("id", 6).alias("block")).agg(*bitmaps).withColumn("met", F.expr(condition))
+    bits = blocks.where("met != 0").selectExpr("*", "explode(sequence(0, 63)) AS bit").where("getbit(met, bit) = 1")
+    return bits.selectExpr("block * 64 + bit AS id", *[f"getbit({name}, bit) = 1 AS {name}" for name in sets])

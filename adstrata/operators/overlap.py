@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
+from adstrata.operators.joins import join_summary
 from adstrata.session import task_count
 
 TILE_SIZE = 256
@@ -30,3 +31,16 @@ def shared_users(audiences: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     cells = rows.select("advertiser_a", F.explode("partners").alias("advertiser_b"))
     ordered = cells.where(F.col("advertiser_a") < F.col("advertiser_b"))
     return ordered.groupBy("advertiser_a", "advertiser_b").agg(row_count("shared_users"))
+
+
+def rarest_users(samples: DataFrame, min_share: float) -> DataFrame:
+    """Each advertiser's bounded sample of users, less those who occur with the most advertisers.
+
+    Two samples that have at least `min_share` of each in common still meet in what is left. This is the
+    prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
+    """
+    spread = join_summary(samples, samples.groupBy("user_id").agg(row_count("advertisers")), ["user_id"])
+    advertiser = Window.partitionBy("advertiser")
+    commonest_first = F.row_number().over(advertiser.orderBy(F.desc("advertisers"), "user_id"))
+    ranked = spread.withColumn("share", commonest_first / F.count("*").over(advertiser))
+    return ranked.where(F.col("share") >= min_share).select("advertiser", "user_id")

@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.quality import any_too_long, is_pending, location, target_table
+from adstrata.operators.ids import compare_ids
 from adstrata.operators.joins import value_range
-from adstrata.schemas import ROUTED_FIELDS, ROUTING_QUARANTINE, SILVER, SILVER_NOK, Table
+from adstrata.schemas import ROUTED_FIELDS, SILVER, SILVER_NOK
+from adstrata.session import materialize
+
+TOO_LONG = "too_long_for_"
 
 
 def pending(bronze: DataFrame) -> DataFrame:
@@ -35,13 +39,25 @@ def routed_near(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) ->
     return both_targets(silver, silver_nok).where(F.col("id").between(*value_range(bronze, "id")))
 
 
+def routed_ids(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
+    """The ids of `routed_near`, as the set `routed` for `compare_ids`."""
+    return routed_near(bronze, silver, silver_nok).selectExpr("id", "true AS routed")
+
+
 def rows_to_route(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
-    """`as_routed` for the pending rows whose id stands in neither target yet."""
+    """`as_routed` for the pending rows whose id stands in neither target yet.
+
+    Normally all pending ids are newer than the stored ones, and no join is needed. Otherwise the ids
+    in both are found first. If those turn out to be few, Spark broadcasts them and no event is shuffled.
+    """
     waiting = pending(bronze)
-    return as_routed(waiting.join(routed_near(waiting, silver, silver_nok), "id", "left_anti"))
+    stored = routed_ids(waiting, silver, silver_nok)
+    if not stored.isEmpty():
+        done = compare_ids("waiting & routed", waiting.selectExpr("id", "true AS waiting"), stored)
+        waiting = waiting.join(materialize(done), "id", "left_anti")
+    return as_routed(waiting)
 
 
-def goes_to(table: Table) -> Column:
-    """Whether an `as_routed` row is stored in `table`: its target, or quarantine for a long location."""
-    too_long = any_too_long(["location"])
-    return too_long if table == ROUTING_QUARANTINE else ~too_long & (F.col("target_table") == table.name)
+def destination() -> Column:
+    """Where an `as_routed` row goes: the name of its target, after `TOO_LONG` if its location does not fit there."""
+    return F.concat(F.when(any_too_long(["location"]), TOO_LONG).otherwise(""), "target_table")

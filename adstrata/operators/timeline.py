@@ -65,7 +65,7 @@ class Timeline:
         # At most 2 * MAX_SLICES cuts, whatever the size of the table.
         hot_keys = F.broadcast(rows.sparkSession.createDataFrame(cuts, sampled.schema))
         sliced = rows.join(hot_keys, key_hash == F.col("_hash"), "left")
-        sliced = sliced.withColumn("_slice", F.when(F.col("_hash").isNotNull(), 0))
+        sliced = sliced.withColumns({"_is_hot": F.col("_hash").isNotNull(), "_slice": F.lit(0)})
         most_cuts = max(len(key_cuts) for key_cuts in cuts["_cuts"])
         # A binary search for the number of cuts at or before the row, unrolled to stay in generated code.
         for bit in reversed(range(most_cuts.bit_length())):
@@ -76,7 +76,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_slice")
+        return self.sliced.drop("_is_hot", "_slice")
 
     def looking_back(self, **values: Running) -> Self:
         """Add columns that fold each value over the key's earlier rows; null where there are none."""
@@ -97,7 +97,8 @@ class Timeline:
             return replace(self, sliced=folded(rows, self.keys, self.order))
 
         group = [*self.keys, "_slice"]
-        slices = rows.where(F.col("_slice").isNotNull()).groupBy(*group)
+        # A filter on `_slice` would be pushed through the binary search, tripling in size at each step.
+        slices = rows.where("_is_hot").groupBy(*group)
         summaries = slices.agg(*[fold(name).alias(name) for name, (fold, _) in values.items()])
         # A seed has null order columns, so it sorts before the rows of its slice.
         seeds = folded(summaries, self.keys, ["_slice"])

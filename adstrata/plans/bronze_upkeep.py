@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.times import TEN_MINUTES, at_most_apart, seconds_between
+from adstrata.operators.ids import compare_ids
 from adstrata.operators.joins import matching
-from adstrata.operators.routing import routed_near
+from adstrata.operators.routing import routed_ids
 from adstrata.operators.timeline import Timeline, highest
 from adstrata.schemas import BRONZE, BRONZE_ARCHIVE, EVENT_FIELDS, EVENT_LAYERS
-from adstrata.session import materialize
+from adstrata.session import materialize, side_by_side
 from adstrata.sources.snapshot import working_copy
 from adstrata.sources.warehouse import Warehouse
 
 
 def wrong_flags(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
     """The bronze ids whose flag does not say whether the id stands in a target, with both flags."""
-    routed = routed_near(bronze, silver, silver_nok).groupBy("id").agg(F.lit(True).alias("routed"))
-    flags = bronze.join(routed, "id", "left").select(
-        "id", F.col("processed").alias("old_processed"), F.col("routed").isNotNull().alias("new_processed")
-    )
-    return flags.where(~F.col("old_processed").eqNullSafe(F.col("new_processed")))
+    flags = bronze.selectExpr("id", "processed AS done", "NOT processed AS waiting", "processed IS NULL AS unset")
+    wrong = compare_ids("(done & ~routed) | (waiting & routed) | unset", flags, routed_ids(bronze, silver, silver_nok))
+    return wrong.selectExpr("id", "if(unset, NULL, done) AS old_processed", "routed AS new_processed")
 
 
 def repair_flags(warehouse: Warehouse) -> DataFrame:
@@ -62,14 +61,25 @@ def archive(warehouse: Warehouse) -> None:
     A date that the archive already holds is written anew, so that it keeps one folder per date.
     """
     day = F.col("ingestion_time").cast("date")
+    is_flagged = F.col("processed").eqNullSafe(True) & day.isNotNull()
     with warehouse.transaction() as tx:
         bronze, silver, silver_nok = map(tx.read, EVENT_LAYERS)
-        flagged = bronze.where(F.col("processed") & day.isNotNull())
-        routed = flagged.join(routed_near(flagged, silver, silver_nok), "id", "left_semi")
-        leaving = materialize(routed.select("id", day.alias("day")))
-        days = leaving.select("day").distinct()
+        flagged = bronze.where(is_flagged).selectExpr("id", "true AS flagged")
+        # Nearly all flagged rows were routed, so the exceptions make the far smaller side of a join.
+        lost = materialize(compare_ids("flagged & ~routed", flagged, routed_ids(flagged, silver, silver_nok)))
+
+        def leaving(rows: DataFrame, leaves: bool = True) -> DataFrame:
+            marked = rows.join(lost.selectExpr("id", "true AS is_lost"), "id", "left")
+            return marked.where((is_flagged & F.col("is_lost").isNull()) == leaves).drop("is_lost")
+
+        affected = tx.withdraw(BRONZE, leaving)
+        days = leaving(affected).select(day.alias("day")).distinct()
         same_days = tx.withdraw(BRONZE_ARCHIVE, lambda rows: matching(rows.withColumn("day", day), days))
-        tx.append(BRONZE_ARCHIVE, same_days.unionByName(tx.delete(BRONZE, leaving.select("id"))))
+        side_by_side(
+            warehouse.spark,
+            lambda: tx.append(BRONZE_ARCHIVE, same_days.unionByName(leaving(affected))),
+            lambda: tx.append(BRONZE, leaving(affected, leaves=False)),
+        )
 
 
 def archive_balance(bronze: DataFrame, archived: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Correcting routed history: recover rejected events, apply a stricter rule, purge click spammers."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import is_event, row_count
+from adstrata.operators.ids import compare_ids
 from adstrata.operators.joins import join_summary
 from adstrata.schemas import EVENT_LAYERS, ROUTED_FIELDS, SILVER, SILVER_NOK
-from adstrata.session import materialize
+from adstrata.session import materialize, side_by_side
 from adstrata.sources.snapshot import working_copy
 from adstrata.sources.warehouse import Warehouse
 from adstrata.vocabulary import (
@@ -29,7 +32,8 @@ def recoverable(silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
     )
     newest = F.max(F.struct("id", "gender", "income", "location"))
     donors = complete.groupBy("user_id").agg(newest.alias("donor"))
-    rejected = silver_nok.join(silver, "id", "left_anti")
+    id_sets = silver.selectExpr("id", "true AS clean"), silver_nok.selectExpr("id", "true AS rejected")
+    rejected = silver_nok.join(materialize(compare_ids("clean & rejected", *id_sets)), "id", "left_anti")
 
     def filled(name: str, missing: Column, own: Column) -> Column:
         return F.when(missing, F.col("donor")[name]).otherwise(own)
@@ -49,29 +53,38 @@ def recover(warehouse: Warehouse) -> DataFrame:
     """Move the recoverable rows from silver_nok to silver in one commit, and return them."""
     with warehouse.transaction() as tx:
         recovered = materialize(recoverable(tx.read(SILVER), tx.read(SILVER_NOK)))
-        tx.append(SILVER, recovered)
-        tx.delete(SILVER_NOK, recovered.select("id"))
+        ids = recovered.select("id")
+        side_by_side(warehouse.spark, lambda: tx.append(SILVER, recovered), lambda: tx.delete(SILVER_NOK, ids))
     return recovered
 
 
-def strict_failures(silver: DataFrame) -> DataFrame:
-    """The rows that fail when nulls, blanks and other spellings count too, as silver_nok would hold them."""
-    region = F.regexp_replace("location", rf"(?s)^(.*){CLEAN_SEPARATOR}.*", "$1")
-    reason = (
-        F.when(_says_nothing(F.col("gender"), UNKNOWN), "gender")
-        .when(_says_nothing(F.col("income"), UNKNOWN), "income")
-        .when(_says_nothing(region, UNDEFINED_REGION), "location")
+def strict_reason() -> Column:
+    """The first field of a silver row that fails when nulls, blanks and other spellings count too, or null."""
+    gender, income, location = F.col("gender"), F.col("income"), F.col("location")
+    region = F.regexp_replace(location, rf"(?s)^(.*){CLEAN_SEPARATOR}.*", "$1")
+    return (
+        F.when(_says_nothing(gender, UNKNOWN), "gender")
+        .when(_says_nothing(income, UNKNOWN), "income")
+        .when(_may_say_nothing(location, UNDEFINED_REGION) & _says_nothing(region, UNDEFINED_REGION), "location")
     )
-    failing = silver.withColumn("reason", reason).dropna(subset="reason")
+
+
+def strict_failures(silver: DataFrame) -> DataFrame:
+    """The rows with a `strict_reason`, as silver_nok would hold them."""
+    failing = silver.withColumn("reason", strict_reason()).dropna(subset="reason")
     return failing.withColumn("location", _swap_last(CLEAN_SEPARATOR, REJECTED_SEPARATOR))
 
 
 def reroute(warehouse: Warehouse) -> DataFrame:
     """Move the rows that fail the stricter rule from silver to silver_nok in one commit, and return them."""
     with warehouse.transaction() as tx:
-        moved = materialize(strict_failures(tx.read(SILVER)))
-        tx.delete(SILVER, moved.select("id"))
-        tx.upsert(SILVER_NOK, moved, ["id"])
+        affected = tx.withdraw(SILVER, strict_failures)
+        moved = materialize(strict_failures(affected))
+        side_by_side(
+            warehouse.spark,
+            lambda: tx.append(SILVER, affected.where(strict_reason().isNull())),
+            lambda: tx.upsert(SILVER_NOK, moved, ["id"]),
+        )
     return moved
 
 
@@ -86,9 +99,9 @@ def purge_spammers(warehouse: Warehouse) -> DataFrame:
     """Delete all rows of click spammers from the three layers in one commit; returns how many, per user."""
     with warehouse.transaction() as tx:
         report = spammers = materialize(click_spammers(tx.read(SILVER)))
-        for table in EVENT_LAYERS:
-            deleted = tx.delete(table, spammers).groupBy("user_id").agg(row_count(f"{table.name}_deleted"))
-            report = report.join(deleted, "user_id", "left")
+        deleted = side_by_side(warehouse.spark, *[partial(tx.delete, table, spammers) for table in EVENT_LAYERS])
+    for table, rows in zip(EVENT_LAYERS, deleted, strict=True):
+        report = report.join(rows.groupBy("user_id").agg(row_count(f"{table.name}_deleted")), "user_id", "left")
     return report.fillna(0)
 
 
@@ -116,4 +129,10 @@ def _swap_last(separator: str, replacement: str) -> Column:
 
 def _says_nothing(text: Column, placeholder: str) -> Column:
     # Unlike `lower`, the flag (?i) folds ASCII letters only.
-    return text.isNull() | text.rlike(rf"(?i)^ *+(?:{placeholder})? *+\z")
+    blank = text.isNull() | text.rlike(rf"(?i)^ *+(?:{placeholder})? *+\z")
+    return _may_say_nothing(text, placeholder) & blank
+
+
+def _may_say_nothing(text: Column, placeholder: str) -> Column:
+    """A look at the first character, which spares most rows the regular expressions."""
+    return text.isNull() | F.substring(text, 1, 1).isin("", " ", placeholder[0], placeholder[0].upper())

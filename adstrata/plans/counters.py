@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import COUNTERS, counts, row_count, sums
-from adstrata.operators.routing import goes_to, rows_to_route
+from adstrata.operators.routing import destination, rows_to_route
 from adstrata.schemas import EVENT_LAYERS, SILVER, Table
 from adstrata.sources.snapshot import empty_warehouse, read_table, read_tables
 from adstrata.sources.warehouse import Warehouse
@@ -49,5 +49,5 @@ def merge_advertiser_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     bronze, silver, silver_nok = read_tables(spark, sf_dir, *EVENT_LAYERS)
     warehouse = empty_warehouse(spark)
     merge_counters(warehouse, silver, increment_number=0)
-    backlog = rows_to_route(bronze, silver, silver_nok).where(goes_to(SILVER))
+    backlog = rows_to_route(bronze, silver, silver_nok).where(destination() == SILVER.name)
     return merge_counters(warehouse, backlog, increment_number=1)

@@ -26,9 +26,8 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
 
     They are only listed. Whoever removes them must spare those that a running job still writes or reads.
     """
-    unused = []
-    for name, folders in warehouse.latest().folders.items():
-        in_use = {"/".join(folder.split("/")[:2]) for folder in folders}
-        if warehouse.root.exists(name):
-            unused += [folder for folder in warehouse.root.subfolders(name) if folder not in in_use]
-    return [warehouse.locate(folder) for folder in unused]
+    published = warehouse.latest().folders
+    in_use = {"/".join(folder.split("/")[:2]) for folders in published.values() for folder in folders}
+    parents = filter(warehouse.root.exists, published)
+    written = [folder for parent in parents for folder in warehouse.root.subfolders(parent)]
+    return [warehouse.locate(folder) for folder in written if folder not in in_use]

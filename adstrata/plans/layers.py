@@ -1,5 +1,8 @@
 """Setting up the four layers, and keeping track of the ids that they have used."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.schemas import BRONZE_ARCHIVE, EVENT_LAYERS, LAYERS, ROUTING_QUARANTINE, Table
@@ -34,5 +37,7 @@ def last_id(tx: Transaction) -> int:
 
 def _highest_stored_id(tx: Transaction) -> int:
     filled = [table for table in (*EVENT_LAYERS, BRONZE_ARCHIVE, ROUTING_QUARANTINE) if tx.folders(table)]
-    highest = [tx.read(table).agg(F.max("id")).first()[0] for table in filled]
-    return max((value for value in highest if value is not None), default=0)
+    if not filled:
+        return 0
+    ids = reduce(DataFrame.union, [tx.read(table).select("id") for table in filled])
+    return ids.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]

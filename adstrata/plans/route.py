@@ -4,21 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.times import utc_now
-from adstrata.operators.routing import both_targets, goes_to, mark_processed, pending, rows_to_route
+from adstrata.operators.routing import (
+    TOO_LONG,
+    as_routed,
+    both_targets,
+    destination,
+    mark_processed,
+    pending,
+    rows_to_route,
+)
 from adstrata.schemas import BRONZE, EVENT_LAYERS, ROUTED_FIELDS, ROUTING_QUARANTINE, SILVER, SILVER_NOK
-from adstrata.session import cached
+from adstrata.session import side_by_side
 from adstrata.sources.snapshot import working_copy
 from adstrata.sources.warehouse import Transaction, Warehouse
 
+TARGETS = (SILVER, SILVER_NOK)
+_ROUTED_AT = "routed_at_version"
+
 
 def append_routed(tx: Transaction, bronze: DataFrame) -> DataFrame:
     """Append the pending rows that no target holds yet, and return them with their `target_table`."""
-    routed = rows_to_route(bronze, tx.read(SILVER), tx.read(SILVER_NOK))
-    with cached(routed.withColumns({"cleaning_time": utc_now(), "processed": F.lit(False)})) as stamped:
-        clean = tx.append(SILVER, stamped.where(goes_to(SILVER)))
-        rejected = tx.append(SILVER_NOK, stamped.where(goes_to(SILVER_NOK)))
-        tx.append(ROUTING_QUARANTINE, stamped.where(goes_to(ROUTING_QUARANTINE)))
-    return both_targets(clean, rejected)
+    has_history = any(map(tx.folders, TARGETS))
+    routed = rows_to_route(bronze, *map(tx.read, TARGETS)) if has_history else as_routed(pending(bronze))
+    stamps = {"cleaning_time": utc_now(), "processed": F.lit(False), "bound_for": destination()}
+    folders = tx.write_split(SILVER, routed.withColumns(stamps), "bound_for")
+    if folders:
+        # Two overlapping runs could both add an id. Only one of them can advance the mark.
+        tx.marks[_ROUTED_AT] = tx.version
+    refused = [folders[TOO_LONG + table.name] for table in TARGETS]
+    if any(refused):
+        tx.append(ROUTING_QUARANTINE, both_targets(*map(tx.warehouse.read_folders, TARGETS, refused)))
+    return both_targets(*[tx.append_folders(table, folders[table.name]) for table in TARGETS])
 
 
 def route(warehouse: Warehouse) -> DataFrame:
@@ -30,8 +46,10 @@ def route(warehouse: Warehouse) -> DataFrame:
         bronze = tx.withdraw(BRONZE, pending)
         if bronze.isEmpty():
             return both_targets(SILVER.empty(warehouse.spark), SILVER_NOK.empty(warehouse.spark))
-        tx.append(BRONZE, mark_processed(bronze))
-        return append_routed(tx, bronze)
+        added, _ = side_by_side(
+            warehouse.spark, lambda: append_routed(tx, bronze), lambda: tx.append(BRONZE, mark_processed(bronze))
+        )
+        return added
 
 
 def route_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:

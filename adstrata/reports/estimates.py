@@ -2,26 +2,27 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import is_event, row_count, sums
-from adstrata.functions.numbers import ratio
-from adstrata.operators.overlap import shared_users
+from adstrata.operators.overlap import rarest_users, shared_users
 from adstrata.reports.audiences import audiences, with_both_sides
 from adstrata.schemas import SILVER, Table
+from adstrata.session import default_settings, materialize
 from adstrata.sources.snapshot import empty_warehouse, read_table
 from adstrata.sources.warehouse import Warehouse
 from adstrata.vocabulary import IMPRESSION
 
 # HyperLogLog sketches of at most 16 KB, with a standard error of 0.8%.
 HLL_PRECISION = 14
-# Theta sketches of about a thousand users, which put a similarity of 0.2 within about 0.01.
-THETA_PRECISION = 10
-# A pair with similarity s is overlooked with a chance of at most (1 - s) ** SIGNATURE_SIZE.
-SIGNATURE_SIZE = 32
+# An audience is represented by this many of its users, which puts a similarity within about 0.02.
+SAMPLE_SIZE = 512
 MIN_SIMILARITY = 0.15
 
+# By default Spark gives up hashing and sorts all rows once a task holds more than 128 sketches.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
+
 DAILY_REACH = Table("daily_reach", {"advertiser": "string", "event_date": "date", "users": "binary"})
 
 
@@ -34,7 +35,7 @@ def add_daily_sketches(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     shown = silver.where(is_event(IMPRESSION)).withColumn("event_date", F.col("cleaning_time").cast("date"))
     days = shown.dropna(subset=[*key, "user_id"]).groupBy(*key)
     sketches = days.agg(F.hll_sketch_agg("user_id", HLL_PRECISION).alias("users"))
-    with warehouse.transaction() as tx:
+    with default_settings(silver.sparkSession, _MANY_SKETCHES), warehouse.transaction() as tx:
         merged = sketches.union(tx.read(DAILY_REACH)).groupBy(*key).agg(F.hll_union_agg("users").alias("users"))
         return tx.replace(DAILY_REACH, merged)
 
@@ -61,7 +62,8 @@ def segment_reach(silver: DataFrame) -> DataFrame:
     """Rows and estimated users for every subset of gender, income and location."""
     keys = ["gender", "income", "location"]
     finest = silver.dropna(subset="user_id").groupBy(*keys)
-    sketches = finest.agg(row_count(), F.hll_sketch_agg("user_id", HLL_PRECISION).alias("users"))
+    with default_settings(silver.sparkSession, _MANY_SKETCHES):
+        sketches = materialize(finest.agg(row_count(), F.hll_sketch_agg("user_id", HLL_PRECISION).alias("users")))
     cube = sketches.cube(*keys).agg(
         F.grouping_id().cast("int").alias("total_mask"),
         *sums(["row_count"]),
@@ -73,21 +75,20 @@ def segment_reach(silver: DataFrame) -> DataFrame:
 def similar_audiences(silver: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The pairs of advertisers whose audiences have an estimated Jaccard index of at least `min_similarity`.
 
-    An audience's signature is the few users with the lowest hash (bottom-k MinHash). Only advertisers
-    whose signatures meet, and whose sizes allow the similarity, have their sketches compared.
+    Each audience is reduced to its users with the lowest hash (bottom-k MinHash), which is all of a small
+    one. Two such samples are compared only if their rarer users meet and their sizes allow the similarity,
+    so a crawler in every audience does not pair every advertiser with every other.
     """
-    members = audiences(silver)
-    by_hash = F.row_number().over(Window.partitionBy("advertiser").orderBy(F.xxhash64("user_id")))
-    signatures = members.withColumn("position", by_hash).where(F.col("position") <= SIGNATURE_SIZE)
-    sketch = F.theta_sketch_agg("user_id", THETA_PRECISION)
-    sketches = members.groupBy("advertiser").agg(row_count("users"), sketch.alias("sketch"))
+    members = materialize(audiences(silver).withColumn("user_id", F.xxhash64("user_id")))
+    by_hash = F.row_number().over(Window.partitionBy("advertiser").orderBy("user_id"))
+    sampled = materialize(members.withColumn("position", by_hash).where(F.col("position") <= SAMPLE_SIZE))
+    sizes = members.groupBy("advertiser").agg(row_count("users"))
+    samples = sampled.groupBy("advertiser").agg(F.collect_list("user_id").alias("sample"))
 
-    candidates = with_both_sides(shared_users(signatures), sketches)
+    candidates = with_both_sides(shared_users(rarest_users(sampled, min_similarity)), sizes)
     possible = candidates.where(F.least("users_a", "users_b") / F.greatest("users_a", "users_b") >= min_similarity)
-    common = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b"))
-    jaccard = F.least(ratio(common, either), F.lit(1.0)).alias("jaccard")
-    return possible.select("advertiser_a", "advertiser_b", jaccard).where(F.col("jaccard") >= min_similarity)
+    compared = with_both_sides(possible, samples).select("advertiser_a", "advertiser_b", _jaccard().alias("jaccard"))
+    return compared.where(F.col("jaccard") >= min_similarity)
 
 
 def approx_rolling_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,3 +104,18 @@ def approx_segment_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_similar_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The advertisers that compete for much the same users."""
     return similar_audiences(read_table(spark, sf_dir, SILVER))
+
+
+def _jaccard() -> Column:
+    """The estimated similarity of two audiences, from their sizes and samples.
+
+    The sample that ends at the lower hash decides, because the other holds every common user up to there.
+    """
+
+    def end_of(side: str) -> Column:
+        return F.when(F.col(f"users_{side}") > SAMPLE_SIZE, F.array_max(f"sample_{side}")).otherwise(2**63 - 1)
+
+    deciding = F.when(end_of("a") < end_of("b"), F.col("users_a")).otherwise(F.col("users_b"))
+    scaled_up = F.size(F.array_intersect("sample_a", "sample_b")) * F.greatest(deciding / SAMPLE_SIZE, F.lit(1))
+    common = F.least(scaled_up, "users_a", "users_b")
+    return common / (F.col("users_a") + F.col("users_b") - common)

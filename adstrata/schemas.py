@@ -20,9 +20,9 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select the declared columns by name, in their declared order and types."""
-        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()])
+    def conform(self, rows: DataFrame, *also: str) -> DataFrame:
+        """Select the declared columns by name, in their declared order and types, and `also` any others."""
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()], *also)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins and unions with them."""

@@ -52,5 +52,9 @@ class Folder:
             return False
         return not self.exists(f"{name}/{draft}")
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when this process ends. Only for scratch that the process made itself."""
+        self._files.deleteOnExit(self._path_type(self.path))
+
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")

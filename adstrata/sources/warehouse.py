@@ -5,16 +5,18 @@ each table. Readers follow the newest commit, so they never see half a job, and
 its commit has changed nothing. Folders are never edited or deleted.
 
     <root>/bronze/<write>/part-*.parquet
+    <root>/silver/<write>/bound_for=silver_nok/part-*.parquet
     <root>/_commits/0000000042/commit.json
 """
 
 import copy
 import json
-import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
@@ -23,11 +25,15 @@ from pyspark.sql import functions as F
 
 from adstrata.operators.joins import matching, not_matching
 from adstrata.schemas import Table
+from adstrata.session import default_settings
 from adstrata.sources.files import Folder
 
 COMMITS_FOLDER = "_commits"
 COMMIT_FILE = "commit.json"
 
+# Lets a task fill a few folders at once, instead of sorting its rows by folder first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class ConflictError(RuntimeError):
     """Another job changed the same rows first. Nothing was published, so the job can simply run again."""
@@ -134,19 +140,30 @@ class Transaction:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return them as they were written."""
-        self.create(table)
-        folder = f"{table.name}/{uuid.uuid4().hex}"
         if table.daily_by:
-            dated = table.conform(rows).withColumn("date", F.col(table.daily_by).cast("date"))
-            dated.hint("rebalance", "date").write.partitionBy("date").parquet(self.warehouse.locate(folder))
-            folders = self.warehouse.root.subfolders(folder)
-        else:
-            table.conform(rows).write.parquet(self.warehouse.locate(folder))
-            folders = [folder]
-        written = self.warehouse.read_folders(table, folders)
-        if not written.isEmpty():
-            self._draft.folders[table.name] += folders
-        return written
+            days = self.write_split(table, rows.withColumn("date", F.col(table.daily_by).cast("date")), "date")
+            return self.append_folders(table, [folder for day in days.values() for folder in day])
+        folder = _new_folder(table)
+        table.conform(rows).write.parquet(self.warehouse.locate(folder))
+        return self.append_folders(table, [] if self.warehouse.read_folders(table, [folder]).isEmpty() else [folder])
+
+    def write_split(self, table: Table, rows: DataFrame, label: str) -> dict[str, list[str]]:
+        """Write `rows` with the columns of `table`, parted by the column `label`, in a single pass.
+
+        Returns the folders of each label, which belong to no table until `append_folders` adds them to one.
+        """
+        parent, folders = _new_folder(table), defaultdict(list)
+        with default_settings(rows.sparkSession, _UNSORTED_WRITES):
+            table.conform(rows, label).write.partitionBy(label).parquet(self.warehouse.locate(parent))
+        for folder in self.warehouse.root.subfolders(parent):
+            folders[folder.rpartition("=")[2]].append(folder)
+        return folders
+
+    def append_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """Add folders that this transaction has written, and return their rows."""
+        self.create(table)
+        self._draft.folders[table.name] += folders
+        return self.warehouse.read_folders(table, folders)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as they were written."""
@@ -161,12 +178,12 @@ class Transaction:
         """
         if not self.folders(table):
             return self.read(table)
-        parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-        found = select(self.read(table).withColumn("_parent", parent)).select("_parent").distinct()
-        parents = {_without_scheme(unquote(row["_parent"])) for row in found.collect()}
-        return self.withdraw_folders(
-            table, [folder for folder in self.folders(table) if self._holds_any(folder, parents)]
-        )
+        found = select(self.read(table).withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
+        files = [_bare_path(unquote(row["_file"])) for row in found.collect()]
+        # Attached data may be a single file or a tree of folders.
+        touched = {*files, *(parent for file in files for parent in file.parents)}
+        affected = [folder for folder in self.folders(table) if _bare_path(self.warehouse.locate(folder)) in touched]
+        return self.withdraw_folders(table, affected)
 
     def withdraw_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """Take the given folders out of the table, and return their rows."""
@@ -204,19 +221,16 @@ class Transaction:
         commit.marks = {**latest.marks, **moved}
         return commit
 
-    def _holds_any(self, folder: str, parents: set[str]) -> bool:
-        path = _without_scheme(self.warehouse.locate(folder))
-        if not is_external(folder):
-            return path in parents
-        # Attached data may be a single file or a tree of folders.
-        return posixpath.dirname(path) in parents or any(f"{p}/".startswith(f"{path}/") for p in parents)
-
 
 def is_external(folder: str) -> bool:
     """Whether a table's folder was attached by its full address instead of written under the root."""
     return ":/" in folder
 
 
+def _new_folder(table: Table) -> str:
+    return f"{table.name}/{uuid.uuid4().hex}"
+
+
 def _commit_folder(version: int) -> str:
     return f"{COMMITS_FOLDER}/{version:010d}"
 
@@ -226,5 +240,6 @@ def _without(folders: Sequence[str], unwanted: Sequence[str]) -> list[str]:
     return [folder for folder in folders if folder not in dropped]
 
 
-def _without_scheme(address: str) -> str:
-    return address.partition(":")[2].lstrip("/")
+def _bare_path(address: str) -> PurePosixPath:
+    """The address without its scheme, after which Spark and Hadoop write different numbers of slashes."""
+    return PurePosixPath(address.partition(":")[2].lstrip("/"))

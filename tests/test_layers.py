@@ -11,7 +11,7 @@ from adstrata.plans.end_to_end import catch_up
 from adstrata.plans.layers import attach_layer
 from adstrata.plans.load import backfill, load_archive, loaded_by_date
 from adstrata.plans.refresh import refresh, refresh_if_complete
-from adstrata.plans.route import route
+from adstrata.plans.route import append_routed, route
 from adstrata.schemas import (
     AD_EVENTS,
     BRONZE,
@@ -22,6 +22,7 @@ from adstrata.schemas import (
     SILVER_NOK,
 )
 from adstrata.sources.snapshot import read_table, stream_table, table_path
+from adstrata.sources.warehouse import ConflictError
 from adstrata.sql import statement
 from adstrata.streaming.ingest import ingest_job
 from tests.builders import NOON, bronze_row, frame, message, payload, silver_row, store, write_snapshot
@@ -109,7 +110,8 @@ def test_the_quality_rule_and_the_two_forms_of_location(warehouse):
 def test_routing_flags_every_pending_row_but_adds_only_new_ones(warehouse):
     store(warehouse, BRONZE, [bronze_row(1, processed=True)])
     settled = warehouse.folders(BRONZE)[0]
-    store(warehouse, BRONZE, [bronze_row(2), bronze_row(3), bronze_row(4, region="r" * 251), bronze_row(5, processed=None)])
+    arrived = [bronze_row(2), bronze_row(3), bronze_row(4, region="r" * 251), bronze_row(5, processed=None)]
+    store(warehouse, BRONZE, arrived)
     store(warehouse, SILVER_NOK, [silver_row(3)])
     with stop_at_commit():
         route(warehouse)
@@ -128,6 +130,25 @@ def test_routing_flags_every_pending_row_but_adds_only_new_ones(warehouse):
     assert warehouse.latest() == after_first_run
 
 
+def test_routed_files_hold_the_declared_columns_and_quarantine_remembers_the_target(warehouse):
+    changes = [{}, {"gender": "unknown"}, {"region": "r" * 251}, {"gender": "unknown", "region": "r" * 253}]
+    store(warehouse, BRONZE, [bronze_row(row_id, **change) for row_id, change in enumerate(changes)])
+    route(warehouse)
+    for row_id, table in enumerate([SILVER, SILVER_NOK]):
+        (folder,) = warehouse.folders(table)
+        written = pq.read_table(warehouse.locate(folder).removeprefix("file:"), partitioning=None)
+        assert (written.column_names, written["id"].to_pylist()) == (list(table.columns), [row_id])
+    assert tuples(warehouse.read(ROUTING_QUARANTINE).select("id", "target_table")) == [(2, "silver"), (3, "silver_nok")]
+
+
+def test_overlapping_routing_runs_cannot_both_add_a_row(warehouse):
+    store(warehouse, BRONZE, [bronze_row(1)])
+    with pytest.raises(ConflictError), warehouse.transaction() as slow:
+        append_routed(slow, slow.read(BRONZE))
+        route(warehouse)
+    assert column(warehouse.read(SILVER), "id") == [1]
+
+
 def test_one_income_rate_has_its_own_denominator(warehouse):
     bands = [{"income": "25k and below"}] + [{"income": "25k - 50k"}] * 4
     gold = gold_of(warehouse, *bands, {"advertiser": "Bolt", "income": "25k - 50k"})

@@ -11,8 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adstrata.operators import graphs
-from adstrata.operators.ids import duplicate_ids, with_serial_ids, with_unique_ids
-from adstrata.operators.overlap import shared_users
+from adstrata.operators.ids import compare_ids, duplicate_ids, with_serial_ids, with_unique_ids
+from adstrata.operators.overlap import rarest_users, shared_users
 from adstrata.operators.quantiles import exact_percentiles
 from adstrata.operators.timeline import Timeline, highest, lowest, total
 from tests import brute_force
@@ -58,6 +58,16 @@ def test_duplicate_ids_are_reported_with_their_count(spark):
     assert tuples(duplicate_ids(table(spark, "id", [(1,), (2,), (2,), (2,)]))) == [(2, 3)]
 
 
+def test_id_sets_compare_like_python_sets(spark):
+    dice = random.Random(0)
+    ids = [*range(-130, 130), -(2**63), 2**63 - 1, 2**40 + 63]
+    flags = {row_id: dice.choice([True, False, None]) for row_id in ids} | dict.fromkeys(ids[-3:], True)
+    listed = dice.choices(ids[:-3], k=200)
+    tables = table(spark, "id flagged", flags.items()), table(spark, "id listed", [(n, True) for n in listed])
+    expected = [(n, bool(flags[n]), n in listed) for n in sorted(ids) if bool(flags[n]) != (n in listed)]
+    assert sorted(tuples(compare_ids("(flagged & ~listed) | (listed & ~flagged)", *tables))) == expected
+
+
 def test_percentiles_are_exact(spark):
     dice = random.Random(0)
     groups = {size: [round(dice.gauss(0, 3), 1) for _ in range(size)] for size in (1, 2, 19, 20, 21, 500)}
@@ -76,6 +86,19 @@ def test_shared_users_count_a_user_who_spans_many_tiles(spark):
     assert {(a, b): count for a, b, count in tuples(shared_users(rows, tile_size=4))} == pairs
 
 
+@pytest.mark.parametrize("min_share", [0.15, 0.5])
+def test_similar_samples_still_meet_among_their_rarest_users(spark, min_share):
+    dice, crawler = random.Random(0), -1
+    samples = {name: {crawler, *dice.sample(range(60), dice.randrange(25))} for name in range(80)}
+    rows = table(spark, "advertiser user_id", [(name, user) for name, users in samples.items() for user in users])
+    kept = tuples(rarest_users(rows, min_share))
+    rare = {name: {user for owner, user in kept if owner == name} for name in samples}
+    for a, b in itertools.combinations(samples, 2):
+        if len(samples[a] & samples[b]) / max(len(samples[a]), len(samples[b])) >= min_share:
+            assert rare[a] & rare[b]
+    assert all((crawler in rare[name]) == (len(users) * min_share <= 1) for name, users in samples.items())
+
+
 def test_components_follow_a_long_chain_and_a_hub(spark):
     dice = random.Random(0)
     chain = dice.sample(range(100), 100)

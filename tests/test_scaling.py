@@ -9,8 +9,8 @@ from adstrata.catalog import QUERIES
 from adstrata.operators.gold import advertiser_totals, gold_figures, tally
 from adstrata.operators.joins import join_summary
 from adstrata.operators.parsing import storable_events
-from adstrata.operators.routing import rows_to_route
-from adstrata.operators.timeline import Timeline
+from adstrata.operators.routing import routed_ids, rows_to_route
+from adstrata.operators.timeline import Timeline, total
 from adstrata.schemas import AD_EVENTS, EVENT_LAYERS, SILVER
 from adstrata.session import default_settings
 from adstrata.sources.snapshot import read_table, read_tables
@@ -40,12 +40,24 @@ def test_a_message_is_split_once_however_many_fields_are_tested(spark, sample_fo
 
 
 def test_routing_lets_parquet_skip_processed_rows_and_old_ids(spark, sample_folder, plan_of):
-    plan = plan_of(rows_to_route(*read_tables(spark, sample_folder, *EVENT_LAYERS)), "formatted")
-    bronze, *targets = re.findall(r"PushedFilters: (.*)", plan)
+    layers = read_tables(spark, sample_folder, *EVENT_LAYERS)
+    bronze, *_ = re.findall(r"PushedFilters: (.*)", plan_of(rows_to_route(*layers), "formatted"))
+    targets = re.findall(r"PushedFilters: (.*)", plan_of(routed_ids(*layers), "formatted"))
     assert re.search(r"Equal\w*\(processed,", bronze)
     assert ["GreaterThanOrEqual(id," in filters for filters in targets] == [True, True]
 
 
+def test_routing_shuffles_no_event_while_few_of_them_are_routed_already(spark, sample_folder, plan_of):
+    plan = plan_of(rows_to_route(*read_tables(spark, sample_folder, *EVENT_LAYERS)))
+    assert "LeftAnti" in plan
+    assert "hashpartitioning" not in plan
+
+
+def test_the_search_for_a_slice_stays_out_of_the_filters(spark, plan_of):
+    timeline = Timeline.of(spark.range(300_000), [], ["id"]).looking_back(before=total(F.lit(1)))
+    assert max(line.count("element_at") for line in plan_of(timeline.rows).splitlines()) == 1
+
+
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_into_even_slices(spark):
     rows = spark.range(300_000).selectExpr("id", "if(id < 100000, -1, id) AS key", "0 AS time")
     groups = Timeline.of(rows, ["key"], ["time", "id"]).sliced.groupBy("key", "_slice").count()
