@@ -1,16 +1,13 @@
 """Audits of what the events say: drifting fields, values that gold ignores, and the cost of rejecting."""
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from adstrata.functions.counters import is_event, row_count, sums
 from adstrata.functions.numbers import ratio
 from adstrata.functions.quality import reject_clauses
 from adstrata.operators.routing import both_targets
+from adstrata.operators.spellings import with_main_spelling
 from adstrata.schemas import BRONZE, EVENT_FIELDS, SILVER, SILVER_NOK
 from adstrata.sources.snapshot import read_table, read_tables
 from adstrata.vocabulary import CLICK, EVENT_NAMES, GENDERS, IMPRESSION, INCOME_BANDS
@@ -57,21 +54,7 @@ def values_outside_gold(silver: DataFrame) -> DataFrame:
 
 def spelling_groups(silver: DataFrame) -> DataFrame:
     """The advertiser names that differ from another only in Unicode form, case or spacing."""
-
-    @F.pandas_udf(StringType())
-    def composed(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: unicodedata.normalize("NFC", name))
-
-    spellings = silver.dropna(subset="advertiser").groupBy("advertiser").agg(row_count())
-    plain_name = F.regexp_replace(F.trim(F.lower(composed("advertiser"))), " +", " ")
-    group = Window.partitionBy("plain_name")
-    grouped = spellings.withColumn("plain_name", plain_name).select(
-        "advertiser",
-        "row_count",
-        F.first("advertiser").over(group.orderBy(F.desc("row_count"), "advertiser")).alias("main_spelling"),
-        F.sum("row_count").over(group).alias("group_row_count"),
-    )
-    return grouped.where(F.col("group_row_count") > F.col("row_count"))
+    return with_main_spelling(silver.groupBy("advertiser").agg(row_count()))
 
 
 def reject_breakdown(bronze: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """Audits of the raw topic: what parsing damages, what the layers refuse, and how delivery behaves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
+from adstrata.functions.numbers import ratio
+from adstrata.functions.quality import any_too_long, is_rejected
 from adstrata.functions.times import TEN_MINUTES, seconds_between
 from adstrata.operators.parsing import overlong_events, raw_field, split_fields, typed_field
 from adstrata.operators.timeline import Timeline, highest
@@ -23,21 +28,27 @@ def fields_over_limit(deliveries: DataFrame) -> DataFrame:
 
 def message_faults(deliveries: DataFrame) -> DataFrame:
     """One row per message and fault that lenient parsing passes over in silence."""
-    payload = F.col("msg_value")
-    field_count = F.array_size("fields")
-    faults = {
-        "null_value": payload.isNull(),
-        "bad_utf8": ~F.is_valid_utf8(payload.cast("string")),
-        "too_few_fields": field_count < len(EVENT_FIELDS),
-        "too_many_fields": field_count > len(EVENT_FIELDS),
-        "bad_user_id": raw_field("user_id").isNotNull() & typed_field("user_id").isNull(),
-        "bad_campaign": raw_field("campaign").isNotNull() & typed_field("campaign").isNull(),
-    }
-    fault = F.explode(F.array(*[F.when(applies, name) for name, applies in faults.items()]))
-    checked = split_fields(deliveries).select(*MESSAGE_KEY, fault.alias("fault"), field_count.alias("field_count"))
+    fault = F.explode(F.array(*[F.when(applies, name) for name, applies in _faults().items()])).alias("fault")
+    checked = split_fields(deliveries).select(*MESSAGE_KEY, fault, F.array_size("fields").alias("field_count"))
     return checked.dropna(subset="fault").distinct()
 
 
+def sender_faults(deliveries: DataFrame) -> DataFrame:
+    """Per sender: its deliveries, how many of them are malformed, too long or rejected, and when it sent."""
+    split = split_fields(deliveries).withColumns({name: raw_field(name) for name in TEXT_FIELDS})
+    sender = F.coalesce(F.try_validate_utf8(F.col("msg_key").cast("string")), F.hex("msg_key"))
+    malformed, overlong = reduce(or_, _faults().values()).eqNullSafe(True), any_too_long(TEXT_FIELDS)
+    return split.groupBy(sender.alias("sender")).agg(
+        row_count("delivery_count"),
+        F.count_if(malformed).alias("malformed_count"),
+        F.count_if(overlong).alias("overlong_count"),
+        F.count_if(is_rejected()).alias("rejected_count"),
+        ratio(F.count_if(~(malformed | overlong | is_rejected())), F.count("*")).alias("sound_share"),
+        F.min("msg_time").alias("first_sent"),
+        F.max("msg_time").alias("last_sent"),
+    )
+
+
 def partition_health(deliveries: DataFrame) -> DataFrame:
     """Per topic partition: redeliveries, holes in the offsets, and messages sent before an earlier offset."""
     offset, time = F.col("msg_offset"), F.col("msg_time")
@@ -72,3 +83,21 @@ def malformed_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def topic_delivery_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Redelivered, missing and late messages per topic partition."""
     return partition_health(read_table(spark, sf_dir, AD_EVENTS))
+
+
+def sender_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which senders the malformed, over-long and rejected messages come from, and which have gone quiet."""
+    return sender_faults(read_table(spark, sf_dir, AD_EVENTS))
+
+
+def _faults() -> dict[str, Column]:
+    """The faults that a split message can have, by name."""
+    payload, field_count = F.col("msg_value"), F.array_size("fields")
+    return {
+        "null_value": payload.isNull(),
+        "bad_utf8": ~F.is_valid_utf8(payload.cast("string")),
+        "too_few_fields": field_count < len(EVENT_FIELDS),
+        "too_many_fields": field_count > len(EVENT_FIELDS),
+        "bad_user_id": raw_field("user_id").isNotNull() & typed_field("user_id").isNull(),
+        "bad_campaign": raw_field("campaign").isNotNull() & typed_field("campaign").isNull(),
+    }

@@ -4,7 +4,7 @@ from adstrata.audits import content, routing, topic
 from adstrata.models import balancing, demographics, forecast, markov, networks, recommendations, response, segments
 from adstrata.operators import parsing
 from adstrata.plans import bronze_upkeep, corrections, counters, end_to_end, load, profiles, refresh, route, transfer
-from adstrata.reports import attribution, audiences, breakdowns, estimates, journeys, trends
+from adstrata.reports import attribution, audiences, breakdowns, estimates, journeys, previews, trends
 from adstrata.streaming import (
     clicks,
     frequency_cap,
@@ -65,6 +65,7 @@ QUERIES = {
         topic.overlong_fields,
         topic.malformed_messages,
         topic.topic_delivery_audit,
+        topic.sender_health,
         attribution.last_touch_attribution,
         attribution.linear_attribution,
         audiences.reach_and_frequency,
@@ -84,6 +85,8 @@ QUERIES = {
         journeys.frequency_response,
         journeys.ordered_funnel,
         journeys.approx_conversion_delay,
+        previews.gold_by_main_spelling,
+        previews.backlog_gold_impact,
         trends.daily_rate_trend,
         trends.ctr_anomalies,
         trends.gold_hourly_history,

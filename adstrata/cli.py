@@ -3,13 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.catalog import QUERIES
+from adstrata.models.response import score_since
 from adstrata.plans import bronze_upkeep, corrections, housekeeping, layers, load, transfer
 from adstrata.plans.end_to_end import catch_up
 from adstrata.plans.profiles import merge_profiles
@@ -93,6 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh", run_refresh, _warehouse_option).add_argument("--strict", action="store_true", help=strict_help)
     command("catch-up", run_catch_up, _warehouse_option, _source_options)
     service = command("serve", run_serve, _warehouse_option, _source_options, _pace_options)
+    _jdbc_options(service, required=False)
     service.add_argument("--route-every", type=_seconds, default="600", metavar="SECONDS")
     service.add_argument("--refresh-every", type=_seconds, default="3600", metavar="SECONDS")
     watch = command("watch", run_watch, _warehouse_option, _source_options, _pace_options)
@@ -108,7 +111,12 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", run_query, _output_option)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those that `queries` lists")
     query.add_argument("folder", help="a warehouse, or a folder with one <table>.parquet per table")
+    query.add_argument("--as-of", type=date.fromisoformat, help="for models: learn from the days before this one")
+    query.add_argument("--model-path", help="for click_model and conversion_model: a new folder to save it in")
     command("queries", run_queries)
+    score = command("score", run_score, _warehouse_option, _output_option)
+    score.add_argument("model_path")
+    score.add_argument("since", type=date.fromisoformat, help="the first day of routing to score")
     return parser
 
 
@@ -170,9 +178,10 @@ def run_catch_up(arguments: Arguments) -> None:
 
 
 def run_serve(arguments: Arguments) -> None:
-    """Ingest continuously, route every ten minutes and refresh gold every hour."""
+    """Ingest continuously, route every ten minutes and refresh gold every hour, in a database too if given."""
+    export = partial(transfer.export_gold, database=_database(arguments)) if arguments.jdbc_url else None
     ingest = _start(ingest_job(_messages(arguments)), arguments)
-    serve(_warehouse(arguments), ingest, arguments.route_every, arguments.refresh_every)
+    serve(_warehouse(arguments), ingest, arguments.route_every, arguments.refresh_every, export)
 
 
 def run_watch(arguments: Arguments) -> None:
@@ -226,7 +235,16 @@ def run_show(arguments: Arguments) -> None:
 
 def run_query(arguments: Arguments) -> None:
     """Run a named query. One that changes tables works on a copy, so this doubles as a dry run."""
-    _deliver(QUERIES[arguments.name](build_session(), arguments.folder), arguments)
+    query = QUERIES[arguments.name]
+    options = {name: getattr(arguments, name) for name in ("as_of", "model_path") if getattr(arguments, name)}
+    for name in options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{arguments.name} does not take --{name.replace('_', '-')}")
+    _deliver(query(build_session(), arguments.folder, **options), arguments)
+
+
+def run_score(arguments: Arguments) -> None:
+    """Score silver rows with a saved click or conversion model."""
+    _deliver(score_since(_warehouse(arguments).read(SILVER), arguments.model_path, arguments.since), arguments)
 
 
 def run_queries(_: Arguments) -> None:
@@ -254,8 +272,8 @@ def _pace_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--progress", help="folder for the stream's progress; default: under the warehouse")
 
 
-def _jdbc_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--jdbc-url", required=True)
+def _jdbc_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--jdbc-url", required=required)
     parser.add_argument("--jdbc-driver", default=Database.driver)
     parser.add_argument("--user")
     parser.add_argument("--password-file", type=Path, help="a file that holds the user's password")

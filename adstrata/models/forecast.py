@@ -47,6 +47,6 @@ def forecast_impressions(silver: DataFrame, start: date) -> DataFrame:
     )
 
 
-def impression_forecast(spark: SparkSession, sf_dir: str, start: date = HOLDOUT_START) -> DataFrame:
-    """Each advertiser's forecast daily impressions for the week from `start`, beside what happened."""
-    return forecast_impressions(read_table(spark, sf_dir, SILVER), start)
+def impression_forecast(spark: SparkSession, sf_dir: str, as_of: date = HOLDOUT_START) -> DataFrame:
+    """Each advertiser's forecast daily impressions for the week from `as_of`, beside what happened."""
+    return forecast_impressions(read_table(spark, sf_dir, SILVER), as_of)

@@ -49,7 +49,8 @@ def removal_effects(moves: DataFrame) -> DataFrame:
         counts = np.zeros((len(campaigns) + 1, len(campaigns) + 1))
         counts[campaigns.get_indexer(chain["source"]), campaigns.get_indexer(chain["target"])] = chain["steps"]
         visits, journey_count = counts[:, :-1].sum(axis=0), counts[-1].sum()
-        start, step, convert = counts[-1, :-1] / journey_count, counts[:-1, :-1] / visits[:, None], counts[:-1, -1] / visits
+        start = counts[-1, :-1] / journey_count
+        step, convert = counts[:-1, :-1] / visits[:, None], counts[:-1, -1] / visits
 
         base = counts[:, -1].sum() / journey_count
         expected_visits = np.linalg.inv(np.eye(len(campaigns)) - step)

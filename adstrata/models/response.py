@@ -54,6 +54,12 @@ def score(model: PipelineModel, events: DataFrame, column: str) -> DataFrame:
     return scored.select(*events.columns, vector_to_array("probability")[1].alias(column))
 
 
+def score_since(silver: DataFrame, model_path: str, first_day: date) -> DataFrame:
+    """The rows that were routed from `first_day` on, with the `probability` that a saved model gives them."""
+    recent = silver.where(F.col("cleaning_time") >= moment(first_day))
+    return score(PipelineModel.load(model_path), recent, "probability")
+
+
 def label_clicks(silver: DataFrame) -> DataFrame:
     """The dated impressions and clicks, with `is_click`."""
     dated = silver.where(is_event(IMPRESSION, CLICK)).dropna(subset="cleaning_time")
@@ -73,26 +79,26 @@ def label_conversions(silver: DataFrame) -> DataFrame:
 
 
 def click_model(
-    spark: SparkSession, sf_dir: str, since: date = HOLDOUT_START, model_path: str | None = None
+    spark: SparkSession, sf_dir: str, as_of: date = HOLDOUT_START, model_path: str | None = None
 ) -> DataFrame:
-    """Learn which traffic draws clicks from the rows before `since`, and score the rows from then on."""
+    """Learn which traffic draws clicks from the rows before `as_of`, and score the rows from then on."""
     events, time = label_clicks(read_table(spark, sf_dir, SILVER)), F.col("cleaning_time")
-    model = train(events.where(time < moment(since)), "is_click", model_path or scratch_folder(spark, "model"))
-    scored = score(model, events.where(time >= moment(since)), "click_probability")
+    model = train(events.where(time < moment(as_of)), "is_click", model_path or scratch_folder(spark, "model"))
+    scored = score(model, events.where(time >= moment(as_of)), "click_probability")
     return scored.select("id", "is_click", "click_probability")
 
 
 def conversion_model(
-    spark: SparkSession, sf_dir: str, since: date = HOLDOUT_START, model_path: str | None = None
+    spark: SparkSession, sf_dir: str, as_of: date = HOLDOUT_START, model_path: str | None = None
 ) -> DataFrame:
-    """Predict which clicks from `since` on convert within a day.
+    """Predict which clicks from `as_of` on convert within a day.
 
     Training stops a day earlier, so that no label it uses depends on the time being predicted.
     """
     clicks, time = materialize(label_conversions(read_table(spark, sf_dir, SILVER))), F.col("cleaning_time")
-    settled = clicks.where(time < moment(since - CONVERSION_WINDOW))
+    settled = clicks.where(time < moment(as_of - CONVERSION_WINDOW))
     model = train(settled, "converted", model_path or scratch_folder(spark, "model"))
-    scored = score(model, clicks.where(time >= moment(since)), "conversion_probability")
+    scored = score(model, clicks.where(time >= moment(as_of)), "conversion_probability")
     return scored.select("id", "converted", "conversion_probability")
 
 

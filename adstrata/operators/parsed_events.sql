@@ -21,7 +21,7 @@ WITH decoded AS (
     ] AS numbers
     FROM split
 )
-SELECT msg_partition, msg_offset, msg_time, msg_value, text, fields,
+SELECT msg_partition, msg_offset, msg_time, msg_key, msg_value, text, fields,
        try_cast(numbers[1] AS BIGINT) AS user_id,
        fields[2] AS event_name,
        fields[3] AS advertiser,

@@ -33,7 +33,7 @@ def append_routed(tx: Transaction, bronze: DataFrame) -> DataFrame:
         tx.marks[_ROUTED_AT] = tx.version
     refused = [folders[TOO_LONG + table.name] for table in TARGETS]
     if any(refused):
-        tx.append(ROUTING_QUARANTINE, both_targets(*map(tx.warehouse.read_folders, TARGETS, refused)))
+        tx.append(ROUTING_QUARANTINE, both_targets(*map(tx.read_folders, TARGETS, refused)))
     return both_targets(*[tx.append_folders(table, folders[table.name]) for table in TARGETS])
 
 

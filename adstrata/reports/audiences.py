@@ -16,7 +16,8 @@ EFFECTIVE_FREQUENCY = 3
 
 def audiences(silver: DataFrame) -> DataFrame:
     """The distinct pairs of advertiser and user."""
-    return silver.select("advertiser", "user_id").dropna().distinct()
+    # Unlike `dropna`, this filter is the one that later joins infer, so all uses share one shuffle.
+    return silver.where("advertiser IS NOT NULL AND user_id IS NOT NULL").select("advertiser", "user_id").distinct()
 
 
 def with_both_sides(pairs: DataFrame, per_advertiser: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def reach_figures(silver: DataFrame) -> DataFrame:
     The median comes from a histogram of the frequencies, so no advertiser's users are sorted.
     """
     frequency, users = F.col("frequency"), F.col("users")
-    shown = silver.where(is_event(IMPRESSION)).select("advertiser", "user_id").dropna()
+    shown = silver.where(is_event(IMPRESSION)).where("advertiser IS NOT NULL AND user_id IS NOT NULL")
     pairs = shown.groupBy("advertiser", "user_id").agg(row_count("frequency"))
     histogram = pairs.groupBy("advertiser", "frequency").agg(row_count("users"))
     advertiser = Window.partitionBy("advertiser")
@@ -46,14 +47,12 @@ def reach_figures(silver: DataFrame) -> DataFrame:
         F.max(frequency).alias("max_frequency"),
     )
 
-    per_user = pairs.groupBy("user_id").agg(row_count("advertisers"), F.min("advertiser").alias("advertiser"))
-    exclusive = per_user.where(F.col("advertisers") == 1).groupBy("advertiser").agg(row_count("exclusive_reach"))
-    return (
-        figures.join(exclusive, "advertiser", "left")
-        .fillna({"exclusive_reach": 0})
-        .select(
-            "advertiser", "reach", "reach_3_plus", "exclusive_reach", "mean_frequency", "median_frequency", "max_frequency"
-        )
+    has_one_advertiser = (F.sum(frequency) == F.max(frequency)).alias("is_exclusive")
+    per_user = pairs.groupBy("user_id").agg(has_one_advertiser, F.min("advertiser").alias("advertiser"))
+    exclusive = per_user.where("is_exclusive").groupBy("advertiser").agg(row_count("exclusive_reach"))
+    both = figures.join(exclusive, "advertiser", "left").fillna({"exclusive_reach": 0})
+    return both.select(
+        "advertiser", "reach", "reach_3_plus", "exclusive_reach", "mean_frequency", "median_frequency", "max_frequency"
     )
 
 
@@ -73,7 +72,8 @@ def weekly_retention(silver: DataFrame) -> DataFrame:
     dated = visits.withColumn("cohort_week", F.min("week").over(Window.partitionBy("advertiser", "user_id")))
     week_offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     active = dated.groupBy("advertiser", "cohort_week", week_offset).agg(row_count("active_users"))
-    sized = active.withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("advertiser", "cohort_week")))
+    cohort = Window.partitionBy("advertiser", "cohort_week")
+    sized = active.withColumn("cohort_users", F.max("active_users").over(cohort))
     return sized.withColumn("retention", ratio("active_users", "cohort_users"))
 
 

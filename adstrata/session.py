@@ -78,6 +78,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, but filled at once, so that Spark knows their size before it plans a join with them."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 @contextmanager
 def settings(spark: SparkSession, chosen: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block."""

@@ -8,10 +8,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.schemas import Table
-from adstrata.session import scratch_folder
+from adstrata.session import scratch_folder, task_count
+from adstrata.sources.files import Folder
 from adstrata.sources.warehouse import Warehouse
 
-FILES_PER_BATCH = 10_000
+# Spreads a long backlog over batches that the executors can hold.
+BATCH_BYTES_PER_TASK = 2**28
 
 
 def table_path(sf_dir: str, table: Table) -> str:
@@ -28,15 +30,22 @@ def read_tables(spark: SparkSession, sf_dir: str, *tables: Table) -> list[DataFr
     return [spark.read.schema(table.ddl).parquet(*paths[table.name]) for table in tables]
 
 
-def stream_files(spark: SparkSession, path: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet file, or a folder into which Parquet files keep arriving, from its oldest file."""
-    parent, name = posixpath.split(path.rstrip("/"))
+    parent, name = posixpath.split(Folder(spark, path).path)
+    if not Folder(spark, parent).exists(name):
+        raise FileNotFoundError(f"there is nothing to stream at {path}")
+    reader = spark.readStream.schema(table.ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
     # The file source takes a single file only in the form of a glob.
-    pattern = posixpath.join(parent, f"{{{name}}}")
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
 def stream_table(spark: SparkSession, sf_dir: str, table: Table) -> DataFrame:
+    """Stream a table of a snapshot. For a table of a warehouse, see `streaming.job.following`."""
     return stream_files(spark, table_path(sf_dir, table), table)
 
 

@@ -123,7 +123,10 @@ class Transaction:
         return list(self._draft.folders.get(table.name, []))
 
     def read(self, table: Table) -> DataFrame:
-        return self.warehouse.read_folders(table, self.folders(table))
+        return self.read_folders(table, self.folders(table))
+
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        return self.warehouse.read_folders(table, folders)
 
     def create(self, table: Table) -> None:
         """Declare the table if it is absent, and refuse one that exists with other columns."""
@@ -145,7 +148,7 @@ class Transaction:
             return self.append_folders(table, [folder for day in days.values() for folder in day])
         folder = _new_folder(table)
         table.conform(rows).write.parquet(self.warehouse.locate(folder))
-        return self.append_folders(table, [] if self.warehouse.read_folders(table, [folder]).isEmpty() else [folder])
+        return self.append_folders(table, [] if self.read_folders(table, [folder]).isEmpty() else [folder])
 
     def write_split(self, table: Table, rows: DataFrame, label: str) -> dict[str, list[str]]:
         """Write `rows` with the columns of `table`, parted by the column `label`, in a single pass.
@@ -163,7 +166,7 @@ class Transaction:
         """Add folders that this transaction has written, and return their rows."""
         self.create(table)
         self._draft.folders[table.name] += folders
-        return self.warehouse.read_folders(table, folders)
+        return self.read_folders(table, folders)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as they were written."""
@@ -189,7 +192,7 @@ class Transaction:
         """Take the given folders out of the table, and return their rows."""
         self.create(table)
         self._draft.folders[table.name] = _without(self.folders(table), folders)
-        return self.warehouse.read_folders(table, folders)
+        return self.read_folders(table, folders)
 
     def delete(self, table: Table, keys: DataFrame) -> DataFrame:
         """Delete the rows that agree with a row of `keys` in all its columns, and return them."""

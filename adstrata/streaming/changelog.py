@@ -30,10 +30,13 @@ class ChangeLog:
         self, tables: Warehouse | Transaction, narrow: Callable[[DataFrame], DataFrame] = lambda log: log
     ) -> DataFrame:
         """The newest row of each key. `narrow` picks keys beforehand, and may look at key columns only."""
-        log = narrow(tables.read(self.table))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"), "retracted")
-        newest = log.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
-        return newest.where(~F.col("retracted")).select(*self.result.columns)
+        folders = tables.folders(self.table)
+        log = narrow(tables.read_folders(self.table, folders))
+        # A row can be outdated only by a later batch.
+        if len(folders) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"), "retracted")
+            log = log.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
+        return log.where(~F.col("retracted")).select(*self.result.columns)
 
     def record(self, tx: Transaction, rows: DataFrame, retract: DataFrame | None = None) -> DataFrame:
         """Remove the keys of `retract`, then upsert `rows`, and return `rows` as they were written."""

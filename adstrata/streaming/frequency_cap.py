@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adstrata.functions.counters import is_event, row_count, sums
+from adstrata.functions.counters import is_event, sums
 from adstrata.operators.joins import matching, value_range
 from adstrata.operators.parsing import parse_events
 from adstrata.schemas import AD_EVENTS, Table
@@ -23,15 +23,17 @@ DAILY_EXPOSURE = ChangeLog(
 )
 
 
-def daily_exposure(impressions: DataFrame, cap: int) -> DataFrame:
-    """Per user, advertiser and date: the number of impressions, and the `earliest` cap + 1 of their times.
+def add_exposure(stored: DataFrame, impressions: DataFrame, cap: int) -> DataFrame:
+    """Per user, advertiser and date in either: the number of impressions, and the `earliest` cap + 1 times.
 
     Spark applies the limit on the row number before the shuffle too, so a hot user stays small.
     """
+    times = impressions.select(*_KEY, "msg_time").union(stored.select(*_KEY, F.explode("earliest")))
     position = F.row_number().over(Window.partitionBy(*_KEY).orderBy("msg_time"))
-    first_few = impressions.withColumn("position", position).where(F.col("position") <= cap + 1)
-    earliest = first_few.groupBy(*_KEY).agg(F.collect_list("msg_time").alias("earliest"))
-    return impressions.groupBy(*_KEY).agg(row_count("impression_count")).join(earliest, list(_KEY))
+    first_few = times.withColumn("position", position).where(F.col("position") <= cap + 1)
+    earliest = first_few.groupBy(*_KEY).agg(F.sort_array(F.collect_list("msg_time")).alias("earliest"))
+    counted = stored.select(*_KEY, "impression_count").union(impressions.select(*_KEY, F.lit(1)))
+    return counted.groupBy(*_KEY).agg(*sums(["impression_count"])).join(earliest, list(_KEY))
 
 
 def frequency_cap_job(messages: DataFrame, cap: int = DAILY_CAP) -> StreamJob:
@@ -42,9 +44,7 @@ def frequency_cap_job(messages: DataFrame, cap: int = DAILY_CAP) -> StreamJob:
             dates = F.col("event_date").between(*value_range(impressions, "event_date"))
             touched = impressions.select(*_KEY).distinct()
             stored = DAILY_EXPOSURE.current(tx, lambda log: matching(log.where(dates), touched))
-            earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, cap + 1)
-            both = daily_exposure(impressions, cap).unionByName(stored).groupBy(*_KEY)
-            DAILY_EXPOSURE.record(tx, both.agg(*sums(["impression_count"]), earliest.alias("earliest")))
+            DAILY_EXPOSURE.record(tx, add_exposure(stored, impressions, cap))
 
     shown = parse_events(messages, ["msg_time"]).where(is_event(IMPRESSION))
     dated = shown.withColumn("event_date", F.col("msg_time").cast("date")).select(*_KEY, "msg_time")

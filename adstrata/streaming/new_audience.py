@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adstrata.functions.counters import row_count
 from adstrata.operators.parsing import parse_events
 from adstrata.schemas import AD_EVENTS, EVENT_LAYERS, Table
-from adstrata.session import cached
+from adstrata.session import measured
 from adstrata.sources.snapshot import empty_warehouse, read_tables, stream_table
 from adstrata.sources.warehouse import Transaction
 from adstrata.streaming.changelog import ChangeLog
@@ -25,9 +25,13 @@ NEW_AUDIENCE = ChangeLog(
 
 
 def unmet_pairs(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs that `known` lacks, with `known_user` if it has the user with any other advertiser."""
-    users = known.groupBy("user_id").agg(F.lit(True).alias("known_user"))
-    unmet = pairs.join(known, list(_PAIR), "left_anti")
+    """The pairs that `known` lacks, with `known_user` if it has the user with any other advertiser.
+
+    `known` is first cut down to the users at hand, so a small batch does not shuffle all history.
+    """
+    at_hand = known.join(pairs, "user_id", "left_semi")
+    users = at_hand.groupBy("user_id").agg(F.lit(True).alias("known_user"))
+    unmet = pairs.join(at_hand, list(_PAIR), "left_anti")
     return unmet.join(users, "user_id", "left").fillna({"known_user": False})
 
 
@@ -41,7 +45,7 @@ def new_audience_job(messages: DataFrame, history: Sequence[DataFrame]) -> Strea
         if batch.number == 0:
             met = reduce(DataFrame.union, [table.select(*_PAIR) for table in history])
             tx.replace(KNOWN_AUDIENCE, met.dropna(subset="user_id").distinct())
-        with cached(batch.rows) as changed:
+        with measured(batch.rows) as changed:
             NEW_AUDIENCE.record(tx, unmet_pairs(changed, tx.read(KNOWN_AUDIENCE)))
 
     events = parse_events(messages, ["msg_time"]).dropna(subset=list(_PAIR))

@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,20 @@ def serve(
     ingest: StreamingQuery,
     route_every: timedelta = TEN_MINUTES,
     refresh_every: timedelta = HOUR,
+    after_refresh: Callable[[Warehouse], None] | None = None,
 ) -> None:
     """Keep silver and gold current for as long as the stream `ingest` runs.
 
     Both jobs run at the start and then at whole multiples of their interval on the clock. When both are
     due, routing goes first, so gold includes its rows. If the stream ends, they run once more; if it
-    fails, its error is raised.
+    fails, its error is raised. `after_refresh` can hand each new gold on, for example to a database.
     """
+
+    def publish() -> None:
+        refresh(warehouse)
+        if after_refresh:
+            after_refresh(warehouse)
+
     refreshed_in = None
     try:
         create_layers(warehouse)
@@ -40,7 +48,7 @@ def serve(
             try:
                 route(warehouse)
                 if period != refreshed_in:
-                    refresh(warehouse)
+                    publish()
                     refreshed_in = period
             except ConflictError as conflict:
                 logger.warning("leaving the work to the next run: %s", conflict)
@@ -49,7 +57,7 @@ def serve(
         ingest.stop()
     ingest.awaitTermination()
     route(warehouse)
-    refresh(warehouse)
+    publish()
 
 
 def seconds_to_next(interval: timedelta, now: float) -> float:

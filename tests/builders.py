@@ -108,7 +108,10 @@ _COMMON_AND_ODD = {
         [f"/{section}/{page}/" for section in "abcdefghij" for page in (1, 2)],
         [None, "", "/", "//", "?q", "/a/1/?x=/#y", "/a/1/#y?x", "a/b/", "/\n/"],
     ),
-    "region": (["North", "South", "Mid-West"], [None, "", "undefined", " Undefined", "a - ", "a -", "r" * 250, "r" * 252]),
+    "region": (
+        ["North", "South", "Mid-West"],
+        [None, "", "undefined", " Undefined", "a - ", "a -", "r" * 250, "r" * 252],
+    ),
     "country": (["XA", "XB"], [None, "", "-"]),
 }
 # The first of these lies in a daylight-saving gap of the test session's zone.
@@ -118,7 +121,9 @@ _ODD_NUMBERS = ["", " 7", "7 ", "+7", "-0", "7.9", ".5", ".", "+", "1e3", "x", "
 
 
 def _event(dice: random.Random) -> dict:
-    event = {name: dice.choice(odd if dice.random() < 0.12 else common) for name, (common, odd) in _COMMON_AND_ODD.items()}
+    event = {
+        name: dice.choice(odd if dice.random() < 0.12 else common) for name, (common, odd) in _COMMON_AND_ODD.items()
+    }
     return {**event, "user_id": 1, "advertiser": "Acme"} if dice.random() < 1 / 3 else event
 
 

@@ -59,6 +59,28 @@ def test_ingesting_into_a_database(spark, run, snapshot):
         assert column(read_database_table(spark, database, BRONZE), "id") == [1, 2]
 
 
+def test_the_service_hands_gold_to_a_database(spark, run, snapshot):
+    with embedded_database(spark) as database:
+        connection = ["--jdbc-url", database.url, "--jdbc-driver", database.driver]
+        run("serve", "--files", f"{snapshot}/ad_events.parquet", "--drain", *connection)
+        assert column(read_database_table(spark, database, GOLD), "advertiser") == ["Acme"]
+
+
+def test_a_model_is_saved_and_then_scores_later_rows(run, snapshot, tmp_path):
+    model = str(tmp_path / "model")
+    cli.main(["query", "click_model", snapshot, "--as-of", "2025-04-01", "--model-path", model])
+    run("attach", "silver", f"{snapshot}/silver.parquet")
+    assert "Older" in run("score", model, "2025-03-20")
+    assert "Older" not in run("score", model, "2025-03-21")
+    with pytest.raises(SystemExit, match="does not take --as-of"):
+        cli.main(["query", "refresh_gold", snapshot, "--as-of", "2025-04-01"])
+
+
+def test_a_mistyped_source_is_an_error_and_not_an_empty_stream(run, snapshot):
+    with pytest.raises(FileNotFoundError, match="ad_event.parquet"):
+        run("ingest", "--files", f"{snapshot}/ad_event.parquet", "--drain")
+
+
 def test_an_unknown_table_is_answered_with_the_known_ones(run):
     run("init")
     with pytest.raises(SystemExit, match="bronze, gold, silver, silver_nok"):

@@ -14,7 +14,7 @@ from adstrata.reports.estimates import (
     similar_audiences,
 )
 from adstrata.reports.journeys import approx_conversion_delay
-from adstrata.sql import expand, statement
+from adstrata.sql import statement
 from adstrata.streaming.heavy_pages import approx_heavy_pages
 from tests.comparison import run_sql, tuples
 
@@ -32,14 +32,7 @@ def assert_close_counts(pairs: list[tuple[int, int]]) -> None:
 
 
 def test_rolling_reach(spark, folder):
-    exact_sql = """
-        WITH shown AS (
-            SELECT advertiser, cleaning_time::DATE AS shown_on, user_id FROM silver
-            WHERE event_name = 'Impression' AND user_id IS NOT NULL)
-        SELECT advertiser, today, count(DISTINCT user_id) FILTER (shown_on = today) AS one_day,
-               count(DISTINCT user_id) FILTER (shown_on > today - 7) AS seven_days, count(DISTINCT user_id) AS ever
-        FROM (SELECT DISTINCT advertiser, shown_on AS today FROM shown) JOIN shown USING (advertiser)
-        WHERE shown_on <= today GROUP BY ALL"""
+    exact_sql = statement("exact_rolling_reach")
     exact, estimated = keyed(run_sql(exact_sql, folder), 2), keyed(approx_rolling_reach(spark, folder), 2)
     assert estimated.keys() == exact.keys()
     for span in range(3):
@@ -61,10 +54,7 @@ def test_daily_sketches_stay_small_and_answer_any_range(spark, warehouse):
 
 
 def test_segment_reach(spark, folder):
-    exact_sql = """
-        SELECT grouping(gender, income, location) AS mask, gender, income, location, count(*) AS n,
-               count(DISTINCT user_id) AS users
-        FROM silver WHERE user_id IS NOT NULL GROUP BY CUBE (gender, income, location)"""
+    exact_sql = statement("exact_segment_reach")
     exact, estimated = keyed(run_sql(exact_sql, folder), 4), keyed(approx_segment_reach(spark, folder), 4)
     assert {key: rows for key, (rows, _) in estimated.items()} == {key: rows for key, (rows, _) in exact.items()}
     assert_close_counts([(estimated[key][1], exact[key][1]) for key in exact])
@@ -81,14 +71,24 @@ def test_similar_audiences(spark, folder):
 
 def test_similar_audiences_that_are_far_larger_than_their_sketches(spark):
     # Each of 30 audiences shares a third of its 30,000 users with the next: a similarity of 0.2.
-    silver = spark.range(900_000).selectExpr("string(100 + id div 30000) AS advertiser", "id - id div 30000 * 10000 AS user_id")
+    silver = spark.range(900_000).selectExpr(
+        "string(100 + id div 30000) AS advertiser", "id - id div 30000 * 10000 AS user_id"
+    )
     expected = {(str(number), str(number + 1)): (pytest.approx(0.2, abs=0.05),) for number in range(100, 129)}
     assert keyed(similar_audiences(silver), 2) == expected
 
 
+def test_an_audience_inside_one_four_times_its_size_is_found_at_any_size(spark):
+    sizes = spark.createDataFrame([(size,) for size in (4, 400, 1_600, 100_000)], "size int")
+    users = sizes.selectExpr("size", "explode(sequence(1, size)) AS n")
+    names = "explode(if(n % 4 = 0, array(size || ' all', size || ' some'), array(size || ' all'))) AS advertiser"
+    found = keyed(similar_audiences(users.selectExpr("size * 1000000L + n AS user_id", names)), 2)
+    assert found == {(f"{size} all", f"{size} some"): (pytest.approx(0.25, abs=0.07),) for (size,) in sizes.collect()}
+
+
 def test_heavy_pages(spark, folder):
-    exact_sql = "SELECT page_url, count(*) AS n FROM {{parsed_events}} WHERE page_url IS NOT NULL GROUP BY ALL"
-    exact = dict(tuples(run_sql(expand(exact_sql), folder)))
+    exact_sql = statement("exact_page_counts")
+    exact = dict(tuples(run_sql(exact_sql, folder)))
     total, reported = sum(exact.values()), tuples(approx_heavy_pages(spark, folder))
     assert {page for page, count in exact.items() if count > total / 200} <= {row[0] for row in reported}
     for page, estimate, reported_total in reported:
@@ -98,14 +98,8 @@ def test_heavy_pages(spark, folder):
 
 
 def test_conversion_delay(spark, folder):
-    exact_sql = """
-        SELECT advertiser, list_sort(list((epoch_us(sale.ingestion_time) - epoch_us(click.clicked)) / 1e6)) AS delays
-        FROM (SELECT * FROM {{journey_steps}} WHERE event_name = 'Downstream Conversion') AS sale,
-             LATERAL (SELECT max(ingestion_time) AS clicked FROM bronze
-                      WHERE event_name = 'Click' AND user_id = sale.user_id AND advertiser = sale.advertiser
-                        AND ingestion_time <= sale.ingestion_time) AS click
-        WHERE clicked IS NOT NULL GROUP BY ALL"""
-    exact, estimated = keyed(run_sql(expand(exact_sql), folder), 1), keyed(approx_conversion_delay(spark, folder), 1)
+    exact_sql = statement("sorted_conversion_delays")
+    exact, estimated = keyed(run_sql(exact_sql, folder), 1), keyed(approx_conversion_delay(spark, folder), 1)
     assert estimated.keys() == exact.keys()
     for advertiser, (delays,) in exact.items():
         count, *quantiles = estimated[advertiser]

@@ -20,7 +20,7 @@ from adstrata.models.response import HOLDOUT_START, click_model, conversion_mode
 from adstrata.models.segments import SEGMENT_PROFILES, segment_users
 from adstrata.schemas import BRONZE, SILVER
 from adstrata.sources.snapshot import read_table
-from adstrata.sql import expand
+from adstrata.sql import expand, statement
 from adstrata.vocabulary import GENDERS, INCOME_BANDS
 from tests import brute_force
 from tests.builders import bronze_row, frame, silver_row, write_snapshot
@@ -46,13 +46,9 @@ def assert_rivals_the_advertiser_mean(past: pd.DataFrame, later: pd.DataFrame, s
 
 
 def test_markov_attribution(spark, folder):
-    paths_sql = """
-        SELECT advertiser, list(if(event_name = 'Downstream Conversion', 'success', campaign::VARCHAR) ORDER BY step) AS p
-        FROM {{journey_steps}}
-        WHERE event_name = 'Downstream Conversion' OR event_name IN ('Impression', 'Click') AND campaign IS NOT NULL
-        GROUP BY advertiser, user_id"""
+    paths_sql = statement("campaign_paths")
     chains = defaultdict(Counter)
-    for advertiser, path in tuples(run_sql(expand(paths_sql), folder)):
+    for advertiser, path in tuples(run_sql(paths_sql, folder)):
         for source, target in itertools.pairwise(["success", *path, "failure"]):
             if source != "success" or target not in ("success", "failure"):
                 chains[advertiser]["start" if source == "success" else source, target] += 1
@@ -78,10 +74,7 @@ def test_a_campaign_on_every_path_leaves_exactly_nothing(spark):
 
 
 def test_click_rings(spark, folder):
-    links_sql = """
-        SELECT user_id, page_url FROM silver
-        WHERE event_name = 'Click' AND COLUMNS(['user_id', 'page_url', 'cleaning_time']) IS NOT NULL
-        GROUP BY user_id, page_url, cleaning_time HAVING count(*) >= 3"""
+    links_sql = statement("burst_links")
     expected = []
     for ring in brute_force.components(tuples(run_sql(links_sql, folder))):
         users = [member for member in ring if isinstance(member, int)]
@@ -90,11 +83,7 @@ def test_click_rings(spark, folder):
 
 
 def test_page_importance(spark, folder):
-    moves_sql = """
-        SELECT if(ingestion_time <= lag(ingestion_time) OVER visit + INTERVAL 30 MINUTE,
-                  lag(page_url) OVER visit, page_url) AS source, page_url
-        FROM bronze WHERE event_name = 'Impression' AND COLUMNS(['user_id', 'page_url', 'ingestion_time']) IS NOT NULL
-        WINDOW visit AS (PARTITION BY user_id ORDER BY ingestion_time, id)"""
+    moves_sql = statement("page_steps")
     steps = tuples(run_sql(moves_sql, folder))
     moves = [(source, target) for source, target in steps if source != target]
     expected = brute_force.page_rank({page for _, page in steps}, Counter(moves))
@@ -104,9 +93,7 @@ def test_page_importance(spark, folder):
 
 
 def test_balancing_weights(spark, folder):
-    cells_sql = f"""
-        SELECT advertiser, gender, income, count(*) AS n FROM silver
-        WHERE advertiser IS NOT NULL AND gender IN {GENDERS} AND income IN {INCOME_BANDS} GROUP BY ALL"""
+    cells_sql = statement("demographic_cells")
     cells = {row[:3]: row[3] for row in tuples(run_sql(cells_sql, folder))}
     weights = brute_force.rake(cells, passes=20)
     expected = [(*cell, count, weights[cell]) for cell, count in cells.items()]
@@ -114,9 +101,7 @@ def test_balancing_weights(spark, folder):
 
 
 def test_the_click_model_on_held_out_days(spark, sample_folder):
-    events_sql = """
-        SELECT *, event_name = 'Click' AS label FROM silver
-        WHERE event_name IN ('Impression', 'Click') AND cleaning_time IS NOT NULL"""
+    events_sql = statement("labelled_events")
     events = run_sql(events_sql, sample_folder).to_pandas()
     past = events["cleaning_time"] < HOLDOUT
     scored = click_model(spark, sample_folder).toArrow().to_pandas()
@@ -126,7 +111,8 @@ def test_the_click_model_on_held_out_days(spark, sample_folder):
 def test_a_saved_model_scores_alike_whatever_the_label_and_even_without_clicks_to_learn_from(spark, tmp_path):
     later = {"cleaning_time": datetime(2025, 3, 24)}
     blank = dict.fromkeys(["advertiser", "campaign", "gender", "income", "location", "page_url"])
-    rows = [silver_row(1), silver_row(2, **later), silver_row(3, **later, event_name="Click"), silver_row(4, **later, **blank)]
+    changes = [{}, later, {**later, "event_name": "Click"}, {**later, **blank}]
+    rows = [silver_row(row_id, **change) for row_id, change in enumerate(changes, start=1)]
     folder, model_path = write_snapshot(tmp_path, silver=rows), str(tmp_path / "model")
     first = {row_id: chance for row_id, _, chance in tuples(click_model(spark, folder, model_path=model_path))}
     assert first[2] == first[3]
@@ -135,14 +121,7 @@ def test_a_saved_model_scores_alike_whatever_the_label_and_even_without_clicks_t
     assert dict(tuples(again.select("id", "chance"))) == first
 
 
-CLICKS_SQL = """
-    SELECT id, EXISTS (
-        SELECT * FROM silver
-        WHERE event_name = 'Downstream Conversion' AND user_id = click.user_id AND advertiser = click.advertiser
-          AND cleaning_time BETWEEN click.cleaning_time AND click.cleaning_time + INTERVAL 24 HOUR) AS label,
-        advertiser, cleaning_time
-    FROM silver AS click
-    WHERE event_name = 'Click' AND COLUMNS(['user_id', 'advertiser', 'cleaning_time']) IS NOT NULL"""
+CLICKS_SQL = statement("labelled_clicks")
 
 
 def test_the_conversion_model_on_held_out_days(spark, sample_folder):
@@ -158,12 +137,7 @@ def test_conversion_labels_at_the_edges_of_the_day(spark, awkward_folder, small_
 
 
 def test_known_demographics_are_each_users_commonest_valid_value(spark, folder):
-    known_sql = f"""
-        WITH stated AS (
-            SELECT user_id, field, if(value IN {GENDERS + INCOME_BANDS}, value, NULL) AS value, count(*) AS n
-            FROM (FROM silver UNION ALL FROM silver_nok) UNPIVOT INCLUDE NULLS (value FOR field IN (gender, income))
-            WHERE user_id IS NOT NULL GROUP BY ALL)
-        SELECT user_id, field, first(value ORDER BY value IS NULL, n DESC, value) AS known FROM stated GROUP BY ALL"""
+    known_sql = statement("known_demographics")
     inferred = tuples(infer_unknown_demographics(spark, folder))
     assert [row[:3] for row in inferred] == tuples(run_sql(known_sql, folder))
     assert all(predicted in {"gender": GENDERS, "income": INCOME_BANDS}[field] for _, field, _, predicted in inferred)
@@ -188,13 +162,12 @@ def test_a_users_own_answers_do_not_sway_their_prediction(spark):
 
 
 def test_audience_segments(spark, warehouse, folder):
-    sections_sql = """
-        SELECT user_id, split_part(page_url, '/', 2) AS section FROM silver
-        WHERE user_id IS NOT NULL AND page_url LIKE '/%/%'"""
+    sections_sql = statement("user_sections")
     rows = run_sql(sections_sql, folder).to_pandas()
     visits = pd.crosstab(rows["user_id"], rows["section"])
     profiles = visits.div(visits.sum(axis=1), axis=0)
-    users = segment_users(warehouse, read_table(spark, folder, SILVER)).toArrow().to_pandas().set_index("user_id").sort_index()
+    segmented = segment_users(warehouse, read_table(spark, folder, SILVER))
+    users = segmented.toArrow().to_pandas().set_index("user_id").sort_index()
     assert users["row_count"].to_dict() == visits.sum(axis=1).to_dict()
     assert users["segment"].between(0, 7).all()
 
@@ -263,6 +236,8 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_folder):
 def test_the_forecast_ignores_what_happened_afterwards(spark, awkward_folder):
     silver = read_table(spark, awkward_folder, SILVER)
     past = silver.where(F.col("cleaning_time").cast("date") < HOLDOUT_START)
-    with_future, without = [tuples(forecast_impressions(rows, HOLDOUT_START).drop("actual_count")) for rows in (silver, past)]
+    with_future, without = [
+        tuples(forecast_impressions(rows, HOLDOUT_START).drop("actual_count")) for rows in (silver, past)
+    ]
     assert_same_rows(with_future, without)
     assert all(0 <= forecast < float("inf") for *_, forecast in without)

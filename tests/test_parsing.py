@@ -58,7 +58,8 @@ def test_malformed_bytes_are_replaced_as_unicode_recommends(spark):
 
 
 def test_the_length_limit_counts_code_points_of_text_fields_only(spark):
-    fitting = [payload(advertiser="\U0001f331" * 255), payload(campaign="3" + " 1" * 200), payload() + b"\t" + b"x" * 300]
+    long_extra_field = payload() + b"\t" + b"x" * 300
+    fitting = [payload(advertiser="\U0001f331" * 255), payload(campaign="3" + " 1" * 200), long_extra_field]
     too_long = [payload(country="x" * 256), b"\t" + b" " * 256]
     assert parse(spark, fitting + too_long, storable_events) == parse(spark, fitting)
     assert parse(spark, fitting + too_long, overlong_events) == parse(spark, too_long)
@@ -85,7 +86,13 @@ def test_times_ignore_the_daylight_saving_of_the_session(spark):
 
 @pytest.mark.parametrize(
     ("url", "page", "section"),
-    [("/a/b/?x#y", "/a/b/", "a"), ("/a#y?x/", "/a", "a#y?x"), ("//b", "//b", ""), ("/a", "/a", None), ("?/a/", "", None)],
+    [
+        ("/a/b/?x#y", "/a/b/", "a"),
+        ("/a#y?x/", "/a", "a#y?x"),
+        ("//b", "//b", ""),
+        ("/a", "/a", None),
+        ("?/a/", "", None),
+    ],
 )
 def test_page_and_section_of_a_url(spark, url, page, section):
     assert spark.range(1).select(page_of(F.lit(url)), section_of(F.lit(url))).first() == (page, section)
