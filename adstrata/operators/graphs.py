@@ -1,14 +1,15 @@
 """Graph algorithms as repeated joins, with the lineage cut in the shared folder as they go."""
 
 import math
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.functions.counters import row_count
+from adstrata.functions.counters import row_count, sums
 from adstrata.operators.joins import join_summary
-from adstrata.session import cached, materialize, settings, task_count
+from adstrata.session import cached, checkpoint, materialize, settings, task_count
 
 EDGES_PER_LANE = 100_000
 STEPS_PER_SWEEP = 12
@@ -42,14 +43,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     which also covers the jumps from nodes without edges. The `residual` is what has yet to be passed on.
     Once it is below `tolerance` everywhere, so is the relative error of every node's visits.
     """
-    spark, links = nodes.sparkSession, materialize(_links(nodes, edges, damping))
+    spark, links = nodes.sparkSession, materialize(_links(edges, damping))
     size = links.count()
     tasks = max(1, min(task_count(spark), size // MIN_LINKS_PER_TASK), math.ceil(size / MAX_LINKS_PER_TASK))
     # A step's sums arrive partitioned like the cached links, so it takes one shuffle and the links never
     # move. Adaptive execution would merge partitions and so undo that.
     fixed_partitions = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
     with settings(spark, fixed_partitions), cached(links.repartition("node", "lane")) as placed_links:
-        state = links.where("share IS NULL").selectExpr("node", "lane", "0D AS visits", "double(lane = 0) AS residual")
+        state = nodes.selectExpr("node", "0 AS lane", "0D AS visits", "1D AS residual")
         for _ in range(MAX_SWEEPS):
             state = _extrapolate(materialize(_walk(state, placed_links)))
             visits = F.when(F.col("lane") == 0, F.col("visits") + F.col("residual"))
@@ -82,12 +83,11 @@ def _is_star_forest(downhill: DataFrame) -> bool:
     return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
 
 
-def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+def _links(edges: DataFrame, damping: float) -> DataFrame:
     """The `share` that each `node` and `lane` passes on to a `target` and `target_lane`.
 
     Lane 0 is the node itself. A hub first hands its visits to further lanes, each of which serves a part
-    of its edges, so that no join key is hot. Every lane also has a link to itself without a share, which
-    carries its earlier values through a step.
+    of its edges, so that no join key is hot.
     """
     lanes = F.when(F.count("*") > EDGES_PER_LANE, F.ceil(F.count("*") / EDGES_PER_LANE).cast("int"))
     sources = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"), lanes.alias("lanes"))
@@ -100,20 +100,20 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     )
     hub_lanes = sources.selectExpr("source AS node", "explode(sequence(1, lanes)) AS lane")
     handovers = hub_lanes.selectExpr("node", "0 AS lane", "node AS target", "lane AS target_lane", "1D AS share")
-    all_lanes = nodes.selectExpr("node", "0 AS lane").union(hub_lanes)
-    stays = all_lanes.selectExpr("*", "node AS target", "lane AS target_lane", "NULL AS share")
-    return moves.unionByName(handovers).unionByName(stays)
+    return moves.unionByName(handovers)
 
 
 def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Pass the residual on for one sweep, with a column for what arrives at each step."""
+    """Pass the residual on for one sweep, and return the visits with a column for what arrives at each step."""
     targets = [F.col("target").alias("node"), F.col("target_lane").alias("lane")]
-    for step in range(STEPS_PER_SWEEP):
-        state = state.withColumnRenamed("residual", f"step_{step}")
-        carried = [F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in state.columns[2:]]
-        arriving = F.expr(f"sum(coalesce(share, 0) * step_{step}) AS residual")
-        state = links.join(state.hint("shuffle_hash"), ["node", "lane"]).groupBy(*targets).agg(*carried, arriving)
-    return state.withColumnRenamed("residual", f"step_{STEPS_PER_SWEEP}")
+    passed_on = F.sum(F.col("share") * F.col("residual")).alias("residual")
+    steps = [state]
+    for _ in range(STEPS_PER_SWEEP):
+        moving = links.join(steps[-1].hint("shuffle_hash"), ["node", "lane"])
+        steps.append(checkpoint(moving.groupBy(*targets).agg(passed_on)))
+    named = [rows.withColumnRenamed("residual", f"step_{step}") for step, rows in enumerate(steps)]
+    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
+    return stacked.groupBy("node", "lane").agg(*sums(stacked.columns[2:]))
 
 
 def _extrapolate(walked: DataFrame) -> DataFrame:

@@ -11,19 +11,22 @@ from adstrata.operators.timeline import Timeline, total
 
 # `monotonically_increasing_id` keeps a row's position within its partition in its lower 33 bits.
 _POSITION_MASK = 2**33 - 1
+# Neighbouring rows get neighbouring ids, which keeps files small and `compare_ids` cheap.
+ID_RUN = 1_024
 
 
 def with_unique_ids(rows: DataFrame, after: int) -> DataFrame:
     """Add a unique `id` above `after`, without a shuffle or a counting pass.
 
-    Of n partitions, each takes every n-th number, so unequal partitions leave gaps. The ids are
-    fixed only once the rows are written.
+    Of n partitions, each takes every n-th run of numbers, so unequal partitions leave gaps. The ids
+    are fixed only once the rows are written.
     """
     stride = max(rows.rdd.getNumPartitions(), 1)
     partition = F.spark_partition_id()
     lane = F.when(partition < stride, partition).otherwise(F.raise_error("the input was split anew"))
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return rows.withColumn("id", position * stride + lane + after + 1)
+    placed = rows.withColumn("id", F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK))
+    run, within_run = F.expr(f"id div {ID_RUN}"), F.col("id") % ID_RUN
+    return placed.withColumn("id", (run * stride + lane) * ID_RUN + within_run + after + 1)
 
 
 def with_serial_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:

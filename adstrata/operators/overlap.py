@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
 from adstrata.operators.joins import join_summary
-from adstrata.session import task_count
+from adstrata.session import materialize, task_count
 
 TILE_SIZE = 256
 
@@ -18,17 +18,15 @@ def shared_users(audiences: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     advertiser is spread evenly. Only lists and per-task counts are shuffled, never a row per user and pair.
     """
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("advertiser"))
-    lists = (
-        audiences.withColumn("part", F.ceil(position / tile_size))
-        .groupBy("user_id", "part")
-        .agg(F.sort_array(F.collect_list("advertiser")).alias("advertisers"))
-    )
-    first, second = lists.alias("first"), lists.alias("second")
-    tiles = first.join(second, "user_id").where(F.col("first.part") <= F.col("second.part"))
-    rows = tiles.repartition(task_count(audiences.sparkSession), "user_id", "first.part", "second.part").select(
-        F.explode("first.advertisers").alias("advertiser_a"), F.col("second.advertisers").alias("partners")
-    )
-    cells = rows.select("advertiser_a", F.explode("partners").alias("advertiser_b"))
+    parts = audiences.withColumn("part", F.ceil(position / tile_size)).groupBy("user_id", "part")
+    lists = materialize(parts.agg(F.sort_array(F.collect_list("advertiser")).alias("advertisers")))
+
+    later = lists.where(F.col("part") > 1).toDF("user_id", "later_part", "partners")
+    across = lists.join(later, "user_id").where(F.col("part") < F.col("later_part")).select("advertisers", "partners")
+    within = lists.where(F.size("advertisers") > 1).select("advertisers", F.col("advertisers").alias("partners"))
+    tiles = within.union(across).repartition(task_count(audiences.sparkSession))
+    lines = tiles.select(F.explode("advertisers").alias("advertiser_a"), "partners")
+    cells = lines.select("advertiser_a", F.explode("partners").alias("advertiser_b"))
     ordered = cells.where(F.col("advertiser_a") < F.col("advertiser_b"))
     return ordered.groupBy("advertiser_a", "advertiser_b").agg(row_count("shared_users"))
 

@@ -47,15 +47,11 @@ def routed_ids(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> D
 def rows_to_route(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
     """`as_routed` for the pending rows whose id stands in neither target yet.
 
-    Normally all pending ids are newer than the stored ones, and no join is needed. Otherwise the ids
-    in both are found first. If those turn out to be few, Spark broadcasts them and no event is shuffled.
+    The ids in both are found first. If they turn out to be few, Spark broadcasts them and no event is shuffled.
     """
     waiting = pending(bronze)
-    stored = routed_ids(waiting, silver, silver_nok)
-    if not stored.isEmpty():
-        done = compare_ids("waiting & routed", waiting.selectExpr("id", "true AS waiting"), stored)
-        waiting = waiting.join(materialize(done), "id", "left_anti")
-    return as_routed(waiting)
+    ids = waiting.selectExpr("id", "true AS waiting"), routed_ids(waiting, silver, silver_nok)
+    return as_routed(waiting.join(materialize(compare_ids("waiting & routed", *ids)), "id", "left_anti"))
 
 
 def destination() -> Column:

@@ -60,12 +60,11 @@ def recover(warehouse: Warehouse) -> DataFrame:
 
 def strict_reason() -> Column:
     """The first field of a silver row that fails when nulls, blanks and other spellings count too, or null."""
-    gender, income, location = F.col("gender"), F.col("income"), F.col("location")
-    region = F.regexp_replace(location, rf"(?s)^(.*){CLEAN_SEPARATOR}.*", "$1")
+    end_of_region = rf"\z|(?={CLEAN_SEPARATOR})(?!.+{CLEAN_SEPARATOR})"
     return (
-        F.when(_says_nothing(gender, UNKNOWN), "gender")
-        .when(_says_nothing(income, UNKNOWN), "income")
-        .when(_may_say_nothing(location, UNDEFINED_REGION) & _says_nothing(region, UNDEFINED_REGION), "location")
+        F.when(_says_nothing("gender", UNKNOWN), "gender")
+        .when(_says_nothing("income", UNKNOWN), "income")
+        .when(_says_nothing("location", UNDEFINED_REGION, end_of_region), "location")
     )
 
 
@@ -127,12 +126,7 @@ def _swap_last(separator: str, replacement: str) -> Column:
     return F.regexp_replace("location", rf"(?s)^(.*){separator}", f"$1{replacement}")
 
 
-def _says_nothing(text: Column, placeholder: str) -> Column:
+def _says_nothing(column: str, placeholder: str, end: str = r"\z") -> Column:
+    """Whether a text is null, or holds only spaces and the placeholder up to the pattern `end`."""
     # Unlike `lower`, the flag (?i) folds ASCII letters only.
-    blank = text.isNull() | text.rlike(rf"(?i)^ *+(?:{placeholder})? *+\z")
-    return _may_say_nothing(text, placeholder) & blank
-
-
-def _may_say_nothing(text: Column, placeholder: str) -> Column:
-    """A look at the first character, which spares most rows the regular expressions."""
-    return text.isNull() | F.substring(text, 1, 1).isin("", " ", placeholder[0], placeholder[0].upper())
+    return F.isnull(column) | F.col(column).rlike(rf"(?is)^ *(?:{placeholder} *)?(?:{end})")

@@ -1,14 +1,18 @@
 """Setting up the four layers, and keeping track of the ids that they have used."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.schemas import BRONZE_ARCHIVE, EVENT_LAYERS, LAYERS, ROUTING_QUARANTINE, Table
+from adstrata.schemas import BRONZE_ARCHIVE, EVENT_LAYERS, LAYERS, ROUTING_QUARANTINE, TARGETS, Table
 from adstrata.sources.warehouse import Transaction, Warehouse
 
 LAST_ID = "last_id"
+LAST_ROUTED_ID = "last_routed_id"
+
+_NUMBERED = (*EVENT_LAYERS, BRONZE_ARCHIVE, ROUTING_QUARANTINE)
 
 
 def create_layers(warehouse: Warehouse) -> None:
@@ -26,18 +30,21 @@ def attach_layer(warehouse: Warehouse, table: Table, path: str) -> None:
 
 
 def reserve_stored_ids(tx: Transaction) -> None:
-    """Make new ids start above those of rows that were numbered elsewhere."""
-    tx.marks[LAST_ID] = max(_highest_stored_id(tx), tx.marks.get(LAST_ID, 0))
+    """Take note of rows that were numbered elsewhere: new ids start above theirs, and routing looks them up."""
+    tx.marks[LAST_ID] = max(_highest_id(tx, _NUMBERED), tx.marks.get(LAST_ID, 0))
+    tx.marks[LAST_ROUTED_ID] = _highest_id(tx, TARGETS)
 
 
 def last_id(tx: Transaction) -> int:
     """The highest id given so far. The tables are searched only until a load has recorded it."""
-    return tx.marks[LAST_ID] if LAST_ID in tx.marks else _highest_stored_id(tx)
+    return tx.marks[LAST_ID] if LAST_ID in tx.marks else _highest_id(tx, _NUMBERED)
+
+
+def last_routed_id(tx: Transaction) -> int:
+    """Like `last_id`, for the ids in silver and silver_nok."""
+    return tx.marks[LAST_ROUTED_ID] if LAST_ROUTED_ID in tx.marks else _highest_id(tx, TARGETS)
 
 
-def _highest_stored_id(tx: Transaction) -> int:
-    filled = [table for table in (*EVENT_LAYERS, BRONZE_ARCHIVE, ROUTING_QUARANTINE) if tx.folders(table)]
-    if not filled:
-        return 0
-    ids = reduce(DataFrame.union, [tx.read(table).select("id") for table in filled])
-    return ids.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+def _highest_id(tx: Transaction, tables: Sequence[Table]) -> int:
+    ids = [tx.read(table).select("id") for table in tables if tx.folders(table)]
+    return reduce(DataFrame.union, ids).agg(F.zeroifnull(F.max("id"))).first()[0] if ids else 0

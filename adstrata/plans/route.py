@@ -13,21 +13,19 @@ from adstrata.operators.routing import (
     pending,
     rows_to_route,
 )
-from adstrata.schemas import BRONZE, EVENT_LAYERS, ROUTED_FIELDS, ROUTING_QUARANTINE, SILVER, SILVER_NOK
+from adstrata.plans.layers import LAST_ROUTED_ID, last_routed_id
+from adstrata.schemas import BRONZE, EVENT_LAYERS, ROUTED_FIELDS, ROUTING_QUARANTINE, SILVER, TARGETS
 from adstrata.session import side_by_side
 from adstrata.sources.snapshot import working_copy
 from adstrata.sources.warehouse import Transaction, Warehouse
 
-TARGETS = (SILVER, SILVER_NOK)
 _ROUTED_AT = "routed_at_version"
 
 
 def append_routed(tx: Transaction, bronze: DataFrame) -> DataFrame:
     """Append the pending rows that no target holds yet, and return them with their `target_table`."""
-    has_history = any(map(tx.folders, TARGETS))
-    routed = rows_to_route(bronze, *map(tx.read, TARGETS)) if has_history else as_routed(pending(bronze))
     stamps = {"cleaning_time": utc_now(), "processed": F.lit(False), "bound_for": destination()}
-    folders = tx.write_split(SILVER, routed.withColumns(stamps), "bound_for")
+    folders = tx.write_split(SILVER, _new_rows(tx, bronze).withColumns(stamps), "bound_for")
     if folders:
         # Two overlapping runs could both add an id. Only one of them can advance the mark.
         tx.marks[_ROUTED_AT] = tx.version
@@ -45,7 +43,7 @@ def route(warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as tx:
         bronze = tx.withdraw(BRONZE, pending)
         if bronze.isEmpty():
-            return both_targets(SILVER.empty(warehouse.spark), SILVER_NOK.empty(warehouse.spark))
+            return both_targets(*[table.empty(warehouse.spark) for table in TARGETS])
         added, _ = side_by_side(
             warehouse.spark, lambda: append_routed(tx, bronze), lambda: tx.append(BRONZE, mark_processed(bronze))
         )
@@ -56,3 +54,19 @@ def route_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One routing run on copies of the stored layers; returns the rows it adds to the two targets."""
     added = route(working_copy(spark, sf_dir, *EVENT_LAYERS))
     return added.select("id", "target_table", *ROUTED_FIELDS, "location", "processed")
+
+
+def _new_rows(tx: Transaction, bronze: DataFrame) -> DataFrame:
+    """`rows_to_route`, without even listing the targets' files if all pending ids are newer than theirs.
+
+    That is the normal case, so the cost of a run does not grow with the history.
+    """
+    waiting = pending(bronze)
+    if LAST_ROUTED_ID not in tx.marks and not any(map(tx.folders, TARGETS)):
+        return as_routed(waiting)
+    lowest, highest = waiting.agg(F.min("id"), F.max("id")).first()
+    if lowest is None:
+        return as_routed(waiting)
+    routed_through = last_routed_id(tx)
+    tx.marks[LAST_ROUTED_ID] = max(highest, routed_through)
+    return as_routed(waiting) if lowest > routed_through else rows_to_route(bronze, *map(tx.read, TARGETS))

@@ -9,7 +9,7 @@ from adstrata.functions.counters import is_event, row_count, sums
 from adstrata.operators.overlap import rarest_users, shared_users
 from adstrata.reports.audiences import audiences, with_both_sides
 from adstrata.schemas import SILVER, Table
-from adstrata.session import default_settings, materialize
+from adstrata.session import default_settings, materialize, task_count
 from adstrata.sources.snapshot import empty_warehouse, read_table
 from adstrata.sources.warehouse import Warehouse
 from adstrata.vocabulary import IMPRESSION
@@ -87,7 +87,9 @@ def similar_audiences(silver: DataFrame, min_similarity: float = MIN_SIMILARITY)
 
     candidates = with_both_sides(shared_users(rarest_users(sampled, min_similarity)), sizes)
     possible = candidates.where(F.least("users_a", "users_b") / F.greatest("users_a", "users_b") >= min_similarity)
-    compared = with_both_sides(possible, samples).select("advertiser_a", "advertiser_b", _jaccard().alias("jaccard"))
+    # A pair takes few bytes but much work, so Spark would leave them all to a few tasks.
+    spread = possible.repartition(task_count(silver.sparkSession))
+    compared = with_both_sides(spread, samples).select("advertiser_a", "advertiser_b", _jaccard().alias("jaccard"))
     return compared.where(F.col("jaccard") >= min_similarity)
 
 

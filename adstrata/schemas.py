@@ -100,7 +100,8 @@ GOLD = Table(
     },
 )
 
-EVENT_LAYERS = (BRONZE, SILVER, SILVER_NOK)
+TARGETS = (SILVER, SILVER_NOK)
+EVENT_LAYERS = (BRONZE, *TARGETS)
 LAYERS = (*EVENT_LAYERS, GOLD)
 
 INGEST_QUARANTINE = Table("ingest_quarantine", {**AD_EVENTS.columns, "ingestion_time": "timestamp_ntz"})

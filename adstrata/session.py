@@ -18,6 +18,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,14 +35,20 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adstrata-"))
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="adstrata-")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -50,15 +57,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/adstrata/{label}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and cut their lineage, keeping them in the shared folder as they are partitioned."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage, keeping them in the shared folder until the session exits.
+    """Like `checkpoint`, but as Parquet: later reads prune columns, and joins know the true size.
 
-    Unlike a checkpoint they are kept as Parquet, so later reads prune columns and joins know the true size.
+    The files are removed when the process exits.
     """
-    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
-    rows.write.mode("errorifexists").parquet(folder.path)
+    folder, written = _write_scratch(rows)
     folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return written
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a stream leaves nothing behind after each batch."""
+    folder, written = _write_scratch(rows)
+    try:
+        yield written
+    finally:
+        folder.remove()
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -78,14 +100,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `cached`, but filled at once, so that Spark knows their size before it plans a join with them."""
-    with cached(rows):
-        rows.count()
-        yield rows
-
-
 @contextmanager
 def settings(spark: SparkSession, chosen: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block."""
@@ -105,3 +119,10 @@ def settings(spark: SparkSession, chosen: Mapping[str, str]) -> Iterator[None]:
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
     """Like `settings`, except for those that the session has chosen itself."""
     return settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
+
+
+def _write_scratch(rows: DataFrame) -> tuple[Folder, DataFrame]:
+    """Write `rows` to a folder that this call makes. It fails if the folder is already there."""
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
+    rows.write.mode("errorifexists").parquet(folder.path)
+    return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -52,8 +52,12 @@ class Folder:
             return False
         return not self.exists(f"{name}/{draft}")
 
+    def remove(self) -> None:
+        """Remove the folder. Only for scratch that this process made itself."""
+        self._files.delete(self._path_type(self.path), True)
+
     def remove_at_exit(self) -> None:
-        """Have the folder removed when this process ends. Only for scratch that the process made itself."""
+        """Like `remove`, when this process ends."""
         self._files.deleteOnExit(self._path_type(self.path))
 
     def _child(self, name: str):

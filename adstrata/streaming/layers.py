@@ -17,7 +17,7 @@ from adstrata.operators.joins import matching
 from adstrata.operators.routing import both_targets
 from adstrata.plans.route import append_routed
 from adstrata.schemas import AD_EVENTS, BRONZE, GOLD, ROUTED_FIELDS, SILVER, SILVER_NOK, Table
-from adstrata.session import cached, measured
+from adstrata.session import cached, materialized
 from adstrata.sources.snapshot import empty_warehouse, stream_table
 from adstrata.sources.warehouse import Transaction
 from adstrata.streaming.changelog import ChangeLog
@@ -55,7 +55,7 @@ def live_gold_job(silver: DataFrame) -> StreamJob:
     """
 
     def apply(tx: Transaction, batch: Batch) -> None:
-        with measured(tally(batch.rows)) as added:
+        with materialized(tally(batch.rows)) as added:
             stored = GOLD_TALLIES.current(tx, lambda log: matching(log, added.select(*TALLY_KEY)))
             changed = GOLD_TALLIES.record(tx, add_tallies(stored.unionByName(added)))
         tallies = GOLD_TALLIES.current(tx, lambda log: matching(log, changed.select("advertiser").distinct()))

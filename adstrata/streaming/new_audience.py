@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adstrata.functions.counters import row_count
 from adstrata.operators.parsing import parse_events
 from adstrata.schemas import AD_EVENTS, EVENT_LAYERS, Table
-from adstrata.session import measured
+from adstrata.session import materialized
 from adstrata.sources.snapshot import empty_warehouse, read_tables, stream_table
 from adstrata.sources.warehouse import Transaction
 from adstrata.streaming.changelog import ChangeLog
@@ -45,7 +45,7 @@ def new_audience_job(messages: DataFrame, history: Sequence[DataFrame]) -> Strea
         if batch.number == 0:
             met = reduce(DataFrame.union, [table.select(*_PAIR) for table in history])
             tx.replace(KNOWN_AUDIENCE, met.dropna(subset="user_id").distinct())
-        with measured(batch.rows) as changed:
+        with materialized(batch.rows) as changed:
             NEW_AUDIENCE.record(tx, unmet_pairs(changed, tx.read(KNOWN_AUDIENCE)))
 
     events = parse_events(messages, ["msg_time"]).dropna(subset=list(_PAIR))

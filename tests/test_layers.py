@@ -1,6 +1,7 @@
 """Loading, routing and refreshing: what they store, and what a stop or a second run does."""
 
 from datetime import datetime
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -141,6 +142,23 @@ def test_routed_files_hold_the_declared_columns_and_quarantine_remembers_the_tar
     assert tuples(warehouse.read(ROUTING_QUARANTINE).select("id", "target_table")) == [(2, "silver"), (3, "silver_nok")]
 
 
+def test_routing_new_ids_reads_no_history_but_old_ids_are_still_looked_up(warehouse, tmp_path):
+    for row_id in (1, 5):
+        store(warehouse, BRONZE, [bronze_row(row_id)])
+        route(warehouse)
+    history = set(warehouse.folders(SILVER))
+    store(warehouse, BRONZE, [bronze_row(6)])
+    with mock.patch.object(warehouse, "locate", wraps=warehouse.locate) as locate:
+        assert column(route(warehouse), "id") == [6]
+    assert history.isdisjoint(call.args[0] for call in locate.call_args_list)
+
+    store(warehouse, BRONZE, [bronze_row(6)])
+    assert route(warehouse).isEmpty()
+    attach_layer(warehouse, SILVER_NOK, table_path(write_snapshot(tmp_path, silver_nok=[silver_row(8)]), SILVER_NOK))
+    store(warehouse, BRONZE, [bronze_row(7), bronze_row(8)])
+    assert column(route(warehouse), "id") == [7]
+
+
 def test_overlapping_routing_runs_cannot_both_add_a_row(warehouse):
     store(warehouse, BRONZE, [bronze_row(1)])
     with pytest.raises(ConflictError), warehouse.transaction() as slow:

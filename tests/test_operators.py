@@ -54,6 +54,12 @@ def test_unique_ids_do_not_collide_between_uneven_partitions(spark):
     assert ids[0] == 51
 
 
+def test_unique_ids_come_in_runs(spark):
+    ids = with_unique_ids(spark.range(10_000, numPartitions=3).toDF("source"), after=0)
+    assert duplicate_ids(ids).isEmpty()
+    assert ids.select(F.col("id") - F.col("source")).distinct().count() <= 12
+
+
 def test_duplicate_ids_are_reported_with_their_count(spark):
     assert tuples(duplicate_ids(table(spark, "id", [(1,), (2,), (2,), (2,)]))) == [(2, 3)]
 

@@ -1,8 +1,10 @@
 import threading
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from adstrata.session import default_settings, materialize, settings, shared_folder, side_by_side
+from adstrata.session import default_settings, materialize, materialized, settings, shared_folder, side_by_side
 
 
 def test_settings_are_restored_and_defaults_yield_to_the_session(spark):
@@ -15,9 +17,14 @@ def test_settings_are_restored_and_defaults_yield_to_the_session(spark):
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
 
 
-def test_materialized_rows_are_read_from_the_shared_folder(spark):
-    (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert shared_folder(spark).removeprefix("file:") in file
+def test_a_block_removes_its_own_rows_from_the_shared_folder_and_no_others(spark):
+    (kept,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    with materialized(spark.range(3, numPartitions=1)) as rows:
+        (passing,) = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert passing.is_relative_to(urlparse(shared_folder(spark)).path)
+        assert rows.count() == 3
+    assert not passing.parent.exists()
+    assert Path(urlparse(kept).path).exists()
 
 
 def test_actions_run_side_by_side_and_an_error_in_any_is_raised(spark):
