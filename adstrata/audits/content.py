@@ -85,25 +85,46 @@ def ctr_shift(silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
 
 
 def bronze_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A daily profile of the nine event fields, to notice when the feed changes."""
+    """A daily profile of the nine event fields, to notice when the feed changes.
+
+    One row per ingestion date and field, with the rows that are null or empty there, the exact number of
+    distinct values and the greatest length. Numbers are measured as text, and undated rows form a day of
+    their own.
+    """
     return daily_field_profile(read_table(spark, sf_dir, BRONZE))
 
 
 def unrecognised_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The event, gender and income values in silver that no gold ratio counts."""
+    """The event, gender and income values in silver that no gold ratio counts.
+
+    Gold compares exactly, so `click`, a padded value and null all drop out of it unnoticed. One row per field
+    and value, with its rows, its advertisers, and when it was first and last routed.
+    """
     return values_outside_gold(read_table(spark, sf_dir, SILVER))
 
 
 def advertiser_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The advertisers that gold splits over several rows because their name is spelled in several ways."""
+    """The advertisers that gold splits over several rows because their name is spelled in several ways.
+
+    Spellings belong together if they differ only in Unicode composition, case or spaces. One row per such
+    spelling, with the group's `main_spelling`, which is its commonest, and the rows of both.
+    """
     return spelling_groups(read_table(spark, sf_dir, SILVER))
 
 
 def reject_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which clauses of the quality rule, alone or together, cost each advertiser rows."""
+    """Which clauses of the quality rule, alone or together, cost each advertiser rows.
+
+    One row per advertiser and combination of failed clauses in bronze, with its share of the advertiser's
+    rows. The combination in which none fails holds the clean rows.
+    """
     return reject_breakdown(read_table(spark, sf_dir, BRONZE))
 
 
 def rejection_bias(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much leaving out rejected rows shifts each advertiser's click-through rate."""
+    """How much leaving out rejected rows shifts each advertiser's click-through rate.
+
+    Gold sees only silver. One row per advertiser in either table, with its reject rate and its rate among
+    clean, rejected and all rows. A `ctr_bias` above 1 means that gold flatters the advertiser.
+    """
     return ctr_shift(*read_tables(spark, sf_dir, SILVER, SILVER_NOK))

@@ -79,20 +79,36 @@ def latency_by_hour(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame)
 
 
 def pending_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The routing backlog, by the ten-minute run that should have taken each waiting row."""
+    """The routing backlog, by the ten-minute run that should have taken each waiting row.
+
+    One row per `due_time`, with the rows that will be clean and rejected. `backlog_count` adds up all that
+    was due by then. Undated rows come last, under a null time.
+    """
     return backlog_by_run(read_table(spark, sf_dir, BRONZE))
 
 
 def primary_key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ids that would break a target's primary key or count an event twice."""
+    """The ids that would break a target's primary key or count an event twice.
+
+    An id is listed if it is in two or more of these places: waiting in bronze, in silver, in silver_nok.
+    `blocks_insert` marks those that wait for the very table that already holds them.
+    """
     return id_conflicts(*read_tables(spark, sf_dir, *EVENT_LAYERS))
 
 
 def reconcile_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The processed bronze rows that are missing, doubled, misplaced or changed in the silver tables."""
+    """The processed bronze rows that are missing, doubled, misplaced or changed in the silver tables.
+
+    One row per faulty `id`, with the table that the quality rule picks and the first `finding` that applies:
+    `missing`, `in_both`, `wrong_table` or `changed`. Silver rows that bronze no longer holds are not checked.
+    """
     return routing_findings(*read_tables(spark, sf_dir, *EVENT_LAYERS))
 
 
 def routing_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per hour, how long events waited for routing, against the ten-minute schedule."""
+    """Per hour, how long events waited for routing, against the ten-minute schedule.
+
+    One row per hour of ingestion, with the exact median, 95th percentile and maximum in seconds, and the rows
+    that waited more than ten minutes. An id in both targets counts with the earlier time.
+    """
     return latency_by_hour(*read_tables(spark, sf_dir, *EVENT_LAYERS))

@@ -71,22 +71,40 @@ def partition_health(deliveries: DataFrame) -> DataFrame:
 
 
 def overlong_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The message fields that break the 255-character limit of the layers."""
+    """The message fields that break the 255-character limit of the layers.
+
+    These are what sends a message to quarantine. One row per message and text field, with its length in code
+    points. A redelivered message is listed once.
+    """
     return fields_over_limit(read_table(spark, sf_dir, AD_EVENTS))
 
 
 def malformed_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The messages that lenient parsing damages, with the kind of fault."""
+    """The messages that lenient parsing damages, with the kind of fault.
+
+    One row per message and `fault`: `null_value`, `bad_utf8`, `too_few_fields`, `too_many_fields`,
+    `bad_user_id` or `bad_campaign`. Such messages still reach bronze, with nulls or replacement characters,
+    so this is where they show. A redelivered message is listed once.
+    """
     return message_faults(read_table(spark, sf_dir, AD_EVENTS))
 
 
 def topic_delivery_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Redelivered, missing and late messages per topic partition."""
+    """Redelivered, missing and late messages per topic partition.
+
+    `missing_count` counts the absent offsets between the first and the last, and `gap_count` the stretches
+    that they form. A message is late by as much as any lower offset was sent after it; `late_count` counts
+    those beyond ten minutes.
+    """
     return partition_health(read_table(spark, sf_dir, AD_EVENTS))
 
 
 def sender_health(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which senders the malformed, over-long and rejected messages come from, and which have gone quiet."""
+    """Which senders the malformed, over-long and rejected messages come from, and which have gone quiet.
+
+    One row per message key, as text or else in hexadecimal. `sound_share` is the share of its deliveries that
+    have none of the three faults.
+    """
     return sender_faults(read_table(spark, sf_dir, AD_EVENTS))
 
 

@@ -35,6 +35,7 @@ QUERIES = {
         load.backfill_with_serial_ids,
         profiles.user_profile_history,
         refresh.refresh_gold,
+        refresh.refresh_gold_incrementally,
         refresh.gold_as_stored,
         refresh.refresh_gold_strict,
         route.route_bronze_to_silver,

@@ -15,7 +15,7 @@ from adstrata.models.response import score_since
 from adstrata.plans import bronze_upkeep, corrections, housekeeping, layers, load, transfer
 from adstrata.plans.end_to_end import catch_up
 from adstrata.plans.profiles import merge_profiles
-from adstrata.plans.refresh import refresh, refresh_if_complete
+from adstrata.plans.refresh import refresh, refresh_if_complete, refresh_incrementally
 from adstrata.plans.route import route
 from adstrata.reports.estimates import add_daily_sketches
 from adstrata.schemas import AD_EVENTS, BRONZE, EVENT_LAYERS, INGEST_QUARANTINE, ROUTING_QUARANTINE, SILVER, Table
@@ -91,8 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("load-archive", run_load_archive, _warehouse_option).add_argument("path", help="dated folders of text")
     command("backfill", run_backfill, _warehouse_option).add_argument("path", help="messages as Parquet")
     command("route", run_route, _warehouse_option)
-    strict_help = "keep the old gold and exit with status 1 if any ratio has a zero denominator"
-    command("refresh", run_refresh, _warehouse_option).add_argument("--strict", action="store_true", help=strict_help)
+    command("refresh", run_refresh, _warehouse_option, _refresh_options)
     command("catch-up", run_catch_up, _warehouse_option, _source_options)
     service = command("serve", run_serve, _warehouse_option, _source_options, _pace_options)
     _jdbc_options(service, required=False)
@@ -162,7 +161,8 @@ def run_route(arguments: Arguments) -> None:
 def run_refresh(arguments: Arguments) -> int:
     """Rebuild gold once."""
     if not arguments.strict:
-        refresh(_warehouse(arguments))
+        job = refresh_incrementally if arguments.incremental else refresh
+        job(_warehouse(arguments))
         return 0
     blockers = refresh_if_complete(_warehouse(arguments))
     if blockers.isEmpty():
@@ -272,6 +272,14 @@ def _pace_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--progress", help="folder for the stream's progress; default: under the warehouse")
 
 
+def _refresh_options(parser: argparse.ArgumentParser) -> None:
+    mode = parser.add_mutually_exclusive_group()
+    mode.add_argument("--incremental", action="store_true", help="read only what has changed in silver")
+    mode.add_argument(
+        "--strict", action="store_true", help="keep the old gold and exit with status 1 if a denominator is zero"
+    )
+
+
 def _jdbc_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--jdbc-url", required=required)
     parser.add_argument("--jdbc-driver", default=Database.driver)

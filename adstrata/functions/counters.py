@@ -42,18 +42,18 @@ def is_event(*event_names: str) -> Column:
 
 
 def row_count(name: str = "row_count") -> Column:
-    return F.count("*").alias(name)
+    return F.expr(f"count(*) AS {name}")
 
 
 def counts(counters: Iterable[str] = EVENT_COUNTERS) -> list[Column]:
     """Aggregates that compute the named counters from event rows."""
     watched = {name: COUNTERS[name] for name in counters}
-    return [F.count_if(F.col(column) == value).alias(name) for name, (column, value) in watched.items()]
+    return [F.expr(f"count_if({column} = '{value}') AS {name}") for name, (column, value) in watched.items()]
 
 
 def sums(counters: Iterable[str] = EVENT_COUNTERS) -> list[Column]:
     """Aggregates that add up counters of finer groups under the same names."""
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counters]
 
 
 def rates(names: Iterable[str] = EVENT_RATES) -> list[Column]:
@@ -63,8 +63,7 @@ def rates(names: Iterable[str] = EVENT_RATES) -> list[Column]:
 
 def standing(value: str, count: str) -> Column:
     """A sort key that puts the most frequent value first, and the smallest among equals; null for null."""
-    key = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))
-    return F.when(F.col(value).isNotNull(), key)
+    return F.expr(f"CASE WHEN {value} IS NOT NULL THEN struct(-{count} AS rarity, {value} AS value) END")
 
 
 def most_frequent(value: str, count: str = "row_count") -> Column:

@@ -46,7 +46,11 @@ def raked_weights(silver: DataFrame, passes: int = RAKING_PASSES) -> DataFrame:
 
 
 def audience_balancing_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Weights that give every advertiser the overall gender and income mix, for a fair comparison of rates."""
+    """Weights that give every advertiser the overall gender and income mix, for a fair comparison of rates.
+
+    One row per advertiser, valid gender and income band in silver, with the weight of each of its rows after
+    twenty passes over both margins. An advertiser that lacks a gender or a band cannot reach the whole mix.
+    """
     return raked_weights(read_table(spark, sf_dir, SILVER))
 
 

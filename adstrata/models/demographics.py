@@ -56,7 +56,12 @@ def infer_demographics(events: DataFrame) -> DataFrame:
 
 
 def infer_unknown_demographics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every user's inferred gender and income band, so that rejected traffic can be described too."""
+    """Every user's inferred gender and income band, so that rejected traffic can be described too.
+
+    Two rows per user in silver or silver_nok, one per field. `known_value` is the valid value that the user
+    states most often, if any. It never sways the user's own `predicted_value`, so comparing the two measures
+    the model.
+    """
     silver, silver_nok = read_tables(spark, sf_dir, SILVER, SILVER_NOK)
     return infer_demographics(silver.union(silver_nok))
 

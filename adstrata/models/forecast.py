@@ -48,5 +48,8 @@ def forecast_impressions(silver: DataFrame, start: date) -> DataFrame:
 
 
 def impression_forecast(spark: SparkSession, sf_dir: str, as_of: date = HOLDOUT_START) -> DataFrame:
-    """Each advertiser's forecast daily impressions for the week from `as_of`, beside what happened."""
+    """Each advertiser's forecast daily impressions for the week from `as_of`, beside what happened.
+
+    Seven rows per advertiser with an earlier impression. The forecast uses only the days before `as_of`.
+    """
     return forecast_impressions(read_table(spark, sf_dir, SILVER), as_of)

@@ -76,5 +76,10 @@ def removal_effects(moves: DataFrame) -> DataFrame:
 
 
 def markov_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each advertiser's conversion probability would fall without each of its campaigns."""
+    """How far each advertiser's conversion probability would fall without each of its campaigns.
+
+    A journey is a user's touches of one advertiser up to a conversion, or up to their end if none follows.
+    `base_probability` is the share of journeys that convert. `probability_without` is the chance to convert
+    when entering the campaign ends the journey. Advertisers without a converting journey are left out.
+    """
     return removal_effects(journey_moves(read_table(spark, sf_dir, BRONZE)))

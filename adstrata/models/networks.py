@@ -50,7 +50,7 @@ def ranked_pages(bronze: DataFrame) -> DataFrame:
     """Each page with the moves into it and its PageRank over users' moves from page to page."""
     arrivals = materialize(page_arrivals(bronze))
     moves_in = F.sum(F.when(F.col("came_from").isNotNull(), F.col("weight")).otherwise(0)).alias("move_count")
-    # The rounds shuffle numbers instead of URLs. Writing the numbers down is what fixes them.
+    # The walk shuffles numbers instead of URLs. Writing the numbers down is what fixes them.
     pages = materialize(arrivals.groupBy("page_url").agg(moves_in).withColumn("node", F.monotonically_increasing_id()))
     sources = pages.select(F.col("page_url").alias("came_from"), F.col("node").alias("source"))
     targets = pages.select("page_url", F.col("node").alias("target"))
@@ -60,10 +60,18 @@ def ranked_pages(bronze: DataFrame) -> DataFrame:
 
 
 def click_rings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups of users who are tied together by bursts of clicks on the same pages."""
+    """Groups of users who are tied together by bursts of clicks on the same pages.
+
+    Three clicks on one page in one routing run link a user to that page. A ring is all that such links
+    connect, and is named after its smallest user. One row per user in a ring of two or more.
+    """
     return rings(read_table(spark, sf_dir, SILVER))
 
 
 def page_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pages that carry ads, ranked by where users' browsing leads, to guide placement."""
+    """The pages that carry ads, ranked by where users' browsing leads, to guide placement.
+
+    A move is a user's next impression in bronze on another page within thirty minutes. `importance` is the
+    page's PageRank over those moves, with a damping of 0.85, and adds up to 1 over all pages.
+    """
     return ranked_pages(read_table(spark, sf_dir, BRONZE))

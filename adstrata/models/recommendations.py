@@ -47,7 +47,11 @@ def recommend(silver: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
 
 
 def advertiser_recommendations(spark: SparkSession, sf_dir: str, as_of: date = HOLDOUT_START) -> DataFrame:
-    """Five advertisers per user that they had not clicked before `as_of` but are likely to."""
+    """Five advertisers per user that they had not clicked before `as_of` but are likely to.
+
+    Users and advertisers take part once they have a click. A list is shorter only if too few advertisers are
+    left for it, and `score` falls along it.
+    """
     return recommend(read_table(spark, sf_dir, SILVER).where(F.col("cleaning_time") < moment(as_of)))
 
 

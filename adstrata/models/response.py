@@ -81,7 +81,11 @@ def label_conversions(silver: DataFrame) -> DataFrame:
 def click_model(
     spark: SparkSession, sf_dir: str, as_of: date = HOLDOUT_START, model_path: str | None = None
 ) -> DataFrame:
-    """Learn which traffic draws clicks from the rows before `as_of`, and score the rows from then on."""
+    """Learn which traffic draws clicks from the rows before `as_of`, and score the rows from then on.
+
+    One row per later impression or click in silver, with what it really was and the chance that the model
+    gave it. The model is saved to `model_path`, by default in the shared folder.
+    """
     events, time = label_clicks(read_table(spark, sf_dir, SILVER)), F.col("cleaning_time")
     model = train(events.where(time < moment(as_of)), "is_click", model_path or scratch_folder(spark, "model"))
     scored = score(model, events.where(time >= moment(as_of)), "click_probability")

@@ -43,7 +43,11 @@ def segment_users(warehouse: Warehouse, silver: DataFrame, unsettled_share: floa
 
 
 def audience_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every user in one of eight interest segments, by the site sections in which they see ads."""
+    """Every user in one of eight interest segments, by the site sections in which they see ads.
+
+    A user's profile is the share of their silver rows in each section, the first part of the URL's path.
+    `squared_distance` tells how far it lies from the segment's mean, which is stored in `segment_profiles`.
+    """
     return segment_users(empty_warehouse(spark), read_table(spark, sf_dir, SILVER))
 
 

@@ -1,14 +1,13 @@
 """Graph algorithms as repeated joins, with the lineage cut in the shared folder as they go."""
 
 import math
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count, sums
-from adstrata.operators.joins import join_summary
+from adstrata.operators.joins import join_summary, stacked
 from adstrata.session import cached, checkpoint, materialize, settings, task_count
 
 EDGES_PER_LANE = 100_000
@@ -111,9 +110,8 @@ def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
     for _ in range(STEPS_PER_SWEEP):
         moving = links.join(steps[-1].hint("shuffle_hash"), ["node", "lane"])
         steps.append(checkpoint(moving.groupBy(*targets).agg(passed_on)))
-    named = [rows.withColumnRenamed("residual", f"step_{step}") for step, rows in enumerate(steps)]
-    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
-    return stacked.groupBy("node", "lane").agg(*sums(stacked.columns[2:]))
+    arrivals = stacked(*[rows.withColumnRenamed("residual", f"step_{step}") for step, rows in enumerate(steps)])
+    return arrivals.groupBy("node", "lane").agg(*sums(arrivals.columns[2:]))
 
 
 def _extrapolate(walked: DataFrame) -> DataFrame:

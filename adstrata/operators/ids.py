@@ -1,12 +1,12 @@
 """Giving events ids without a central sequence, checking that they are unique, and comparing sets of them."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
+from adstrata.operators.joins import stacked
 from adstrata.operators.timeline import Timeline, total
 
 # `monotonically_increasing_id` keeps a row's position within its partition in its lower 33 bits.
@@ -49,7 +49,7 @@ def compare_ids(condition: str, *tables: DataFrame) -> DataFrame:
     Every 64 neighbouring ids travel as the bits of one number. Ids are nearly serial, so this shuffles
     a small fraction of the rows that a join by id would.
     """
-    members = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+    members = stacked(*tables)
     sets = [name for name in members.columns if name != "id"]
     bitmaps = [F.expr(f"bit_or(if({name}, shiftleft(1L, int(id & 63)), 0L)) AS {name}") for name in sets]
     blocks = members.groupBy(F.shiftright("id", 6).alias("block")).agg(*bitmaps).withColumn("met", F.expr(condition))

@@ -1,15 +1,21 @@
-"""Join shapes that several jobs share.
+"""Ways of combining tables that several jobs share.
 
 None of them forces a broadcast. Spark broadcasts a side only after it has seen that the side is small,
 and otherwise shuffles and lets adaptive execution split the partitions of hot keys.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all its columns. Null agrees with null."""
     return _filter_by(rows, keys, "left_semi")

@@ -51,5 +51,10 @@ def overlong_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def parse_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every delivery on the topic as nine typed fields, with its partition and offset."""
+    """Every delivery on the topic as nine typed fields, with its partition and offset.
+
+    One row per delivery, repeats included. Texts are kept as sent, however long. A field that the message
+    lacks is null, and fields after the ninth are ignored. `user_id` and `campaign` lose any fraction, and are
+    null if they are no number or too large.
+    """
     return parse_events(read_table(spark, sf_dir, AD_EVENTS), MESSAGE_KEY)

@@ -95,17 +95,32 @@ def archive_balance(bronze: DataFrame, archived: DataFrame) -> DataFrame:
 
 
 def repair_processed_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Set the flags in a copy of bronze from what was really routed; returns the flags that change."""
+    """Set the flags in a copy of bronze from what was really routed; returns the flags that change.
+
+    A flag that is wrongly true loses its event, and one that is wrongly false gets it offered again.
+    Afterwards a row is flagged exactly if its id stands in either target; content is not compared. One row
+    per changed `id`, with the old flag, which may be null, and the new one.
+    """
     return repair_flags(working_copy(spark, sf_dir, *EVENT_LAYERS))
 
 
 def remove_replayed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove replayed rows from a copy of bronze; returns each with the row that stays in its place."""
+    """Remove replayed rows from a copy of bronze; returns each with the row that stays in its place.
+
+    An ingest that retries a batch stores its events again under new ids. A row counts as such a replay if all
+    nine fields, nulls included, equal those of a row ingested up to ten minutes before it, so a chain of
+    replays can last longer than that. True repeats look the same and go too. Undated rows always stay.
+    """
     return remove_replays(working_copy(spark, sf_dir, BRONZE))
 
 
 def archive_processed_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive the routed rows of a copy of bronze; returns per date what left and what stayed."""
+    """Archive the routed rows of a copy of bronze; returns per date what left and what stayed.
+
+    Routing searches bronze on every run, so bronze should hold little more than what waits. A row leaves only
+    if it is flagged, has an ingestion time and is really found in a target. The counts and the archived id
+    range are read back from the written tables.
+    """
     warehouse = working_copy(spark, sf_dir, *EVENT_LAYERS)
     archive(warehouse)
     return archive_balance(warehouse.read(BRONZE), warehouse.read(BRONZE_ARCHIVE))

@@ -105,19 +105,33 @@ def purge_spammers(warehouse: Warehouse) -> DataFrame:
 
 
 def recover_rejected_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Repair rejected events from each user's latest clean profile; returns the rows that silver gains."""
+    """Repair rejected events from each user's latest clean profile; returns the rows that silver gains.
+
+    The donor is the user's silver row with the highest id that has a valid gender, a valid income and a
+    location. It supplies only what the rejected row marks as unknown or undefined, or a missing location.
+    Rows without a donor, and ids that silver already holds, stay in silver_nok.
+    """
     recovered = recover(working_copy(spark, sf_dir, SILVER, SILVER_NOK))
     return recovered.select("id", *ROUTED_FIELDS, "location", "donor_id")
 
 
 def reroute_after_rule_change(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stricter quality rule to stored history; returns the rows that leave silver, and why."""
+    """Apply the stricter quality rule to stored history; returns the rows that leave silver, and why.
+
+    Routing lets through nulls, blanks and placeholders that are padded or in another case. The stricter rule
+    rejects those too. A moved row gets silver_nok's form of location and replaces any row there with its id.
+    `reason` is the first of gender, income and location that fails.
+    """
     moved = reroute(working_copy(spark, sf_dir, SILVER, SILVER_NOK))
     return moved.select("id", *ROUTED_FIELDS, "location", "reason")
 
 
 def purge_click_spammers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Delete users who click in bursts from copies of the layers; returns the rows removed per user."""
+    """Delete users who click in bursts from copies of the layers; returns the rows removed per user.
+
+    Five clicks in one routing run of silver mark a user as a spammer, whose traffic would distort every rate.
+    All their events go, of whatever kind and age, from bronze and both silver tables in one commit.
+    """
     return purge_spammers(working_copy(spark, sf_dir, *EVENT_LAYERS))
 
 

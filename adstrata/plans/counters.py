@@ -40,12 +40,21 @@ def merge_counters(warehouse: Warehouse, events: DataFrame, increment_number: in
 
 
 def gold_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The counts behind each advertiser's gold ratios, which tell how much weight a ratio deserves."""
+    """The counts behind each advertiser's gold ratios, which tell how much weight a ratio deserves.
+
+    One row per advertiser in silver, the null one included: its rows, and those of each event name, gender
+    and income band.
+    """
     return advertiser_counters(read_table(spark, sf_dir, SILVER))
 
 
 def merge_advertiser_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store silver's counters, then upsert the rows that routing would add to silver."""
+    """Store silver's counters, then upsert the rows that routing would add to silver.
+
+    Counters add up, so history need not be counted again. One row per advertiser, the null one included, with
+    its ten counters. `merge_action` tells whether the backlog `inserted` the row, `updated` it or `kept` it
+    as it was.
+    """
     bronze, silver, silver_nok = read_tables(spark, sf_dir, *EVENT_LAYERS)
     warehouse = empty_warehouse(spark)
     merge_counters(warehouse, silver, increment_number=0)

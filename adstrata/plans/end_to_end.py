@@ -27,12 +27,20 @@ def catch_up(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
 
 def first_start_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gold as built from the topic alone, starting with four empty layers."""
+    """Gold as built from the topic alone, starting with four empty layers.
+
+    Ingest, routing and refresh run in turn, each on what the one before has stored. Every delivery ends in
+    silver, in silver_nok or in a quarantine. The result has the columns of `refresh_gold`.
+    """
     return from_stored(catch_up(empty_warehouse(spark), stream_table(spark, sf_dir, AD_EVENTS)))
 
 
 def resume_stored_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gold after copies of the stored layers have caught up with the topic, with each `silver_count`."""
+    """Gold after copies of the stored layers have caught up with the topic, with each `silver_count`.
+
+    This is the run after an outage. New events get ids above all stored ones, and are routed together with
+    the old backlog. A waiting row that a target already holds is flagged but not added again.
+    """
     warehouse = working_copy(spark, sf_dir, *EVENT_LAYERS)
     gold = from_stored(catch_up(warehouse, stream_table(spark, sf_dir, AD_EVENTS)))
     sizes = warehouse.read(SILVER).groupBy(F.col("advertiser").alias("counted")).agg(row_count("silver_count"))

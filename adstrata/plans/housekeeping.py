@@ -12,7 +12,7 @@ FILE_BYTES = 2**28
 def compact(warehouse: Warehouse, table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
     """Merge the small folders that frequent batches leave behind. The table's rows stay the same."""
     with warehouse.transaction() as tx:
-        sizes = {folder: warehouse.root.size(folder) for folder in tx.folders(table) if not is_external(folder)}
+        sizes = {folder: warehouse.size(folder) for folder in tx.folders(table) if not is_external(folder)}
         small = {folder: size for folder, size in sizes.items() if size < small_bytes}
         if len(small) > 1:
             rows = tx.withdraw_folders(table, list(small))

@@ -72,7 +72,12 @@ def merge_profiles(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 
 
 def user_profile_history(spark: SparkSession, sf_dir: str, split: datetime = datetime(2025, 3, 24)) -> DataFrame:
-    """Every version of every user's profile, built from the rows before `split` and then merged on."""
+    """Every version of every user's profile, built from the rows before `split` and then merged on.
+
+    It tells what was known about a user at any time. Only rows with gender, income and location count, and of
+    one routing run only the user's last. Any change opens a version, also one back to earlier values.
+    `valid_to` is null for the current version. The result does not depend on `split`.
+    """
     silver, warehouse = read_table(spark, sf_dir, SILVER), empty_warehouse(spark)
     merge_profiles(warehouse, silver.where(F.col("cleaning_time") < moment(split)))
     return merge_profiles(warehouse, silver)

@@ -10,8 +10,8 @@ from adstrata.operators.routing import (
     both_targets,
     destination,
     mark_processed,
+    not_routed,
     pending,
-    rows_to_route,
 )
 from adstrata.plans.layers import LAST_ROUTED_ID, last_routed_id
 from adstrata.schemas import BRONZE, EVENT_LAYERS, ROUTED_FIELDS, ROUTING_QUARANTINE, SILVER, TARGETS
@@ -25,7 +25,7 @@ _ROUTED_AT = "routed_at_version"
 def append_routed(tx: Transaction, bronze: DataFrame) -> DataFrame:
     """Append the pending rows that no target holds yet, and return them with their `target_table`."""
     stamps = {"cleaning_time": utc_now(), "processed": F.lit(False), "bound_for": destination()}
-    folders = tx.write_split(SILVER, _new_rows(tx, bronze).withColumns(stamps), "bound_for")
+    folders = tx.write_split(SILVER, as_routed(_new_rows(tx, pending(bronze))).withColumns(stamps), "bound_for")
     if folders:
         # Two overlapping runs could both add an id. Only one of them can advance the mark.
         tx.marks[_ROUTED_AT] = tx.version
@@ -42,7 +42,7 @@ def route(warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.transaction() as tx:
         bronze = tx.withdraw(BRONZE, pending)
-        if bronze.isEmpty():
+        if not tx.has_changes:
             return both_targets(*[table.empty(warehouse.spark) for table in TARGETS])
         added, _ = side_by_side(
             warehouse.spark, lambda: append_routed(tx, bronze), lambda: tx.append(BRONZE, mark_processed(bronze))
@@ -51,22 +51,29 @@ def route(warehouse: Warehouse) -> DataFrame:
 
 
 def route_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One routing run on copies of the stored layers; returns the rows it adds to the two targets."""
+    """One routing run on copies of the stored layers; returns the rows it adds to the two targets.
+
+    A waiting row goes to silver_nok if its gender or income is `unknown` or its region is `undefined`, and
+    otherwise, nulls included, to silver. Region and country become one `location`. A row whose id a target
+    already holds is skipped, and one whose location is too long is quarantined. All waiting rows are flagged
+    in the same commit, so a second run adds nothing.
+    """
     added = route(working_copy(spark, sf_dir, *EVENT_LAYERS))
     return added.select("id", "target_table", *ROUTED_FIELDS, "location", "processed")
 
 
-def _new_rows(tx: Transaction, bronze: DataFrame) -> DataFrame:
-    """`rows_to_route`, without even listing the targets' files if all pending ids are newer than theirs.
+def _new_rows(tx: Transaction, waiting: DataFrame) -> DataFrame:
+    """The waiting rows that no target holds. If all their ids are newer, the targets are not even listed.
 
     That is the normal case, so the cost of a run does not grow with the history.
     """
-    waiting = pending(bronze)
     if LAST_ROUTED_ID not in tx.marks and not any(map(tx.folders, TARGETS)):
-        return as_routed(waiting)
-    lowest, highest = waiting.agg(F.min("id"), F.max("id")).first()
+        return waiting
+    lowest, highest = waiting.selectExpr("min(id)", "max(id)").first()
     if lowest is None:
-        return as_routed(waiting)
+        return waiting
     routed_through = last_routed_id(tx)
     tx.marks[LAST_ROUTED_ID] = max(highest, routed_through)
-    return as_routed(waiting) if lowest > routed_through else rows_to_route(bronze, *map(tx.read, TARGETS))
+    if lowest > routed_through:
+        return waiting
+    return not_routed(waiting, both_targets(*map(tx.read, TARGETS)).where(F.col("id").between(lowest, highest)))

@@ -74,12 +74,21 @@ def shared_credit(bronze: DataFrame) -> DataFrame:
 
 
 def last_touch_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each conversion credited to the user's last click, or else last impression, of that advertiser."""
+    """Each conversion credited to the user's last click, or else last impression, of that advertiser.
+
+    One row per conversion in bronze, with the credited row's id and campaign and the delay. Only the seven
+    days before it count, in the order of ingestion time and id. Without a touch there, or without a user,
+    advertiser or time, `touch_type` is `none`.
+    """
     return last_touches(read_table(spark, sf_dir, BRONZE))
 
 
 def linear_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Credit per campaign when each conversion is shared equally among the touches of the week before."""
+    """Credit per campaign when each conversion is shared equally among the touches of the week before.
+
+    A touch is an impression or click of the same user and advertiser that names a campaign, and it can earn
+    from several conversions. `assisted_count` is the number of conversions that a campaign had a part in.
+    """
     return shared_credit(read_table(spark, sf_dir, BRONZE))
 
 

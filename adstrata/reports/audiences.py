@@ -78,15 +78,29 @@ def weekly_retention(silver: DataFrame) -> DataFrame:
 
 
 def reach_and_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exactly how many users each advertiser reached, and how often."""
+    """Exactly how many users each advertiser reached, and how often.
+
+    A user's frequency is their number of the advertiser's impressions in silver. `reach_3_plus` counts the
+    users with at least three, and `exclusive_reach` those who saw no other advertiser. Of two middle
+    frequencies, the median is the lower.
+    """
     return reach_figures(read_table(spark, sf_dir, SILVER))
 
 
 def audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exactly how many users each pair of advertisers has in common."""
+    """Exactly how many users each pair of advertisers has in common.
+
+    Events of any kind count. Pairs without a common user are left out, and the smaller name comes first. A
+    user who saw every advertiser puts every pair into the result, so where advertisers are very many,
+    `approx_similar_audiences` is the query to run.
+    """
     return overlap_figures(read_table(spark, sf_dir, SILVER))
 
 
 def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many of the users that an advertiser first met in a week are seen again in later weeks."""
+    """How many of the users that an advertiser first met in a week are seen again in later weeks.
+
+    Weeks start on Monday and go by the time of routing. One row per advertiser, `cohort_week` and
+    `week_offset` in which a user of the cohort has any event with it.
+    """
     return weekly_retention(read_table(spark, sf_dir, SILVER))

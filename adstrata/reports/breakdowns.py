@@ -116,35 +116,63 @@ def demographic_totals(silver: DataFrame) -> DataFrame:
 
 
 def income_shares_all_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each advertiser's income mix over one consistent denominator, compared with that of all traffic."""
+    """Each advertiser's income mix over one consistent denominator, compared with that of all traffic.
+
+    Unlike gold's income rates, these five shares add up to 1. Incomes outside the bands count nowhere. An
+    `audience_index` above 1 means that the band is stronger here than over all advertisers.
+    """
     return income_mix(read_table(spark, sf_dir, SILVER))
 
 
 def top_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each advertiser's five most engaged locations, with ties shown."""
+    """Each advertiser's five most engaged locations, with ties shown.
+
+    Gold names just one location, and hides how close the others are. Locations are ranked by their silver
+    rows of any kind. Equals share a rank, so more than five can appear.
+    """
     return leading_locations(read_table(spark, sf_dir, SILVER))
 
 
 def campaign_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three event rates per campaign, ranked by engagement within each advertiser."""
+    """The three event rates per campaign, ranked by engagement within each advertiser.
+
+    Engagement is the number of silver rows, so rank 1 is gold's most engaged campaign. `ctr_lift` is a
+    campaign's rate over the pooled rate of its advertiser's other campaigns.
+    """
     return ranked_campaigns(read_table(spark, sf_dir, SILVER))
 
 
 def all_listed_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Events credited to every campaign that a message lists, including those that ingestion drops."""
+    """Events credited to every campaign that a message lists, including those that ingestion drops.
+
+    One row per advertiser and campaign on the topic. `listed_count` counts the deliveries that list it
+    anywhere, and `first_count` those that list it first, which is all that bronze gets to see.
+    """
     return listed_campaigns(read_table(spark, sf_dir, AD_EVENTS))
 
 
 def geography_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each advertiser's engagement by region and country, with subtotals."""
+    """Each advertiser's engagement by region and country, with subtotals.
+
+    It reads the bronze rows that pass the quality rule, because silver no longer keeps region and country
+    apart. `geo_level` tells a subtotal from a null in the data.
+    """
     return geography_levels(read_table(spark, sf_dir, BRONZE))
 
 
 def page_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How the pages that carry ads perform, and the advertiser seen most on each."""
+    """How the pages that carry ads perform, and the advertiser seen most on each.
+
+    A page is a URL in silver without its query string and fragment. `user_count` is exact, and among equally
+    frequent advertisers the smallest name wins.
+    """
     return page_figures(read_table(spark, sf_dir, SILVER))
 
 
 def demographic_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three event rates for every combination of advertiser, gender and income, for dashboards."""
+    """The three event rates for every combination of advertiser, gender and income, for dashboards.
+
+    A column that is summed over is null. `total_mask` tells that from a null in the data: its bits 4, 2 and 1
+    stand for advertiser, gender and income, so 7 is the grand total.
+    """
     return demographic_totals(read_table(spark, sf_dir, SILVER))

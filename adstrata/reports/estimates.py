@@ -94,17 +94,29 @@ def similar_audiences(silver: DataFrame, min_similarity: float = MIN_SIMILARITY)
 
 
 def approx_rolling_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each advertiser's estimated daily, seven-day and to-date reach, from stored daily sketches."""
+    """Each advertiser's estimated daily, seven-day and to-date reach, from stored daily sketches.
+
+    Reach is the number of distinct users with an impression. It cannot be added up over days, but sketches of
+    it can. One row per advertiser and day with an impression; the standard error is below 1%.
+    """
     return rolling_reach(add_daily_sketches(empty_warehouse(spark), read_table(spark, sf_dir, SILVER)))
 
 
 def approx_segment_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The estimated users under every combination of gender, income and location, for planning."""
+    """The estimated users under every combination of gender, income and location, for planning.
+
+    A column that is summed over is null, and has its bit set in `total_mask`: 4, 2 and 1 for gender, income
+    and location. `row_count` is exact, and `reach` has a standard error below 1%.
+    """
     return segment_reach(read_table(spark, sf_dir, SILVER))
 
 
 def approx_similar_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The advertisers that compete for much the same users."""
+    """The advertisers that compete for much the same users.
+
+    One row per pair whose estimated Jaccard index is at least 0.15, the smaller name first. The figure is
+    exact for audiences of up to 512 users.
+    """
     return similar_audiences(read_table(spark, sf_dir, SILVER))
 
 

@@ -104,20 +104,37 @@ def conversion_delays(bronze: DataFrame, accuracy: int = 2_000) -> DataFrame:
 
 
 def repeat_click_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each advertiser's click-through rate before and after discounting double clicks and bursts."""
+    """Each advertiser's click-through rate before and after discounting double clicks and bursts.
+
+    A click in bronze is a repeat if the same user clicked the same advertiser at most a minute before, on
+    whatever page. Clicks without a user or a time are never discounted.
+    """
     return ctr_without_repeats(read_table(spark, sf_dir, BRONZE))
 
 
 def frequency_response(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ad fatigue: how the chance of a click changes with each further impression."""
+    """Ad fatigue: how the chance of a click changes with each further impression.
+
+    One row per advertiser and `exposure`, the number of an impression among those that its user has had of
+    that advertiser; the tenth takes in all later ones. An impression counts as clicked if a click comes
+    before the next impression and within thirty minutes.
+    """
     return response_by_exposure(read_table(spark, sf_dir, BRONZE))
 
 
 def ordered_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The users who went from impression to click to conversion in that order, per advertiser."""
+    """The users who went from impression to click to conversion in that order, per advertiser.
+
+    The order is that of ingestion time and id in bronze. Other events may lie between the steps, campaigns
+    may differ, and there is no time limit. Each step's rate is over the users of the step before.
+    """
     return funnel(read_table(spark, sf_dir, BRONZE))
 
 
 def approx_conversion_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How long each advertiser's users take from click to conversion, to choose attribution windows."""
+    """How long each advertiser's users take from click to conversion, to choose attribution windows.
+
+    A conversion's delay runs from the user's latest click on that advertiser, however old; one without a
+    click is left out. `delay_count` is exact, and the three quantiles are estimates.
+    """
     return conversion_delays(read_table(spark, sf_dir, BRONZE))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import COUNTERS, counts, row_count, sums
-from adstrata.functions.numbers import ratio
-from adstrata.operators.gold import add_tallies, advertiser_totals, counted_once, gold_figures, gold_fractions, tally
+from adstrata.operators.gold import add_tallies, advertiser_totals, counted_once, gold_figures, gold_ratios, tally
 from adstrata.operators.joins import join_summary
 from adstrata.operators.routing import destination, rows_to_route
 from adstrata.operators.spellings import with_main_spelling
@@ -33,8 +32,8 @@ def ratio_shifts(silver: DataFrame, additions: DataFrame) -> DataFrame:
     states = states.unionByName(added.withColumn("is_next", F.lit(True)), allowMissingColumns=True)
     totals = states.groupBy("advertiser", "is_next").agg(*sums(["silver_count", "backlog_count", *COUNTERS]))
 
-    ratios = [ratio(part, whole).alias(name) for name, (part, whole) in gold_fractions().items()]
-    values = totals.unpivot(["advertiser", "is_next", "silver_count", "backlog_count"], ratios, "metric", "value")
+    state = ["advertiser", "is_next", "silver_count", "backlog_count"]
+    values = totals.unpivot(state, gold_ratios(), "metric", "value")
     shifts = values.groupBy("advertiser", "metric").agg(
         F.max(F.when(~F.col("is_next"), F.col("value"))).alias("current_value"),
         F.max(F.when(F.col("is_next"), F.col("value"))).alias("next_value"),
@@ -45,11 +44,17 @@ def ratio_shifts(silver: DataFrame, additions: DataFrame) -> DataFrame:
 
 
 def gold_by_main_spelling(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gold with one row per real advertiser, however many ways its name is spelled."""
+    """Gold with one row per real advertiser, however many ways its name is spelled.
+
+    Spellings are merged as in `advertiser_spelling_variants`. The columns are those of `refresh_gold`.
+    """
     return gold_with_merged_names(read_table(spark, sf_dir, SILVER))
 
 
 def backlog_gold_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How stale gold is during an outage: the ratios that will move once the backlog is routed."""
+    """How stale gold is during an outage: the ratios that will move once the backlog is routed.
+
+    One row per advertiser and changing `metric`, with its current and next value and the rows behind each.
+    """
     bronze, silver, silver_nok = read_tables(spark, sf_dir, *EVENT_LAYERS)
     return ratio_shifts(silver, rows_to_route(bronze, silver, silver_nok).where(destination() == SILVER.name))

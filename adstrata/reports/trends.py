@@ -89,17 +89,29 @@ def gold_by_hour(silver: DataFrame) -> DataFrame:
 
 
 def daily_rate_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each advertiser's daily and trailing seven-day rates, with no holes for quiet days."""
+    """Each advertiser's daily and trailing seven-day rates, with no holes for quiet days.
+
+    One row per day of routing from the advertiser's first to its last. The seven-day rates divide the week's
+    sums, so that a thin day does not weigh as much as a busy one.
+    """
     return rate_trend(read_table(spark, sf_dir, SILVER))
 
 
 def ctr_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The days on which an advertiser got far more or fewer clicks than its recent rate predicts."""
+    """The days on which an advertiser got far more or fewer clicks than its recent rate predicts.
+
+    The expected clicks are the day's impressions times the rate of the seven days before. A day is listed as
+    `high` or `low` if it is more than three Poisson deviations off, and either figure is at least five.
+    """
     return unusual_days(read_table(spark, sf_dir, SILVER))
 
 
 def gold_hourly_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What the hourly refresh would have shown over time, since gold keeps only its latest state."""
+    """What the hourly refresh would have shown over time, since gold keeps only its latest state.
+
+    One row per advertiser and full hour before which it gained silver rows, with the event ratios and the
+    most engaged location and campaign over all its rows up to then.
+    """
     return gold_by_hour(read_table(spark, sf_dir, SILVER))
 
 

@@ -23,6 +23,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without this, a cached result keeps all its shuffle partitions, however little is in them.
+_SIZED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(name: str = "adstrata", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, resources and connector jars are left to `spark-submit`."""
@@ -93,7 +96,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block uses them several times."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _SIZED_CACHES):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -9,7 +9,7 @@ class Folder:
     """A folder on any Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_type(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString()
@@ -21,9 +21,10 @@ class Folder:
         listing = self._files.listStatus(self._child(name))
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in listing if entry.isDirectory())
 
-    def size(self, name: str) -> int:
-        """The bytes in all files under `name`."""
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def size(self) -> int:
+        """The bytes in all its files; 0 if it is not there."""
+        root = self._path_type(self.path)
+        return self._files.getContentSummary(root).getLength() if self._files.exists(root) else 0
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -33,6 +33,8 @@ COMMIT_FILE = "commit.json"
 
 # Lets a task fill a few folders at once, instead of sorting its rows by folder first.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# A write without rows leaves a single file with the schema, which stays well below this size.
+_EMPTY_WRITE_BYTES = 2**14
 
 
 class ConflictError(RuntimeError):
@@ -90,6 +92,9 @@ class Warehouse:
     def locate(self, folder: str) -> str:
         return folder if is_external(folder) else f"{self.root.path}/{folder}"
 
+    def size(self, folder: str) -> int:
+        return Folder(self.spark, self.locate(folder)).size()
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Publish the block's changes together when it ends, or none of them if it raises."""
@@ -148,7 +153,8 @@ class Transaction:
             return self.append_folders(table, [folder for day in days.values() for folder in day])
         folder = _new_folder(table)
         table.conform(rows).write.parquet(self.warehouse.locate(folder))
-        return self.append_folders(table, [] if self.read_folders(table, [folder]).isEmpty() else [folder])
+        is_empty = self.warehouse.size(folder) < _EMPTY_WRITE_BYTES and self.read_folders(table, [folder]).isEmpty()
+        return self.append_folders(table, [] if is_empty else [folder])
 
     def write_split(self, table: Table, rows: DataFrame, label: str) -> dict[str, list[str]]:
         """Write `rows` with the columns of `table`, parted by the column `label`, in a single pass.
@@ -179,14 +185,8 @@ class Transaction:
 
         The caller appends what is to stay. An update thus rewrites the folders it touches, not the table.
         """
-        if not self.folders(table):
-            return self.read(table)
-        found = select(self.read(table).withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        files = [_bare_path(unquote(row["_file"])) for row in found.collect()]
-        # Attached data may be a single file or a tree of folders.
-        touched = {*files, *(parent for file in files for parent in file.parents)}
-        affected = [folder for folder in self.folders(table) if _bare_path(self.warehouse.locate(folder)) in touched]
-        return self.withdraw_folders(table, affected)
+        affected = self._folders_with(table, select)
+        return self.withdraw_folders(table, affected) if affected else table.empty(self.warehouse.spark)
 
     def withdraw_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """Take the given folders out of the table, and return their rows."""
@@ -224,6 +224,17 @@ class Transaction:
         commit.marks = {**latest.marks, **moved}
         return commit
 
+    def _folders_with(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        folders = self.folders(table)
+        if len(folders) < 2:
+            # The first row that is found settles it.
+            return [] if not folders or select(self.read(table)).isEmpty() else folders
+        found = select(self.read(table).withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
+        files = [_bare_path(unquote(row["_file"])) for row in found.collect()]
+        # Attached data may be a single file or a tree of folders.
+        touched = {*files, *(parent for file in files for parent in file.parents)}
+        return [folder for folder in folders if _bare_path(self.warehouse.locate(folder)) in touched]
+
 
 def is_external(folder: str) -> bool:
     """Whether a table's folder was attached by its full address instead of written under the root."""

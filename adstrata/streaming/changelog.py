@@ -13,14 +13,22 @@ from pyspark.sql import functions as F
 from adstrata.schemas import Table
 from adstrata.sources.warehouse import Transaction, Warehouse
 
-# After this many batches the log is folded into one folder without the outdated rows.
+# The folders of this many batches are folded into one, without the rows that they outdate among themselves.
 FOLD_AFTER = 256
 
 
 @dataclass(frozen=True)
 class ChangeLog:
+    """The log of a `result` table with the given `key`.
+
+    Keys that contain a time soon stop changing, so a folded folder is left alone: a fold costs the same
+    at any age of the log, and a filter on time keeps skipping old files. If instead the same keys change
+    for ever, `refold` takes the earlier folds in again, which keeps the log as small as the result.
+    """
+
     result: Table
     key: Sequence[str]
+    refold: bool = False
 
     @property
     def table(self) -> Table:
@@ -31,22 +39,35 @@ class ChangeLog:
     ) -> DataFrame:
         """The newest row of each key. `narrow` picks keys beforehand, and may look at key columns only."""
         folders = tables.folders(self.table)
-        log = narrow(tables.read_folders(self.table, folders))
+        log = tables.read_folders(self.table, folders)
+        if folders:
+            log = narrow(log)
         # A row can be outdated only by a later batch.
         if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"), "retracted")
-            log = log.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
+            log = self._newest(log)
         return log.where(~F.col("retracted")).select(*self.result.columns)
 
     def record(self, tx: Transaction, rows: DataFrame, retract: DataFrame | None = None) -> DataFrame:
         """Remove the keys of `retract`, then upsert `rows`, and return `rows` as they were written."""
-        if len(tx.folders(self.table)) >= FOLD_AFTER:
-            tx.replace(self.table, self._entries(self.current(tx), revision=0, retracted=False))
+        self._fold_if_due(tx)
         entries = self._entries(rows, tx.version + 1, retracted=False)
         if retract is not None:
             entries = entries.unionByName(self._entries(retract, tx.version + 1, retracted=True))
         return tx.append(self.table, entries).where(~F.col("retracted")).select(*self.result.columns)
 
+    def _fold_if_due(self, tx: Transaction) -> None:
+        mark = f"{self.result.name}:folded_folders"
+        unfolded = tx.folders(self.table)[tx.marks.get(mark, 0) :]
+        if len(unfolded) >= FOLD_AFTER:
+            # Retractions are kept, since the rows that they remove may stand in an earlier fold.
+            tx.append(self.table, self._newest(tx.withdraw_folders(self.table, unfolded)))
+            if not self.refold:
+                tx.marks[mark] = len(tx.folders(self.table))
+
+    def _newest(self, log: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"), "retracted")
+        return log.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+
     def _entries(self, rows: DataFrame, revision: int, retracted: bool) -> DataFrame:
         stamps = {"revision": F.lit(revision), "retracted": F.lit(retracted)}
         return self.result.conform(rows).withColumns(stamps)

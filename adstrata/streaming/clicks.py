@@ -72,7 +72,12 @@ def click_matching_job(messages: DataFrame) -> StreamJob:
 
 
 def stream_click_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every click on the topic with the time of the impression that led to it, or null without one."""
+    """Every click on the topic with the time of the impression that led to it, or null without one.
+
+    That is the latest impression of the same user, advertiser and campaign in the thirty minutes up to the
+    click, whenever it arrives. Clicks without one point to lost impressions or to fraud. A redelivered click
+    appears once.
+    """
     job = click_matching_job(stream_table(spark, sf_dir, AD_EVENTS))
     return CLICK_MATCHES.current(job.drain(empty_warehouse(spark)))
 

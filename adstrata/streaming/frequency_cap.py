@@ -59,6 +59,10 @@ def cap_breaches(warehouse: Warehouse, cap: int = DAILY_CAP) -> DataFrame:
 
 
 def stream_frequency_cap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The users, advertisers and days on the topic with more impressions than the daily cap."""
+    """The users, advertisers and days on the topic with more impressions than the daily cap.
+
+    Each has its `impression_count` and the `breach_time` at which the fourth impression was sent. Days are
+    those of `msg_time`, and repeated and rejected messages count too.
+    """
     job = frequency_cap_job(stream_table(spark, sf_dir, AD_EVENTS))
     return cap_breaches(job.drain(empty_warehouse(spark)))

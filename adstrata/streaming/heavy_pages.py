@@ -48,5 +48,9 @@ def heavy_pages(warehouse: Warehouse, one_in: int = HEAVY_ONE_IN) -> DataFrame:
 
 
 def approx_heavy_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pages with more than about one in two hundred of the topic's rows, with estimated counts."""
+    """The pages with more than about one in two hundred of the topic's rows, with estimated counts.
+
+    No such page is missed, and an estimate is too low by at most 0.05% of `total_count`, the exact number of
+    rows with a page. URLs are compared whole. Only 2,000 counters are kept between batches.
+    """
     return heavy_pages(heavy_pages_job(stream_table(spark, sf_dir, AD_EVENTS)).drain(empty_warehouse(spark)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.functions.times import utc_now
 from adstrata.operators.gold import (
-    TALLY_COUNTERS,
+    TALLY_COLUMNS,
     TALLY_KEY,
     add_tallies,
     advertiser_totals,
@@ -24,19 +24,7 @@ from adstrata.streaming.changelog import ChangeLog
 from adstrata.streaming.ingest import ingest_job
 from adstrata.streaming.job import Batch, StreamJob, following
 
-GOLD_TALLIES = ChangeLog(
-    Table(
-        "gold_tallies",
-        {
-            "advertiser": "string",
-            "by_campaign": "boolean",
-            "location": "string",
-            "campaign": "int",
-            **dict.fromkeys(TALLY_COUNTERS, "bigint"),
-        },
-    ),
-    TALLY_KEY,
-)
+GOLD_TALLIES = ChangeLog(Table("gold_tallies", TALLY_COLUMNS), list(TALLY_KEY), refold=True)
 
 
 def routing_job(bronze: DataFrame) -> StreamJob:
@@ -66,20 +54,30 @@ def live_gold_job(silver: DataFrame) -> StreamJob:
 
 
 def stream_route_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Route bronze as a stream into two empty targets, and return the rows of both."""
+    """Route bronze as a stream into two empty targets, and return the rows of both.
+
+    The rules are those of `route_bronze_to_silver`. A batch reaches both targets in one commit.
+    """
     warehouse = routing_job(stream_table(spark, sf_dir, BRONZE)).drain(empty_warehouse(spark))
     routed = both_targets(warehouse.read(SILVER), warehouse.read(SILVER_NOK))
     return routed.select("id", "target_table", *ROUTED_FIELDS, "location")
 
 
 def stream_live_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gold as it stands after all of silver has been streamed into it."""
+    """Gold as it stands after all of silver has been streamed into it.
+
+    After every batch, gold equals `refresh_gold` over the rows read so far.
+    """
     warehouse = live_gold_job(stream_table(spark, sf_dir, SILVER)).drain(empty_warehouse(spark))
     return from_stored(warehouse.read(GOLD))
 
 
 def stream_topic_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gold from three chained streams, each following the layer that the one before it appends to."""
+    """Gold from three chained streams, each following the layer that the one before it appends to.
+
+    It gives the result of `first_start_to_gold`, but gold follows the topic within a few batches instead of
+    within the hour, and bronze is never rewritten.
+    """
     warehouse = ingest_job(stream_table(spark, sf_dir, AD_EVENTS)).drain(empty_warehouse(spark))
     following(warehouse, BRONZE, routing_job).drain(warehouse)
     following(warehouse, SILVER, live_gold_job).drain(warehouse)

@@ -54,6 +54,10 @@ def new_audience_job(messages: DataFrame, history: Sequence[DataFrame]) -> Strea
 
 
 def stream_new_audience(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The advertiser and user pairs on the topic that none of the stored layers holds."""
+    """The advertiser and user pairs on the topic that none of the stored layers holds.
+
+    Each comes with the time at which it was `first_seen` and its rows in the stream. `known_user` tells a
+    user who is new to this advertiser from one who is new altogether.
+    """
     job = new_audience_job(stream_table(spark, sf_dir, AD_EVENTS), read_tables(spark, sf_dir, *EVENT_LAYERS))
     return NEW_AUDIENCE.current(job.drain(empty_warehouse(spark)))

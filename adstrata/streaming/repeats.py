@@ -29,6 +29,10 @@ def drop_repeats_job(messages: DataFrame) -> StreamJob:
 
 
 def stream_drop_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The topic's events without redeliveries and sender retries."""
+    """The topic's events without redeliveries and sender retries.
+
+    Two deliveries are one event if their time and payload bytes agree, whatever their key, partition and
+    offset. Each event is returned once, with `msg_time` and its nine fields.
+    """
     job = drop_repeats_job(stream_table(spark, sf_dir, AD_EVENTS))
     return job.drain(empty_warehouse(spark)).read(UNIQUE_EVENTS)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adstrata.functions.times import HOUR, TEN_MINUTES
 from adstrata.operators.gold import from_stored
 from adstrata.plans.layers import create_layers
-from adstrata.plans.refresh import refresh
+from adstrata.plans.refresh import refresh_incrementally
 from adstrata.plans.route import route
 from adstrata.schemas import AD_EVENTS, EVENT_LAYERS, GOLD
 from adstrata.sources.snapshot import stream_table, working_copy
@@ -36,7 +36,7 @@ def serve(
     """
 
     def publish() -> None:
-        refresh(warehouse)
+        refresh_incrementally(warehouse)
         if after_refresh:
             after_refresh(warehouse)
 
@@ -66,7 +66,10 @@ def seconds_to_next(interval: timedelta, now: float) -> float:
 
 
 def run_on_schedule(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the service on copies of the stored layers until the topic is drained, and return gold."""
+    """Run the service on copies of the stored layers until the topic is drained, and return gold.
+
+    `serve` itself runs until it is stopped. The result has the columns of `refresh_gold`.
+    """
     warehouse = working_copy(spark, sf_dir, *EVENT_LAYERS)
     serve(warehouse, ingest_job(stream_table(spark, sf_dir, AD_EVENTS)).start(warehouse))
     return from_stored(warehouse.read(GOLD))

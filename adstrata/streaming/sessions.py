@@ -59,7 +59,11 @@ def sessions_job(messages: DataFrame) -> StreamJob:
 
 
 def stream_user_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The browsing sessions on the topic; more than thirty quiet minutes end one."""
+    """The browsing sessions on the topic; more than thirty quiet minutes end one.
+
+    One row per user and session, open ones included, with its first and last `msg_time` and its event counts.
+    Repeated and rejected messages count too.
+    """
     job = sessions_job(stream_table(spark, sf_dir, AD_EVENTS))
     return USER_SESSIONS.current(job.drain(empty_warehouse(spark)))
 

@@ -61,13 +61,21 @@ def reject_monitor_job(messages: DataFrame) -> StreamJob:
 
 
 def stream_window_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Click and conversion rates per advertiser and ten-minute window, after streaming the whole topic."""
+    """Click and conversion rates per advertiser and ten-minute window, after streaming the whole topic.
+
+    Only messages that pass the quality rule count, as in gold. Windows go by `msg_time`, and the null
+    advertiser has rows of its own.
+    """
     job = window_rates_job(stream_table(spark, sf_dir, AD_EVENTS))
     return WINDOW_RATES.current(job.drain(empty_warehouse(spark)))
 
 
 def stream_reject_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The reject rate of every sliding hour, after streaming the whole topic."""
+    """The reject rate of every sliding hour, after streaming the whole topic.
+
+    A window starts every ten minutes and counts all deliveries, malformed ones too. A count per clause shows
+    what drives a rise; one message can fail several.
+    """
     job = reject_monitor_job(stream_table(spark, sf_dir, AD_EVENTS))
     return REJECT_MONITOR.current(job.drain(empty_warehouse(spark)))
 

@@ -1,6 +1,8 @@
 """Loading, routing and refreshing: what they store, and what a stop or a second run does."""
 
+import shutil
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -9,9 +11,10 @@ import pytest
 from adstrata.operators.gold import from_stored
 from adstrata.operators.ids import duplicate_ids
 from adstrata.plans.end_to_end import catch_up
+from adstrata.plans.housekeeping import compact
 from adstrata.plans.layers import attach_layer
 from adstrata.plans.load import backfill, load_archive, loaded_by_date
-from adstrata.plans.refresh import refresh, refresh_if_complete
+from adstrata.plans.refresh import refresh, refresh_if_complete, refresh_incrementally
 from adstrata.plans.route import append_routed, route
 from adstrata.schemas import (
     AD_EVENTS,
@@ -198,6 +201,41 @@ def test_a_refresh_replaces_gold_wholly_or_not_at_all(warehouse):
     assert warehouse.read(GOLD).select("agg_time").dropna().distinct().count() == 1
 
 
+def test_an_incremental_refresh_follows_appends_deletes_and_compaction_without_the_history(spark, warehouse):
+    store(warehouse, SILVER, [silver_row(1), silver_row(2, advertiser=None)])
+    history = set(warehouse.folders(SILVER))
+    store(warehouse, SILVER, [silver_row(3, advertiser="Gone"), *[silver_row(n, campaign=9) for n in (4, 5)]])
+    assert column(refresh_incrementally(warehouse).where("advertiser = 'Acme'"), "campaign_most_engaged") == ["9"]
+
+    with warehouse.transaction() as tx:
+        tx.delete(SILVER, spark.range(3, 5))
+    store(warehouse, SILVER, [silver_row(6, event_name="Click"), silver_row(7, advertiser=None, event_name="Click")])
+    with stop_at_commit():
+        refresh_incrementally(warehouse)
+    with mock.patch.object(warehouse, "locate", wraps=warehouse.locate) as locate:
+        gold = tuples(from_stored(refresh_incrementally(warehouse)))
+    assert history.isdisjoint(call.args[0] for call in locate.call_args_list)
+    assert gold == tuples(from_stored(refresh(warehouse)))
+    assert [(row[0], row[1], row[-1]) for row in gold] == [("Acme", 0.5, "3"), (None, 1.0, None)]
+
+    compact(warehouse, SILVER)
+    assert tuples(from_stored(refresh_incrementally(warehouse))) == gold
+
+
+@pytest.mark.parametrize("folder_remains", [False, True])
+def test_an_incremental_refresh_recounts_if_a_replaced_folder_was_cleaned_up(spark, warehouse, folder_remains):
+    store(warehouse, SILVER, [silver_row(1)])
+    store(warehouse, SILVER, [silver_row(2, advertiser="Gone")])
+    replaced = Path(warehouse.locate(warehouse.folders(SILVER)[1]).removeprefix("file:"))
+    refresh_incrementally(warehouse)
+    with warehouse.transaction() as tx:
+        tx.delete(SILVER, spark.range(2, 3))
+    shutil.rmtree(replaced)
+    if folder_remains:
+        replaced.mkdir()
+    assert column(refresh_incrementally(warehouse), "advertiser") == ["Acme"]
+
+
 def test_a_strict_refresh_waits_until_no_denominator_is_zero(warehouse):
     store(warehouse, GOLD, [{"advertiser": "Old"}])
     store(warehouse, SILVER, [silver_row(1)])

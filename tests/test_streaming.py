@@ -178,7 +178,7 @@ def test_the_service_keeps_to_the_clock(warehouse):
         service,
         time=mock.Mock(time=lambda: now[0]),
         route=lambda _: runs.append(now[0] // 60),
-        refresh=lambda _: runs.append("gold"),
+        refresh_incrementally=lambda _: runs.append("gold"),
     ):
         service.serve(warehouse, ingest)
     assert runs == [55, "gold", 60, "gold", 70, 80, 90, 100, 110, 120, "gold", 130, "gold"]
