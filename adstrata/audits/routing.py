@@ -4,16 +4,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
-from adstrata.functions.quality import is_rejected
+from adstrata.functions.quality import is_pending, is_rejected
 from adstrata.functions.times import HOUR, TEN_MINUTES, floor_time, next_tick, seconds_between
 from adstrata.operators.ids import compare_ids
+from adstrata.operators.joins import stacked
 from adstrata.operators.quantiles import exact_percentiles
-from adstrata.operators.routing import as_routed, pending, routed_near
+from adstrata.operators.routing import as_routed, both_targets, pending, routed_near
 from adstrata.schemas import BRONZE, EVENT_LAYERS, ROUTED_FIELDS
 from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table, read_tables
 
 
+def layer_sizes(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
+    """For each of the layers that has rows: how many, how many of them wait, and their ids and times."""
+    waiting_since = F.when(is_pending(), F.col("ingestion_time")).alias("waiting_since")
+    rows = stacked(
+        bronze.select("id", "ingestion_time", F.lit(BRONZE.name).alias("layer"), "processed", waiting_since),
+        both_targets(silver, silver_nok).selectExpr("id", "cleaning_time", "target_table AS layer"),
+    )
+    stored_at = F.coalesce("ingestion_time", "cleaning_time")
+    return rows.groupBy("layer").agg(
+        row_count(),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.min(stored_at).alias("first_stored"),
+        F.max(stored_at).alias("last_stored"),
+        F.count_if(is_pending()).alias("pending_count"),
+        F.min("waiting_since").alias("waiting_since"),
+    )
+
+
 def backlog_by_run(bronze: DataFrame) -> DataFrame:
     """The pending rows per routing run that should have taken them, with a running total."""
     due_time = next_tick(F.col("ingestion_time"), TEN_MINUTES).alias("due_time")
@@ -78,6 +98,15 @@ def latency_by_hour(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame)
     )
 
 
+def layer_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The size and freshness of bronze, silver and silver_nok, as the first thing to monitor.
+
+    An old `last_stored` in bronze means that ingestion has stopped. An old `waiting_since`, the ingestion time
+    of the oldest waiting row, means that routing has.
+    """
+    return layer_sizes(*read_tables(spark, sf_dir, *EVENT_LAYERS))
+
+
 def pending_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The routing backlog, by the ten-minute run that should have taken each waiting row.
 

@@ -1,10 +1,10 @@
 """The named queries. Each takes a session and an input folder, and leaves that folder unchanged."""
 
-from adstrata.audits import content, routing, topic
+from adstrata.audits import content, drift, routing, topic
 from adstrata.models import balancing, demographics, forecast, markov, networks, recommendations, response, segments
 from adstrata.operators import parsing
 from adstrata.plans import bronze_upkeep, corrections, counters, end_to_end, load, profiles, refresh, route, transfer
-from adstrata.reports import attribution, audiences, breakdowns, estimates, journeys, previews, trends
+from adstrata.reports import attribution, audiences, breakdowns, confidence, estimates, journeys, previews, trends
 from adstrata.streaming import (
     clicks,
     frequency_cap,
@@ -59,6 +59,8 @@ QUERIES = {
         content.advertiser_spelling_variants,
         content.reject_reasons,
         content.rejection_bias,
+        drift.feed_drift,
+        routing.layer_status,
         routing.pending_backlog,
         routing.primary_key_conflicts,
         routing.reconcile_layers,
@@ -79,6 +81,7 @@ QUERIES = {
         breakdowns.geography_rollup,
         breakdowns.page_performance,
         breakdowns.demographic_cube,
+        confidence.gold_rate_intervals,
         estimates.approx_rolling_reach,
         estimates.approx_segment_reach,
         estimates.approx_similar_audiences,

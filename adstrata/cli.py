@@ -112,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("folder", help="a warehouse, or a folder with one <table>.parquet per table")
     query.add_argument("--as-of", type=date.fromisoformat, help="for models: learn from the days before this one")
     query.add_argument("--model-path", help="for click_model and conversion_model: a new folder to save it in")
-    command("queries", run_queries)
+    command("queries", run_queries).add_argument("name", nargs="?", choices=QUERIES, metavar="name")
     score = command("score", run_score, _warehouse_option, _output_option)
     score.add_argument("model_path")
     score.add_argument("since", type=date.fromisoformat, help="the first day of routing to score")
@@ -247,8 +247,11 @@ def run_score(arguments: Arguments) -> None:
     _deliver(score_since(_warehouse(arguments).read(SILVER), arguments.model_path, arguments.since), arguments)
 
 
-def run_queries(_: Arguments) -> None:
-    """List the named queries."""
+def run_queries(arguments: Arguments) -> None:
+    """List the named queries, or describe one of them."""
+    if arguments.name:
+        print(inspect.getdoc(QUERIES[arguments.name]))
+        return
     for name, query in QUERIES.items():
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
 

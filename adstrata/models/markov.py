@@ -1,22 +1,33 @@
 """Valuing a campaign by its removal effect in a Markov chain of its advertiser's journeys.
 
 Spark reduces the journeys to step counts between campaigns. What is left per advertiser depends on its
-number of campaigns and not on its traffic, and is solved with numpy, all advertisers in parallel.
+number of campaigns and not on its traffic. One matrix inverse then gives the effect of all its campaigns:
+removing one costs the chance to enter it times the chance to convert from there. A chain of ordinary size
+is solved inside one task, and a larger one across the cluster.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import is_event, row_count
+from adstrata.operators.joins import join_summary
+from adstrata.operators.matrices import invert
 from adstrata.operators.timeline import highest
 from adstrata.reports.attribution import is_campaign_touch
 from adstrata.reports.journeys import JOURNEY_ORDER, journeys
 from adstrata.schemas import BRONZE
+from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table
 from adstrata.vocabulary import CONVERSION
 
+# The matrix of such a chain takes 32 MB.
+CAMPAIGNS_PER_TASK = 2_000
+# Where less than this share of the conversions is left, subtracting the loss would leave mostly rounding
+# noise. The chain is then solved once more without the campaign.
+_NEXT_TO_NOTHING = 1e-4
+
 
 def journey_moves(bronze: DataFrame) -> DataFrame:
     """Per advertiser, the `steps` from campaign `source` to campaign `target`.
@@ -31,9 +42,31 @@ def journey_moves(bronze: DataFrame) -> DataFrame:
     return moves.dropna(how="all", subset=["source", "target"]).groupBy(*moves.columns).agg(row_count("steps"))
 
 
-def removal_effects(moves: DataFrame) -> DataFrame:
+def removal_effects(moves: DataFrame, campaigns_per_task: int = CAMPAIGNS_PER_TASK) -> DataFrame:
     """Per advertiser with a conversion and per campaign, the chance to convert with and without it."""
+    moves = materialize(moves)
+    totals = moves.groupBy("advertiser").agg(
+        F.expr("count(DISTINCT target) AS campaigns"),
+        F.expr("sum(steps) FILTER (WHERE source IS NULL) AS journeys"),
+        F.expr("sum(steps) FILTER (WHERE target IS NULL) AS conversions"),
+    )
+    converting, fits = totals.where("conversions > 0"), F.col("campaigns") <= campaigns_per_task
+    effects = _solve_in_tasks(join_summary(moves, converting.where(fits), ["advertiser"], "left_semi"))
+    large = converting.where(~fits)
+    return effects if large.isEmpty() else effects.unionByName(_solve_across_tasks(moves, materialize(large)))
+
+
+def markov_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each advertiser's conversion probability would fall without each of its campaigns.
+
+    A journey is a user's touches of one advertiser up to a conversion, or up to their end if none follows.
+    `base_probability` is the share of journeys that convert. `probability_without` is the chance to convert
+    when entering the campaign ends the journey. Advertisers without a converting journey are left out.
+    """
+    return removal_effects(journey_moves(read_table(spark, sf_dir, BRONZE)))
+
 
+def _solve_in_tasks(moves: DataFrame) -> DataFrame:
     def chance_avoiding(blocked: int, start: np.ndarray, step: np.ndarray, convert: np.ndarray) -> float:
         allowed = np.arange(len(start)) != blocked
         reached = frontier = allowed & (start > 0)
@@ -41,7 +74,7 @@ def removal_effects(moves: DataFrame) -> DataFrame:
             frontier = allowed & ~reached & step[frontier].any(axis=0)
             reached = reached | frontier
         stay = np.eye(reached.sum()) - step[np.ix_(reached, reached)]
-        return start[reached] @ np.linalg.solve(stay, convert[reached])
+        return start[reached] @ np.linalg.solve(stay, convert[reached]) if convert[reached].any() else 0.0
 
     def solve(key: tuple, chain: pd.DataFrame) -> pd.DataFrame:
         campaigns = pd.Index(chain["target"].dropna().unique())
@@ -56,8 +89,7 @@ def removal_effects(moves: DataFrame) -> DataFrame:
         expected_visits = np.linalg.inv(np.eye(len(campaigns)) - step)
         ever_entered = start @ expected_visits / expected_visits.diagonal()
         without = base - ever_entered * (expected_visits @ convert)
-        # Where next to nothing is left, the subtraction leaves only rounding noise.
-        for blocked in np.flatnonzero(without < 1e-4 * base):
+        for blocked in np.flatnonzero(without < _NEXT_TO_NOTHING * base):
             without[blocked] = chance_avoiding(blocked, start, step, convert)
         return pd.DataFrame(
             {
@@ -68,18 +100,32 @@ def removal_effects(moves: DataFrame) -> DataFrame:
             }
         )
 
-    converts = F.some(F.col("target").isNull()).over(Window.partitionBy("advertiser"))
-    chains = moves.withColumn("converts", converts).where("converts").groupBy("advertiser")
-    return chains.applyInPandas(
+    return moves.groupBy("advertiser").applyInPandas(
         solve, "advertiser string, campaign int, base_probability double, probability_without double"
     )
 
 
-def markov_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each advertiser's conversion probability would fall without each of its campaigns.
+def _solve_across_tasks(moves: DataFrame, totals: DataFrame) -> DataFrame:
+    """The effects for the advertisers in `totals`, by joins. The matrix holds counts instead of chances."""
+    moves = moves.join(totals, "advertiser", "left_semi")
+    starts = moves.where("source IS NULL").selectExpr("advertiser", "target AS row", "steps AS started")
+    ends = moves.where("target IS NULL").selectExpr("advertiser", "source AS column", "steps AS converted")
+    visits = moves.selectExpr("advertiser", "target AS row", "target AS column", "steps")
+    entries = visits.union(moves.selectExpr("advertiser", "source", "target", "-steps")).dropna()
+    cells = entries.groupBy("advertiser", "row", "column").agg(F.expr("double(sum(steps)) AS value"))
 
-    A journey is a user's touches of one advertiser up to a conversion, or up to their end if none follows.
-    `base_probability` is the share of journeys that convert. `probability_without` is the chance to convert
-    when entering the campaign ends the journey. Advertisers without a converting journey are left out.
-    """
-    return removal_effects(journey_moves(read_table(spark, sf_dir, BRONZE)))
+    inverse = invert(cells, ["advertiser"]).join(ends, ["advertiser", "column"], "left")
+    lost = F.expr("zeroifnull(sum(value * converted)) / max(value) FILTER (WHERE row = column) AS lost")
+    losses = inverse.groupBy("advertiser", F.col("row").alias("campaign")).agg(lost)
+    remains = materialize(losses.join(totals, "advertiser").withColumn("remaining", F.expr("conversions - lost")))
+
+    key = ["advertiser", "campaign"]
+    vital = remains.where(F.col("remaining") < _NEXT_TO_NOTHING * F.col("conversions")).select(*key)
+    detours = invert(cells.join(vital, "advertiser").where("campaign NOT IN (row, column)"), key)
+    flows = detours.join(starts, ["advertiser", "row"]).join(ends, ["advertiser", "column"])
+    recounts = vital.join(flows.groupBy(*key).agg(F.expr("sum(started * value * converted) AS recount")), key, "left")
+    return remains.join(recounts.fillna({"recount": 0}), key, "left").selectExpr(
+        *key,
+        "conversions / journeys AS base_probability",
+        "coalesce(recount, remaining) / journeys AS probability_without",
+    )

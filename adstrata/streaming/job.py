@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.schemas import Table
 from adstrata.session import default_settings
-from adstrata.sources.warehouse import COMMIT_FILE, COMMITS_FOLDER, Transaction, Warehouse
+from adstrata.sources.warehouse import COMMIT_FILE, COMMITS_FOLDER, ConflictError, Transaction, Warehouse
 
 # Messages count however late they come, so no watermark trims the state. It is kept off the heap.
 STATE_SETTINGS = {
@@ -22,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 COMMITS_PER_BATCH = 1_000
+# A maintenance job that gets in first makes a batch start over, instead of ending the stream.
+BATCH_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -51,16 +53,13 @@ class StreamJob:
         """
 
         def commit(rows: DataFrame, number: int) -> None:
-            query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            mark = f"{self.name}:{query_id}"
-            with warehouse.transaction() as tx:
-                if number <= tx.marks.get(mark, -1):
-                    # Stateful operators save their state only when the batch is computed.
-                    rows.write.format("noop").mode("append").save()
-                    return
-                self.apply(tx, Batch(rows, query_id, number))
-                if tx.has_changes:
-                    tx.marks[mark] = number
+            batch = Batch(rows, warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+            for attempts_left in reversed(range(BATCH_ATTEMPTS)):
+                try:
+                    return self._commit_once(warehouse, batch)
+                except ConflictError:
+                    if not attempts_left:
+                        raise
 
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit)
@@ -72,6 +71,17 @@ class StreamJob:
         self.start(warehouse, progress=progress).awaitTermination()
         return warehouse
 
+    def _commit_once(self, warehouse: Warehouse, batch: Batch) -> None:
+        mark = f"{self.name}:{batch.query_id}"
+        with warehouse.transaction() as tx:
+            if batch.number <= tx.marks.get(mark, -1):
+                # Stateful operators save their state only when the batch is computed.
+                batch.rows.write.format("noop").mode("append").save()
+                return
+            self.apply(tx, batch)
+            if tx.has_changes:
+                tx.marks[mark] = batch.number
+
 
 def following(warehouse: Warehouse, table: Table, make_job: Callable[[DataFrame], StreamJob]) -> StreamJob:
     """Feed a job with the rows that other jobs append to a table of the warehouse.

@@ -15,11 +15,13 @@ from adstrata.plans.refresh import refresh_incrementally
 from adstrata.plans.route import route
 from adstrata.schemas import AD_EVENTS, EVENT_LAYERS, GOLD
 from adstrata.sources.snapshot import stream_table, working_copy
-from adstrata.sources.warehouse import ConflictError, Warehouse
+from adstrata.sources.warehouse import Warehouse
 from adstrata.streaming.ingest import ingest_job
 
 logger = logging.getLogger(__name__)
 
+MAX_FAILED_RUNS = 6
+
 
 def serve(
     warehouse: Warehouse,
@@ -33,6 +35,9 @@ def serve(
     Both jobs run at the start and then at whole multiples of their interval on the clock. When both are
     due, routing goes first, so gold includes its rows. If the stream ends, they run once more; if it
     fails, its error is raised. `after_refresh` can hand each new gold on, for example to a database.
+
+    A run that fails is logged and left to the next one, so that ingestion outlasts a passing outage.
+    After `MAX_FAILED_RUNS` in a row the service gives up with the last error.
     """
 
     def publish() -> None:
@@ -40,7 +45,7 @@ def serve(
         if after_refresh:
             after_refresh(warehouse)
 
-    refreshed_in = None
+    refreshed_in, failed_runs = None, 0
     try:
         create_layers(warehouse)
         while ingest.isActive:
@@ -50,8 +55,12 @@ def serve(
                 if period != refreshed_in:
                     publish()
                     refreshed_in = period
-            except ConflictError as conflict:
-                logger.warning("leaving the work to the next run: %s", conflict)
+                failed_runs = 0
+            except Exception:
+                failed_runs += 1
+                if failed_runs == MAX_FAILED_RUNS:
+                    raise
+                logger.exception("a run failed; its work is left to the next one")
             ingest.awaitTermination(seconds_to_next(route_every, time.time()))
     finally:
         ingest.stop()

@@ -91,3 +91,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["queries"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, purpose in lines if purpose.endswith(".")] == list(QUERIES)
+
+
+def test_every_query_describes_its_result(capsys):
+    for name in QUERIES:
+        cli.main(["queries", name])
+        assert "\n\n" in capsys.readouterr().out.strip(), name

@@ -18,6 +18,7 @@ from adstrata.models.networks import click_rings, page_importance
 from adstrata.models.recommendations import advertiser_recommendations
 from adstrata.models.response import HOLDOUT_START, click_model, conversion_model, score
 from adstrata.models.segments import SEGMENT_PROFILES, segment_users
+from adstrata.operators import matrices
 from adstrata.schemas import BRONZE, SILVER
 from adstrata.sources.snapshot import read_table
 from adstrata.sql import expand, statement
@@ -61,14 +62,25 @@ def test_markov_attribution(spark, folder):
     assert_same_rows(tuples(markov_attribution(spark, folder)), sorted(expected, key=lambda row: [*map(repr, row[:2])]))
 
 
-def test_a_campaign_on_every_path_leaves_exactly_nothing(spark):
+def test_chains_that_are_solved_across_tasks_give_the_same_effects(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(matrices, "BAND_SIZE", 3)
+    # In the added chain, one conversion in a million gets by without campaign 1.
+    rare_detour = [(None, 1, 10**6), (1, None, 10**6), (None, 2, 3), (2, 3, 2), (3, 2, 1), (3, None, 1)]
+    moves = journey_moves(read_table(spark, awkward_folder, BRONZE))
+    moves = moves.union(spark.createDataFrame([("Rare", *move) for move in rare_detour], moves.schema))
+    assert_same_rows(tuples(removal_effects(moves, campaigns_per_task=2)), tuples(removal_effects(moves)))
+
+
+@pytest.mark.parametrize("campaigns_per_task", [1, 3])
+def test_a_campaign_on_every_path_leaves_exactly_nothing(spark, campaigns_per_task):
     journeys = {1: [1, 2, 2, 1, 2, None], 2: [1, 3, 1], 3: [3, 2, 3, 3, 2, None, 1]}
     steps = [(user, campaign) for user, campaigns in journeys.items() for campaign in campaigns]
     rows = [
         bronze_row(row_id, user_id=user, campaign=campaign, event_name="Click" if campaign else "Downstream Conversion")
         for row_id, (user, campaign) in enumerate(steps)
     ]
-    effects = {row[1]: row[2:] for row in tuples(removal_effects(journey_moves(frame(spark, BRONZE, rows))))}
+    moves = journey_moves(frame(spark, BRONZE, rows))
+    effects = {row[1]: row[2:] for row in tuples(removal_effects(moves, campaigns_per_task))}
     assert effects[2] == (0.5, 0.0)
     assert 0 < effects[1][1] < 0.5
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from adstrata.operators import graphs
+from adstrata.operators import graphs, matrices
 from adstrata.operators.ids import compare_ids, duplicate_ids, with_serial_ids, with_unique_ids
 from adstrata.operators.overlap import rarest_users, shared_users
 from adstrata.operators.quantiles import exact_percentiles
@@ -105,6 +105,19 @@ def test_similar_samples_still_meet_among_their_rarest_users(spark, min_share):
     assert all((crawler in rare[name]) == (len(users) * min_share <= 1) for name, users in samples.items())
 
 
+def test_matrices_of_one_and_of_several_bands_are_inverted_with_their_zeros_intact(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "BAND_SIZE", 5)
+    dice, originals = np.random.default_rng(0), {}
+    for size in (1, 4, 14):
+        sparse = dice.random((size, size)) * (dice.random((size, size)) < 0.12)
+        originals[size] = np.diag(sparse.sum(axis=1) + 1) - sparse
+    cells = [(size, *at, value) for size, matrix in originals.items() for at, value in np.ndenumerate(matrix) if value]
+    inverses = matrices.invert(table(spark, "size row column value", cells), ["size"])
+    expected = {size: np.ndenumerate(np.linalg.inv(matrix)) for size, matrix in originals.items()}
+    non_zero = {(size, *at): value for size in expected for at, value in expected[size] if value > 1e-14}
+    assert {cell[:3]: cell[3] for cell in tuples(inverses)} == pytest.approx(non_zero)
+
+
 def test_components_follow_a_long_chain_and_a_hub(spark):
     dice = random.Random(0)
     chain = dice.sample(range(100), 100)

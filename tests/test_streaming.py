@@ -3,6 +3,7 @@
 import threading
 import time
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -14,6 +15,7 @@ import pytest
 from adstrata.operators.gold import from_stored
 from adstrata.operators.ids import duplicate_ids
 from adstrata.operators.routing import both_targets
+from adstrata.plans.load import backfill
 from adstrata.plans.route import route
 from adstrata.schemas import AD_EVENTS, BRONZE, EVENT_LAYERS, GOLD, ROUTED_FIELDS, SILVER, SILVER_NOK
 from adstrata.sources.kafka import Subscription, as_messages
@@ -30,7 +32,7 @@ from adstrata.streaming.new_audience import NEW_AUDIENCE, new_audience_job
 from adstrata.streaming.repeats import UNIQUE_EVENTS, drop_repeats_job
 from adstrata.streaming.sessions import USER_SESSIONS, sessions_job
 from adstrata.streaming.windows import REJECT_MONITOR, WINDOW_RATES, reject_monitor_job, window_rates_job
-from tests.builders import NOON, arrow_table, bronze_row, message, payload, store
+from tests.builders import NOON, arrow_table, bronze_row, frame, message, payload, store
 from tests.comparison import assert_matches_sql, column, tuples
 from tests.faults import STOP, stop_at_commit
 
@@ -169,6 +171,30 @@ def test_the_service_routes_and_refreshes_while_messages_keep_arriving(spark, wa
     assert warehouse.read(SILVER).count() == 2
 
 
+def test_a_batch_starts_over_when_another_job_takes_its_ids_first(spark, warehouse, tmp_path):
+    inbox, rivals = Inbox(spark, tmp_path), [frame(spark, AD_EVENTS, [message(9, payload(advertiser="Bolt"))])]
+    inbox.deliver([message(0, payload())])
+    job = ingest_job(inbox.stream)
+
+    def overtaken_once(tx, batch) -> None:
+        job.apply(tx, batch)
+        if rivals:
+            backfill(warehouse, rivals.pop())
+
+    replace(job, apply=overtaken_once).drain(warehouse)
+    assert tuples(warehouse.read(BRONZE).select("id", "advertiser")) == [(1, "Bolt"), (2, "Acme")]
+
+
+def test_the_service_outlasts_failed_runs_unless_too_many_come_in_a_row(warehouse):
+    outage = [RuntimeError(STOP)] * (service.MAX_FAILED_RUNS - 1)
+    ingest, export = mock.Mock(isActive=True), mock.Mock(side_effect=[*outage, None])
+    routing = mock.Mock(side_effect=[*[None] * service.MAX_FAILED_RUNS, *outage, ZeroDivisionError])
+    jobs = mock.patch.multiple(service, route=routing, refresh_incrementally=mock.Mock())
+    with jobs, pytest.raises(ZeroDivisionError):
+        service.serve(warehouse, ingest, after_refresh=export)
+    assert (export.call_count, ingest.stop.call_count) == (service.MAX_FAILED_RUNS, 1)
+
+
 def test_the_service_keeps_to_the_clock(warehouse):
     now, runs = [55 * 60.0], []
     ingest = mock.Mock()
