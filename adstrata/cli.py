@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -17,7 +18,7 @@ from adstrata.plans.end_to_end import catch_up
 from adstrata.plans.profiles import merge_profiles
 from adstrata.plans.refresh import refresh, refresh_if_complete, refresh_incrementally
 from adstrata.plans.route import route
-from adstrata.reports.estimates import add_daily_sketches
+from adstrata.reports.estimates import update_daily_sketches
 from adstrata.schemas import AD_EVENTS, BRONZE, EVENT_LAYERS, INGEST_QUARANTINE, ROUTING_QUARANTINE, SILVER, Table
 from adstrata.session import build_session
 from adstrata.sources.database import Database, database_transaction
@@ -62,12 +63,14 @@ MAINTENANCE = {
     "reroute-strictly": corrections.reroute,
     "purge-spammers": corrections.purge_spammers,
     "merge-profiles": lambda warehouse: merge_profiles(warehouse, warehouse.read(SILVER)),
-    "sketch-reach": lambda warehouse: add_daily_sketches(warehouse, warehouse.read(SILVER)),
+    "sketch-reach": update_daily_sketches,
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("adstrata").setLevel(logging.INFO)
     return arguments.run(arguments) or 0
 
 
@@ -266,6 +269,7 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--files", help="a Parquet file, or a folder in which they arrive, with the topic's columns")
     parser.add_argument("--topic", default=Subscription.topic)
     parser.add_argument("--group-id", help="Kafka consumer group")
+    parser.add_argument("--starting-offsets", default=Subscription.starting_offsets, help="for a first start only")
     parser.add_argument("--kafka", action="append", default=[], metavar="KEY=VALUE", help="a consumer setting")
 
 
@@ -308,7 +312,9 @@ def _messages(arguments: Arguments) -> DataFrame:
     if arguments.files:
         return stream_files(build_session(), arguments.files, AD_EVENTS)
     settings = dict(setting.partition("=")[::2] for setting in arguments.kafka)
-    subscription = Subscription(arguments.servers, arguments.topic, arguments.group_id, client_settings=settings)
+    subscription = Subscription(
+        arguments.servers, arguments.topic, arguments.group_id, arguments.starting_offsets, client_settings=settings
+    )
     return subscribe(build_session(), subscription)
 
 

@@ -27,12 +27,12 @@ def infer_demographics(events: DataFrame) -> DataFrame:
     features = materialize(_user_features(events))
     known = [_best({name: F.nullifzero(F.sum(name)) for name in CLASSES[field]}).alias(field) for field in CLASSES]
     users = materialize(features.groupBy("user_id").agg(*known, F.sum("weight").alias("user_weight")))
-    class_users = users.agg(*[F.sum(_own(name, F.lit(1))).alias(name) for name in _ALL_CLASSES]).first()
-    class_weight = users.agg(*[F.sum(_own(name, F.col("user_weight"))).alias(name) for name in _ALL_CLASSES]).first()
+    totals = [F.struct(*_class_sums(amount)) for amount in (F.lit(1), F.col("user_weight"))]
+    class_users, class_weight = users.agg(*totals).first()
 
     weight = F.col("weight")
     labelled = features.select("user_id", "feature", "weight").join(users, "user_id")
-    model = labelled.groupBy("feature").agg(*[F.sum(_own(name, weight)).alias(name) for name in _ALL_CLASSES])
+    model = labelled.groupBy("feature").agg(*_class_sums(weight))
 
     def others_weight(name: str) -> Column:
         return (class_weight[name] or 0) + 1 - _own(name, F.col("user_weight"))
@@ -87,6 +87,11 @@ def _own(class_name: str, amount: Column) -> Column:
     return F.when(F.col(field) == value, amount).otherwise(0)
 
 
+def _class_sums(amount: Column) -> list[Column]:
+    """Aggregates that add up `amount` over the known users of each class."""
+    return [F.sum(_own(name, amount)).alias(name) for name in _ALL_CLASSES]
+
+
 def _best(scores: dict[str, Column]) -> Column:
     """The value of the class with the highest non-null score; ties take the smallest value."""
     ranked = [

@@ -25,6 +25,8 @@ CONVERSION_WINDOW = DAY
 HASHED_FEATURES = 2**16
 # The spread of the normal prior on each weight, which keeps rare values close to the average.
 PRIOR_DEVIATION = 0.3
+# The advertiser matters most, so it gets several weights. That widens its prior and dilutes hash collisions.
+ADVERTISER_WEIGHTS = 4
 MAX_ITERATIONS = 25
 
 
@@ -33,8 +35,8 @@ def train(events: DataFrame, label: str, model_path: str) -> PipelineModel:
 
     `PipelineModel.load` reads it back for `score`.
     """
-    features = _features()
-    cases = events.withColumns(features).groupBy(*features, F.col(label).cast("double").alias("label"))
+    features, inputs = _features(), ["advertiser", "campaign", "gender", "income", "location"]
+    cases = events.groupBy(*inputs, page_of("page_url").alias("page_url"), F.col(label).cast("double").alias("label"))
     # Half a case of each outcome keeps the fit defined when the history lacks one of them.
     prior = events.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
@@ -43,7 +45,7 @@ def train(events: DataFrame, label: str, model_path: str) -> PipelineModel:
         regression = LogisticRegression(
             weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
         )
-        model = PipelineModel([hasher, regression.fit(hasher.transform(weighted))])
+        model = PipelineModel([hasher, regression.fit(hasher.transform(weighted.withColumns(features)))])
     model.save(model_path)
     return model
 
@@ -108,11 +110,11 @@ def conversion_model(
 
 def _features() -> dict[str, Column]:
     return {
-        "feature_advertiser": F.col("advertiser"),
+        **{f"feature_advertiser_{number}": F.col("advertiser") for number in range(ADVERTISER_WEIGHTS)},
         "feature_campaign": F.concat(F.col("campaign").cast("string"), F.lit(" "), "advertiser"),
         "feature_gender": F.col("gender"),
         "feature_income": F.col("income"),
         "feature_location": F.col("location"),
-        "feature_section": section_of("page_url"),
+        "feature_section": section_of(page_of("page_url")),
         "feature_page": page_of("page_url"),
     }

@@ -10,21 +10,26 @@ from adstrata.session import materialize, task_count
 TILE_SIZE = 256
 
 
-def shared_users(audiences: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """From distinct rows of `user_id` and `advertiser`: each pair with a common user, and how many they have.
+def advertiser_lists(audiences: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """From distinct rows of `user_id` and `advertiser`: each user's sorted `advertisers`, in numbered parts.
 
-    This is a sparse matrix product done in tiles. Each user's advertisers are cut into sorted lists of
-    at most `tile_size`, and the tiles are dealt out over all tasks, so even a crawler that saw every
-    advertiser is spread evenly. Only lists and per-task counts are shuffled, never a row per user and pair.
+    No `part` is longer than `tile_size`, not even for a crawler that saw every advertiser.
     """
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("advertiser"))
     parts = audiences.withColumn("part", F.ceil(position / tile_size)).groupBy("user_id", "part")
-    lists = materialize(parts.agg(F.sort_array(F.collect_list("advertiser")).alias("advertisers")))
+    return materialize(parts.agg(F.sort_array(F.collect_list("advertiser")).alias("advertisers")))
 
+
+def shared_users(lists: DataFrame) -> DataFrame:
+    """From `advertiser_lists`: each pair of advertisers with a common user, and how many they have.
+
+    This is a sparse matrix product done in tiles of two lists. The tiles are dealt out over all tasks, so a
+    crawler is spread evenly. Only lists and per-task counts are shuffled, never a row per user and pair.
+    """
     later = lists.where(F.col("part") > 1).toDF("user_id", "later_part", "partners")
     across = lists.join(later, "user_id").where(F.col("part") < F.col("later_part")).select("advertisers", "partners")
     within = lists.where(F.size("advertisers") > 1).select("advertisers", F.col("advertisers").alias("partners"))
-    tiles = within.union(across).repartition(task_count(audiences.sparkSession))
+    tiles = within.union(across).repartition(task_count(lists.sparkSession))
     lines = tiles.select(F.explode("advertisers").alias("advertiser_a"), "partners")
     cells = lines.select("advertiser_a", F.explode("partners").alias("advertiser_b"))
     ordered = cells.where(F.col("advertiser_a") < F.col("advertiser_b"))

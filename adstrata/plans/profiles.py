@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.times import moment
-from adstrata.operators.joins import matching
 from adstrata.schemas import SILVER, Table
-from adstrata.session import cached
 from adstrata.sources.snapshot import empty_warehouse, read_table
 from adstrata.sources.warehouse import Warehouse
 
@@ -22,6 +20,8 @@ USER_PROFILES = Table(
         "valid_from": "timestamp_ntz",
         "valid_to": "timestamp_ntz",
     },
+    # Closed versions never change again. In folders of their own, no merge has to rewrite them.
+    folder_per=("is_current", "valid_to IS NULL"),
 )
 _MERGED_THROUGH = "user_profiles:merged_through"
 
@@ -36,9 +36,8 @@ def sightings(silver: DataFrame) -> DataFrame:
     return runs.agg(F.max_by(F.struct(*PROFILE), "id").alias("seen")).select("user_id", "valid_from", "seen.*")
 
 
-def changed_versions(history: DataFrame, later_sightings: DataFrame) -> DataFrame:
-    """The versions that the sightings open, and the stored ones that they close."""
-    current = matching(history.where(F.col("valid_to").isNull()), later_sightings.select("user_id"))
+def continued_versions(current: DataFrame, later_sightings: DataFrame) -> DataFrame:
+    """The users' current versions, closed where a sighting differs, and the versions that follow them."""
     in_time = Window.partitionBy("user_id").orderBy("valid_from")
     profile = F.struct(*PROFILE)
     starts = (
@@ -47,14 +46,12 @@ def changed_versions(history: DataFrame, later_sightings: DataFrame) -> DataFram
         .where("differs")
     )
     first_number = F.coalesce(F.first("version_number").over(in_time), F.lit(1))
-    versions = starts.withColumns(
+    return starts.withColumns(
         {
-            "is_new": F.col("version_number").isNull(),
             "version_number": first_number + F.row_number().over(in_time) - 1,
             "valid_to": F.lead("valid_from").over(in_time),
         }
     )
-    return USER_PROFILES.conform(versions.where(F.col("is_new") | F.col("valid_to").isNotNull()))
 
 
 def merge_profiles(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
@@ -65,8 +62,8 @@ def merge_profiles(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
             silver = silver.where(F.col("cleaning_time") > moment(merged_through))
         newest = silver.agg(F.max("cleaning_time")).first()[0]
         if newest is not None:
-            with cached(changed_versions(tx.read(USER_PROFILES), sightings(silver))) as versions:
-                tx.upsert(USER_PROFILES, versions, ["user_id", "version_number"])
+            current = tx.withdraw(USER_PROFILES, lambda versions: versions.where("valid_to IS NULL"))
+            tx.append(USER_PROFILES, continued_versions(current, sightings(silver)))
             tx.marks[_MERGED_THROUGH] = newest.isoformat()
         return tx.read(USER_PROFILES)
 

@@ -20,6 +20,7 @@ from adstrata.sources.snapshot import working_copy
 from adstrata.sources.warehouse import Transaction, Warehouse
 
 _ROUTED_AT = "routed_at_version"
+_SETTLED = "bronze:folders_without_pending_rows"
 
 
 def append_routed(tx: Transaction, bronze: DataFrame) -> DataFrame:
@@ -38,16 +39,21 @@ def append_routed(tx: Transaction, bronze: DataFrame) -> DataFrame:
 def route(warehouse: Warehouse) -> DataFrame:
     """Route and flag every pending bronze row in one commit, and return the rows that the targets gained.
 
-    Only the bronze folders that hold a pending row are rewritten.
+    Only the bronze folders that are new since the last run are searched, and only those that hold a
+    pending row are rewritten.
     """
+    spark = warehouse.spark
     with warehouse.transaction() as tx:
-        bronze = tx.withdraw(BRONZE, pending)
-        if not tx.has_changes:
-            return both_targets(*[table.empty(warehouse.spark) for table in TARGETS])
-        added, _ = side_by_side(
-            warehouse.spark, lambda: append_routed(tx, bronze), lambda: tx.append(BRONZE, mark_processed(bronze))
-        )
-        return added
+        unseen = sorted(set(tx.folders(BRONZE)).difference(tx.marks.get(_SETTLED, [])))
+        if waiting := warehouse.folders_with(BRONZE, unseen, pending):
+            bronze = tx.withdraw_folders(BRONZE, waiting)
+            flagged = mark_processed(bronze)
+            added, _ = side_by_side(spark, lambda: append_routed(tx, bronze), lambda: tx.append(BRONZE, flagged))
+        else:
+            added = both_targets(*[table.empty(spark) for table in TARGETS])
+        if unseen:
+            tx.marks[_SETTLED] = tx.folders(BRONZE)
+    return added
 
 
 def route_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adstrata.functions.counters import is_event, row_count
 from adstrata.functions.numbers import ratio
 from adstrata.operators.joins import join_summary
-from adstrata.operators.overlap import shared_users
+from adstrata.operators.overlap import advertiser_lists, shared_users
 from adstrata.schemas import SILVER
 from adstrata.sources.snapshot import read_table
 from adstrata.vocabulary import IMPRESSION
@@ -16,7 +16,6 @@ EFFECTIVE_FREQUENCY = 3
 
 def audiences(silver: DataFrame) -> DataFrame:
     """The distinct pairs of advertiser and user."""
-    # Unlike `dropna`, this filter is the one that later joins infer, so all uses share one shuffle.
     return silver.where("advertiser IS NOT NULL AND user_id IS NOT NULL").select("advertiser", "user_id").distinct()
 
 
@@ -58,8 +57,9 @@ def reach_figures(silver: DataFrame) -> DataFrame:
 
 def overlap_figures(silver: DataFrame) -> DataFrame:
     """Each pair of advertisers with a common user: the users they share, their sizes, and the Jaccard index."""
-    members = audiences(silver)
-    pairs = with_both_sides(shared_users(members), members.groupBy("advertiser").agg(row_count("users")))
+    lists = advertiser_lists(audiences(silver))
+    members = lists.select(F.explode("advertisers").alias("advertiser"))
+    pairs = with_both_sides(shared_users(lists), members.groupBy("advertiser").agg(row_count("users")))
     jaccard = ratio("shared_users", F.col("users_a") + F.col("users_b") - F.col("shared_users"))
     return pairs.select("advertiser_a", "advertiser_b", "shared_users", "users_a", "users_b", jaccard.alias("jaccard"))
 

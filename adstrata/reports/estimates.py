@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import is_event, row_count, sums
-from adstrata.operators.overlap import rarest_users, shared_users
+from adstrata.functions.times import moment
+from adstrata.operators.overlap import advertiser_lists, rarest_users, shared_users
 from adstrata.reports.audiences import audiences, with_both_sides
 from adstrata.schemas import SILVER, Table
 from adstrata.session import default_settings, materialize, task_count
@@ -40,6 +41,12 @@ def add_daily_sketches(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
         return tx.replace(DAILY_REACH, merged)
 
 
+def update_daily_sketches(warehouse: Warehouse) -> DataFrame:
+    """`add_daily_sketches` for the warehouse's silver, from the last day that has a sketch."""
+    last_day = warehouse.read(DAILY_REACH).agg(F.max("event_date")).first()[0] or date.min
+    return add_daily_sketches(warehouse, warehouse.read(SILVER).where(F.col("cleaning_time") >= moment(last_day)))
+
+
 def reach_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each advertiser's estimated `reach` over any range of days, from the daily sketches alone."""
     days = sketches.where(F.col("event_date").between(first_day, last_day))
@@ -85,7 +92,7 @@ def similar_audiences(silver: DataFrame, min_similarity: float = MIN_SIMILARITY)
     sizes = members.groupBy("advertiser").agg(row_count("users"))
     samples = sampled.groupBy("advertiser").agg(F.collect_list("user_id").alias("sample"))
 
-    candidates = with_both_sides(shared_users(rarest_users(sampled, min_similarity)), sizes)
+    candidates = with_both_sides(shared_users(advertiser_lists(rarest_users(sampled, min_similarity))), sizes)
     possible = candidates.where(F.least("users_a", "users_b") / F.greatest("users_a", "users_b") >= min_similarity)
     # A pair takes few bytes but much work, so Spark would leave them all to a few tasks.
     spread = possible.repartition(task_count(silver.sparkSession))

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name and its columns with their SQL types.
 
-    `daily_by` names a time column by whose date the table's files are sorted into folders.
+    `folder_per` is a label and a SQL expression. Each write then makes one folder per value of it.
     """
 
     name: str
     columns: dict[str, str]
-    daily_by: str | None = None
+    folder_per: tuple[str, str] | None = None
 
     @property
     def ddl(self) -> str:
@@ -106,4 +106,4 @@ LAYERS = (*EVENT_LAYERS, GOLD)
 
 INGEST_QUARANTINE = Table("ingest_quarantine", {**AD_EVENTS.columns, "ingestion_time": "timestamp_ntz"})
 ROUTING_QUARANTINE = Table("routing_quarantine", {**SILVER.columns, "target_table": "string"})
-BRONZE_ARCHIVE = Table("bronze_archive", BRONZE.columns, daily_by="ingestion_time")
+BRONZE_ARCHIVE = Table("bronze_archive", BRONZE.columns, folder_per=("date", "date(ingestion_time)"))

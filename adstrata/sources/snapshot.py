@@ -6,6 +6,7 @@ It is either a snapshot, with one `<table>.parquet` file or folder per table, or
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from adstrata.schemas import Table
 from adstrata.session import scratch_folder, task_count
@@ -30,16 +31,21 @@ def read_tables(spark: SparkSession, sf_dir: str, *tables: Table) -> list[DataFr
     return [spark.read.schema(table.ddl).parquet(*paths[table.name]) for table in tables]
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, in batches of bounded size."""
+    # By default Spark skips a new file that is dated a week before the newest, as a restored one can be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
+
+
 def stream_files(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet file, or a folder into which Parquet files keep arriving, from its oldest file."""
     parent, name = posixpath.split(Folder(spark, path).path)
     if not Folder(spark, parent).exists(name):
         raise FileNotFoundError(f"there is nothing to stream at {path}")
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
+    reader = file_stream_reader(spark, files_per_batch).schema(table.ddl)
     # The file source takes a single file only in the form of a glob.
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adstrata.sources.snapshot import file_stream_reader
+
 # Matches a folder named `2025-04-07` as well as one named `date=2025-04-07`.
 _DATED_FOLDER = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under `path` as a message with the columns of `ad_events`.
+def stream_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Stream every line under `path` as a message with the columns of `ad_events`.
 
     `msg_time` is the start of the folder's date, and `topic` names the file, so that a quarantined
     line can be traced. A line's bytes are passed on untouched.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    lines = file_stream_reader(spark).option("recursiveFileLookup", True).text(path)
     file_path = F.col("_metadata.file_path")
     return lines.select(
         F.lit(None).cast("bigint").alias("msg_offset"),

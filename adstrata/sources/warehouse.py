@@ -11,6 +11,7 @@ its commit has changed nothing. Folders are never edited or deleted.
 
 import copy
 import json
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -28,6 +29,8 @@ from adstrata.schemas import Table
 from adstrata.session import default_settings
 from adstrata.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 COMMITS_FOLDER = "_commits"
 COMMIT_FILE = "commit.json"
 
@@ -89,6 +92,19 @@ class Warehouse:
             return table.empty(self.spark)
         return self.spark.read.schema(table.ddl).parquet(*[self.locate(folder) for folder in folders])
 
+    def folders_with(self, table: Table, folders: list[str], select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Those of a table's `folders` in which `select` finds a row."""
+        if not folders:
+            return []
+        rows = self.read_folders(table, folders)
+        if len(folders) == 1:
+            return [] if select(rows).isEmpty() else folders
+        found = select(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
+        files = [_bare_path(unquote(row["_file"])) for row in found.collect()]
+        # Attached data may be a single file or a tree of folders.
+        touched = {*files, *(parent for file in files for parent in file.parents)}
+        return [folder for folder in folders if _bare_path(self.locate(folder)) in touched]
+
     def locate(self, folder: str) -> str:
         return folder if is_external(folder) else f"{self.root.path}/{folder}"
 
@@ -103,6 +119,8 @@ class Warehouse:
         while transaction.has_changes:
             commit = transaction.on_top_of(self.latest())
             if self.root.claim(_commit_folder(commit.version), COMMIT_FILE, json.dumps(asdict(commit))):
+                changed = ", ".join(transaction.changed_tables) or "progress only"
+                logger.info("published version %d of %s: %s", commit.version, self.root.path, changed)
                 return
 
 
@@ -124,6 +142,10 @@ class Transaction:
     def has_changes(self) -> bool:
         return self._draft != self._base
 
+    @property
+    def changed_tables(self) -> list[str]:
+        return [name for name, folders in self._draft.folders.items() if folders != self._base.folders.get(name)]
+
     def folders(self, table: Table) -> list[str]:
         return list(self._draft.folders.get(table.name, []))
 
@@ -148,9 +170,10 @@ class Transaction:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return them as they were written."""
-        if table.daily_by:
-            days = self.write_split(table, rows.withColumn("date", F.col(table.daily_by).cast("date")), "date")
-            return self.append_folders(table, [folder for day in days.values() for folder in day])
+        if table.folder_per:
+            label, expression = table.folder_per
+            parts = self.write_split(table, rows.withColumn(label, F.expr(expression)), label)
+            return self.append_folders(table, [folder for part in parts.values() for folder in part])
         folder = _new_folder(table)
         table.conform(rows).write.parquet(self.warehouse.locate(folder))
         is_empty = self.warehouse.size(folder) < _EMPTY_WRITE_BYTES and self.read_folders(table, [folder]).isEmpty()
@@ -185,7 +208,7 @@ class Transaction:
 
         The caller appends what is to stay. An update thus rewrites the folders it touches, not the table.
         """
-        affected = self._folders_with(table, select)
+        affected = self.warehouse.folders_with(table, self.folders(table), select)
         return self.withdraw_folders(table, affected) if affected else table.empty(self.warehouse.spark)
 
     def withdraw_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -224,17 +247,6 @@ class Transaction:
         commit.marks = {**latest.marks, **moved}
         return commit
 
-    def _folders_with(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        folders = self.folders(table)
-        if len(folders) < 2:
-            # The first row that is found settles it.
-            return [] if not folders or select(self.read(table)).isEmpty() else folders
-        found = select(self.read(table).withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        files = [_bare_path(unquote(row["_file"])) for row in found.collect()]
-        # Attached data may be a single file or a tree of folders.
-        touched = {*files, *(parent for file in files for parent in file.parents)}
-        return [folder for folder in folders if _bare_path(self.warehouse.locate(folder)) in touched]
-
 
 def is_external(folder: str) -> bool:
     """Whether a table's folder was attached by its full address instead of written under the root."""

@@ -1,5 +1,6 @@
 """Loading, routing and refreshing: what they store, and what a stop or a second run does."""
 
+import os
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -93,6 +94,12 @@ def test_an_archive_is_loaded_once_with_the_dates_of_its_folders(warehouse, tmp_
     assert loaded == {(7, "Acme"): [2, 2, 1], (7, '"A\\t'): [1, 1, 1], (7, "�"): [1, 1, 0], (8, "Acme"): [1, 1, 1]}
     assert warehouse.read(INGEST_QUARANTINE).first()["topic"].endswith("b.txt")
 
+    restored = tmp_path / "archive" / "2025-04-07" / "restored.tsv"
+    restored.write_bytes(payload(advertiser="Restored"))
+    os.utime(restored, (1, 1))
+    load_archive(warehouse, f"{tmp_path / 'archive'}/")
+    assert column(warehouse.read(BRONZE), "advertiser") == ['"A\\t', "Acme", "Acme", "Acme", "Restored", "�"]
+
 
 def test_the_quality_rule_and_the_two_forms_of_location(warehouse):
     cases = [
@@ -149,7 +156,7 @@ def test_routing_new_ids_reads_no_history_but_old_ids_are_still_looked_up(wareho
     for row_id in (1, 5):
         store(warehouse, BRONZE, [bronze_row(row_id)])
         route(warehouse)
-    history = set(warehouse.folders(SILVER))
+    history = {*warehouse.folders(BRONZE), *warehouse.folders(SILVER)}
     store(warehouse, BRONZE, [bronze_row(6)])
     with mock.patch.object(warehouse, "locate", wraps=warehouse.locate) as locate:
         assert column(route(warehouse), "id") == [6]

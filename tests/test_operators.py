@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adstrata.operators import graphs, matrices
 from adstrata.operators.ids import compare_ids, duplicate_ids, with_serial_ids, with_unique_ids
-from adstrata.operators.overlap import rarest_users, shared_users
+from adstrata.operators.overlap import advertiser_lists, rarest_users, shared_users
 from adstrata.operators.quantiles import exact_percentiles
 from adstrata.operators.timeline import Timeline, highest, lowest, total
 from tests import brute_force
@@ -89,7 +89,7 @@ def test_shared_users_count_a_user_who_spans_many_tiles(spark):
     seen = {user: sorted(dice.sample(range(30), 30 if user == 0 else dice.randint(1, 9))) for user in range(40)}
     rows = table(spark, "user_id advertiser", [(user, f"{n:02}") for user, numbers in seen.items() for n in numbers])
     pairs = Counter((f"{a:02}", f"{b:02}") for numbers in seen.values() for a, b in itertools.combinations(numbers, 2))
-    assert {(a, b): count for a, b, count in tuples(shared_users(rows, tile_size=4))} == pairs
+    assert {(a, b): count for a, b, count in tuples(shared_users(advertiser_lists(rows, tile_size=4)))} == pairs
 
 
 @pytest.mark.parametrize("min_share", [0.15, 0.5])
