@@ -29,6 +29,7 @@ QUERIES = {
         corrections.reroute_after_rule_change,
         corrections.purge_click_spammers,
         counters.gold_counters,
+        counters.engagement_counts,
         counters.merge_advertiser_counters,
         end_to_end.first_start_to_gold,
         end_to_end.resume_stored_layers,
@@ -39,6 +40,7 @@ QUERIES = {
         refresh.gold_as_stored,
         refresh.refresh_gold_strict,
         route.route_bronze_to_silver,
+        route.bronze_after_routing,
         transfer.publish_gold_to_database,
         clicks.stream_click_matching,
         frequency_cap.stream_frequency_cap,

@@ -11,7 +11,7 @@ from adstrata.operators.timeline import Timeline, highest
 from adstrata.schemas import BRONZE, BRONZE_ARCHIVE, EVENT_FIELDS, EVENT_LAYERS
 from adstrata.session import materialize, side_by_side
 from adstrata.sources.snapshot import working_copy
-from adstrata.sources.warehouse import Warehouse
+from adstrata.sources.warehouse import Transaction, Warehouse, label_of
 
 
 def wrong_flags(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
@@ -60,8 +60,7 @@ def archive(warehouse: Warehouse) -> None:
 
     A date that the archive already holds is written anew, so that it keeps one folder per date.
     """
-    day = F.col("ingestion_time").cast("date")
-    is_flagged = F.col("processed").eqNullSafe(True) & day.isNotNull()
+    is_flagged = F.col("processed").eqNullSafe(True) & F.col("ingestion_time").isNotNull()
     with warehouse.transaction() as tx:
         bronze, silver, silver_nok = map(tx.read, EVENT_LAYERS)
         flagged = bronze.where(is_flagged).selectExpr("id", "true AS flagged")
@@ -73,8 +72,7 @@ def archive(warehouse: Warehouse) -> None:
             return marked.where((is_flagged & F.col("is_lost").isNull()) == leaves).drop("is_lost")
 
         affected = tx.withdraw(BRONZE, leaving)
-        days = leaving(affected).select(day.alias("day")).distinct()
-        same_days = tx.withdraw(BRONZE_ARCHIVE, lambda rows: matching(rows.withColumn("day", day), days))
+        same_days = tx.withdraw_folders(BRONZE_ARCHIVE, _archive_folders_for(tx, leaving(affected)))
         side_by_side(
             warehouse.spark,
             lambda: tx.append(BRONZE_ARCHIVE, same_days.unionByName(leaving(affected))),
@@ -124,3 +122,11 @@ def archive_processed_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = working_copy(spark, sf_dir, *EVENT_LAYERS)
     archive(warehouse)
     return archive_balance(warehouse.read(BRONZE), warehouse.read(BRONZE_ARCHIVE))
+
+
+def _archive_folders_for(tx: Transaction, rows: DataFrame) -> list[str]:
+    """The archive's folders for the dates of `rows`, found by name so that the archive is not read."""
+    if not tx.folders(BRONZE_ARCHIVE):
+        return []
+    dates = {day for (day,) in rows.selectExpr("string(date(ingestion_time))").distinct().collect()}
+    return [folder for folder in tx.folders(BRONZE_ARCHIVE) if label_of(folder) in dates]

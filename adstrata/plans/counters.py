@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import COUNTERS, counts, row_count, sums
+from adstrata.operators.gold import TALLY_KEY, tally
 from adstrata.operators.routing import destination, rows_to_route
 from adstrata.schemas import EVENT_LAYERS, SILVER, Table
 from adstrata.sources.snapshot import empty_warehouse, read_table, read_tables
@@ -48,6 +49,15 @@ def gold_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return advertiser_counters(read_table(spark, sf_dir, SILVER))
 
 
+def engagement_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counts from which gold picks each advertiser's most engaged location and campaign.
+
+    One row per advertiser and location and, marked `by_campaign`, one per advertiser and campaign. The rows of
+    silver that lack the value, which gold passes over, are counted under null.
+    """
+    return tally(read_table(spark, sf_dir, SILVER)).select(*TALLY_KEY, "row_count")
+
+
 def merge_advertiser_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store silver's counters, then upsert the rows that routing would add to silver.
 

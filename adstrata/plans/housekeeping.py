@@ -16,9 +16,11 @@ def compact(warehouse: Warehouse, table: Table, small_bytes: int = SMALL_FOLDER_
         small = {folder: size for folder, size in sizes.items() if size < small_bytes}
         if len(small) > 1:
             rows = tx.withdraw_folders(table, list(small))
-            # Sorting by the leading column, usually the id, keeps range filters on it effective.
+            # Sorting by the leading column, an id or a time, keeps range filters on it effective.
             leading, files = rows.columns[0], math.ceil(sum(small.values()) / FILE_BYTES)
-            tx.append(table, rows.repartitionByRange(files, leading).sortWithinPartitions(leading))
+            # A row's place in its file lets the rows of one hot value be parted too.
+            ranges = rows.selectExpr("*", "_metadata.row_index").repartitionByRange(files, leading, "row_index")
+            tx.append(table, ranges.sortWithinPartitions(leading))
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:

@@ -68,6 +68,17 @@ def route_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     return added.select("id", "target_table", *ROUTED_FIELDS, "location", "processed")
 
 
+def bronze_after_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A copy of bronze as one routing run leaves it.
+
+    Every row that waited is flagged, also one that was skipped or quarantined. Null flags and all other
+    columns stay as they were.
+    """
+    warehouse = working_copy(spark, sf_dir, *EVENT_LAYERS)
+    route(warehouse)
+    return warehouse.read(BRONZE)
+
+
 def _new_rows(tx: Transaction, waiting: DataFrame) -> DataFrame:
     """The waiting rows that no target holds. If all their ids are newer, the targets are not even listed.
 

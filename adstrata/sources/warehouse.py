@@ -188,7 +188,7 @@ class Transaction:
         with default_settings(rows.sparkSession, _UNSORTED_WRITES):
             table.conform(rows, label).write.partitionBy(label).parquet(self.warehouse.locate(parent))
         for folder in self.warehouse.root.subfolders(parent):
-            folders[folder.rpartition("=")[2]].append(folder)
+            folders[label_of(folder)].append(folder)
         return folders
 
     def append_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -253,6 +253,11 @@ def is_external(folder: str) -> bool:
     return ":/" in folder
 
 
+def label_of(folder: str) -> str:
+    """The value for which a split write made this folder."""
+    return folder.rpartition("=")[2]
+
+
 def _new_folder(table: Table) -> str:
     return f"{table.name}/{uuid.uuid4().hex}"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.counters import is_event
 from adstrata.functions.times import HALF_HOUR, at_most_apart, slot_number
-from adstrata.operators.joins import value_range
+from adstrata.operators.joins import join_summary, value_range
 from adstrata.operators.parsing import parse_events
 from adstrata.operators.timeline import Timeline, highest
 from adstrata.schemas import AD_EVENTS, MESSAGE_KEY, Table
@@ -25,7 +25,7 @@ MATCH_WINDOW = HALF_HOUR
 _AD = {"user_id": "bigint", "advertiser": "string", "campaign": "int"}
 _CLICK = {"msg_partition": "int", "msg_offset": "bigint", **_AD, "click_time": "timestamp_ntz"}
 
-SEEN_IMPRESSIONS = Table("seen_impressions", {**_AD, "impression_time": "timestamp_ntz"})
+SEEN_IMPRESSIONS = Table("seen_impressions", {"impression_time": "timestamp_ntz", **_AD})
 CLICK_MATCHES = ChangeLog(Table("click_matches", {**_CLICK, "impression_time": "timestamp_ntz"}), list(_CLICK))
 
 
@@ -86,7 +86,7 @@ def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str, step:
     """The rows in the same slot of the clock as one of `others` with the same ad, or `step` slots from it."""
     slots = F.explode(F.array(_slot(other_time), _slot(other_time) + step))
     wanted = others.select(*_AD, slots.alias("slot")).distinct()
-    return rows.withColumn("slot", _slot(time)).join(wanted, wanted.columns, "left_semi").drop("slot")
+    return join_summary(rows.withColumn("slot", _slot(time)), wanted, wanted.columns, "left_semi").drop("slot")
 
 
 def _slot(time: str) -> Column:

@@ -130,6 +130,15 @@ def test_compaction_keeps_the_rows_and_lists_what_it_replaced(warehouse):
     assert unused_folders(warehouse) == sorted(map(warehouse.locate, replaced))
 
 
+def test_compaction_spreads_a_hot_value_over_its_files(warehouse):
+    for _ in range(2):
+        store(warehouse, NOTES, [{"key": "hot", "value": 0}] * 3_000)
+    with mock.patch("adstrata.plans.housekeeping.FILE_BYTES", sum(map(warehouse.size, warehouse.folders(NOTES))) / 4):
+        compact(warehouse, NOTES)
+    rows_per_file = column(warehouse.read(NOTES).groupBy("_metadata.file_path").count(), "count")
+    assert rows_per_file == pytest.approx([1_500] * 4, rel=0.5)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
