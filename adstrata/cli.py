@@ -18,7 +18,7 @@ from adstrata.plans.end_to_end import catch_up
 from adstrata.plans.profiles import merge_profiles
 from adstrata.plans.refresh import refresh, refresh_if_complete, refresh_incrementally
 from adstrata.plans.route import route
-from adstrata.reports.estimates import update_daily_sketches
+from adstrata.reports.estimates import DAILY_REACH, rolling_reach, update_daily_sketches
 from adstrata.schemas import AD_EVENTS, BRONZE, EVENT_LAYERS, INGEST_QUARANTINE, ROUTING_QUARANTINE, SILVER, Table
 from adstrata.session import build_session
 from adstrata.sources.database import Database, database_transaction
@@ -26,7 +26,7 @@ from adstrata.sources.kafka import Subscription, subscribe
 from adstrata.sources.snapshot import stream_files
 from adstrata.sources.warehouse import Warehouse
 from adstrata.streaming import clicks, frequency_cap, heavy_pages, new_audience, repeats, sessions, windows
-from adstrata.streaming.ingest import database_ingest_job, ingest_job
+from adstrata.streaming.ingest import database_ingest_job, ingest_job, raw_messages_job
 from adstrata.streaming.job import StreamJob, following
 from adstrata.streaming.layers import GOLD_TALLIES, live_gold_job, routing_job
 from adstrata.streaming.service import serve
@@ -34,6 +34,7 @@ from adstrata.streaming.service import serve
 Arguments = argparse.Namespace
 
 TOPIC_STREAMS = {
+    "raw-messages": raw_messages_job,
     "window-rates": windows.window_rates_job,
     "reject-monitor": windows.reject_monitor_job,
     "drop-repeats": repeats.drop_repeats_job,
@@ -43,18 +44,30 @@ TOPIC_STREAMS = {
     "heavy-pages": heavy_pages.heavy_pages_job,
 }
 LAYER_STREAMS = {"routing": (BRONZE, routing_job), "gold": (SILVER, live_gold_job)}
-CHANGE_LOGS = {
-    log.result.name: log
-    for log in (
-        windows.WINDOW_RATES,
-        windows.REJECT_MONITOR,
-        clicks.CLICK_MATCHES,
-        sessions.USER_SESSIONS,
-        frequency_cap.DAILY_EXPOSURE,
-        new_audience.NEW_AUDIENCE,
-        GOLD_TALLIES,
-    )
+CHANGE_LOGS = (
+    windows.WINDOW_RATES,
+    windows.REJECT_MONITOR,
+    clicks.CLICK_MATCHES,
+    sessions.USER_SESSIONS,
+    frequency_cap.DAILY_EXPOSURE,
+    new_audience.NEW_AUDIENCE,
+    GOLD_TALLIES,
+)
+# What `show` derives from stored tables instead of reading it as it lies.
+VIEWS = {
+    **{log.result.name: log.current for log in CHANGE_LOGS},
+    "cap_breaches": frequency_cap.cap_breaches,
+    "heavy_pages": heavy_pages.heavy_pages,
+    "rolling_reach": lambda warehouse: rolling_reach(warehouse.read(DAILY_REACH)),
 }
+GROWING_TABLES = (
+    AD_EVENTS,
+    *EVENT_LAYERS,
+    INGEST_QUARANTINE,
+    ROUTING_QUARANTINE,
+    repeats.UNIQUE_EVENTS,
+    clicks.SEEN_IMPRESSIONS,
+)
 MAINTENANCE = {
     "repair-flags": bronze_upkeep.repair_flags,
     "remove-replays": bronze_upkeep.remove_replays,
@@ -128,7 +141,7 @@ def run_init(arguments: Arguments) -> None:
 
 
 def run_attach(arguments: Arguments) -> None:
-    """Take over existing Parquet data as part of a layer, without copying it."""
+    """Take over Parquet data as part of a layer, without copying it. It may not change afterwards."""
     table = next(table for table in EVENT_LAYERS if table.name == arguments.layer)
     layers.attach_layer(_warehouse(arguments), table, arguments.path)
 
@@ -210,7 +223,7 @@ def run_maintain(arguments: Arguments) -> None:
 def run_compact(arguments: Arguments) -> None:
     """Merge small folders, then list the folders that no table uses any more."""
     warehouse = _warehouse(arguments)
-    for table in (*EVENT_LAYERS, INGEST_QUARANTINE, ROUTING_QUARANTINE, repeats.UNIQUE_EVENTS, clicks.SEEN_IMPRESSIONS):
+    for table in GROWING_TABLES:
         housekeeping.compact(warehouse, table)
     for folder in housekeeping.unused_folders(warehouse):
         print(folder)
@@ -227,13 +240,15 @@ def run_export(arguments: Arguments) -> None:
 
 
 def run_show(arguments: Arguments) -> None:
-    """Print or export a table of the warehouse."""
+    """Print or export a table of the warehouse, or the current result of a stream."""
     warehouse, name = _warehouse(arguments), arguments.table
     declared = warehouse.latest().columns
-    if name not in declared:
-        raise SystemExit(f"no table {name}; the warehouse has: {', '.join(sorted(declared)) or 'none'}")
-    log = CHANGE_LOGS.get(name)
-    _deliver(log.current(warehouse) if log else warehouse.read(Table(name, declared[name])), arguments)
+    if name in VIEWS:
+        _deliver(VIEWS[name](warehouse), arguments)
+    elif name in declared:
+        _deliver(warehouse.read(Table(name, declared[name])), arguments)
+    else:
+        raise SystemExit(f"no table {name}; tables: {', '.join(sorted(declared))}; results: {', '.join(VIEWS)}")
 
 
 def run_query(arguments: Arguments) -> None:
@@ -296,6 +311,7 @@ def _jdbc_options(parser: argparse.ArgumentParser, required: bool = True) -> Non
 
 def _output_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write all rows to this new Parquet folder instead of printing some")
+    parser.add_argument("--rows", type=int, default=20, help="how many to print; default: %(default)s")
 
 
 def _seconds(text: str) -> timedelta:
@@ -331,4 +347,4 @@ def _deliver(rows: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
-        rows.show(truncate=False)
+        rows.show(arguments.rows, truncate=False)

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
+from adstrata.operators.joins import join_summary
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, wanted: Mapping[str, int]) -> DataFrame:
     """Per key, one column for each wanted percent p: the value at position p * n / 100, rounded up.
 
-    A histogram over whole numbers finds the bin that holds each position, and only the distinct values
-    of those bins are sorted. `rows` are read twice. Keys and values may not be null.
+    Equal values are counted first. A histogram over whole numbers then finds the bin that holds each
+    position, and only the values of those bins are sorted. Keys and values may not be null.
     """
-    binned = rows.select(*keys, value, F.floor(value).alias("bin"))
-    histogram = binned.groupBy(*keys, "bin").agg(row_count("bin_size"))
+    counted = rows.groupBy(*keys, value).agg(row_count()).withColumn("bin", F.floor(value))
+    histogram = counted.groupBy(*keys, "bin").agg(F.sum("row_count").alias("bin_size"))
     group = Window.partitionBy(*keys)
     placed = histogram.withColumns(
         {
@@ -29,7 +30,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, wanted:
         .where(F.col("position").between(1, F.col("bin_size")))
     )
 
-    values = binned.join(targets, [*keys, "bin"]).groupBy(*keys, "percent", "position", value).agg(row_count())
+    values = join_summary(counted, targets, [*keys, "bin"])
     reached = F.sum("row_count").over(Window.partitionBy(*keys, "percent").orderBy(value)) >= F.col("position")
     candidates = values.withColumn("reached", reached).where("reached")
     picks = [F.min(F.when(F.col("percent") == p, F.col(value))).alias(name) for name, p in wanted.items()]

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.functions.counters import is_event, row_count
+from adstrata.functions.counters import is_event, row_count, sums
 from adstrata.operators.ids import compare_ids
-from adstrata.operators.joins import join_summary
+from adstrata.operators.joins import join_summary, stacked
 from adstrata.schemas import EVENT_LAYERS, ROUTED_FIELDS, SILVER, SILVER_NOK
 from adstrata.session import materialize, side_by_side
 from adstrata.sources.snapshot import working_copy
@@ -97,11 +97,12 @@ def click_spammers(silver: DataFrame, burst_clicks: int = SPAM_BURST_CLICKS) ->
 def purge_spammers(warehouse: Warehouse) -> DataFrame:
     """Delete all rows of click spammers from the three layers in one commit; returns how many, per user."""
     with warehouse.transaction() as tx:
-        report = spammers = materialize(click_spammers(tx.read(SILVER)))
-        deleted = side_by_side(warehouse.spark, *[partial(tx.delete, table, spammers) for table in EVENT_LAYERS])
-    for table, rows in zip(EVENT_LAYERS, deleted, strict=True):
-        report = report.join(rows.groupBy("user_id").agg(row_count(f"{table.name}_deleted")), "user_id", "left")
-    return report.fillna(0)
+        spammers = materialize(click_spammers(tx.read(SILVER)))
+        layers = {f"{table.name}_deleted": tx.read(table) for table in EVENT_LAYERS}
+        side_by_side(warehouse.spark, *[partial(tx.delete, table, spammers) for table in EVENT_LAYERS])
+    # A spammer may own much of a table, so the rows are counted before they are joined.
+    events = stacked(*[rows.selectExpr("user_id", f"1 AS {counter}") for counter, rows in layers.items()])
+    return events.groupBy("user_id").agg(*sums(layers)).join(spammers, "user_id")
 
 
 def recover_rejected_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

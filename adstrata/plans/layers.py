@@ -23,7 +23,7 @@ def create_layers(warehouse: Warehouse) -> None:
 
 
 def attach_layer(warehouse: Warehouse, table: Table, path: str) -> None:
-    """Take over existing Parquet data as part of a layer. New events get ids above all of its ids."""
+    """Take over Parquet data, which may not change afterwards, as part of a layer. New ids lie above its ids."""
     with warehouse.transaction() as tx:
         tx.attach(table, path)
         reserve_stored_ids(tx)

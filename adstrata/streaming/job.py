@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.schemas import Table
 from adstrata.session import default_settings
+from adstrata.sources.files import Folder
 from adstrata.sources.warehouse import COMMIT_FILE, COMMITS_FOLDER, ConflictError, Transaction, Warehouse
 
 # Messages count however late they come, so no watermark trims the state. It is kept off the heap.
@@ -21,6 +22,12 @@ STATE_SETTINGS = {
     # Counting the keys, for a metric, costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk, the default manager of progress files starts several processes for every rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 COMMITS_PER_BATCH = 1_000
 # A maintenance job that gets in first makes a batch start over, instead of ending the stream.
 BATCH_ATTEMPTS = 3
@@ -63,8 +70,10 @@ class StreamJob:
 
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit)
-        with default_settings(self.stream.sparkSession, STATE_SETTINGS):
-            return writer.start(checkpointLocation=progress or warehouse.locate(f"_progress/{self.name}"))
+        location = Folder(warehouse.spark, progress or warehouse.locate(f"_progress/{self.name}")).path
+        defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if location.startswith("file:") else {})
+        with default_settings(self.stream.sparkSession, defaults):
+            return writer.start(checkpointLocation=location)
 
     def drain(self, warehouse: Warehouse, progress: str | None = None) -> Warehouse:
         """Process all that the source holds now, and return the warehouse."""

@@ -2,9 +2,9 @@ import pytest
 
 from adstrata import cli
 from adstrata.catalog import QUERIES
-from adstrata.schemas import BRONZE, GOLD
+from adstrata.schemas import BRONZE, GOLD, SILVER
 from adstrata.sources.database import embedded_database, read_database_table
-from tests.builders import message, payload, silver_row, write_snapshot
+from tests.builders import message, payload, silver_row, store, write_snapshot
 from tests.comparison import column
 
 
@@ -52,6 +52,25 @@ def test_the_service_and_a_live_result(warehouse, run, snapshot):
     assert run("show", "reject_monitor").count("|0.5") == 6
 
 
+def test_the_topic_can_be_audited_from_the_messages_that_a_stream_kept(warehouse, run, snapshot, capsys):
+    source = ["--files", f"{snapshot}/ad_events.parquet", "--drain"]
+    run("watch", "raw-messages", *source)
+    cli.main(["query", "sender_health", warehouse.root.path])
+    assert "|0.5" in capsys.readouterr().out
+    run("watch", "heavy-pages", *source)
+    assert "total_count" in run("show", "heavy_pages")
+
+
+def test_gold_and_reach_are_brought_up_to_date_in_steps(warehouse, run, snapshot):
+    run("attach", "silver", f"{snapshot}/silver.parquet")
+    for user in (1, 2):
+        store(warehouse, SILVER, [silver_row(user, user_id=user)])
+        run("refresh", "--incremental")
+        run("maintain", "sketch-reach")
+    assert column(warehouse.read(GOLD), "advertiser") == ["Acme", "Older"]
+    assert "|Acme|2025-03-20|2|2|2|" in run("show", "rolling_reach").replace(" ", "")
+
+
 def test_ingesting_into_a_database(spark, run, snapshot):
     with embedded_database(spark) as database:
         connection = ["--jdbc-url", database.url, "--jdbc-driver", database.driver]
