@@ -119,7 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("job", choices=LAYER_STREAMS)
     follow.set_defaults(every="600")
     command("maintain", run_maintain, _warehouse_option).add_argument("job", choices=MAINTENANCE)
-    command("compact", run_compact, _warehouse_option)
+    compact = command("compact", run_compact, _warehouse_option)
+    compact.add_argument("--idle-hours", type=float, default=24, help="list only folders unused for this long")
     command("import-database", run_import, _warehouse_option, _jdbc_options)
     command("export-gold", run_export, _warehouse_option, _jdbc_options)
     command("show", run_show, _warehouse_option, _output_option).add_argument("table")
@@ -225,7 +226,7 @@ def run_compact(arguments: Arguments) -> None:
     warehouse = _warehouse(arguments)
     for table in GROWING_TABLES:
         housekeeping.compact(warehouse, table)
-    for folder in housekeeping.unused_folders(warehouse):
+    for folder in housekeeping.unused_folders(warehouse, timedelta(hours=arguments.idle_hours)):
         print(folder)
 
 

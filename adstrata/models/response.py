@@ -43,7 +43,13 @@ def train(events: DataFrame, label: str, model_path: str) -> PipelineModel:
     with cached(cases.agg(row_count("weight")).unionByName(prior, allowMissingColumns=True)) as weighted:
         penalty = 1 / (PRIOR_DEVIATION**2 * weighted.agg(F.sum("weight")).first()[0])
         regression = LogisticRegression(
-            weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+            weightCol="weight",
+            rawPredictionCol="",
+            predictionCol="",
+            regParam=penalty,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=1e-4,
         )
         model = PipelineModel([hasher, regression.fit(hasher.transform(weighted.withColumns(features)))])
     model.save(model_path)

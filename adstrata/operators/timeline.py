@@ -115,5 +115,6 @@ def _sample_cuts(positions: DataFrame) -> DataFrame:
     sample = positions.sample(fraction=SAMPLES_PER_SLICE / slice_rows, seed=0)
     in_order = F.sort_array(F.collect_list("_position"))
     cuts = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    # Twice the sample's expected size. The limit only makes the bound on the cuts certain; no row is lost to it.
     per_key = sample.limit(2 * SAMPLES_PER_SLICE * MAX_SLICES).groupBy("_hash").agg(cuts.alias("_cuts"))
     return per_key.where(F.size("_cuts") > 0)

@@ -1,6 +1,10 @@
 """Keeping the number of files down, and finding the folders that no table uses any more."""
 
 import math
+import posixpath
+import time
+from datetime import timedelta
+from itertools import chain
 
 from adstrata.schemas import Table
 from adstrata.sources.warehouse import Warehouse, is_external
@@ -23,13 +27,17 @@ def compact(warehouse: Warehouse, table: Table, small_bytes: int = SMALL_FOLDER_
             tx.append(table, ranges.sortWithinPartitions(leading))
 
 
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The folders that the newest commit does not name: replaced ones, and those of unfinished jobs.
+def unused_folders(warehouse: Warehouse, idle_for: timedelta = timedelta(0)) -> list[str]:
+    """The folders that were replaced, or left behind by a stopped job, at least `idle_for` ago.
 
-    They are only listed. Whoever removes them must spare those that a running job still writes or reads.
+    They are only listed. They are safe to remove if no job runs, and no stream lags, for longer than that.
     """
-    published = warehouse.latest().folders
-    in_use = {"/".join(folder.split("/")[:2]) for folders in published.values() for folder in folders}
-    parents = filter(warehouse.root.exists, published)
-    written = [folder for parent in parents for folder in warehouse.root.subfolders(parent)]
-    return [warehouse.locate(folder) for folder in written if folder not in in_use]
+    since = time.time() - idle_for.total_seconds()
+    in_use = {folder for commit in warehouse.commits_since(since) for folder in chain(*commit.folders.values())}
+    # The parts of a split write are replaced one by one.
+    partly_used = {posixpath.dirname(folder) for folder in in_use}
+    tables = filter(warehouse.root.exists, warehouse.latest().folders)
+    writes = [folder for table in tables for folder in warehouse.root.subfolders(table)]
+    folders = chain(*[warehouse.root.subfolders(write) if write in partly_used else [write] for write in writes])
+    idle = [folder for folder in folders if folder not in in_use and warehouse.root.changed_at(folder) <= since]
+    return list(map(warehouse.locate, idle))

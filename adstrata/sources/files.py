@@ -26,6 +26,10 @@ class Folder:
         root = self._path_type(self.path)
         return self._files.getContentSummary(root).getLength() if self._files.exists(root) else 0
 
+    def changed_at(self, name: str) -> float:
+        """When `name` was last changed, in seconds since the epoch."""
+        return self._files.getFileStatus(self._child(name)).getModificationTime() / 1000
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -76,9 +76,14 @@ class Warehouse:
             else:
                 step //= 2
         self._last_seen = version
-        if version == 0:
-            return Commit()
-        return Commit(**json.loads(self.root.read_text(f"{_commit_folder(version)}/{COMMIT_FILE}")))
+        return self._commit(version) if version else Commit()
+
+    def commits_since(self, moment: float) -> Iterator[Commit]:
+        """The commits that a reader can have seen since `moment`, in seconds since the epoch; newest first."""
+        for version in range(self.latest().version, 0, -1):
+            yield self._commit(version)
+            if self.root.changed_at(_commit_folder(version)) <= moment:
+                return
 
     def folders(self, table: Table) -> list[str]:
         return self.latest().folders.get(table.name, [])
@@ -123,6 +128,9 @@ class Warehouse:
                 logger.info("published version %d of %s: %s", commit.version, self.root.path, changed)
                 return
 
+    def _commit(self, version: int) -> Commit:
+        return Commit(**json.loads(self.root.read_text(f"{_commit_folder(version)}/{COMMIT_FILE}")))
+
 
 class Transaction:
     """Changes that are written but not yet published. Reads see the starting state plus these changes."""

@@ -39,7 +39,8 @@ def test_the_jobs_one_by_one(spark, warehouse, run, snapshot, tmp_path):
 
     run("maintain", "archive")
     assert warehouse.read(BRONZE).isEmpty()
-    assert "/bronze/" in run("compact")
+    assert run("compact") == ""
+    assert "/bronze/" in run("compact", "--idle-hours", "0")
     cli.main(["query", "rejection_bias", warehouse.root.path, "--output", str(tmp_path / "report")])
     assert column(spark.read.parquet(str(tmp_path / "report")), "rejected_count") == [0, 0, 1]
 

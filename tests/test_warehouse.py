@@ -1,5 +1,7 @@
+import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -130,6 +132,24 @@ def test_compaction_keeps_the_rows_and_lists_what_it_replaced(warehouse):
     assert unused_folders(warehouse) == sorted(map(warehouse.locate, replaced))
 
 
+def test_a_folder_counts_as_unused_only_once_no_reader_or_writer_can_need_it(spark, warehouse):
+    def let_years_pass() -> None:
+        for path in Path(warehouse.root.path.removeprefix("file:")).rglob("*"):
+            os.utime(path, (1, 1))
+
+    by_key, day = Table("by_key", NOTES.columns, folder_per=("label", "key")), timedelta(days=1)
+    store(warehouse, by_key, [{"key": "a"}, {"key": "b"}])
+    replaced, _ = warehouse.folders(by_key)
+    let_years_pass()
+    with warehouse.transaction() as tx:
+        tx.withdraw_folders(by_key, [replaced])
+    with warehouse.transaction() as running:
+        running.append(by_key, notes(spark, c=1))
+        assert unused_folders(warehouse, day) == []
+    let_years_pass()
+    assert unused_folders(warehouse, day) == [warehouse.locate(replaced)]
+
+
 def test_compaction_spreads_a_hot_value_over_its_files(warehouse):
     for _ in range(2):
         store(warehouse, NOTES, [{"key": "hot", "value": 0}] * 3_000)
