@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adstrata.functions.counters import row_count
 from adstrata.operators.joins import join_summary
 from adstrata.schemas import BRONZE
+from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table
 
 WATCHED_FIELDS = ["event_name", "advertiser", "gender", "income", "region", "country"]
@@ -17,7 +18,7 @@ def daily_shares(bronze: DataFrame) -> DataFrame:
     """The `share` of a day's rows that each `value` of each watched field has. Null is a value too."""
     dated = bronze.where("ingestion_time IS NOT NULL").withColumn("ingestion_date", F.expr("date(ingestion_time)"))
     cells = dated.unpivot("ingestion_date", WATCHED_FIELDS, "field_name", "value")
-    values = cells.groupBy(*_DAY_AND_FIELD, "value").agg(row_count())
+    values = materialize(cells.groupBy(*_DAY_AND_FIELD, "value").agg(row_count()))
     days = values.groupBy(*_DAY_AND_FIELD).agg(F.sum("row_count").alias("day_rows"))
     sized = join_summary(values, days, _DAY_AND_FIELD)
     return sized.selectExpr(*_DAY_AND_FIELD, "value", "row_count / day_rows AS share")

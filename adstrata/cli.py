@@ -108,7 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("backfill", run_backfill, _warehouse_option).add_argument("path", help="messages as Parquet")
     command("route", run_route, _warehouse_option)
     command("refresh", run_refresh, _warehouse_option, _refresh_options)
-    command("catch-up", run_catch_up, _warehouse_option, _source_options)
+    command("catch-up", run_catch_up, _warehouse_option, _source_options, _progress_option)
     service = command("serve", run_serve, _warehouse_option, _source_options, _pace_options)
     _jdbc_options(service, required=False)
     service.add_argument("--route-every", type=_seconds, default="600", metavar="SECONDS")
@@ -191,7 +191,7 @@ def run_refresh(arguments: Arguments) -> int:
 
 def run_catch_up(arguments: Arguments) -> None:
     """Ingest all waiting messages, route them and refresh gold, then stop."""
-    catch_up(_warehouse(arguments), _messages(arguments))
+    catch_up(_warehouse(arguments), _messages(arguments), arguments.progress)
 
 
 def run_serve(arguments: Arguments) -> None:
@@ -292,6 +292,10 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
 def _pace_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", type=_seconds, default="60", metavar="SECONDS", help="default: %(default)s")
     parser.add_argument("--drain", action="store_true", help="stop once all that waits now is processed")
+    _progress_option(parser)
+
+
+def _progress_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--progress", help="folder for the stream's progress; default: under the warehouse")
 
 

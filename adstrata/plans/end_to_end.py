@@ -14,14 +14,14 @@ from adstrata.sources.warehouse import Warehouse
 from adstrata.streaming.ingest import ingest_job
 
 
-def catch_up(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
+def catch_up(warehouse: Warehouse, messages: DataFrame, progress: str | None = None) -> DataFrame:
     """Drain the stream `messages` into bronze, route all that waits, then refresh and return gold.
 
     Each stage commits on its own and starts from what is stored, so after a stop at any point the
     same call finishes the work.
     """
     create_layers(warehouse)
-    ingest_job(messages).drain(warehouse)
+    ingest_job(messages).drain(warehouse, progress)
     route(warehouse)
     return refresh(warehouse)
 

@@ -24,6 +24,9 @@ def create_layers(warehouse: Warehouse) -> None:
 
 def attach_layer(warehouse: Warehouse, table: Table, path: str) -> None:
     """Take over Parquet data, which may not change afterwards, as part of a layer. New ids lie above its ids."""
+    present = warehouse.spark.read.parquet(path).columns
+    if missing := [name for name in table.columns if name not in present]:
+        raise ValueError(f"{path} lacks these columns of {table.name}: {', '.join(missing)}")
     with warehouse.transaction() as tx:
         tx.attach(table, path)
         reserve_stored_ids(tx)

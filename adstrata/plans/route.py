@@ -32,7 +32,8 @@ def append_routed(tx: Transaction, bronze: DataFrame) -> DataFrame:
         tx.marks[_ROUTED_AT] = tx.version
     refused = [folders[TOO_LONG + table.name] for table in TARGETS]
     if any(refused):
-        tx.append(ROUTING_QUARANTINE, both_targets(*map(tx.read_folders, TARGETS, refused)))
+        # Repairing the flags offers a quarantined row again.
+        tx.upsert(ROUTING_QUARANTINE, both_targets(*map(tx.read_folders, TARGETS, refused)), ["id"])
     return both_targets(*[tx.append_folders(table, folders[table.name]) for table in TARGETS])
 
 

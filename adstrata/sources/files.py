@@ -12,19 +12,25 @@ class Folder:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_type(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._files.makeQualified(root).toString()
+        self._root = self._files.makeQualified(root)
+        self.path = self._root.toString()
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._root).isFile()
+
+    def has_subfolders(self) -> bool:
+        return self._files.getContentSummary(self._root).getDirectoryCount() > 1
+
     def subfolders(self, name: str) -> list[str]:
         listing = self._files.listStatus(self._child(name))
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in listing if entry.isDirectory())
 
     def size(self) -> int:
         """The bytes in all its files; 0 if it is not there."""
-        root = self._path_type(self.path)
-        return self._files.getContentSummary(root).getLength() if self._files.exists(root) else 0
+        return self._files.getContentSummary(self._root).getLength() if self.exists() else 0
 
     def changed_at(self, name: str) -> float:
         """When `name` was last changed, in seconds since the epoch."""
@@ -59,11 +65,11 @@ class Folder:
 
     def remove(self) -> None:
         """Remove the folder. Only for scratch that this process made itself."""
-        self._files.delete(self._path_type(self.path), True)
+        self._files.delete(self._root, True)
 
     def remove_at_exit(self) -> None:
         """Like `remove`, when this process ends."""
-        self._files.deleteOnExit(self._path_type(self.path))
+        self._files.deleteOnExit(self._root)
 
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")

@@ -27,8 +27,15 @@ def read_table(spark: SparkSession, sf_dir: str, table: Table) -> DataFrame:
 
 def read_tables(spark: SparkSession, sf_dir: str, *tables: Table) -> list[DataFrame]:
     """The tables as of one moment."""
-    paths = _data_paths(spark, sf_dir, tables)
-    return [spark.read.schema(table.ddl).parquet(*paths[table.name]) for table in tables]
+    warehouse = Warehouse(spark, sf_dir)
+    published = warehouse.latest().folders
+
+    def read(table: Table) -> DataFrame:
+        if table.name in published:
+            return warehouse.read_folders(table, published[table.name])
+        return spark.read.schema(table.ddl).parquet(table_path(sf_dir, table)).selectExpr(*table.columns)
+
+    return list(map(read, tables))
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -42,12 +49,13 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
 
 def stream_files(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet file, or a folder into which Parquet files keep arriving, from its oldest file."""
-    parent, name = posixpath.split(Folder(spark, path).path)
-    if not Folder(spark, parent).exists(name):
+    source = Folder(spark, path)
+    if not source.exists():
         raise FileNotFoundError(f"there is nothing to stream at {path}")
-    reader = file_stream_reader(spark, files_per_batch).schema(table.ddl)
+    parent, name = posixpath.split(source.path)
     # The file source takes a single file only in the form of a glob.
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    address = posixpath.join(parent, f"{{{name}}}") if source.is_file() else source.path
+    return file_stream_reader(spark, files_per_batch).schema(table.ddl).parquet(address).selectExpr(*table.columns)
 
 
 def stream_table(spark: SparkSession, sf_dir: str, table: Table) -> DataFrame:
@@ -57,19 +65,14 @@ def stream_table(spark: SparkSession, sf_dir: str, table: Table) -> DataFrame:
 
 def working_copy(spark: SparkSession, sf_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse that starts out with the given tables. Changing it leaves `sf_dir` as it is."""
-    warehouse, paths = empty_warehouse(spark), _data_paths(spark, sf_dir, tables)
-    with warehouse.transaction() as tx:
+    source, copy = Warehouse(spark, sf_dir), empty_warehouse(spark)
+    published = {name: map(source.locate, folders) for name, folders in source.latest().folders.items()}
+    with copy.transaction() as tx:
         for table in tables:
-            for path in paths[table.name]:
+            for path in published.get(table.name, [table_path(sf_dir, table)]):
                 tx.attach(table, path)
-    return warehouse
+    return copy
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
-def _data_paths(spark: SparkSession, sf_dir: str, tables: tuple[Table, ...]) -> dict[str, list[str]]:
-    warehouse = Warehouse(spark, sf_dir)
-    published = {name: list(map(warehouse.locate, folders)) for name, folders in warehouse.latest().folders.items()}
-    return {table.name: published.get(table.name, [table_path(sf_dir, table)]) for table in tables}

@@ -24,7 +24,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.operators.joins import matching, not_matching
+from adstrata.operators.joins import matching, not_matching, stacked
 from adstrata.schemas import Table
 from adstrata.session import default_settings
 from adstrata.sources.files import Folder
@@ -95,20 +95,22 @@ class Warehouse:
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.ddl).parquet(*[self.locate(folder) for folder in folders])
+        reader, flat = self.spark.read.schema(table.ddl), [folder for folder in folders if not _is_tree(folder)]
+        # Spark finds the partition columns of only one tree at a time.
+        trees = [reader.parquet(tree).select(*table.columns) for tree in filter(_is_tree, folders)]
+        return stacked(reader.parquet(*map(self.locate, flat)), *trees) if flat else stacked(*trees)
 
     def folders_with(self, table: Table, folders: list[str], select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Those of a table's `folders` in which `select` finds a row."""
-        if not folders:
-            return []
-        rows = self.read_folders(table, folders)
-        if len(folders) == 1:
-            return [] if select(rows).isEmpty() else folders
-        found = select(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        files = [_bare_path(unquote(row["_file"])) for row in found.collect()]
-        # Attached data may be a single file or a tree of folders.
-        touched = {*files, *(parent for file in files for parent in file.parents)}
-        return [folder for folder in folders if _bare_path(self.locate(folder)) in touched]
+        one_by_one = folders if len(folders) == 1 else list(filter(_is_tree, folders))
+        found = [folder for folder in one_by_one if not select(self.read_folders(table, [folder])).isEmpty()]
+        if together := _without(folders, one_by_one):
+            rows = select(self.read_folders(table, together).withColumn("_file", F.col("_metadata.file_path")))
+            files = [_bare_path(unquote(file)) for (file,) in rows.select("_file").distinct().collect()]
+            # Attached data may be a single file.
+            touched = {*files, *(file.parent for file in files)}
+            found += [folder for folder in together if _bare_path(self.locate(folder)) in touched]
+        return found
 
     def locate(self, folder: str) -> str:
         return folder if is_external(folder) else f"{self.root.path}/{folder}"
@@ -172,7 +174,8 @@ class Transaction:
     def attach(self, table: Table, path: str) -> None:
         """Add Parquet data that lies elsewhere. It is read in place and copied only when it changes."""
         self.create(table)
-        location = Folder(self.warehouse.spark, path).path
+        data = Folder(self.warehouse.spark, path)
+        location = f"{data.path}/" if data.has_subfolders() else data.path
         if location not in self.folders(table):
             self._draft.folders[table.name].append(location)
 
@@ -266,6 +269,11 @@ def label_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _is_tree(folder: str) -> bool:
+    """Whether attached data has partition folders, which `attach` marks by a final slash."""
+    return folder.endswith("/")
+
+
 def _new_folder(table: Table) -> str:
     return f"{table.name}/{uuid.uuid4().hex}"
 

@@ -9,12 +9,12 @@ from adstrata.functions.times import moment
 from adstrata.plans.bronze_upkeep import archive, remove_replays, repair_flags
 from adstrata.plans.corrections import purge_spammers, recover, reroute
 from adstrata.plans.counters import merge_counters
-from adstrata.plans.profiles import merge_profiles
+from adstrata.plans.profiles import USER_PROFILES, merge_profiles
 from adstrata.plans.route import route
-from adstrata.schemas import BRONZE, BRONZE_ARCHIVE, EVENT_LAYERS, SILVER
+from adstrata.schemas import BRONZE, BRONZE_ARCHIVE, EVENT_LAYERS, ROUTING_QUARANTINE, SILVER
 from adstrata.sources.snapshot import read_table, working_copy
 from adstrata.sql import statement
-from tests.builders import frame, silver_row
+from tests.builders import bronze_row, frame, silver_row, store
 from tests.comparison import assert_matches_sql, tuples
 from tests.faults import stop_at_commit
 
@@ -117,3 +117,22 @@ def test_profile_history_is_the_same_for_any_splits(spark, warehouse, awkward_fo
     for split in (datetime(2025, 3, 9, 3), datetime(2025, 3, 17), datetime(2025, 3, 17), datetime(2026, 1, 1)):
         history = merge_profiles(warehouse, silver.where(F.col("cleaning_time") < moment(split)))
     assert_matches_sql(history, statement("user_profile_history"), awkward_folder)
+
+
+def test_a_merge_of_profiles_leaves_closed_versions_where_they_are(spark, warehouse):
+    def seen(day: int) -> dict:
+        return silver_row(day, location=f"Place {day}", cleaning_time=datetime(2025, 3, day))
+
+    merge_profiles(warehouse, frame(spark, SILVER, [seen(1), seen(2)]))
+    closed, current = warehouse.folders(USER_PROFILES)
+    assert merge_profiles(warehouse, frame(spark, SILVER, [seen(3)])).count() == 3
+    assert closed in warehouse.folders(USER_PROFILES)
+    assert current not in warehouse.folders(USER_PROFILES)
+
+
+def test_a_row_that_a_repair_offers_again_is_quarantined_once(warehouse):
+    store(warehouse, BRONZE, [bronze_row(1, region="r" * 255)])
+    route(warehouse)
+    assert tuples(repair_flags(warehouse)) == [(1, True, False)]
+    route(warehouse)
+    assert warehouse.read(ROUTING_QUARANTINE).count() == 1

@@ -152,6 +152,21 @@ def test_following_a_layer_sees_published_appends_and_routes_no_row_twice(wareho
     assert job.drain(warehouse).latest() == drained
 
 
+def test_three_chained_streams_run_side_by_side_on_one_warehouse(spark, warehouse, awkward_folder, tmp_path):
+    inbox, messages = Inbox(spark, tmp_path), pq.read_table(table_path(awkward_folder, AD_EVENTS))
+    followers = [following(warehouse, BRONZE, routing_job), following(warehouse, SILVER, live_gold_job)]
+    streams = [job.start(warehouse, every=timedelta(seconds=0.5)) for job in [ingest_job(inbox.stream), *followers]]
+    try:
+        for part in range(3):
+            inbox.deliver(messages[part::3])
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert_matches_sql(from_stored(warehouse.read(GOLD)), statement("first_start_to_gold"), awkward_folder)
+
+
 def test_the_service_routes_and_refreshes_while_messages_keep_arriving(spark, warehouse, tmp_path):
     inbox, second = Inbox(spark, tmp_path), timedelta(seconds=1)
     ingest = ingest_job(inbox.stream).start(warehouse, every=second / 4)
