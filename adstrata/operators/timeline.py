@@ -4,6 +4,7 @@ A plain window sorts all rows of one key in one task, so a crawler with a third
 job. A `Timeline` samples the rows, cuts each hot key's order into slices of similar size, and runs the
 window per slice. What happened in a key's other slices reaches each slice as one extra seed row.
 The result is exact wherever the cuts fall, and without hot keys the plan is the plain window.
+The shuffle is asked for explicitly, so that the values to fold are computed after it and need not travel.
 """
 
 from collections.abc import Callable, Sequence
@@ -60,7 +61,7 @@ class Timeline:
         sampled = _sample_cuts(rows.select(key_hash.alias("_hash"), position.alias("_position")))
         cuts = sampled.toArrow()
         if cuts.num_rows == 0:
-            return cls(rows, keys, order)
+            return cls(rows.repartition(*keys) if keys else rows, keys, order)
 
         # At most 2 * MAX_SLICES cuts, whatever the size of the table.
         hot_keys = F.broadcast(rows.sparkSession.createDataFrame(cuts, sampled.schema))
@@ -100,10 +101,13 @@ class Timeline:
         # A filter on `_slice` would be pushed through the binary search, tripling in size at each step.
         slices = rows.where("_is_hot").groupBy(*group)
         summaries = slices.agg(*[fold(name).alias(name) for name, (fold, _) in values.items()])
+        seeds = folded(summaries, self.keys, ["_slice"]).select(*group, F.struct(*values).alias("_seed"))
+        shuffled = self.sliced.unionByName(seeds, allowMissingColumns=True).repartition(*group)
         # A seed has null order columns, so it sorts before the rows of its slice.
-        seeds = folded(summaries, self.keys, ["_slice"])
-        seeded = folded(rows.unionByName(seeds, allowMissingColumns=True), group, self.order)
-        return replace(self, sliced=seeded.where(F.col(self.order[0]).isNotNull()))
+        is_row, seed = F.col(self.order[0]).isNotNull(), F.col("_seed")
+        inputs = {name: F.when(is_row, value).otherwise(seed[name]) for name, (_, value) in values.items()}
+        seeded = folded(shuffled.withColumns(inputs).drop("_seed"), group, self.order)
+        return replace(self, sliced=seeded.where(is_row))
 
 
 def _sample_cuts(positions: DataFrame) -> DataFrame:
