@@ -1,20 +1,18 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from adstrata.schemas import AD_EVENTS, EVENT_LAYERS
-from adstrata.sources.snapshot import table_path
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a snapshot folder."""
     with duckdb.connect() as database:
-        for table in (AD_EVENTS, *EVENT_LAYERS):
-            database.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{table_path(folder, table)}'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(database.sql(sql))
 
 
