@@ -7,6 +7,7 @@ Cross-contamination" (2021). Its time and its result's size depend on the window
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +45,7 @@ def least_squares_patterns(left: np.ndarray, depth: int, bins: int) -> list[Patt
 
     patterns = []
     for steps, wanted in zip(combinations, np.rint(solved).astype(np.int64).tolist(), strict=True):
-        while wanted and (contents := _serve([lengths_in[step] for step in steps[:-1]], left, window // bins)):
+        while wanted and (contents := _serve([lengths_in[step] for step in steps], left, window // bins // 2)):
             repeats = min(wanted, *(int(left[length]) // count for length, count in contents.items()))
             for length, count in contents.items():
                 left[length] -= count * repeats
@@ -90,16 +91,13 @@ def nonnegative_least_squares(columns: np.ndarray, target: np.ndarray) -> np.nda
 
 
 def _serve(choices: list[list[int]], left: np.ndarray, leeway: int) -> Counter | None:
-    """A length that is `left` from each choice, and a last one that fills the window to within `leeway`."""
-    contents, room = Counter(), len(left) - 1
-    for lengths in [*choices, None]:
-        offered = range(room, max(0, room - leeway), -1) if lengths is None else lengths
-        length = next((length for length in offered if length <= room and left[length] > contents[length]), None)
-        if length is None:
-            return None
-        contents[length] += 1
-        room -= length
-    return contents
+    """A length that is `left` from each choice, such that they fill the window best, and to within `leeway`."""
+    in_stock = [[length for length in lengths if left[length]] for lengths in choices]
+    fitting = (lengths for lengths in product(*in_stock) if 0 <= len(left) - 1 - sum(lengths) <= leeway)
+    for contents in map(Counter, sorted(fitting, key=sum, reverse=True)):
+        if all(left[length] >= count for length, count in contents.items()):
+            return contents
+    return None
 
 
 def _pack_greedily(patterns: list[Pattern], left: np.ndarray) -> list[Pattern]:
