@@ -130,8 +130,7 @@ class JaccardJoin:
             shingles, offsets = minhash.shingle(chunk["text"], self.shingle_words)
             counts = np.diff(offsets)
             starts = offsets[:-1][counts > 0]
-            signed, sums = np.zeros((len(chunk), self.bands), np.int64), np.zeros((2, len(chunk)), np.int64)
-            signed[counts > 0] = minhash.signatures(shingles, starts, self.bands)
+            signed, sums = minhash.signatures(shingles, offsets, self.bands), np.zeros((2, len(chunk)), np.int64)
             sums[:, counts > 0] = np.add.reduceat([shingles, scramble(shingles)], starts, axis=1).view(np.int64)
             columns = [*chunk.select(_DOCUMENT).columns, counts, *sums, from_matrix(signed)]
             yield pa.record_batch(columns, names=[*_DOCUMENT, "shingles", *_FINGERPRINT, "signature"])

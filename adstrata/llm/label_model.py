@@ -38,7 +38,7 @@ class LabelModel:
         known, weights = labels != UNLABELLED, counts.astype(np.float64)
         if {0, 1} <= set(labels):
             weights[~known] *= min(1.0, weights[known].sum() / max(weights[~known].sum(), 1))
-        beliefs = np.minimum(votes.sum(axis=1) / 3, 1)
+        beliefs = _first_guess(votes, weights)
         for _ in range(_ROUNDS):
             beliefs = np.where(known, labels, beliefs)
             model = cls._estimate(votes, weights * [1 - beliefs, beliefs])
@@ -78,6 +78,24 @@ class LabelModel:
         return cls((totals + 1) / (totals.sum() + 2), parents, firing, joint / max(totals.sum(), 1))
 
 
+def _first_guess(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Beliefs in label 1 as if the voters were independent, but with one vote for those that nearly always agree.
+
+    Agreement can be explained by the label or by dependence. Starting here leaves to dependence only the rest.
+    """
+    together = (votes.T * weights) @ votes
+    alone = np.maximum(together.diagonal(), 1e-9)
+    say = 1 / np.maximum(((together**2 / np.outer(alone, alone)) ** 4).sum(axis=1), 1)
+    beliefs = np.minimum(votes @ say / 2, 1)
+    for _ in range(_ROUNDS):
+        masses = weights * [1 - beliefs, beliefs]
+        totals = masses.sum(axis=1, keepdims=True) + 1
+        firing = (masses @ votes + _PRIOR_FIRING[:, None]) / totals
+        logs = (say * np.log(firing)) @ votes.T + (say * np.log(1 - firing)) @ (1 - votes.T) + np.log(totals)
+        beliefs = np.exp(logs[1] - np.logaddexp(*logs))
+    return beliefs
+
+
 def _dependence(joint: np.ndarray) -> np.ndarray:
     """The mutual information of each two voters given the label, times the number of rows."""
     apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True) / joint.sum(axis=(3, 4), keepdims=True)

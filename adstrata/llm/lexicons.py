@@ -4,6 +4,7 @@ A term is a word such as `idiot`, or a stem such as `idio*`. Words are compared
 """
 
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,8 +25,8 @@ MIN_PRECISION = 0.75
 # The log-likelihood ratio by which a mined term must beat chance.
 MIN_EVIDENCE = 6.0
 MAX_CANDIDATES = 4_096
-# A labelled text vouches for this many mined terms, so that copies of one cannot bring in all its words.
-_TERMS_PER_TEXT = 4
+# A text vouches for this many families of terms that start alike, so that its copies cannot bring in all its words.
+_FAMILIES_PER_TEXT = 3
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_MARKS = "¡¿«»“”„‘’…–—"
 
@@ -85,12 +86,13 @@ def mine_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     share = F.round(F.col("marked") / F.col("texts"), 9)
     surprise = share * F.log(share / base) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - base)))
     telling = signs.withColumn("evidence", F.col("texts") * surprise).where(share >= MIN_PRECISION)
-    ranked = telling.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term", "dwelt")
+    narrowest_first = F.col("term").endswith("*"), F.length("term").desc(), "term", "dwelt"
+    ranked = telling.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), *narrowest_first)
     candidates = ranked.limit(MAX_CANDIDATES).toArrow()
 
     terms, dwelt = candidates["term"].combine_chunks(), candidates["dwelt"].to_numpy()
     shown, _ = collect_examples(sample.where("label > 0.5"), lambda texts: _shown_signs(texts, terms, dwelt))
-    taken = _vouched_for(shown, len(terms))
+    taken = _vouched_for(shown, terms.to_pylist(), dwelt)
     return terms.filter(taken & ~dwelt).to_pylist(), terms.filter(taken & dwelt).to_pylist()
 
 
@@ -143,13 +145,18 @@ def _shown_signs(texts: pa.Array, candidates: pa.Array, dwelt: np.ndarray) -> Sp
     return SparseRows.of(len(texts), *cells)
 
 
-def _vouched_for(shown: SparseRows, count: int) -> np.ndarray:
-    """Which signs, taken in order, find at least two texts that can still vouch for one."""
+def _vouched_for(shown: SparseRows, terms: list[str], dwelt: np.ndarray) -> np.ndarray:
+    """Which signs, taken in order, find two texts to vouch for them. A stem must mark other texts than its word."""
     rows = np.repeat(np.arange(len(shown.offsets) - 1), np.diff(shown.offsets))
     order = np.argsort(shown.columns, kind="stable")
-    credit, taken = np.full(len(shown.offsets), _TERMS_PER_TEXT), np.zeros(count, bool)
-    for sign, holders in enumerate(np.split(rows[order], np.searchsorted(shown.columns[order], np.arange(1, count)))):
-        if np.count_nonzero(credit[holders] > 0) >= 2:
+    bounds = np.searchsorted(shown.columns[order], np.arange(len(terms) + 1))
+    backed, judged, taken = defaultdict(set), set(), np.zeros(len(terms), bool)
+    for sign, term in enumerate(terms):
+        family, holders = term[: min(STEM_LENGTHS)], tuple(rows[order[bounds[sign] : bounds[sign + 1]]].tolist())
+        backers = [row for row in holders if family in backed[row] or len(backed[row]) < _FAMILIES_PER_TEXT]
+        if len(backers) >= 2 and (family, dwelt[sign], hash(holders)) not in judged:
             taken[sign] = True
-            credit[holders] -= 1
+            judged.add((family, dwelt[sign], hash(holders)))
+            for row in backers:
+                backed[row].add(family)
     return taken

@@ -32,14 +32,15 @@ def shingle(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles, offsets_of(counts)
 
 
-def signatures(shingles: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarray:
-    """One row of `bands` longs for each run of shingles. No run may be empty."""
+def signatures(shingles: np.ndarray, offsets: np.ndarray, bands: int) -> np.ndarray:
+    """One row of `bands` longs for each text. All texts without shingles get the same."""
+    filled = np.diff(offsets) > 0
     points, permuted = shingles.astype(np.uint32), np.empty(len(shingles), np.uint32)
     seeds = scramble(np.arange(1, bands * VALUES_PER_BAND + 1, dtype=np.uint64))
-    minima = np.empty((len(starts), len(seeds)), np.uint64)
+    minima = np.zeros((len(filled), len(seeds)), np.uint64)
     for place, (mask, factor) in enumerate(seeds.view(np.uint32).reshape(-1, 2)):
         np.multiply(np.bitwise_xor(points, mask, out=permuted), factor | 1, out=permuted)
-        minima[:, place] = np.minimum.reduceat(permuted, starts)
+        minima[filled, place] = np.minimum.reduceat(permuted, offsets[:-1][filled])
     return scramble(minima).astype(np.uint16).view(np.int64)
 
 

@@ -7,6 +7,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.llm.batches import of_text
+from adstrata.llm.batches import from_matrix, of_text
 from adstrata.llm.label_model import UNLABELLED, LabelModel
 from adstrata.llm.lexicons import Lexicons, dwells, mine_terms
 from adstrata.llm.linear import SparseRows, collect_examples, labelled_sample, minimise, sigmoid
+from adstrata.llm.minhash import shingle, signatures
 from adstrata.llm.tables import DOCUMENTS, LABELS, in_fold
 from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table
 
 THRESHOLD = 0.3
+_COPY_BANDS = 8
 
 # Everyday abusive words, by kind. How far each list can be trusted is estimated, not assumed.
 SEED_LEXICONS = {
@@ -91,14 +94,14 @@ class ToxicityModel:
         """
         marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
         known = marked.agg(F.max("toxic").cast("double").alias("label"))
-        marking, dwelt_on = mine_terms(labelled_sample(docs, known, max_rows))
-        lists = {**seeds, "marking": marking, "dwelt_on": dwelt_on}
-        voters = Voters(Lexicons.of(lists), patterns)
+        marking, dwelt_on = mine_terms(_varied_sample(docs, known, max_rows))
+        voters = Voters(Lexicons.of({**seeds, "marking": marking, "dwelt_on": dwelt_on}), patterns)
         label_model, posteriors = _posterior_labels(docs, known, voters)
 
-        sample = labelled_sample(docs, posteriors, max_rows)
+        sample = _varied_sample(docs, posteriors, max_rows)
         more_marking, more_dwelt_on = mine_terms(sample)
-        lexicons = Lexicons.of({**lists, "more_marking": more_marking, "more_dwelt_on": more_dwelt_on})
+        all_marking = [*chain(*seeds.values()), *marking, *more_marking]
+        lexicons = Lexicons.of({"marking": all_marking, "dwelt_on": dwelt_on + more_dwelt_on})
         examples, targets = collect_examples(sample, lambda texts: _features(lexicons, texts))
         return cls(lexicons, _fit_logistic(examples, targets, _width(lexicons)), voters, label_model)
 
@@ -132,6 +135,18 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def _varied_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """A `labelled_sample` without near copies, since copies of one toxic text would make all its words look toxic."""
+
+    def sign(texts: pa.Array) -> pa.Array:
+        return from_matrix(signatures(*shingle(texts, size=3), _COPY_BANDS))
+
+    sample = labelled_sample(docs, labels, max_rows)
+    buckets = sample.select("doc_id", F.posexplode(of_text(sign, "array<long>")).alias("band", "bucket"))
+    leads = buckets.groupBy("band", "bucket").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    return materialize(sample.join(F.broadcast(leads.where(F.col("count") == _COPY_BANDS)), "doc_id", "left_semi"))
+
+
 def _posterior_labels(docs: DataFrame, known: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:
     """The label model, and each `doc_id` with its `label`: the known one, or else the posterior of its votes."""
     cast = docs.select("doc_id", of_text(voters.ballots, "long").alias("ballot"))
