@@ -1,6 +1,7 @@
 """Graph algorithms as repeated joins, with the lineage cut in the shared folder as they go."""
 
 import math
+from contextlib import ExitStack
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count, sums
 from adstrata.operators.joins import join_summary, stacked
-from adstrata.session import cached, checkpoint, materialize, settings, task_count
+from adstrata.session import cached, materialize, task_count, with_settings
 
 EDGES_PER_LANE = 100_000
 STEPS_PER_SWEEP = 12
@@ -48,10 +49,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     # A step's sums arrive partitioned like the cached links, so it takes one shuffle and the links never
     # move. Adaptive execution would merge partitions and so undo that.
     fixed_partitions = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with settings(spark, fixed_partitions), cached(links.repartition("node", "lane")) as placed_links:
+    nodes, links = with_settings(fixed_partitions, nodes, links)
+    with cached(links.repartition("node", "lane")) as placed_links:
         state = nodes.selectExpr("node", "0 AS lane", "0D AS visits", "1D AS residual")
         for _ in range(MAX_SWEEPS):
-            state = _extrapolate(materialize(_walk(state, placed_links)))
+            state = _extrapolate(_walk(state, placed_links))
             visits = F.when(F.col("lane") == 0, F.col("visits") + F.col("residual"))
             total, worst = state.agg(F.sum(visits), F.max(F.abs("residual"))).first()
             if total is None or worst < tolerance:
@@ -103,15 +105,19 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Pass the residual on for one sweep, and return the visits with a column for what arrives at each step."""
+    """Pass the residual on for one sweep, and store the visits with a column for what arrives at each step.
+
+    The steps in between are only cached, so a lost executor costs at most the sweep.
+    """
     targets = [F.col("target").alias("node"), F.col("target_lane").alias("lane")]
     passed_on = F.sum(F.col("share") * F.col("residual")).alias("residual")
     steps = [state]
-    for _ in range(STEPS_PER_SWEEP):
-        moving = links.join(steps[-1].hint("shuffle_hash"), ["node", "lane"])
-        steps.append(checkpoint(moving.groupBy(*targets).agg(passed_on)))
-    arrivals = stacked(*[rows.withColumnRenamed("residual", f"step_{step}") for step, rows in enumerate(steps)])
-    return arrivals.groupBy("node", "lane").agg(*sums(arrivals.columns[2:]))
+    with ExitStack() as caches:
+        for _ in range(STEPS_PER_SWEEP):
+            moving = links.join(steps[-1].hint("shuffle_hash"), ["node", "lane"])
+            steps.append(caches.enter_context(cached(moving.groupBy(*targets).agg(passed_on))))
+        arrivals = stacked(*[rows.withColumnRenamed("residual", f"step_{step}") for step, rows in enumerate(steps)])
+        return materialize(arrivals.groupBy("node", "lane").agg(*sums(arrivals.columns[2:])))
 
 
 def _extrapolate(walked: DataFrame) -> DataFrame:

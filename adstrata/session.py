@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,14 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without this, a cached result keeps all its shuffle partitions, however little is in them.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Lets a task fill several folders at once, instead of sorting its rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording a Python call site for every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without this, a cached result keeps all its shuffle partitions, however little is in them.
-_SIZED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-
 
 def build_session(name: str = "adstrata", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, resources and connector jars are left to `spark-submit`."""
@@ -60,18 +61,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/adstrata/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage, keeping them in the shared folder as they are partitioned."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: later reads prune columns, and joins know the true size.
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute `rows` now and cut their lineage, by writing them as Parquet to the shared folder.
 
-    The files are removed when the process exits.
+    Later reads prune columns, and joins know the true size. The files are removed when the process exits.
     """
-    folder, written = _write_scratch(rows)
+    folder, written = _write_scratch(rows, compression)
     folder.remove_at_exit()
     return written
 
@@ -96,37 +91,37 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block uses them several times."""
-    with default_settings(rows.sparkSession, _SIZED_CACHES):
-        rows.persist()
+    rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-@contextmanager
-def settings(spark: SparkSession, chosen: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in chosen}
-    for key, value in chosen.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def with_settings(chosen: Mapping[str, str], *tables: DataFrame) -> list[DataFrame]:
+    """The tables in a session of their own, in which what is computed from them runs with the `chosen` settings.
+
+    All other settings are those of their present session, whose other work is not affected.
+    """
+    spark = tables[0].sparkSession
+    own = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **chosen}.items():
+        own.conf.set(key, value)
 
+    def move(rows: DataFrame) -> DataFrame:
+        name = f"moving_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(name)
+        try:
+            return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+        finally:
+            spark.catalog.dropGlobalTempView(name)
 
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like `settings`, except for those that the session has chosen itself."""
-    return settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
+    return list(map(move, tables))
 
 
-def _write_scratch(rows: DataFrame) -> tuple[Folder, DataFrame]:
+def _write_scratch(rows: DataFrame, compression: str | None = None) -> tuple[Folder, DataFrame]:
     """Write `rows` to a folder that this call makes. It fails if the folder is already there."""
     folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
-    rows.write.mode("errorifexists").parquet(folder.path)
+    rows.write.mode("errorifexists").parquet(folder.path, compression=compression)
     return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -4,17 +4,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from adstrata.session import default_settings, materialize, materialized, settings, shared_folder, side_by_side
+from adstrata.session import materialize, materialized, shared_folder, side_by_side, with_settings
 
 
-def test_settings_are_restored_and_defaults_yield_to_the_session(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"
-    with pytest.raises(ZeroDivisionError), settings(spark, {chosen: "3", unset: "false"}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("3", "false")
-        raise ZeroDivisionError
-    with default_settings(spark, {chosen: "3", unset: "false"}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "false")
-    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+def test_settings_of_ones_own_leave_the_session_alone(spark):
+    chosen = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    (rows,) = with_settings(chosen, spark.range(100))
+    assert rows.repartition("id").rdd.getNumPartitions() == 3
+    assert rows.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert [spark.conf.get(key, None) for key in chosen] == ["8", None]
 
 
 def test_a_block_removes_its_own_rows_from_the_shared_folder_and_no_others(spark):
