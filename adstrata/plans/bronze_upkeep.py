@@ -129,4 +129,4 @@ def _archive_folders_for(tx: Transaction, rows: DataFrame) -> list[str]:
     if not tx.folders(BRONZE_ARCHIVE):
         return []
     dates = {day for (day,) in rows.selectExpr("string(date(ingestion_time))").distinct().collect()}
-    return [folder for folder in tx.folders(BRONZE_ARCHIVE) if label_of(folder) in dates]
+    return [folder for folder in tx.folders(BRONZE_ARCHIVE) if label_of(folder, "date") in dates]

@@ -1,13 +1,17 @@
-"""Setting up the four layers, and keeping track of the ids that they have used."""
+"""Setting up the four layers, taking history into them, and keeping track of the ids that they have used."""
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.schemas import BRONZE_ARCHIVE, EVENT_LAYERS, LAYERS, ROUTING_QUARANTINE, TARGETS, Table
-from adstrata.sources.warehouse import Transaction, Warehouse
+from adstrata.operators.ids import compare_ids, duplicate_ids
+from adstrata.operators.joins import stacked
+from adstrata.schemas import BRONZE, BRONZE_ARCHIVE, EVENT_LAYERS, LAYERS, ROUTING_QUARANTINE, TARGETS, Table
+from adstrata.sources.warehouse import Transaction, Warehouse, external_folders
 
 LAST_ID = "last_id"
 LAST_ROUTED_ID = "last_routed_id"
@@ -15,6 +19,22 @@ LAST_ROUTED_ID = "last_routed_id"
 _NUMBERED = (*EVENT_LAYERS, BRONZE_ARCHIVE, ROUTING_QUARANTINE)
 
 
+class KeyCheck(NamedTuple):
+    """How many rows were offered to a layer, and how many of their ids would break its primary key."""
+
+    offered_count: int
+    conflict_count: int
+    first_conflict_id: int | None
+
+    @property
+    def accepted(self) -> bool:
+        return self.conflict_count == 0
+
+    def require_accepted(self, table: Table) -> None:
+        if not self.accepted:
+            raise ValueError(f"{self.conflict_count} ids repeat in {table.name}, from id {self.first_conflict_id} on")
+
+
 def create_layers(warehouse: Warehouse) -> None:
     """Create bronze, silver, silver_nok and gold where they are absent."""
     with warehouse.transaction() as tx:
@@ -22,14 +42,44 @@ def create_layers(warehouse: Warehouse) -> None:
             tx.create(table)
 
 
-def attach_layer(warehouse: Warehouse, table: Table, path: str) -> None:
-    """Take over Parquet data, which may not change afterwards, as part of a layer. New ids lie above its ids."""
-    present = warehouse.spark.read.parquet(path).columns
-    if missing := [name for name in table.columns if name not in present]:
-        raise ValueError(f"{path} lacks these columns of {table.name}: {', '.join(missing)}")
+def attach_layer(warehouse: Warehouse, table: Table, *paths: str) -> None:
+    """`offer_delivery`, with an error if it is refused. Paths that are attached already are passed over."""
+    attached = set(warehouse.folders(table))
+    new = [path for path in paths if not attached.issuperset(external_folders(warehouse.spark, path))]
+    offer_delivery(warehouse, table, new).require_accepted(table)
+
+
+def offer_delivery(warehouse: Warehouse, table: Table, paths: Sequence[str]) -> KeyCheck:
+    """Take over Parquet data as part of a layer, all of it or, if any id would be doubled, none.
+
+    The data is read in place and may not change afterwards. New ids will lie above its ids.
+    """
+    for path in paths:
+        present = warehouse.spark.read.parquet(path).columns
+        if missing := [name for name in table.columns if name not in present]:
+            raise ValueError(f"{path} lacks these columns of {table.name}: {', '.join(missing)}")
+    deliveries = [external_folders(warehouse.spark, path) for path in paths]
     with warehouse.transaction() as tx:
-        tx.attach(table, path)
-        reserve_stored_ids(tx)
+        offered = [tx.read_folders(table, folders) for folders in deliveries]
+        check = check_keys(tx, table, stacked(table.empty(warehouse.spark), *offered))
+        if check.accepted and deliveries:
+            tx.append_folders(table, list(chain(*deliveries)))
+            # Two overlapping deliveries could both bring an id. Only one of them can advance the mark.
+            tx.marks[f"{table.name}:attached_at_version"] = tx.version
+            reserve_stored_ids(tx)
+    return check
+
+
+def check_keys(tx: Transaction, table: Table, offered: DataFrame) -> KeyCheck:
+    """Look for offered ids that repeat, or that the layer holds. Bronze still holds the ids that it has archived."""
+    count, low, high = offered.selectExpr("count(*)", "min(id)", "max(id)").first()
+    if not offered.where("id IS NULL").isEmpty():
+        raise ValueError(f"a row for {table.name} has no id")
+    homes = [BRONZE, BRONZE_ARCHIVE] if table == BRONZE else [table]
+    stored = stacked(*map(tx.read, homes)).where(F.col("id").between(low, high)).selectExpr("id", "true AS stored")
+    taken = compare_ids("offered & stored", offered.selectExpr("id", "true AS offered"), stored)
+    conflicts = stacked(duplicate_ids(offered), taken)
+    return KeyCheck(count, *conflicts.selectExpr("count(DISTINCT id)", "min(id)").first())
 
 
 def reserve_stored_ids(tx: Transaction) -> None:

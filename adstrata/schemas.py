@@ -103,7 +103,10 @@ GOLD = Table(
 TARGETS = (SILVER, SILVER_NOK)
 EVENT_LAYERS = (BRONZE, *TARGETS)
 LAYERS = (*EVENT_LAYERS, GOLD)
+# The column that tells when an event entered each layer.
+STORED_AT = {BRONZE.name: "ingestion_time", SILVER.name: "cleaning_time", SILVER_NOK.name: "cleaning_time"}
 
 INGEST_QUARANTINE = Table("ingest_quarantine", {**AD_EVENTS.columns, "ingestion_time": "timestamp_ntz"})
 ROUTING_QUARANTINE = Table("routing_quarantine", {**SILVER.columns, "target_table": "string"})
+EXPORT_QUARANTINE = Table("export_quarantine", GOLD.columns)
 BRONZE_ARCHIVE = Table("bronze_archive", BRONZE.columns, folder_per=("date", "date(ingestion_time)"))

@@ -21,8 +21,12 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._root).isFile()
 
-    def has_subfolders(self) -> bool:
-        return self._files.getContentSummary(self._root).getDirectoryCount() > 1
+    def partitions(self, name: str = "") -> list[str]:
+        """The innermost folders named like `column=value`, each from its leading slash; none if there are none."""
+        if self._files.getContentSummary(self._child(name)).getDirectoryCount() <= 1:
+            return []
+        labelled = [folder for folder in self.subfolders(name) if "=" in folder.rpartition("/")[2]]
+        return [leaf for folder in labelled for leaf in self.partitions(folder) or [folder]]
 
     def subfolders(self, name: str) -> list[str]:
         listing = self._files.listStatus(self._child(name))

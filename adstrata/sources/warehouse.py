@@ -12,6 +12,7 @@ its commit has changed nothing. Folders are never edited or deleted.
 import copy
 import json
 import logging
+import posixpath
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -19,23 +20,19 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from pathlib import PurePosixPath
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.operators.joins import matching, not_matching, stacked
 from adstrata.schemas import Table
-from adstrata.session import default_settings
 from adstrata.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
-COMMITS_FOLDER = "_commits"
-COMMIT_FILE = "commit.json"
-
-# Lets a task fill a few folders at once, instead of sorting its rows by folder first.
-_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_COMMIT_FILE = "commit.json"
+# An attached partition folder has this between the root of its tree and its own path, which holds column values.
+_PARTITION = "/./"
 # A write without rows leaves a single file with the schema, which stays well below this size.
 _EMPTY_WRITE_BYTES = 2**14
 
@@ -76,12 +73,15 @@ class Warehouse:
             else:
                 step //= 2
         self._last_seen = version
-        return self._commit(version) if version else Commit()
+        return self.commit(version) if version else Commit()
+
+    def commit(self, version: int) -> Commit:
+        return Commit(**json.loads(self.root.read_text(f"{_commit_folder(version)}/{_COMMIT_FILE}")))
 
     def commits_since(self, moment: float) -> Iterator[Commit]:
         """The commits that a reader can have seen since `moment`, in seconds since the epoch; newest first."""
         for version in range(self.latest().version, 0, -1):
-            yield self._commit(version)
+            yield self.commit(version)
             if self.root.changed_at(_commit_folder(version)) <= moment:
                 return
 
@@ -92,25 +92,30 @@ class Warehouse:
         """The table as it is published now. Later commits do not change the returned rows."""
         return self.read_folders(table, self.folders(table))
 
-    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, table: Table, folders: Sequence[str], *also: str) -> DataFrame:
+        """The rows of some of a table's folders, `also` with any expressions of `_metadata`."""
         if not folders:
             return table.empty(self.spark)
-        reader, flat = self.spark.read.schema(table.ddl), [folder for folder in folders if not _is_tree(folder)]
         # Spark finds the partition columns of only one tree at a time.
-        trees = [reader.parquet(tree).select(*table.columns) for tree in filter(_is_tree, folders)]
-        return stacked(reader.parquet(*map(self.locate, flat)), *trees) if flat else stacked(*trees)
+        trees = defaultdict(list)
+        for folder in folders:
+            trees[folder.rpartition(_PARTITION)[0]].append(self.locate(folder))
+        readers = {tree: self.spark.read.options(**{"basePath": tree} if tree else {}) for tree in trees}
+        parts = [readers[tree].schema(table.ddl).parquet(*paths) for tree, paths in trees.items()]
+        return stacked(*[rows.selectExpr(*table.columns, *also) for rows in parts])
 
     def folders_with(self, table: Table, folders: list[str], select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Those of a table's `folders` in which `select` finds a row."""
-        one_by_one = folders if len(folders) == 1 else list(filter(_is_tree, folders))
-        found = [folder for folder in one_by_one if not select(self.read_folders(table, [folder])).isEmpty()]
-        if together := _without(folders, one_by_one):
-            rows = select(self.read_folders(table, together).withColumn("_file", F.col("_metadata.file_path")))
-            files = [_bare_path(unquote(file)) for (file,) in rows.select("_file").distinct().collect()]
-            # Attached data may be a single file.
-            touched = {*files, *(file.parent for file in files)}
-            found += [folder for folder in together if _bare_path(self.locate(folder)) in touched]
-        return found
+        """Those of a table's `folders` in which `select` finds a row. One row per folder is collected."""
+        if len(folders) <= 1:
+            return [folder for folder in folders if not select(self.read_folders(table, folders)).isEmpty()]
+        # Attached data may be a single file, which then stands for itself.
+        attached = [posixpath.basename(folder) for folder in filter(is_external, folders) if _PARTITION not in folder]
+        files = select(self.read_folders(table, folders, "_metadata.file_path AS _file")).select("_file").distinct()
+        file = F.expr("url_decode(replace(_file, '+', '%2B'))")
+        owner = F.when(F.substring_index(file, "/", -1).isin(attached), F.array(file)).otherwise(F.array())
+        owners = files.select(F.explode(F.array_append(owner, F.regexp_replace(file, "/[^/]*$", "")))).distinct()
+        touched = {_bare_path(path) for (path,) in owners.collect()}
+        return [folder for folder in folders if _bare_path(self.locate(folder)) in touched]
 
     def locate(self, folder: str) -> str:
         return folder if is_external(folder) else f"{self.root.path}/{folder}"
@@ -125,14 +130,11 @@ class Warehouse:
         yield transaction
         while transaction.has_changes:
             commit = transaction.on_top_of(self.latest())
-            if self.root.claim(_commit_folder(commit.version), COMMIT_FILE, json.dumps(asdict(commit))):
+            if self.root.claim(_commit_folder(commit.version), _COMMIT_FILE, json.dumps(asdict(commit))):
                 changed = ", ".join(transaction.changed_tables) or "progress only"
                 logger.info("published version %d of %s: %s", commit.version, self.root.path, changed)
                 return
 
-    def _commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self.root.read_text(f"{_commit_folder(version)}/{COMMIT_FILE}")))
-
 
 class Transaction:
     """Changes that are written but not yet published. Reads see the starting state plus these changes."""
@@ -172,12 +174,9 @@ class Transaction:
         self._draft.folders.setdefault(table.name, [])
 
     def attach(self, table: Table, path: str) -> None:
-        """Add Parquet data that lies elsewhere. It is read in place and copied only when it changes."""
+        """Add Parquet data that lies elsewhere. It is read in place, and a partition is copied only if it changes."""
         self.create(table)
-        data = Folder(self.warehouse.spark, path)
-        location = f"{data.path}/" if data.has_subfolders() else data.path
-        if location not in self.folders(table):
-            self._draft.folders[table.name].append(location)
+        self._draft.folders[table.name] += _without(external_folders(self.warehouse.spark, path), self.folders(table))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return them as they were written."""
@@ -185,7 +184,7 @@ class Transaction:
             label, expression = table.folder_per
             parts = self.write_split(table, rows.withColumn(label, F.expr(expression)), label)
             return self.append_folders(table, [folder for part in parts.values() for folder in part])
-        folder = _new_folder(table)
+        folder = new_folder(table)
         table.conform(rows).write.parquet(self.warehouse.locate(folder))
         is_empty = self.warehouse.size(folder) < _EMPTY_WRITE_BYTES and self.read_folders(table, [folder]).isEmpty()
         return self.append_folders(table, [] if is_empty else [folder])
@@ -195,11 +194,10 @@ class Transaction:
 
         Returns the folders of each label, which belong to no table until `append_folders` adds them to one.
         """
-        parent, folders = _new_folder(table), defaultdict(list)
-        with default_settings(rows.sparkSession, _UNSORTED_WRITES):
-            table.conform(rows, label).write.partitionBy(label).parquet(self.warehouse.locate(parent))
+        parent, folders = new_folder(table), defaultdict(list)
+        table.conform(rows, label).write.partitionBy(label).parquet(self.warehouse.locate(parent))
         for folder in self.warehouse.root.subfolders(parent):
-            folders[label_of(folder)].append(folder)
+            folders[label_of(folder, label)].append(folder)
         return folders
 
     def append_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -259,27 +257,32 @@ class Transaction:
         return commit
 
 
+def external_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names under which a table lists Parquet data from elsewhere: one per partition, or else just one."""
+    if _PARTITION in path and is_external(path):
+        return [path]
+    data = Folder(spark, path)
+    return [f"{data.path}{_PARTITION}{leaf.lstrip('/')}" for leaf in data.partitions()] or [data.path]
+
+
 def is_external(folder: str) -> bool:
     """Whether a table's folder was attached by its full address instead of written under the root."""
     return ":/" in folder
 
 
-def label_of(folder: str) -> str:
-    """The value for which a split write made this folder."""
-    return folder.rpartition("=")[2]
-
-
-def _is_tree(folder: str) -> bool:
-    """Whether attached data has partition folders, which `attach` marks by a final slash."""
-    return folder.endswith("/")
+def label_of(folder: str, label: str) -> str | None:
+    """The value of `label` for which a split write made this folder; None if it was made otherwise."""
+    name, _, value = posixpath.basename(folder).partition("=")
+    return value if name == label and not is_external(folder) else None
 
 
-def _new_folder(table: Table) -> str:
+def new_folder(table: Table) -> str:
+    """A name for a table's next write."""
     return f"{table.name}/{uuid.uuid4().hex}"
 
 
 def _commit_folder(version: int) -> str:
-    return f"{COMMITS_FOLDER}/{version:010d}"
+    return f"_commits/{version:010d}"
 
 
 def _without(folders: Sequence[str], unwanted: Sequence[str]) -> list[str]:

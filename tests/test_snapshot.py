@@ -1,14 +1,17 @@
 """Input tables that are trees of partition folders, as large ones are."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from adstrata.catalog import QUERIES
 from adstrata.plans.layers import attach_layer
 from adstrata.schemas import AD_EVENTS, BRONZE, SILVER, SILVER_NOK
-from adstrata.sources.snapshot import read_table, table_path
+from adstrata.sources.snapshot import read_table, table_path, working_copy
 from adstrata.sql import statement
-from tests.comparison import assert_matches_sql
+from tests.builders import frame, silver_row
+from tests.comparison import assert_matches_sql, tuples
 
 # `shard` is not a declared column. The others are, and then stand in the folder names only.
 PARTITIONS = [(AD_EVENTS, "msg_partition"), (BRONZE, "processed"), (SILVER, "campaign"), (SILVER_NOK, "shard")]
@@ -33,5 +36,21 @@ def test_partitioned_tables_give_the_same_result(spark, partitioned_folder, awkw
 def test_data_that_lacks_a_layers_columns_is_not_attached(warehouse, partitioned_folder):
     with pytest.raises(ValueError, match="location, cleaning_time"):
         attach_layer(warehouse, SILVER, table_path(partitioned_folder, BRONZE))
-    attach_layer(warehouse, SILVER, table_path(partitioned_folder, SILVER))
-    assert len(warehouse.folders(SILVER)) == 1
+    assert warehouse.folders(SILVER) == []
+
+
+def test_deleting_a_row_of_a_dated_table_leaves_its_other_folders_alone(spark, warehouse, tmp_path):
+    names, path = ["Acme", "a+b/c 100%", None], str(tmp_path / "dated + 100%")
+    rows = [silver_row(n, advertiser=names[n % 3], cleaning_time=datetime(2025, 3, 1 + n // 6)) for n in range(24)]
+    dated = frame(spark, SILVER, rows).withColumn("day", F.expr("date(cleaning_time)"))
+    dated.write.parquet(path, partitionBy=["day", "advertiser"])
+    attach_layer(warehouse, SILVER, path)
+    attached = warehouse.folders(SILVER)
+    with warehouse.transaction() as tx:
+        tx.delete(SILVER, spark.range(7, 8))
+    *untouched, rewritten = warehouse.folders(SILVER)
+    assert (len(attached), len(set(attached) & set(untouched))) == (12, 11)
+    assert tuples(warehouse.read_folders(SILVER, [rewritten]).select("id", "advertiser")) == [(10, names[1])]
+    expected = tuples(SILVER.conform(dated.where("id != 7")))
+    assert tuples(warehouse.read(SILVER)) == expected
+    assert tuples(working_copy(spark, warehouse.root.path, SILVER).read(SILVER)) == expected
