@@ -1,22 +1,27 @@
-"""Counting the users that advertisers have in common."""
+"""Counting the users that advertisers have in common, and finding those that can have many."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
 from adstrata.operators.joins import join_summary
+from adstrata.operators.timeline import Timeline, total
 from adstrata.session import materialize, task_count
 
 TILE_SIZE = 256
+# Sizes within this factor of each other are listed together. All up to 7 thereby keep a class of their own.
+_CLASS_WIDTH = 1.2
 
 
 def advertiser_lists(audiences: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """From distinct rows of `user_id` and `advertiser`: each user's sorted `advertisers`, in numbered parts.
+    """From distinct, stored rows of `user_id` and `advertiser`: each user's sorted `advertisers`, in numbered parts.
 
-    No `part` is longer than `tile_size`, not even for a crawler that saw every advertiser.
+    No `part` is longer than `tile_size`, not even for a crawler that saw every advertiser. Any further columns
+    part the lists too.
     """
-    position = F.row_number().over(Window.partitionBy("user_id").orderBy("advertiser"))
-    parts = audiences.withColumn("part", F.ceil(position / tile_size)).groupBy("user_id", "part")
+    keys = audiences.drop("advertiser").columns
+    numbered = Timeline.of(audiences, keys, ["advertiser"]).looking_back(before=total(F.lit(1))).rows
+    parts = numbered.groupBy(*keys, F.expr(f"zeroifnull(before) div {tile_size} + 1").alias("part"))
     return materialize(parts.agg(F.sort_array(F.collect_list("advertiser")).alias("advertisers")))
 
 
@@ -29,21 +34,44 @@ def shared_users(lists: DataFrame) -> DataFrame:
     later = lists.where(F.col("part") > 1).toDF("user_id", "later_part", "partners")
     across = lists.join(later, "user_id").where(F.col("part") < F.col("later_part")).select("advertisers", "partners")
     within = lists.where(F.size("advertisers") > 1).select("advertisers", F.col("advertisers").alias("partners"))
-    tiles = within.union(across).repartition(task_count(lists.sparkSession))
-    lines = tiles.select(F.explode("advertisers").alias("advertiser_a"), "partners")
-    cells = lines.select("advertiser_a", F.explode("partners").alias("advertiser_b"))
-    ordered = cells.where(F.col("advertiser_a") < F.col("advertiser_b"))
-    return ordered.groupBy("advertiser_a", "advertiser_b").agg(row_count("shared_users"))
+    return _count_pairs(within.union(across))
 
 
-def rarest_users(samples: DataFrame, min_share: float) -> DataFrame:
-    """Each advertiser's bounded sample of users, less those who occur with the most advertisers.
+def possible_pairs(
+    samples: DataFrame, sample_size: int, min_similarity: float, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The pairs of advertisers that can reach a Jaccard index of `min_similarity`.
 
-    Two samples that have at least `min_share` of each in common still meet in what is left. This is the
-    prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
+    `samples` has up to `sample_size` rows of `user_id` for each `advertiser`, and the number of all its `users`.
+    Audiences of sizes a and b need t / (1 + t) * (a + b) users in common. With users ordered from the rarest, the
+    first common one must leave that many to come on both sides, which limits the size of a partner (the positional
+    filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Advertisers are listed
+    by their size and that limit, and only lists that suit each other are paired. A crawler comes last in every
+    audience, so it pairs only those that it alone makes similar.
     """
     spread = join_summary(samples, samples.groupBy("user_id").agg(row_count("advertisers")), ["user_id"])
-    advertiser = Window.partitionBy("advertiser")
-    commonest_first = F.row_number().over(advertiser.orderBy(F.desc("advertisers"), "user_id"))
-    ranked = spread.withColumn("share", commonest_first / F.count("*").over(advertiser))
-    return ranked.where(F.col("share") >= min_share).select("advertiser", "user_id")
+    to_come = F.row_number().over(Window.partitionBy("advertiser").orderBy(F.desc("advertisers"), "user_id"))
+    users = F.col("users")
+    # A full sample shows only some of the common users, so this many can be enough for a partner of any size.
+    suits_all = to_come / sample_size >= min_similarity
+    largest_partner = F.when(suits_all, users / min_similarity).otherwise(to_come * (1 + 1 / min_similarity) - users)
+    limited = spread.withColumn("limit", F.floor(largest_partner + 1e-6))
+    entries = limited.where((F.col("limit") >= 1) & (F.col("limit") / users >= min_similarity))
+    classes = [_size_class(users).alias("size"), _size_class(F.col("limit")).alias("limit")]
+    lists = advertiser_lists(materialize(entries.select("user_id", *classes, "advertiser")), tile_size)
+    others = lists.toDF("user_id", "other_size", "other_limit", "other_part", "partners")
+    suited = "size <= other_limit AND other_size <= limit AND advertisers[0] < element_at(partners, -1)"
+    return _count_pairs(lists.join(others, "user_id").where(suited)).drop("shared_users")
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    """In how many tiles each of `advertisers` meets each greater one of `partners`."""
+    dealt = tiles.select("advertisers", "partners").repartition(task_count(tiles.sparkSession))
+    lines = dealt.select(F.explode("advertisers").alias("advertiser_a"), "partners")
+    cells = lines.select("advertiser_a", F.explode("partners").alias("advertiser_b"))
+    ordered = cells.where(F.col("advertiser_a") < F.col("advertiser_b"))
+    return ordered.groupBy("advertiser_a", "advertiser_b").agg(row_count("shared_users"))
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(_CLASS_WIDTH, size))

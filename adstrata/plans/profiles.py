@@ -2,13 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.times import moment
+from adstrata.operators.joins import stacked
+from adstrata.operators.timeline import Timeline, highest, lowest, total
+from adstrata.plans.changes import Changes, take_changes
 from adstrata.schemas import SILVER, Table
+from adstrata.session import materialized
 from adstrata.sources.snapshot import empty_warehouse, read_table
-from adstrata.sources.warehouse import Warehouse
+from adstrata.sources.warehouse import Transaction, Warehouse
 
 PROFILE = ["gender", "income", "location"]
 USER_PROFILES = Table(
@@ -19,53 +23,62 @@ USER_PROFILES = Table(
         **dict.fromkeys(PROFILE, "string"),
         "valid_from": "timestamp_ntz",
         "valid_to": "timestamp_ntz",
+        # Of the current version only. It tells a row that continues a history from one that falls into it.
+        "last_seen": "timestamp_ntz",
     },
-    # Closed versions never change again. In folders of their own, no merge has to rewrite them.
+    # Closed versions seldom change again. In folders of their own, an ordinary merge does not rewrite them.
     folder_per=("is_current", "valid_to IS NULL"),
 )
-_MERGED_THROUGH = "user_profiles:merged_through"
 
 
 def sightings(silver: DataFrame) -> DataFrame:
-    """Each user's last complete profile in each routing run.
-
-    A user keeps one row per run however many events they have, which bounds the windows below.
-    """
-    complete = silver.dropna(subset=["user_id", "cleaning_time", *PROFILE])
-    runs = complete.groupBy("user_id", F.col("cleaning_time").alias("valid_from"))
+    """Each user's last complete profile at each `cleaning_time`."""
+    runs = _complete(silver).groupBy("user_id", F.col("cleaning_time").alias("valid_from"))
     return runs.agg(F.max_by(F.struct(*PROFILE), "id").alias("seen")).select("user_id", "valid_from", "seen.*")
 
 
-def continued_versions(current: DataFrame, later_sightings: DataFrame) -> DataFrame:
-    """The users' current versions, closed where a sighting differs, and the versions that follow them."""
-    in_time = Window.partitionBy("user_id").orderBy("valid_from")
-    profile = F.struct(*PROFILE)
-    starts = (
-        later_sightings.unionByName(current, allowMissingColumns=True)
-        .withColumn("differs", ~profile.eqNullSafe(F.lag(profile).over(in_time)))
-        .where("differs")
+def versions(steps: DataFrame) -> DataFrame:
+    """The versions that follow from users' current versions, if they have one, and their later sightings."""
+    start, profile = F.col("valid_from"), F.struct(*PROFILE)
+    differs = ~profile.eqNullSafe(F.col("previous.profile"))
+    counted = F.when(differs, F.coalesce("version_number", F.lit(1)))
+    timeline = (
+        Timeline.of(steps, ["user_id"], ["valid_from"])
+        .looking_back(previous=highest(F.struct(start, profile.alias("profile"))))
+        .looking_back(earlier_versions=total(counted))
+        .looking_ahead(next_start=lowest(F.when(differs, start)), latest=highest(start))
     )
-    first_number = F.coalesce(F.first("version_number").over(in_time), F.lit(1))
-    return starts.withColumns(
+    return timeline.rows.where(differs).withColumns(
         {
-            "version_number": first_number + F.row_number().over(in_time) - 1,
-            "valid_to": F.lead("valid_from").over(in_time),
+            "version_number": F.zeroifnull("earlier_versions") + counted,
+            "valid_to": F.col("next_start"),
+            "last_seen": F.when(F.isnull("next_start"), F.coalesce("latest", "last_seen", start)),
         }
     )
 
 
-def merge_profiles(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """Merge the rows of `silver` that were routed since the last merge, and return the history."""
+def apply_changes(tx: Transaction, changes: Changes, silver: DataFrame) -> None:
+    """Bring the history into line with `silver`, which differs by `changes` from what was merged before.
+
+    New rows usually just continue a user's history. That of a user who lost a row, or gained one that is not
+    their latest, is built anew from all their rows.
+    """
+    current = tx.withdraw(USER_PROFILES, lambda stored: stored.where("valid_to IS NULL"))
+    with materialized(_disturbed_users(changes, current)) as disturbed:
+        steps = stacked(sightings(changes.gained), current)
+        if not disturbed.isEmpty():
+            tx.delete(USER_PROFILES, disturbed)
+            anew = sightings(silver.join(disturbed, "user_id", "left_semi"))
+            steps = stacked(steps.join(disturbed, "user_id", "left_anti"), anew)
+        with materialized(steps) as stored_steps:
+            tx.append(USER_PROFILES, versions(stored_steps))
+
+
+def merge_profiles(warehouse: Warehouse) -> DataFrame:
+    """Merge whatever has changed in silver since the last merge, and return the history. It equals a rebuild."""
     with warehouse.transaction() as tx:
-        if _MERGED_THROUGH in tx.marks:
-            merged_through = datetime.fromisoformat(tx.marks[_MERGED_THROUGH])
-            silver = silver.where(F.col("cleaning_time") > moment(merged_through))
-        newest = silver.agg(F.max("cleaning_time")).first()[0]
-        if newest is not None:
-            current = tx.withdraw(USER_PROFILES, lambda versions: versions.where("valid_to IS NULL"))
-            tx.append(USER_PROFILES, continued_versions(current, sightings(silver)))
-            tx.marks[_MERGED_THROUGH] = newest.isoformat()
-        return tx.read(USER_PROFILES)
+        apply_changes(tx, take_changes(tx, SILVER, USER_PROFILES), tx.read(SILVER))
+        return tx.read(USER_PROFILES).drop("last_seen")
 
 
 def user_profile_history(spark: SparkSession, sf_dir: str, split: datetime = datetime(2025, 3, 24)) -> DataFrame:
@@ -76,5 +89,18 @@ def user_profile_history(spark: SparkSession, sf_dir: str, split: datetime = dat
     `valid_to` is null for the current version. The result does not depend on `split`.
     """
     silver, warehouse = read_table(spark, sf_dir, SILVER), empty_warehouse(spark)
-    merge_profiles(warehouse, silver.where(F.col("cleaning_time") < moment(split)))
-    return merge_profiles(warehouse, silver)
+    is_early = F.col("cleaning_time") < moment(split)
+    for arriving, so_far in [(is_early, silver.where(is_early)), (~is_early, silver)]:
+        with warehouse.transaction() as tx:
+            apply_changes(tx, Changes(silver.where(arriving)), so_far)
+    return warehouse.read(USER_PROFILES).drop("last_seen")
+
+
+def _complete(silver: DataFrame) -> DataFrame:
+    return silver.select("id", "user_id", "cleaning_time", *PROFILE).dropna()
+
+
+def _disturbed_users(changes: Changes, current: DataFrame) -> DataFrame:
+    arrivals = _complete(changes.gained).groupBy("user_id").agg(F.min("cleaning_time").alias("earliest"))
+    users = arrivals.join(current, "user_id").where("earliest <= last_seen").select("user_id")
+    return users if changes.lost is None else users.union(_complete(changes.lost).select("user_id")).distinct()

@@ -8,6 +8,7 @@ from adstrata.functions.numbers import ratio
 from adstrata.operators.joins import join_summary
 from adstrata.operators.overlap import advertiser_lists, shared_users
 from adstrata.schemas import SILVER
+from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table
 from adstrata.vocabulary import IMPRESSION
 
@@ -57,9 +58,9 @@ def reach_figures(silver: DataFrame) -> DataFrame:
 
 def overlap_figures(silver: DataFrame) -> DataFrame:
     """Each pair of advertisers with a common user: the users they share, their sizes, and the Jaccard index."""
-    lists = advertiser_lists(audiences(silver))
-    members = lists.select(F.explode("advertisers").alias("advertiser"))
-    pairs = with_both_sides(shared_users(lists), members.groupBy("advertiser").agg(row_count("users")))
+    members = materialize(audiences(silver))
+    sizes = members.groupBy("advertiser").agg(row_count("users"))
+    pairs = with_both_sides(shared_users(advertiser_lists(members)), sizes)
     jaccard = ratio("shared_users", F.col("users_a") + F.col("users_b") - F.col("shared_users"))
     return pairs.select("advertiser_a", "advertiser_b", "shared_users", "users_a", "users_b", jaccard.alias("jaccard"))
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import is_event, row_count, sums
-from adstrata.functions.times import moment
-from adstrata.operators.overlap import advertiser_lists, rarest_users, shared_users
+from adstrata.operators.joins import matching, not_matching, stacked
+from adstrata.operators.overlap import possible_pairs
+from adstrata.plans.changes import take_changes
 from adstrata.reports.audiences import audiences, with_both_sides
 from adstrata.schemas import SILVER, Table
-from adstrata.session import default_settings, materialize, task_count
+from adstrata.session import materialize, materialized, task_count, with_settings
 from adstrata.sources.snapshot import empty_warehouse, read_table
-from adstrata.sources.warehouse import Warehouse
+from adstrata.sources.warehouse import Transaction, Warehouse
 from adstrata.vocabulary import IMPRESSION
 
 # HyperLogLog sketches of at most 16 KB, with a standard error of 0.8%.
@@ -25,6 +26,7 @@ MIN_SIMILARITY = 0.15
 _MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
 
 DAILY_REACH = Table("daily_reach", {"advertiser": "string", "event_date": "date", "users": "binary"})
+_SKETCH_KEY = ["advertiser", "event_date"]
 
 
 def add_daily_sketches(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
@@ -32,19 +34,23 @@ def add_daily_sketches(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 
     Adding the same rows again changes nothing.
     """
-    key = ["advertiser", "event_date"]
-    shown = silver.where(is_event(IMPRESSION)).withColumn("event_date", F.col("cleaning_time").cast("date"))
-    days = shown.dropna(subset=[*key, "user_id"]).groupBy(*key)
-    sketches = days.agg(F.hll_sketch_agg("user_id", HLL_PRECISION).alias("users"))
-    with default_settings(silver.sparkSession, _MANY_SKETCHES), warehouse.transaction() as tx:
-        merged = sketches.union(tx.read(DAILY_REACH)).groupBy(*key).agg(F.hll_union_agg("users").alias("users"))
-        return tx.replace(DAILY_REACH, merged)
+    with warehouse.transaction() as tx:
+        return _merge_sketches(tx, tx.read(DAILY_REACH), _showings(silver))
 
 
 def update_daily_sketches(warehouse: Warehouse) -> DataFrame:
-    """`add_daily_sketches` for the warehouse's silver, from the last day that has a sketch."""
-    last_day = warehouse.read(DAILY_REACH).agg(F.max("event_date")).first()[0] or date.min
-    return add_daily_sketches(warehouse, warehouse.read(SILVER).where(F.col("cleaning_time") >= moment(last_day)))
+    """Follow whatever has changed in the warehouse's silver since the last call, and return the sketches.
+
+    A sketch cannot forget a user, so those of the advertisers and days that lost rows are made anew.
+    """
+    with warehouse.transaction() as tx:
+        changes = take_changes(tx, SILVER, DAILY_REACH)
+        kept, shown = tx.read(DAILY_REACH), _showings(changes.gained)
+        if changes.lost is None:
+            return _merge_sketches(tx, kept, shown)
+        with materialized(_showings(changes.lost).select(*_SKETCH_KEY).distinct()) as stale:
+            anew = matching(_showings(tx.read(SILVER)), stale)
+            return _merge_sketches(tx, not_matching(kept, stale), shown.union(anew))
 
 
 def reach_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -68,9 +74,7 @@ def rolling_reach(sketches: DataFrame) -> DataFrame:
 def segment_reach(silver: DataFrame) -> DataFrame:
     """Rows and estimated users for every subset of gender, income and location."""
     keys = ["gender", "income", "location"]
-    finest = silver.dropna(subset="user_id").groupBy(*keys)
-    with default_settings(silver.sparkSession, _MANY_SKETCHES):
-        sketches = materialize(finest.agg(row_count(), F.hll_sketch_agg("user_id", HLL_PRECISION).alias("users")))
+    sketches = materialize(_sketched(silver.dropna(subset="user_id"), keys))
     cube = sketches.cube(*keys).agg(
         F.grouping_id().cast("int").alias("total_mask"),
         *sums(["row_count"]),
@@ -83,16 +87,15 @@ def similar_audiences(silver: DataFrame, min_similarity: float = MIN_SIMILARITY)
     """The pairs of advertisers whose audiences have an estimated Jaccard index of at least `min_similarity`.
 
     Each audience is reduced to its users with the lowest hash (bottom-k MinHash), which is all of a small
-    one. Two such samples are compared only if their rarer users meet and their sizes allow the similarity,
-    so a crawler in every audience does not pair every advertiser with every other.
+    one. Two such samples are compared only if they are among the `possible_pairs`.
     """
     members = materialize(audiences(silver).withColumn("user_id", F.xxhash64("user_id")))
     by_hash = F.row_number().over(Window.partitionBy("advertiser").orderBy("user_id"))
     sampled = materialize(members.withColumn("position", by_hash).where(F.col("position") <= SAMPLE_SIZE))
-    sizes = members.groupBy("advertiser").agg(row_count("users"))
+    sizes = materialize(members.groupBy("advertiser").agg(row_count("users")))
     samples = sampled.groupBy("advertiser").agg(F.collect_list("user_id").alias("sample"))
 
-    candidates = with_both_sides(shared_users(advertiser_lists(rarest_users(sampled, min_similarity))), sizes)
+    candidates = with_both_sides(possible_pairs(sampled.join(sizes, "advertiser"), SAMPLE_SIZE, min_similarity), sizes)
     possible = candidates.where(F.least("users_a", "users_b") / F.greatest("users_a", "users_b") >= min_similarity)
     # A pair takes few bytes but much work, so Spark would leave them all to a few tasks.
     spread = possible.repartition(task_count(silver.sparkSession))
@@ -127,6 +130,21 @@ def approx_similar_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similar_audiences(read_table(spark, sf_dir, SILVER))
 
 
+def _showings(silver: DataFrame) -> DataFrame:
+    shown = silver.where(is_event(IMPRESSION))
+    return shown.selectExpr("advertiser", "date(cleaning_time) AS event_date", "user_id").dropna()
+
+
+def _sketched(rows: DataFrame, keys: list[str]) -> DataFrame:
+    (hashed,) = with_settings(_MANY_SKETCHES, rows)
+    return hashed.groupBy(*keys).agg(row_count(), F.hll_sketch_agg("user_id", HLL_PRECISION).alias("users"))
+
+
+def _merge_sketches(tx: Transaction, kept: DataFrame, shown: DataFrame) -> DataFrame:
+    both = stacked(_sketched(shown, _SKETCH_KEY), kept)
+    return tx.replace(DAILY_REACH, both.groupBy(*_SKETCH_KEY).agg(F.hll_union_agg("users").alias("users")))
+
+
 def _jaccard() -> Column:
     """The estimated similarity of two audiences, from their sizes and samples.
 

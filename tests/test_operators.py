@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adstrata.operators import graphs, matrices
 from adstrata.operators.ids import compare_ids, duplicate_ids, with_serial_ids, with_unique_ids
-from adstrata.operators.overlap import advertiser_lists, rarest_users, shared_users
+from adstrata.operators.overlap import advertiser_lists, possible_pairs, shared_users
 from adstrata.operators.quantiles import exact_percentiles
 from adstrata.operators.timeline import Timeline, highest, lowest, total
 from tests import brute_force
@@ -92,17 +92,21 @@ def test_shared_users_count_a_user_who_spans_many_tiles(spark):
     assert {(a, b): count for a, b, count in tuples(shared_users(advertiser_lists(rows, tile_size=4)))} == pairs
 
 
-@pytest.mark.parametrize("min_share", [0.15, 0.5])
-def test_similar_samples_still_meet_among_their_rarest_users(spark, min_share):
+@pytest.mark.parametrize("min_similarity", [0.15, 0.5])
+def test_every_similar_pair_is_among_the_possible_ones(spark, min_similarity):
     dice, crawler = random.Random(0), -1
     samples = {name: {crawler, *dice.sample(range(60), dice.randrange(25))} for name in range(80)}
-    rows = table(spark, "advertiser user_id", [(name, user) for name, users in samples.items() for user in users])
-    kept = tuples(rarest_users(rows, min_share))
-    rare = {name: {user for owner, user in kept if owner == name} for name in samples}
-    for a, b in itertools.combinations(samples, 2):
-        if len(samples[a] & samples[b]) / max(len(samples[a]), len(samples[b])) >= min_share:
-            assert rare[a] & rare[b]
-    assert all((crawler in rare[name]) == (len(users) * min_share <= 1) for name, users in samples.items())
+    rows = [(name, user, len(users)) for name, users in samples.items() for user in users]
+    possible = tuples(possible_pairs(table(spark, "advertiser user_id users", rows), 512, min_similarity, tile_size=2))
+    jaccard = {(a, b): len(samples[a] & samples[b]) / len(samples[a] | samples[b]) for a in samples for b in samples}
+    assert set(possible) >= {(a, b) for (a, b), value in jaccard.items() if a < b and value >= min_similarity} != set()
+
+
+def test_a_crawler_pairs_only_the_advertisers_that_it_alone_makes_similar(spark):
+    small = spark.range(12_000).selectExpr("id div 6 AS advertiser", "if(id % 6 = 0, -1, id) AS user_id", "6 AS users")
+    assert possible_pairs(small, 512, 0.15).count() == 0
+    crawler_only = table(spark, "advertiser user_id users", [(-1, -1, 1)])
+    assert possible_pairs(small.union(crawler_only), 512, 0.15).count() == 2_000
 
 
 def test_matrices_of_one_and_of_several_bands_are_inverted_with_their_zeros_intact(spark, monkeypatch):
