@@ -2,12 +2,10 @@
 
 Spark reduces the journeys to step counts between campaigns. What is left per advertiser depends on its
 number of campaigns and not on its traffic. One matrix inverse then gives the effect of all its campaigns:
-removing one costs the chance to enter it times the chance to convert from there. A chain of ordinary size
-is solved inside one task, and a larger one across the cluster.
+removing one costs the chance to enter it times the chance to convert from there. The inverse is made in
+tiles, of which a chain of ordinary size has one.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table
 from adstrata.vocabulary import CONVERSION
 
-# The matrix of such a chain takes 32 MB.
-CAMPAIGNS_PER_TASK = 2_000
 # Where less than this share of the conversions is left, subtracting the loss would leave mostly rounding
 # noise. The chain is then solved once more without the campaign.
 _NEXT_TO_NOTHING = 1e-4
@@ -42,72 +38,18 @@ def journey_moves(bronze: DataFrame) -> DataFrame:
     return moves.dropna(how="all", subset=["source", "target"]).groupBy(*moves.columns).agg(row_count("steps"))
 
 
-def removal_effects(moves: DataFrame, campaigns_per_task: int = CAMPAIGNS_PER_TASK) -> DataFrame:
-    """Per advertiser with a conversion and per campaign, the chance to convert with and without it."""
+def removal_effects(moves: DataFrame) -> DataFrame:
+    """Per advertiser with a conversion and per campaign, the chance to convert with and without it.
+
+    The matrix holds counts instead of chances.
+    """
     moves = materialize(moves)
-    totals = moves.groupBy("advertiser").agg(
-        F.expr("count(DISTINCT target) AS campaigns"),
+    counted = moves.groupBy("advertiser").agg(
         F.expr("sum(steps) FILTER (WHERE source IS NULL) AS journeys"),
         F.expr("sum(steps) FILTER (WHERE target IS NULL) AS conversions"),
     )
-    converting, fits = totals.where("conversions > 0"), F.col("campaigns") <= campaigns_per_task
-    effects = _solve_in_tasks(join_summary(moves, converting.where(fits), ["advertiser"], "left_semi"))
-    large = converting.where(~fits)
-    return effects if large.isEmpty() else effects.unionByName(_solve_across_tasks(moves, materialize(large)))
-
-
-def markov_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each advertiser's conversion probability would fall without each of its campaigns.
-
-    A journey is a user's touches of one advertiser up to a conversion, or up to their end if none follows.
-    `base_probability` is the share of journeys that convert. `probability_without` is the chance to convert
-    when entering the campaign ends the journey. Advertisers without a converting journey are left out.
-    """
-    return removal_effects(journey_moves(read_table(spark, sf_dir, BRONZE)))
-
-
-def _solve_in_tasks(moves: DataFrame) -> DataFrame:
-    def chance_avoiding(blocked: int, start: np.ndarray, step: np.ndarray, convert: np.ndarray) -> float:
-        allowed = np.arange(len(start)) != blocked
-        reached = frontier = allowed & (start > 0)
-        while frontier.any():
-            frontier = allowed & ~reached & step[frontier].any(axis=0)
-            reached = reached | frontier
-        stay = np.eye(reached.sum()) - step[np.ix_(reached, reached)]
-        return start[reached] @ np.linalg.solve(stay, convert[reached]) if convert[reached].any() else 0.0
-
-    def solve(key: tuple, chain: pd.DataFrame) -> pd.DataFrame:
-        campaigns = pd.Index(chain["target"].dropna().unique())
-        # Nulls get the index -1, so the last row is the start and the last column the conversion.
-        counts = np.zeros((len(campaigns) + 1, len(campaigns) + 1))
-        counts[campaigns.get_indexer(chain["source"]), campaigns.get_indexer(chain["target"])] = chain["steps"]
-        visits, journey_count = counts[:, :-1].sum(axis=0), counts[-1].sum()
-        start = counts[-1, :-1] / journey_count
-        step, convert = counts[:-1, :-1] / visits[:, None], counts[:-1, -1] / visits
-
-        base = counts[:, -1].sum() / journey_count
-        expected_visits = np.linalg.inv(np.eye(len(campaigns)) - step)
-        ever_entered = start @ expected_visits / expected_visits.diagonal()
-        without = base - ever_entered * (expected_visits @ convert)
-        for blocked in np.flatnonzero(without < _NEXT_TO_NOTHING * base):
-            without[blocked] = chance_avoiding(blocked, start, step, convert)
-        return pd.DataFrame(
-            {
-                "advertiser": key[0],
-                "campaign": campaigns.astype("int32"),
-                "base_probability": base,
-                "probability_without": without.clip(0, base),
-            }
-        )
-
-    return moves.groupBy("advertiser").applyInPandas(
-        solve, "advertiser string, campaign int, base_probability double, probability_without double"
-    )
-
-
-def _solve_across_tasks(moves: DataFrame, totals: DataFrame) -> DataFrame:
-    """The effects for the advertisers in `totals`, by joins. The matrix holds counts instead of chances."""
-    moves = moves.join(totals, "advertiser", "left_semi")
+    totals = counted.where("conversions > 0")
+    moves = join_summary(moves, totals, ["advertiser"], "left_semi")
     starts = moves.where("source IS NULL").selectExpr("advertiser", "target AS row", "steps AS started")
     ends = moves.where("target IS NULL").selectExpr("advertiser", "source AS column", "steps AS converted")
     visits = moves.selectExpr("advertiser", "target AS row", "target AS column", "steps")
@@ -127,5 +69,15 @@ def _solve_across_tasks(moves: DataFrame, totals: DataFrame) -> DataFrame:
     return remains.join(recounts.fillna({"recount": 0}), key, "left").selectExpr(
         *key,
         "conversions / journeys AS base_probability",
-        "coalesce(recount, remaining) / journeys AS probability_without",
+        "least(greatest(coalesce(recount, remaining), 0), conversions) / journeys AS probability_without",
     )
+
+
+def markov_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each advertiser's conversion probability would fall without each of its campaigns.
+
+    A journey is a user's touches of one advertiser up to a conversion, or up to their end if none follows.
+    `base_probability` is the share of journeys that convert. `probability_without` is the chance to convert
+    when entering the campaign ends the journey. Advertisers without a converting journey are left out.
+    """
+    return removal_effects(journey_moves(read_table(spark, sf_dir, BRONZE)))

@@ -21,6 +21,7 @@ LIST_LENGTH = 5
 # How many rows of average traffic are mixed into a user's history, and into an advertiser's click rate.
 PRIOR_ROWS = 30
 
+_RUN = 4_096
 _COUNTERS = ["row_count", "click_count"]
 
 
@@ -35,7 +36,10 @@ def recommend(silver: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
     candidates = materialize(with_serial_ids(_clicked_advertisers(history), ["obscurity", "advertiser"], after=0))
 
     clickers = history.where(F.col("click_count") > 0).groupBy("user_id").agg(row_count("clicked"))
-    head = clickers.select("user_id", F.explode(F.sequence(F.lit(1), F.col("clicked") + list_length)).alias("id"))
+    # Counting in two steps keeps the arrays short, even for a crawler that clicked every advertiser.
+    last = f"clicked + {list_length}"
+    runs = clickers.selectExpr("*", f"explode(sequence(1, {last}, {_RUN})) AS first")
+    head = runs.selectExpr("user_id", f"explode(sequence(first, least(first + {_RUN - 1}, {last}))) AS id")
     unseen = head.join(candidates, "id").select(*keys)
     options = history.join(clickers, "user_id", "left_semi").unionByName(unseen, allowMissingColumns=True)
     unclicked = options.groupBy(*keys).agg(*sums(_COUNTERS)).where(F.col("click_count") == 0)

@@ -1,6 +1,8 @@
 """Predicting clicks and conversions from an event's advertiser, audience and page, by logistic regression."""
 
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 from adstrata.functions.counters import is_event, row_count
 from adstrata.functions.times import DAY, at_most_apart, moment
 from adstrata.functions.urls import page_of, section_of
+from adstrata.operators.joins import stacked
 from adstrata.operators.timeline import Timeline, lowest
 from adstrata.schemas import SILVER
-from adstrata.session import cached, materialize, scratch_folder
+from adstrata.session import materialize, materialized, scratch_folder, side_by_side
 from adstrata.sources.snapshot import read_table
 from adstrata.vocabulary import CLICK, CONVERSION, IMPRESSION
 
@@ -23,39 +26,47 @@ CONVERSION_WINDOW = DAY
 
 # Hashing keeps the model at this many weights, however many advertisers and pages there are.
 HASHED_FEATURES = 2**16
-# The spread of the normal prior on each weight, which keeps rare values close to the average.
-PRIOR_DEVIATION = 0.3
-# The advertiser matters most, so it gets several weights. That widens its prior and dilutes hash collisions.
-ADVERTISER_WEIGHTS = 4
 MAX_ITERATIONS = 25
+VALIDATION_SHARE = 0.25
+
+
+class Prior(NamedTuple):
+    """The spread of the normal prior on each weight, which keeps rare values close to the average.
+
+    Several weights for the advertiser widen its prior alone, and dilute its hash collisions.
+    """
+
+    deviation: float
+    advertiser_weights: int
+
+
+PRIORS = [Prior(deviation, weights) for deviation in (0.15, 0.5) for weights in (1, 4)]
 
 
 def train(events: DataFrame, label: str, model_path: str) -> PipelineModel:
     """Fit the chance that the boolean column `label` is true, and save the model to the new `model_path`.
 
-    `PipelineModel.load` reads it back for `score`.
+    The prior is chosen on `events` too. `PipelineModel.load` reads the model back for `score`.
     """
-    features, inputs = _features(), ["advertiser", "campaign", "gender", "income", "location"]
-    cases = events.groupBy(*inputs, page_of("page_url").alias("page_url"), F.col(label).cast("double").alias("label"))
-    # Half a case of each outcome keeps the fit defined when the history lacks one of them.
-    prior = events.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
-    with cached(cases.agg(row_count("weight")).unionByName(prior, allowMissingColumns=True)) as weighted:
-        penalty = 1 / (PRIOR_DEVIATION**2 * weighted.agg(F.sum("weight")).first()[0])
-        regression = LogisticRegression(
-            weightCol="weight",
-            rawPredictionCol="",
-            predictionCol="",
-            regParam=penalty,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-4,
-        )
-        model = PipelineModel([hasher, regression.fit(hasher.transform(weighted.withColumns(features)))])
+    with materialized(_cases(events, label)) as cases:
+        model = _fit(cases, choose_prior(cases))
     model.save(model_path)
     return model
 
 
+def choose_prior(cases: DataFrame) -> Prior:
+    """That of `PRIORS` with which the earlier cases best predict those that are `is_recent`, by log loss."""
+    chance = vector_to_array("probability")[F.col("label").cast("int")]
+
+    def loss(prior: Prior) -> float:
+        model = _fit(cases.where("NOT is_recent"), prior)
+        scored = model.transform(cases.where("is_recent").withColumns(_features()))
+        return scored.agg(F.zeroifnull(F.sum(-F.log(chance) * F.col("weight")))).first()[0]
+
+    losses = side_by_side(cases.sparkSession, *[partial(loss, prior) for prior in PRIORS])
+    return PRIORS[losses.index(min(losses))]
+
+
 def score(model: PipelineModel, events: DataFrame, column: str) -> DataFrame:
     """Add the model's probability to `events`. Null and unseen values are scored like any other."""
     scored = model.transform(events.withColumns(_features()))
@@ -114,9 +125,35 @@ def conversion_model(
     return scored.select("id", "converted", "conversion_probability")
 
 
-def _features() -> dict[str, Column]:
+def _cases(events: DataFrame, label: str) -> DataFrame:
+    """Equal events as one row with their `weight`. Those of the last `VALIDATION_SHARE` of the days are `is_recent`."""
+    day = F.unix_date(F.col("cleaning_time").cast("date"))
+    split = events.agg(F.max(day) - VALIDATION_SHARE * (F.max(day) - F.min(day))).first()[0]
+    inputs = ["advertiser", "campaign", "gender", "income", "location", page_of("page_url").alias("page_url")]
+    outcome = [F.col(label).cast("double").alias("label"), (day > F.lit(split)).alias("is_recent")]
+    return events.groupBy(*inputs, *outcome).agg(row_count("weight"))
+
+
+def _fit(cases: DataFrame, prior: Prior) -> PipelineModel:
+    # Half a case of each outcome keeps the fit defined when the history lacks one of them.
+    halves = cases.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
+    weighted, features = stacked(cases, halves), _features(prior.advertiser_weights)
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
+    regression = LogisticRegression(
+        weightCol="weight",
+        rawPredictionCol="",
+        predictionCol="",
+        regParam=1 / (prior.deviation**2 * weighted.agg(F.sum("weight")).first()[0]),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
+    )
+    return PipelineModel([hasher, regression.fit(hasher.transform(weighted.withColumns(features)))])
+
+
+def _features(advertiser_weights: int = max(PRIORS).advertiser_weights) -> dict[str, Column]:
     return {
-        **{f"feature_advertiser_{number}": F.col("advertiser") for number in range(ADVERTISER_WEIGHTS)},
+        **{f"feature_advertiser_{number}": F.col("advertiser") for number in range(advertiser_weights)},
         "feature_campaign": F.concat(F.col("campaign").cast("string"), F.lit(" "), "advertiser"),
         "feature_gender": F.col("gender"),
         "feature_income": F.col("income"),

@@ -16,7 +16,7 @@ from adstrata.models.forecast import forecast_impressions, impression_forecast
 from adstrata.models.markov import journey_moves, markov_attribution, removal_effects
 from adstrata.models.networks import click_rings, page_importance
 from adstrata.models.recommendations import advertiser_recommendations
-from adstrata.models.response import HOLDOUT_START, click_model, conversion_model, score
+from adstrata.models.response import HOLDOUT_START, PRIORS, click_model, conversion_model, score, train
 from adstrata.models.segments import SEGMENT_PROFILES, segment_users
 from adstrata.operators import matrices
 from adstrata.schemas import BRONZE, SILVER
@@ -62,17 +62,20 @@ def test_markov_attribution(spark, folder):
     assert_same_rows(tuples(markov_attribution(spark, folder)), sorted(expected, key=lambda row: [*map(repr, row[:2])]))
 
 
-def test_chains_that_are_solved_across_tasks_give_the_same_effects(spark, awkward_folder, monkeypatch):
-    monkeypatch.setattr(matrices, "BAND_SIZE", 3)
+def test_chains_that_span_several_tiles_give_the_same_effects(spark, awkward_folder, monkeypatch):
     # In the added chain, one conversion in a million gets by without campaign 1.
     rare_detour = [(None, 1, 10**6), (1, None, 10**6), (None, 2, 3), (2, 3, 2), (3, 2, 1), (3, None, 1)]
     moves = journey_moves(read_table(spark, awkward_folder, BRONZE))
     moves = moves.union(spark.createDataFrame([("Rare", *move) for move in rare_detour], moves.schema))
-    assert_same_rows(tuples(removal_effects(moves, campaigns_per_task=2)), tuples(removal_effects(moves)))
+    in_one_tile = tuples(removal_effects(moves))
+    assert {row[:2]: row[3] for row in in_one_tile}["Rare", 1] == pytest.approx(1 / (10**6 + 3), rel=1e-9)
+    monkeypatch.setattr(matrices, "BAND_SIZE", 3)
+    assert_same_rows(tuples(removal_effects(moves)), in_one_tile)
 
 
-@pytest.mark.parametrize("campaigns_per_task", [1, 3])
-def test_a_campaign_on_every_path_leaves_exactly_nothing(spark, campaigns_per_task):
+@pytest.mark.parametrize("band_size", [1, 3])
+def test_a_campaign_on_every_path_leaves_exactly_nothing(spark, monkeypatch, band_size):
+    monkeypatch.setattr(matrices, "BAND_SIZE", band_size)
     journeys = {1: [1, 2, 2, 1, 2, None], 2: [1, 3, 1], 3: [3, 2, 3, 3, 2, None, 1]}
     steps = [(user, campaign) for user, campaigns in journeys.items() for campaign in campaigns]
     rows = [
@@ -80,7 +83,7 @@ def test_a_campaign_on_every_path_leaves_exactly_nothing(spark, campaigns_per_ta
         for row_id, (user, campaign) in enumerate(steps)
     ]
     moves = journey_moves(frame(spark, BRONZE, rows))
-    effects = {row[1]: row[2:] for row in tuples(removal_effects(moves, campaigns_per_task))}
+    effects = {row[1]: row[2:] for row in tuples(removal_effects(moves))}
     assert effects[2] == (0.5, 0.0)
     assert 0 < effects[1][1] < 0.5
 
@@ -133,6 +136,21 @@ def test_a_saved_model_scores_alike_whatever_the_label_and_even_without_clicks_t
     assert dict(tuples(again.select("id", "chance"))) == first
 
 
+@pytest.mark.parametrize("lasting", [False, True])
+def test_the_prior_is_chosen_by_the_last_training_days(spark, tmp_path, lasting):
+    def clicked(advertiser: int, day: int) -> bool:
+        return (advertiser % 2 == 0) == (lasting or day < 7)
+
+    rows = [
+        silver_row(0, advertiser=str(name), cleaning_time=datetime(2025, 3, day), processed=clicked(name, day))
+        for name in range(20)
+        for day in range(1, 9)
+    ]
+    regression = train(frame(spark, SILVER, rows), "processed", str(tmp_path / "model")).stages[-1]
+    chosen = (regression.getRegParam() * (len(rows) + 1)) ** -0.5
+    assert chosen == pytest.approx((max if lasting else min)(PRIORS).deviation)
+
+
 CLICKS_SQL = statement("labelled_clicks")
 
 
