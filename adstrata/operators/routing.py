@@ -44,19 +44,20 @@ def routed_ids(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> D
     return routed_near(bronze, silver, silver_nok).selectExpr("id", "true AS routed")
 
 
-def not_routed(waiting: DataFrame, routed: DataFrame) -> DataFrame:
-    """The rows of `waiting` whose id does not stand in `routed`.
+def routed_already(waiting: DataFrame, routed: DataFrame) -> DataFrame:
+    """The ids of `waiting` that stand in `routed`.
 
-    The ids in both are found first. If they turn out to be few, Spark broadcasts them and no event is shuffled.
+    Store them before joining. If they turn out to be few, Spark then broadcasts them and no event is shuffled.
     """
     ids = waiting.selectExpr("id", "true AS waiting"), routed.selectExpr("id", "true AS routed")
-    return waiting.join(materialize(compare_ids("waiting & routed", *ids)), "id", "left_anti")
+    return compare_ids("waiting & routed", *ids)
 
 
 def rows_to_route(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
     """`as_routed` for the pending rows whose id stands in neither target yet."""
     waiting = pending(bronze)
-    return as_routed(not_routed(waiting, routed_near(waiting, silver, silver_nok)))
+    done = materialize(routed_already(waiting, routed_near(waiting, silver, silver_nok)))
+    return as_routed(waiting.join(done, "id", "left_anti"))
 
 
 def destination() -> Column:

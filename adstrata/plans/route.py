@@ -1,5 +1,8 @@
 """The ten-minute job: move waiting bronze rows to silver or silver_nok."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +13,12 @@ from adstrata.operators.routing import (
     both_targets,
     destination,
     mark_processed,
-    not_routed,
     pending,
+    routed_already,
 )
 from adstrata.plans.layers import LAST_ROUTED_ID, last_routed_id
 from adstrata.schemas import BRONZE, EVENT_LAYERS, ROUTED_FIELDS, ROUTING_QUARANTINE, SILVER, TARGETS
-from adstrata.session import side_by_side
+from adstrata.session import materialized, side_by_side
 from adstrata.sources.snapshot import working_copy
 from adstrata.sources.warehouse import Transaction, Warehouse
 
@@ -26,7 +29,8 @@ _SETTLED = "bronze:folders_without_pending_rows"
 def append_routed(tx: Transaction, bronze: DataFrame) -> DataFrame:
     """Append the pending rows that no target holds yet, and return them with their `target_table`."""
     stamps = {"cleaning_time": utc_now(), "processed": F.lit(False), "bound_for": destination()}
-    folders = tx.write_split(SILVER, as_routed(_new_rows(tx, pending(bronze))).withColumns(stamps), "bound_for")
+    with _new_rows(tx, pending(bronze)) as new:
+        folders = tx.write_split(SILVER, as_routed(new).withColumns(stamps), "bound_for")
     if folders:
         # Two overlapping runs could both add an id. Only one of them can advance the mark.
         tx.marks[_ROUTED_AT] = tx.version
@@ -80,18 +84,27 @@ def bronze_after_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(BRONZE)
 
 
-def _new_rows(tx: Transaction, waiting: DataFrame) -> DataFrame:
-    """The waiting rows that no target holds. If all their ids are newer, the targets are not even listed.
+@contextmanager
+def _new_rows(tx: Transaction, waiting: DataFrame) -> Iterator[DataFrame]:
+    """The waiting rows that no target holds, for the length of a block."""
+    if id_range := _ids_to_look_up(tx, waiting):
+        routed = both_targets(*map(tx.read, TARGETS)).where(F.col("id").between(*id_range))
+        with materialized(routed_already(waiting, routed)) as done:
+            yield waiting.join(done, "id", "left_anti")
+    else:
+        yield waiting
+
+
+def _ids_to_look_up(tx: Transaction, waiting: DataFrame) -> tuple[int, int] | None:
+    """The range of the waiting ids, unless all are newer than those routed. The targets are then not even listed.
 
     That is the normal case, so the cost of a run does not grow with the history.
     """
     if LAST_ROUTED_ID not in tx.marks and not any(map(tx.folders, TARGETS)):
-        return waiting
+        return None
     lowest, highest = waiting.selectExpr("min(id)", "max(id)").first()
     if lowest is None:
-        return waiting
+        return None
     routed_through = last_routed_id(tx)
     tx.marks[LAST_ROUTED_ID] = max(highest, routed_through)
-    if lowest > routed_through:
-        return waiting
-    return not_routed(waiting, both_targets(*map(tx.read, TARGETS)).where(F.col("id").between(lowest, highest)))
+    return (lowest, highest) if lowest <= routed_through else None
