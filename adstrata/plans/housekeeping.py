@@ -6,12 +6,21 @@ import time
 from datetime import timedelta
 from itertools import chain
 
-from adstrata.schemas import Table
-from adstrata.sources.warehouse import Warehouse, is_external
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adstrata.functions.counters import row_count
+from adstrata.functions.quality import is_pending
+from adstrata.schemas import EVENT_LAYERS, INGEST_QUARANTINE, ROUTING_QUARANTINE, STORED_AT, Table
+from adstrata.sources.warehouse import Warehouse, is_external, label_of
 
 SMALL_FOLDER_BYTES = 2**30
 FILE_BYTES = 2**28
 
+_DAY = "row_date"
+# How Spark names the folder of a null value.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
 def compact(warehouse: Warehouse, table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
     """Merge the small folders that frequent batches leave behind. The table's rows stay the same."""
@@ -19,12 +28,50 @@ def compact(warehouse: Warehouse, table: Table, small_bytes: int = SMALL_FOLDER_
         sizes = {folder: warehouse.size(folder) for folder in tx.folders(table) if not is_external(folder)}
         small = {folder: size for folder, size in sizes.items() if size < small_bytes}
         if len(small) > 1:
-            rows = tx.withdraw_folders(table, list(small))
+            tx.withdraw_folders(table, list(small))
+            # A row's place in its file lets the rows of one hot value be parted too.
+            rows = warehouse.read_folders(table, list(small), "_metadata.row_index")
             # Sorting by the leading column, an id or a time, keeps range filters on it effective.
             leading, files = rows.columns[0], math.ceil(sum(small.values()) / FILE_BYTES)
-            # A row's place in its file lets the rows of one hot value be parted too.
-            ranges = rows.selectExpr("*", "_metadata.row_index").repartitionByRange(files, leading, "row_index")
-            tx.append(table, ranges.sortWithinPartitions(leading))
+            tx.append(table, rows.repartitionByRange(files, leading, "row_index").sortWithinPartitions(leading))
+
+
+def compact_by_day(warehouse: Warehouse, layer: Table, file_bytes: int = FILE_BYTES) -> None:
+    """Merge a layer's appends into one folder per `row_date`, with files of about `file_bytes`. No row changes.
+
+    A day that has gained nothing stays as it is, and so does attached data. Rows may be appended meanwhile.
+    """
+    with warehouse.transaction() as tx:
+        days = {folder: label_of(folder, _DAY) for folder in tx.folders(layer) if not is_external(folder)}
+        if not (loose := [folder for folder, day in days.items() if day is None]):
+            return
+        row_date = f"date({STORED_AT[layer.name]})"
+        arrived = tx.read_folders(layer, loose).selectExpr(f"string({row_date})").distinct().collect()
+        touched = {None, *(day or _UNDATED for (day,) in arrived)}
+        merged = [folder for folder, day in days.items() if day in touched]
+        files, order = math.ceil(sum(map(warehouse.size, merged)) / file_bytes), [_DAY, "id"]
+        rows = tx.withdraw_folders(layer, merged).withColumn(_DAY, F.expr(row_date))
+        written = tx.write_split(layer, rows.repartitionByRange(files, *order).sortWithinPartitions(*order), _DAY)
+        tx.append_folders(layer, list(chain(*written.values())))
+
+
+def compact_main_tables(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> None:
+    """Compact all that ingestion and routing append to. Run daily, it keeps their folders to about one a day."""
+    for layer in EVENT_LAYERS:
+        compact_by_day(warehouse, layer, file_bytes)
+    for quarantine in (INGEST_QUARANTINE, ROUTING_QUARANTINE):
+        compact(warehouse, quarantine)
+
+
+def day_contents(rows: DataFrame, layer: Table) -> DataFrame:
+    """Counts and the id range of a layer's rows per `row_date`, which a compaction must leave as they are."""
+    return rows.groupBy(F.col(STORED_AT[layer.name]).cast("date").alias(_DAY)).agg(
+        row_count(),
+        F.count_if(is_pending()).alias("unprocessed_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+    )
 
 
 def unused_folders(warehouse: Warehouse, idle_for: timedelta = timedelta(0)) -> list[str]:

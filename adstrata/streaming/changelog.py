@@ -5,7 +5,7 @@ as the table is large, so batches append what they change and readers take each
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,18 +32,24 @@ class ChangeLog:
 
     @property
     def table(self) -> Table:
-        return Table(self.result.name, {**self.result.columns, "revision": "bigint", "retracted": "boolean"})
+        return replace(self.result, columns={**self.result.columns, "revision": "bigint", "retracted": "boolean"})
 
     def current(
-        self, tables: Warehouse | Transaction, narrow: Callable[[DataFrame], DataFrame] = lambda log: log
+        self,
+        tables: Warehouse | Transaction,
+        narrow: Callable[[DataFrame], DataFrame] = lambda log: log,
+        folders: Sequence[str] | None = None,
     ) -> DataFrame:
-        """The newest row of each key. `narrow` picks keys beforehand, and may look at key columns only."""
-        folders = tables.folders(self.table)
+        """The newest row of each key, in all of the log or some `folders`.
+
+        `narrow` picks keys beforehand, and may look at key columns only.
+        """
+        folders = tables.folders(self.table) if folders is None else folders
         log = tables.read_folders(self.table, folders)
         if folders:
             log = narrow(log)
         # A row can be outdated only by a later batch.
-        if len(folders) > 1:
+        if _writes(folders) > 1:
             log = self._newest(log)
         return log.where(~F.col("retracted")).select(*self.result.columns)
 
@@ -58,7 +64,7 @@ class ChangeLog:
     def _fold_if_due(self, tx: Transaction) -> None:
         mark = f"{self.result.name}:folded_folders"
         unfolded = tx.folders(self.table)[tx.marks.get(mark, 0) :]
-        if len(unfolded) >= FOLD_AFTER:
+        if _writes(unfolded) >= FOLD_AFTER:
             # Retractions are kept, since the rows that they remove may stand in an earlier fold.
             tx.append(self.table, self._newest(tx.withdraw_folders(self.table, unfolded)))
             if not self.refold:
@@ -71,3 +77,8 @@ class ChangeLog:
     def _entries(self, rows: DataFrame, revision: int, retracted: bool) -> DataFrame:
         stamps = {"revision": F.lit(revision), "retracted": F.lit(retracted)}
         return self.result.conform(rows).withColumns(stamps)
+
+
+def _writes(folders: Sequence[str]) -> int:
+    """How many writes made these folders. A split one makes several."""
+    return len({folder.split("/")[1] for folder in folders})

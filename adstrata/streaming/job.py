@@ -1,17 +1,17 @@
 """Running a stream into the warehouse so that every batch takes effect exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.schemas import Table
-from adstrata.session import default_settings
 from adstrata.sources.files import Folder
-from adstrata.sources.warehouse import COMMIT_FILE, COMMITS_FOLDER, ConflictError, Transaction, Warehouse
+from adstrata.sources.warehouse import ConflictError, Transaction, Warehouse
 
 # Messages count however late they come, so no watermark trims the state. It is kept off the heap.
 STATE_SETTINGS = {
@@ -28,10 +28,11 @@ LOCAL_DISK_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-COMMITS_PER_BATCH = 1_000
 # A maintenance job that gets in first makes a batch start over, instead of ending the stream.
 BATCH_ATTEMPTS = 3
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -72,7 +73,7 @@ class StreamJob:
         writer = self.stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit)
         location = Folder(warehouse.spark, progress or warehouse.locate(f"_progress/{self.name}")).path
         defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if location.startswith("file:") else {})
-        with default_settings(self.stream.sparkSession, defaults):
+        with _starting_with(self.stream.sparkSession, defaults):
             return writer.start(checkpointLocation=location)
 
     def drain(self, warehouse: Warehouse, progress: str | None = None) -> Warehouse:
@@ -93,20 +94,41 @@ class StreamJob:
 
 
 def following(warehouse: Warehouse, table: Table, make_job: Callable[[DataFrame], StreamJob]) -> StreamJob:
-    """Feed a job with the rows that other jobs append to a table of the warehouse.
+    """Feed a job with a table of the warehouse as it stands, and then with the rows that other jobs append.
 
-    Streaming the table's own folder would also pick up unpublished and rewritten files, so the commits
-    are streamed instead. `make_job` must do all its work per batch. Updates and deletes are not passed on.
+    The stream only sets the pace. Each batch reads the commits since the last version that it published, so
+    its cost does not grow with the warehouse's age. `make_job` must do all its work per batch. Updates, deletes
+    and compactions are not passed on.
     """
-    commits = (
-        warehouse.spark.readStream.schema("appended map<string, array<string>>")
-        .option("maxFilesPerTrigger", COMMITS_PER_BATCH)
-        .json(warehouse.locate(f"{COMMITS_FOLDER}/[0-9]*/{COMMIT_FILE}"))
-    )
-    job = make_job(commits.select(F.explode(F.col("appended")[table.name]).alias("folder")))
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    job = make_job(ticks)
+    name, idle_through = f"{job.name}_following_{table.name}", 0
 
     def apply(tx: Transaction, batch: Batch) -> None:
-        if folders := [row["folder"] for row in batch.rows.collect()]:
+        nonlocal idle_through
+        if name in tx.marks:
+            unseen = map(warehouse.commit, range(max(tx.marks[name], idle_through) + 1, tx.version + 1))
+            folders = [folder for commit in unseen for folder in commit.appended.get(table.name, [])]
+        else:
+            folders = tx.folders(table)
+        if folders:
             job.apply(tx, Batch(warehouse.read_folders(table, folders), batch.query_id, batch.number))
-
-    return StreamJob(f"{job.name}_following_{table.name}", job.stream, apply)
+            tx.marks[name] = tx.version
+        else:
+            idle_through = tx.version
+
+    return StreamJob(name, ticks, apply)
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session has not chosen. Only a starting stream reads them, and takes a copy."""
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

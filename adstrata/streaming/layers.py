@@ -1,5 +1,8 @@
 """Continuous forms of routing and of the gold refresh."""
 
+from contextlib import ExitStack
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.functions.times import utc_now
@@ -13,18 +16,22 @@ from adstrata.operators.gold import (
     tally,
     to_stored,
 )
-from adstrata.operators.joins import matching
+from adstrata.operators.joins import matching, not_matching
 from adstrata.operators.routing import both_targets
 from adstrata.plans.route import append_routed
 from adstrata.schemas import AD_EVENTS, BRONZE, GOLD, ROUTED_FIELDS, SILVER, SILVER_NOK, Table
-from adstrata.session import cached, materialized
+from adstrata.session import materialized, side_by_side
 from adstrata.sources.snapshot import empty_warehouse, stream_table
-from adstrata.sources.warehouse import Transaction
+from adstrata.sources.warehouse import Transaction, label_of
 from adstrata.streaming.changelog import ChangeLog
 from adstrata.streaming.ingest import ingest_job
 from adstrata.streaming.job import Batch, StreamJob, following
 
-GOLD_TALLIES = ChangeLog(Table("gold_tallies", TALLY_COLUMNS), list(TALLY_KEY), refold=True)
+# Live gold and its tallies lie in this many folders by advertiser, and a batch opens only those it touches.
+BUCKETS = 16
+_BUCKET = f"pmod(hash(advertiser), {BUCKETS})"
+_LIVE_GOLD = replace(GOLD, folder_per=("bucket", _BUCKET))
+GOLD_TALLIES = ChangeLog(Table("gold_tallies", TALLY_COLUMNS, ("bucket", _BUCKET)), list(TALLY_KEY), refold=True)
 
 
 def routing_job(bronze: DataFrame) -> StreamJob:
@@ -39,16 +46,28 @@ def routing_job(bronze: DataFrame) -> StreamJob:
 def live_gold_job(silver: DataFrame) -> StreamJob:
     """Keep gold current from a stream of silver rows.
 
-    Each batch adds to the stored tallies of the advertisers in it and recomputes only their gold rows.
+    Each batch reads the stored tallies of the advertisers in it once, logs those that it changes, and recomputes
+    only these advertisers' gold rows.
     """
 
     def apply(tx: Transaction, batch: Batch) -> None:
-        with materialized(tally(batch.rows)) as added:
-            stored = GOLD_TALLIES.current(tx, lambda log: matching(log, added.select(*TALLY_KEY)))
-            changed = GOLD_TALLIES.record(tx, add_tallies(stored.unionByName(added)))
-        tallies = GOLD_TALLIES.current(tx, lambda log: matching(log, changed.select("advertiser").distinct()))
-        with cached(to_stored(gold_figures(advertiser_totals(tallies)), utc_now())) as gold_rows:
-            tx.upsert(GOLD, gold_rows, ["advertiser"])
+        with ExitStack() as scratch:
+            tallies = changed = added = scratch.enter_context(materialized(tally(batch.rows)))
+            advertisers = added.select("advertiser").distinct()
+            # A folder without a bucket comes from a full refresh, and can hold any advertiser.
+            buckets = {None, *(str(bucket) for (bucket,) in added.selectExpr(_BUCKET).distinct().collect())}
+            logged, published = (
+                [folder for folder in tx.folders(table) if label_of(folder, "bucket") in buckets]
+                for table in (GOLD_TALLIES.table, GOLD)
+            )
+            if logged:
+                stored = GOLD_TALLIES.current(tx, lambda log: matching(log, advertisers), logged)
+                tallies = scratch.enter_context(materialized(add_tallies(stored.unionByName(added))))
+                changed = matching(tallies, added.select(*TALLY_KEY))
+            others = not_matching(tx.withdraw_folders(GOLD, published), advertisers)
+            gold = others.unionByName(to_stored(gold_figures(advertiser_totals(tallies)), utc_now()))
+            writes = lambda: GOLD_TALLIES.record(tx, changed), lambda: tx.append(_LIVE_GOLD, gold)
+            side_by_side(tx.warehouse.spark, *writes)
 
     return StreamJob("live_gold", silver, apply)
 

@@ -1,23 +1,27 @@
 """Spotting in the live stream the users whom an advertiser has never met."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
+from adstrata.operators.joins import stacked
 from adstrata.operators.parsing import parse_events
 from adstrata.schemas import AD_EVENTS, EVENT_LAYERS, Table
-from adstrata.session import materialized
+from adstrata.session import materialized, task_count
+from adstrata.sources.buckets import bucketed, write_bucketed
 from adstrata.sources.snapshot import empty_warehouse, read_tables, stream_table
-from adstrata.sources.warehouse import Transaction
+from adstrata.sources.warehouse import Transaction, new_folder
 from adstrata.streaming.changelog import ChangeLog
 from adstrata.streaming.job import Batch, StreamJob
 
 _PAIR = {"advertiser": "string", "user_id": "bigint"}
 
-KNOWN_AUDIENCE = Table("known_audience", _PAIR)
+# Each pair of the history, and each of its users once more under `_ANYONE`. No key repeats, so none is hot.
+KNOWN_AUDIENCE = Table("known_audience", {"user_id": "bigint", "met_by": "string"})
+_ANYONE = ""
+_BUCKET_COUNT = "known_audience:buckets"
 NEW_AUDIENCE = ChangeLog(
     Table("new_audience", {**_PAIR, "first_seen": "timestamp_ntz", "row_count": "bigint", "known_user": "boolean"}),
     list(_PAIR),
@@ -27,12 +31,12 @@ NEW_AUDIENCE = ChangeLog(
 def unmet_pairs(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs that `known` lacks, with `known_user` if it has the user with any other advertiser.
 
-    `known` is first cut down to the users at hand, so a small batch does not shuffle all history.
+    `known` is read once. It is bucketed by its key, so however large a batch is, the history is not shuffled.
     """
-    at_hand = known.join(pairs, "user_id", "left_semi")
-    users = at_hand.groupBy("user_id").agg(F.lit(True).alias("known_user"))
-    unmet = pairs.join(at_hand, list(_PAIR), "left_anti")
-    return unmet.join(users, "user_id", "left").fillna({"known_user": False})
+    found = known.join(_lookups(pairs).hint("shuffle_hash"), list(KNOWN_AUDIENCE.columns))
+    answers = found.groupBy(*_PAIR).agg(F.max("met_by").alias("met_by"))
+    judged = pairs.join(answers, list(_PAIR), "left").where(F.coalesce("met_by", F.lit(_ANYONE)) == _ANYONE)
+    return judged.withColumn("known_user", F.col("met_by").isNotNull())
 
 
 def new_audience_job(messages: DataFrame, history: Sequence[DataFrame]) -> StreamJob:
@@ -42,11 +46,17 @@ def new_audience_job(messages: DataFrame, history: Sequence[DataFrame]) -> Strea
     """
 
     def apply(tx: Transaction, batch: Batch) -> None:
+        spark, locate = batch.rows.sparkSession, tx.warehouse.locate
         if batch.number == 0:
-            met = reduce(DataFrame.union, [table.select(*_PAIR) for table in history])
-            tx.replace(KNOWN_AUDIENCE, met.dropna(subset="user_id").distinct())
-        with materialized(batch.rows) as changed:
-            NEW_AUDIENCE.record(tx, unmet_pairs(changed, tx.read(KNOWN_AUDIENCE)))
+            met, folder = stacked(*[table.select(*_PAIR) for table in history]), new_folder(KNOWN_AUDIENCE)
+            tx.marks[_BUCKET_COUNT] = task_count(spark)
+            write_bucketed(_lookups(met), KNOWN_AUDIENCE, locate(folder), tx.marks[_BUCKET_COUNT])
+            tx.withdraw_folders(KNOWN_AUDIENCE, tx.folders(KNOWN_AUDIENCE))
+            tx.append_folders(KNOWN_AUDIENCE, [folder])
+        (folder,) = tx.folders(KNOWN_AUDIENCE)
+        stored = bucketed(spark, KNOWN_AUDIENCE, locate(folder), tx.marks[_BUCKET_COUNT])
+        with stored as known, materialized(batch.rows) as changed:
+            NEW_AUDIENCE.record(tx, unmet_pairs(changed, known))
 
     events = parse_events(messages, ["msg_time"]).dropna(subset=list(_PAIR))
     pairs = events.groupBy(*_PAIR).agg(F.min("msg_time").alias("first_seen"), row_count())
@@ -61,3 +71,9 @@ def stream_new_audience(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     job = new_audience_job(stream_table(spark, sf_dir, AD_EVENTS), read_tables(spark, sf_dir, *EVENT_LAYERS))
     return NEW_AUDIENCE.current(job.drain(empty_warehouse(spark)))
+
+
+def _lookups(pairs: DataFrame) -> DataFrame:
+    """Each pair with the two keys of `KNOWN_AUDIENCE` that speak of it."""
+    met_by = F.explode(F.array(F.lit(_ANYONE), F.concat(F.lit("="), "advertiser"))).alias("met_by")
+    return pairs.select(*_PAIR, met_by).dropna(subset=list(KNOWN_AUDIENCE.columns))

@@ -1,5 +1,8 @@
 """Storing each event once, although brokers redeliver and senders retry."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +17,19 @@ UNIQUE_EVENTS = Table("unique_events", {"msg_time": "timestamp_ntz", **EVENT_FIE
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each combination of `msg_time` and `msg_value` in a stream, in the batch in which it first comes.
 
-    `dropDuplicates` would shuffle every copy, and so send a sender's retry storm to a single task.
-    An aggregate merges copies before the shuffle. In a stream, `current_timestamp` identifies the batch.
+    The state holds the time and a SHA-256 digest per event, not its payload. The digest of null is null, which
+    keeps it apart from an empty payload.
     """
-    copies = messages.withColumn("batch_time", F.current_timestamp()).groupBy("msg_time", "msg_value")
-    seen = copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+
+    # `dropDuplicates` shuffles every copy, and so would send a sender's retry storm to a single task.
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    deliveries = messages.select("msg_time", "msg_value")
+    thinned = deliveries.mapInArrow(merge_copies, deliveries.schema)
+    digested = thinned.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
+    return digested.dropDuplicates(["msg_time", "digest"]).drop("digest")
 
 
 def drop_repeats_job(messages: DataFrame) -> StreamJob:

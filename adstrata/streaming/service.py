@@ -8,8 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adstrata.functions.times import HOUR, TEN_MINUTES
+from adstrata.functions.times import DAY, HOUR, TEN_MINUTES
 from adstrata.operators.gold import from_stored
+from adstrata.plans.housekeeping import compact_main_tables
 from adstrata.plans.layers import create_layers
 from adstrata.plans.refresh import refresh_incrementally
 from adstrata.plans.route import route
@@ -29,12 +30,14 @@ def serve(
     route_every: timedelta = TEN_MINUTES,
     refresh_every: timedelta = HOUR,
     after_refresh: Callable[[Warehouse], None] | None = None,
+    compact_every: timedelta = DAY,
 ) -> None:
     """Keep silver and gold current for as long as the stream `ingest` runs.
 
     Both jobs run at the start and then at whole multiples of their interval on the clock. When both are
     due, routing goes first, so gold includes its rows. If the stream ends, they run once more; if it
     fails, its error is raised. `after_refresh` can hand each new gold on, for example to a database.
+    Whenever `compact_every` comes round, the small appends are merged, so the list of folders stays short.
 
     A run that fails is logged and left to the next one, so that ingestion outlasts a passing outage.
     After `MAX_FAILED_RUNS` in a row the service gives up with the last error.
@@ -45,16 +48,22 @@ def serve(
         if after_refresh:
             after_refresh(warehouse)
 
-    refreshed_in, failed_runs = None, 0
+    def period_of(interval: timedelta) -> float:
+        return time.time() // interval.total_seconds()
+
+    refreshed_in, compacted_in, failed_runs = None, period_of(compact_every), 0
     try:
         create_layers(warehouse)
         while ingest.isActive:
-            period = time.time() // refresh_every.total_seconds()
+            period = period_of(refresh_every)
             try:
                 route(warehouse)
                 if period != refreshed_in:
                     publish()
                     refreshed_in = period
+                if period_of(compact_every) != compacted_in:
+                    compact_main_tables(warehouse)
+                    compacted_in = period_of(compact_every)
                 failed_runs = 0
             except Exception:
                 failed_runs += 1

@@ -12,8 +12,10 @@ from adstrata.operators.parsing import storable_events
 from adstrata.operators.routing import routed_ids, rows_to_route
 from adstrata.operators.timeline import Timeline, total
 from adstrata.schemas import AD_EVENTS, EVENT_LAYERS, SILVER
-from adstrata.session import default_settings
+from adstrata.session import with_settings
+from adstrata.sources.buckets import bucketed, write_bucketed
 from adstrata.sources.snapshot import read_table, read_tables
+from adstrata.streaming.new_audience import KNOWN_AUDIENCE, unmet_pairs
 
 
 @pytest.fixture
@@ -71,12 +73,24 @@ def test_adaptive_execution_can_split_a_hot_key_in_a_join_with_its_summary(spark
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     rows = spark.range(200_000, numPartitions=8).selectExpr("xxhash64(id) AS value", "if(id < 150000, -1, id) AS key")
-    with default_settings(spark, as_if_large):
-        joined = join_summary(rows, rows.groupBy("key").agg(F.min("value").alias("least")), ["key"])
-        joined.toArrow()
+    (rows,) = with_settings(as_if_large, rows)
+    joined = join_summary(rows, rows.groupBy("key").agg(F.min("value").alias("least")), ["key"])
+    joined.toArrow()
     assert "skew=true" in plan_of(joined)
 
 
 @pytest.mark.parametrize("name", ["audience_overlap", "approx_similar_audiences", "advertiser_recommendations"])
 def test_pairs_are_found_without_a_cross_join(spark, awkward_folder, plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(QUERIES[name](spark, awkward_folder)))
+
+
+def test_the_known_audience_is_read_once_and_never_shuffled(spark, tmp_path, plan_of):
+    path, users = str(tmp_path / "known"), spark.range(1_000).toDF("user_id")
+    write_bucketed(users.withColumn("met_by", F.lit("")), KNOWN_AUDIENCE, path, buckets=8)
+    too_large_to_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    (pairs,) = with_settings(too_large_to_broadcast, users.selectExpr("*", "string(user_id % 7) AS advertiser"))
+    with bucketed(pairs.sparkSession, KNOWN_AUDIENCE, path, buckets=8) as known:
+        lines = plan_of(unmet_pairs(pairs, known)).splitlines()
+    (scan,) = [number for number, line in enumerate(lines) if "FileScan" in line]
+    assert "Bucketed: true" in lines[scan]
+    assert "Join" in next(line for line in reversed(lines[:scan]) if re.search("Join|Exchange", line))

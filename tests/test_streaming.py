@@ -15,10 +15,11 @@ import pytest
 from adstrata.operators.gold import from_stored
 from adstrata.operators.ids import duplicate_ids
 from adstrata.operators.routing import both_targets
+from adstrata.plans.housekeeping import compact_by_day
 from adstrata.plans.load import backfill
 from adstrata.plans.route import route
 from adstrata.schemas import AD_EVENTS, BRONZE, EVENT_LAYERS, GOLD, ROUTED_FIELDS, SILVER, SILVER_NOK
-from adstrata.sources.kafka import Subscription, as_messages
+from adstrata.sources.kafka import Subscription, subscribe
 from adstrata.sources.snapshot import read_tables, stream_files, table_path
 from adstrata.sql import statement
 from adstrata.streaming import service
@@ -27,12 +28,12 @@ from adstrata.streaming.frequency_cap import cap_breaches, frequency_cap_job
 from adstrata.streaming.heavy_pages import PAGE_SUMMARY, heavy_pages, heavy_pages_job
 from adstrata.streaming.ingest import ingest_job
 from adstrata.streaming.job import following
-from adstrata.streaming.layers import live_gold_job, routing_job
+from adstrata.streaming.layers import BUCKETS, GOLD_TALLIES, live_gold_job, routing_job
 from adstrata.streaming.new_audience import NEW_AUDIENCE, new_audience_job
 from adstrata.streaming.repeats import UNIQUE_EVENTS, drop_repeats_job
 from adstrata.streaming.sessions import USER_SESSIONS, sessions_job
 from adstrata.streaming.windows import REJECT_MONITOR, WINDOW_RATES, reject_monitor_job, window_rates_job
-from tests.builders import NOON, arrow_table, bronze_row, frame, message, payload, store
+from tests.builders import NOON, arrow_table, bronze_row, frame, message, payload, silver_row, store
 from tests.comparison import assert_matches_sql, column, tuples
 from tests.faults import STOP, stop_at_commit
 
@@ -51,6 +52,17 @@ class Inbox:
         hidden.rename(self._folder / f"{time.time_ns()}.parquet")
 
 
+def await_whole_batch(stream) -> None:
+    """Wait until a batch that starts from now on has ended."""
+
+    def finished() -> int:
+        return stream.lastProgress["batchId"] if stream.lastProgress else -1
+
+    awaited = finished() + 2
+    while finished() < awaited:
+        assert not stream.awaitTermination(0.1)
+
+
 def ingested(warehouse):
     assert duplicate_ids(warehouse.read(BRONZE)).isEmpty()
     return warehouse.read(BRONZE).drop("id", "ingestion_time")
@@ -152,6 +164,45 @@ def test_following_a_layer_sees_published_appends_and_routes_no_row_twice(wareho
     assert job.drain(warehouse).latest() == drained
 
 
+def test_a_follower_goes_on_from_its_last_version_and_through_a_compaction(warehouse):
+    for row_id in range(5):
+        store(warehouse, SILVER, [silver_row(row_id)])
+    following(warehouse, SILVER, live_gold_job).drain(warehouse)
+    followed = warehouse.latest().version
+    compact_by_day(warehouse, SILVER)
+    store(warehouse, SILVER, [silver_row(5, event_name="Click")])
+    with mock.patch.object(warehouse, "commit", wraps=warehouse.commit) as read_commit:
+        for published in (False, True):
+            with stop_at_commit(published=published):
+                following(warehouse, SILVER, live_gold_job).drain(warehouse)
+        store(warehouse, SILVER, [silver_row(6, event_name="Click")])
+        following(warehouse, SILVER, live_gold_job).drain(warehouse)
+    assert min(call.args[0] for call in read_commit.call_args_list) == followed
+    assert column(warehouse.read(GOLD), "ctr") == [0.4]
+
+
+def test_a_batch_of_one_row_opens_only_its_own_part_of_gold_and_of_the_tallies(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, SILVER)
+    job = live_gold_job(inbox.stream)
+    inbox.deliver([silver_row(n, advertiser=str(n)) for n in range(200)])
+    job.drain(warehouse)
+    history = {*warehouse.folders(GOLD), *warehouse.folders(GOLD_TALLIES.table)}
+    inbox.deliver([silver_row(200, advertiser="7", event_name="Click")])
+    with mock.patch.object(warehouse, "locate", wraps=warehouse.locate) as locate:
+        job.drain(warehouse)
+    assert (len(history), len(history & {call.args[0] for call in locate.call_args_list})) == (2 * BUCKETS, 2)
+    assert len(history & set(warehouse.folders(GOLD))) == BUCKETS - 1
+    assert column(warehouse.read(GOLD), "ctr") == [0] * 199 + [1]
+
+
+def test_the_state_of_dropping_repeats_holds_no_payload(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver([message(0, value) for value in (payload(page_url="x" * 5_000), None, b"")] * 3)
+    assert drop_repeats_job(inbox.stream).drain(warehouse, str(tmp_path / "progress")).read(UNIQUE_EVENTS).count() == 3
+    state = spark.read.format("statestore").load(str(tmp_path / "progress")).collect()
+    assert [len(repr(row)) < 300 for row in state] == [True] * 3
+
+
 def test_three_chained_streams_run_side_by_side_on_one_warehouse(spark, warehouse, awkward_folder, tmp_path):
     inbox, messages = Inbox(spark, tmp_path), pq.read_table(table_path(awkward_folder, AD_EVENTS))
     followers = [following(warehouse, BRONZE, routing_job), following(warehouse, SILVER, live_gold_job)]
@@ -159,8 +210,9 @@ def test_three_chained_streams_run_side_by_side_on_one_warehouse(spark, warehous
     try:
         for part in range(3):
             inbox.deliver(messages[part::3])
-        for stream in streams:
-            stream.processAllAvailable()
+        streams[0].processAllAvailable()
+        for stream in streams[1:]:
+            await_whole_batch(stream)
     finally:
         for stream in streams:
             stream.stop()
@@ -225,6 +277,22 @@ def test_the_service_keeps_to_the_clock(warehouse):
     assert runs == [55, "gold", 60, "gold", 70, 80, 90, 100, 110, 120, "gold", 130, "gold"]
 
 
+def test_the_service_keeps_the_list_of_folders_short(warehouse):
+    now, folder_counts, ingest = [0.0], [], mock.Mock()
+    type(ingest).isActive = property(lambda _: len(folder_counts) < 10)
+
+    def ingest_for(seconds: float = 0) -> None:
+        folder_counts.append(len(warehouse.folders(BRONZE) + warehouse.folders(SILVER)))
+        store(warehouse, BRONZE, [bronze_row(len(folder_counts))])
+        now[0] += seconds
+
+    ingest.awaitTermination = ingest_for
+    with mock.patch.object(service, "time", mock.Mock(time=lambda: now[0])):
+        service.serve(warehouse, ingest, compact_every=timedelta(minutes=30))
+    assert max(folder_counts) <= 7
+    assert column(warehouse.read(SILVER), "id") == list(range(1, 12))
+
+
 def test_the_service_fails_when_ingestion_does(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path)
     inbox.deliver([message(0, payload())])
@@ -251,5 +319,10 @@ def test_kafka_records_become_messages_with_utc_times(spark):
         [(b"key", b"value", "ad_events", 7, 2**33, sent.replace(tzinfo=UTC), 0)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
     )
-    assert dict(as_messages(records).dtypes) == AD_EVENTS.columns
-    assert tuples(as_messages(records)) == [(2**33, 7, "ad_events", b"key", b"value", sent, 0)]
+    session, subscription = mock.Mock(), Subscription("one:9092")
+    source = session.readStream.format
+    source.return_value.options.return_value.load.return_value = records
+    messages = subscribe(session, subscription)
+    assert source.mock_calls == mock.call("kafka").options(**subscription.options()).load().call_list()
+    assert dict(messages.dtypes) == AD_EVENTS.columns
+    assert tuples(messages) == [(2**33, 7, "ad_events", b"key", b"value", sent, 0)]

@@ -1,14 +1,14 @@
 import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from adstrata.plans.housekeeping import compact, unused_folders
+from adstrata.plans.housekeeping import compact, compact_by_day, unused_folders
 from adstrata.plans.layers import create_layers
 from adstrata.schemas import BRONZE, LAYERS, SILVER, Table
 from adstrata.session import shared_folder
@@ -16,6 +16,7 @@ from adstrata.sources.snapshot import read_table, working_copy
 from adstrata.sources.warehouse import ConflictError, Warehouse
 from tests.builders import bronze_row, frame, store, write_snapshot
 from tests.comparison import column, tuples
+from tests.faults import stop_at_commit
 
 NOTES = Table("notes", {"key": "string", "value": "int"})
 
@@ -132,6 +133,35 @@ def test_compaction_keeps_the_rows_and_lists_what_it_replaced(warehouse):
     assert unused_folders(warehouse) == sorted(map(warehouse.locate, replaced))
 
 
+def test_compaction_by_day_keeps_every_row_and_leaves_finished_days_alone(warehouse):
+    def append(row_id: int, day: int | None) -> None:
+        store(warehouse, BRONZE, [bronze_row(row_id, ingestion_time=day and datetime(2025, 3, day))])
+
+    for row_id, day in enumerate([1, 2, None, 1, 2, None]):
+        append(row_id, day)
+    rows = tuples(warehouse.read(BRONZE))
+    with stop_at_commit():
+        compact_by_day(warehouse, BRONZE)
+    compact_by_day(warehouse, BRONZE)
+    first_day, *others = warehouse.folders(BRONZE)
+    assert (tuples(warehouse.read(BRONZE)), len(warehouse.read(BRONZE).inputFiles())) == (rows, 3)
+
+    append(6, 2)
+    append(7, None)
+    rivals, size = [8], warehouse.size
+
+    def overtaken_once(folder: str) -> int:
+        if rivals:
+            append(rivals.pop(), 1)
+        return size(folder)
+
+    with mock.patch.object(warehouse, "size", overtaken_once):
+        compact_by_day(warehouse, BRONZE)
+    assert column(warehouse.read(BRONZE), "id") == list(range(9))
+    assert set(warehouse.folders(BRONZE)) & {first_day, *others} == {first_day}
+    assert len(warehouse.folders(BRONZE)) == 4
+
+
 def test_a_folder_counts_as_unused_only_once_no_reader_or_writer_can_need_it(spark, warehouse):
     def let_years_pass() -> None:
         for path in Path(warehouse.root.path.removeprefix("file:")).rglob("*"):
