@@ -16,15 +16,16 @@ from adstrata.sources.snapshot import read_table, read_tables
 
 
 def layer_sizes(bronze: DataFrame, silver: DataFrame, silver_nok: DataFrame) -> DataFrame:
-    """For each of the layers that has rows: how many, how many of them wait, and their ids and times."""
+    """For each layer, also an empty one: its rows, how many of them wait, and their ids and times."""
     waiting_since = F.when(is_pending(), F.col("ingestion_time")).alias("waiting_since")
     rows = stacked(
         bronze.select("id", "ingestion_time", F.lit(BRONZE.name).alias("layer"), "processed", waiting_since),
         both_targets(silver, silver_nok).selectExpr("id", "cleaning_time", "target_table AS layer"),
+        bronze.sparkSession.range(1).select(F.explode(F.lit([table.name for table in EVENT_LAYERS])).alias("layer")),
     )
     stored_at = F.coalesce("ingestion_time", "cleaning_time")
     return rows.groupBy("layer").agg(
-        row_count(),
+        F.count("id").alias("row_count"),
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.min(stored_at).alias("first_stored"),

@@ -1,4 +1,5 @@
 SELECT coalesce(try(decode(msg_key)), hex(msg_key)) AS sender,
+       msg_key IS NOT NULL AND try(decode(msg_key)) IS NULL AS is_hex,
        count(*) AS delivery_count,
        count(*) FILTER (malformed) AS malformed_count,
        count(*) FILTER (NOT fits) AS overlong_count,
@@ -12,4 +13,4 @@ FROM (
                    WHERE msg_partition = sent.msg_partition AND msg_offset = sent.msg_offset) AS malformed
     FROM {{parsed_events}} AS sent
 )
-GROUP BY sender
+GROUP BY msg_key

@@ -36,9 +36,10 @@ def message_faults(deliveries: DataFrame) -> DataFrame:
 def sender_faults(deliveries: DataFrame) -> DataFrame:
     """Per sender: its deliveries, how many of them are malformed, too long or rejected, and when it sent."""
     split = split_fields(deliveries).withColumns({name: raw_field(name) for name in TEXT_FIELDS})
-    sender = F.coalesce(F.try_validate_utf8(F.col("msg_key").cast("string")), F.hex("msg_key"))
+    key = F.col("msg_key").cast("string")
+    is_hex = F.is_valid_utf8(key).eqNullSafe(False)
     malformed, overlong = reduce(or_, _faults().values()).eqNullSafe(True), any_too_long(TEXT_FIELDS)
-    return split.groupBy(sender.alias("sender")).agg(
+    return split.groupBy(F.when(is_hex, F.hex(key)).otherwise(key).alias("sender"), is_hex.alias("is_hex")).agg(
         row_count("delivery_count"),
         F.count_if(malformed).alias("malformed_count"),
         F.count_if(overlong).alias("overlong_count"),
@@ -102,8 +103,8 @@ def topic_delivery_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sender_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which senders the malformed, over-long and rejected messages come from, and which have gone quiet.
 
-    One row per message key, as text or else in hexadecimal. `sound_share` is the share of its deliveries that
-    have none of the three faults.
+    One row per message key, as text or, if `is_hex`, in hexadecimal. `sound_share` is the share of its deliveries
+    that have none of the three faults.
     """
     return sender_faults(read_table(spark, sf_dir, AD_EVENTS))
 

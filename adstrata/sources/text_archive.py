@@ -1,19 +1,40 @@
 """Archived messages: text files with one message per line, in one folder per date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adstrata.session import task_count
 from adstrata.sources.snapshot import file_stream_reader
 
 # Matches a folder named `2025-04-07` as well as one named `date=2025-04-07`.
 _DATED_FOLDER = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def write_archive(messages: DataFrame, path: str) -> None:
+    """Write each payload that can be a line into the folder of its date, so that it reads back byte for byte.
+
+    Payloads that begin with a byte-order mark go to files of their own, which open with a further one.
+    """
+    line, date = F.col("line"), F.col("msg_time").cast("date").alias("date")
+    texts = messages.select(F.col("msg_value").cast("string").alias("line"), date, "msg_offset")
+    lines = texts.where((line != "") & ~line.contains("\n") & ~line.contains("\r"))
+    lines.where(~line.startswith(_BYTE_ORDER_MARK)).select(line, "date").write.partitionBy("date").text(path)
+
+    lane = F.pmod(F.hash("msg_offset"), F.lit(task_count(messages.sparkSession)))
+    marked = lines.where(line.startswith(_BYTE_ORDER_MARK)).withColumn("lane", lane)
+    placed = marked.withColumn("place", F.row_number().over(Window.partitionBy("lane", "date").orderBy(line)))
+    opened = F.concat(F.when(F.col("place") == 1, _BYTE_ORDER_MARK).otherwise(""), line)
+    files = placed.sortWithinPartitions("lane", "date", "place").select(opened, "lane", "date")
+    files.write.option("maxRecordsPerFile", 0).partitionBy("lane", "date").text(f"{path}/marked")
 
 
 def stream_archive(spark: SparkSession, path: str) -> DataFrame:
     """Stream every line under `path` as a message with the columns of `ad_events`.
 
     `msg_time` is the start of the folder's date, and `topic` names the file, so that a quarantined
-    line can be traced. A line's bytes are passed on untouched.
+    line can be traced. A byte-order mark at the very start of a file belongs to the file.
+    All other bytes of a line are passed on untouched.
     """
     lines = file_stream_reader(spark).option("recursiveFileLookup", True).text(path)
     file_path = F.col("_metadata.file_path")

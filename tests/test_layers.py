@@ -2,9 +2,12 @@
 
 import os
 import shutil
+from codecs import BOM_UTF8
 from datetime import datetime
+from itertools import starmap
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,13 +23,16 @@ from adstrata.plans.route import append_routed, route
 from adstrata.schemas import (
     AD_EVENTS,
     BRONZE,
+    BRONZE_ARCHIVE,
     GOLD,
     INGEST_QUARANTINE,
     ROUTING_QUARANTINE,
     SILVER,
     SILVER_NOK,
 )
+from adstrata.session import shared_folder
 from adstrata.sources.snapshot import read_table, stream_table, table_path
+from adstrata.sources.text_archive import write_archive
 from adstrata.sources.warehouse import ConflictError
 from adstrata.sql import statement
 from adstrata.streaming.ingest import ingest_job
@@ -79,6 +85,43 @@ def test_backfill_publishes_nothing_if_an_id_would_repeat(spark, warehouse):
     assert column(warehouse.read(BRONZE), "id") == [1, 2]
 
 
+def test_a_backfill_that_stops_after_its_commit_or_overlaps_an_earlier_one_doubles_nothing(spark, warehouse):
+    deliveries = [message(0, payload()), message(1, payload(region="x" * 300)), message(2, payload())]
+    with stop_at_commit(published=True):
+        backfill(warehouse, frame(spark, AD_EVENTS, deliveries))
+    loaded = warehouse.latest()
+    assert backfill(warehouse, frame(spark, AD_EVENTS, deliveries)).isEmpty()
+    assert warehouse.latest() == loaded
+    backfill(warehouse, frame(spark, AD_EVENTS, [*deliveries, message(3, payload())]))
+    assert column(warehouse.read(BRONZE), "id") == [1, 2, 3]
+    assert column(warehouse.read(INGEST_QUARANTINE), "msg_offset") == [1]
+
+
+def test_history_that_would_double_an_id_is_refused_whole(spark, warehouse, tmp_path):
+    def export(*ids: int | None) -> str:
+        return table_path(write_snapshot(tmp_path / "-".join(map(str, ids)), bronze=list(map(bronze_row, ids))), BRONZE)
+
+    backfill(warehouse, frame(spark, AD_EVENTS, [message(0, payload())]))
+    store(warehouse, BRONZE_ARCHIVE, [bronze_row(9)])
+    accepted = export(2, 3)
+    attach_layer(warehouse, BRONZE, accepted)
+    before = warehouse.latest()
+    refused = {"id 1": [export(1, 4)], "id 3": [export(3)], "id 5": [export(5, 5)], "id 6": [export(6)] * 2}
+    for reason, paths in (refused | {"id 9": [export(9)], "no id": [export(None)]}).items():
+        with pytest.raises(ValueError, match=reason):
+            attach_layer(warehouse, BRONZE, *paths)
+    attach_layer(warehouse, BRONZE, accepted)
+    assert warehouse.latest() == before
+    assert column(route(warehouse), "id") == [1, 2, 3]
+
+
+def test_a_byte_order_mark_in_a_payload_survives_the_archive_wherever_its_line_falls(spark, warehouse, tmp_path):
+    values = [BOM_UTF8 + payload()] * 20 + [BOM_UTF8, payload(user_id=7)]
+    write_archive(frame(spark, AD_EVENTS, list(starmap(message, enumerate(values)))), str(tmp_path / "archive"))
+    load_archive(warehouse, str(tmp_path / "archive"))
+    assert dict(tuples(warehouse.read(BRONZE).groupBy("user_id").count())) == {None: 21, 7: 1}
+
+
 def test_an_archive_is_loaded_once_with_the_dates_of_its_folders(warehouse, tmp_path):
     # Made-up lines, one of them with broken UTF-8.
     files = {
@@ -169,6 +212,15 @@ def test_routing_new_ids_reads_no_history_but_old_ids_are_still_looked_up(wareho
     assert column(route(warehouse), "id") == [7]
 
 
+def test_routing_leaves_no_scratch_behind(spark, warehouse):
+    store(warehouse, SILVER, [silver_row(5)])
+    store(warehouse, BRONZE, [bronze_row(4), bronze_row(5)])
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.glob("adstrata/*"))
+    assert column(route(warehouse), "id") == [4]
+    assert set(scratch.glob("adstrata/*")) == before
+
+
 def test_overlapping_routing_runs_cannot_both_add_a_row(warehouse):
     store(warehouse, BRONZE, [bronze_row(1)])
     with pytest.raises(ConflictError), warehouse.transaction() as slow:

@@ -16,6 +16,10 @@ def test_query_matches_its_sql(spark, folder, name):
     assert_matches_sql(result, statement(name), folder)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "layer_status"])
 def test_empty_tables_give_no_rows(spark, empty_folder, name):
     assert QUERIES[name](spark, empty_folder).collect() == []
+
+
+def test_empty_layers_are_reported_as_empty(spark, empty_folder):
+    assert [row["row_count"] for row in QUERIES["layer_status"](spark, empty_folder).collect()] == [0, 0, 0]
