@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.functions.counters import row_count
-from adstrata.operators.gold import from_stored
+from adstrata.operators.gold import advertiser_totals, from_stored, gold_figures, tally
 from adstrata.plans.layers import create_layers
-from adstrata.plans.refresh import refresh
+from adstrata.plans.refresh import publish_gold, refresh
 from adstrata.plans.route import route
 from adstrata.schemas import AD_EVENTS, EVENT_LAYERS, SILVER
+from adstrata.session import materialize
 from adstrata.sources.snapshot import empty_warehouse, stream_table, working_copy
 from adstrata.sources.warehouse import Warehouse
 from adstrata.streaming.ingest import ingest_job
@@ -20,9 +20,7 @@ def catch_up(warehouse: Warehouse, messages: DataFrame, progress: str | None = N
     Each stage commits on its own and starts from what is stored, so after a stop at any point the
     same call finishes the work.
     """
-    create_layers(warehouse)
-    ingest_job(messages).drain(warehouse, progress)
-    route(warehouse)
+    _fill_silver(warehouse, messages, progress)
     return refresh(warehouse)
 
 
@@ -42,6 +40,14 @@ def resume_stored_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
     the old backlog. A waiting row that a target already holds is flagged but not added again.
     """
     warehouse = working_copy(spark, sf_dir, *EVENT_LAYERS)
-    gold = from_stored(catch_up(warehouse, stream_table(spark, sf_dir, AD_EVENTS)))
-    sizes = warehouse.read(SILVER).groupBy(F.col("advertiser").alias("counted")).agg(row_count("silver_count"))
-    return gold.join(sizes, F.col("advertiser").eqNullSafe(F.col("counted"))).drop("counted")
+    _fill_silver(warehouse, stream_table(spark, sf_dir, AD_EVENTS))
+    with warehouse.transaction() as tx:
+        totals = materialize(advertiser_totals(tally(tx.read(SILVER))))
+        publish_gold(tx, totals)
+    return gold_figures(totals, F.col("row_count").alias("silver_count"))
+
+
+def _fill_silver(warehouse: Warehouse, messages: DataFrame, progress: str | None = None) -> None:
+    create_layers(warehouse)
+    ingest_job(messages).drain(warehouse, progress)
+    route(warehouse)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adstrata.functions.counters import EVENT_COUNTERS, counts, rates, standing
 from adstrata.functions.numbers import ratio
 from adstrata.functions.times import HOUR, next_tick
-from adstrata.operators.gold import TALLY_KEY, counted_once, tally
+from adstrata.operators.gold import TALLY_KEY, tally
 from adstrata.schemas import SILVER
 from adstrata.sources.snapshot import read_table
 
@@ -62,23 +62,25 @@ def gold_by_hour(silver: DataFrame) -> DataFrame:
     """Each advertiser's running rates and leaders, at every hourly refresh that had new rows for it.
 
     Running counts only grow, so the leader at any hour is the best standing reached up to that hour.
-    A location or campaign thus needs a row only in the hours in which it occurs.
+    A location or campaign thus needs a row only in the hours in which it occurs. The windows see these
+    tallies and no events, and share one shuffle.
     """
     dated = silver.dropna(subset=["advertiser", "cleaning_time"])
     tallies = tally(dated.withColumn("refresh_time", next_tick(F.col("cleaning_time"), HOUR)), "refresh_time")
     so_far = F.sum("row_count").over(Window.partitionBy(*TALLY_KEY).orderBy("refresh_time"))
 
-    counters, leaders = ["row_count", *EVENT_COUNTERS], ["location", "campaign"]
-    hours = tallies.withColumn("so_far", so_far).groupBy("advertiser", "refresh_time")
-    hourly = hours.agg(*map(counted_once, counters), *[F.min(standing(name, "so_far")).alias(name) for name in leaders])
     history = Window.partitionBy("advertiser").orderBy("refresh_time")
-    running = hourly.withColumns(
+    passed = history.rowsBetween(Window.unboundedPreceding, 0)
+    counters = {name: F.sum(F.when(F.col("by_campaign"), F.col(name))) for name in ["row_count", *EVENT_COUNTERS]}
+    counted = tallies.repartition("advertiser").withColumn("so_far", so_far)
+    running = counted.withColumns(
         {
-            **{name: F.sum(name).over(history) for name in counters},
-            **{name: F.min(name).over(history)["value"] for name in leaders},
+            **{name: counter.over(passed) for name, counter in counters.items()},
+            **{name: F.min(standing(name, "so_far")).over(passed)["value"] for name in ("location", "campaign")},
+            "ends_hour": ~F.lead("refresh_time").over(history).eqNullSafe(F.col("refresh_time")),
         }
     )
-    return running.select(
+    return running.where("ends_hour").select(
         "advertiser",
         "refresh_time",
         "row_count",
