@@ -1,10 +1,42 @@
 """The named queries. Each takes a session and an input folder, and leaves that folder unchanged."""
 
 from adstrata.audits import content, drift, routing, topic
-from adstrata.models import balancing, demographics, forecast, markov, networks, recommendations, response, segments
+from adstrata.models import (
+    balancing,
+    demographics,
+    forecast,
+    markov,
+    networks,
+    placement,
+    recommendations,
+    response,
+    segments,
+)
 from adstrata.operators import parsing
-from adstrata.plans import bronze_upkeep, corrections, counters, end_to_end, load, profiles, refresh, route, transfer
-from adstrata.reports import attribution, audiences, breakdowns, confidence, estimates, journeys, previews, trends
+from adstrata.plans import (
+    bronze_upkeep,
+    corrections,
+    counters,
+    end_to_end,
+    load,
+    profiles,
+    refresh,
+    repairs,
+    route,
+    transfer,
+)
+from adstrata.reports import (
+    attribution,
+    audiences,
+    breakdowns,
+    confidence,
+    effects,
+    estimates,
+    journeys,
+    previews,
+    privacy,
+    trends,
+)
 from adstrata.streaming import (
     clicks,
     frequency_cap,
@@ -39,6 +71,8 @@ QUERIES = {
         refresh.refresh_gold_incrementally,
         refresh.gold_as_stored,
         refresh.refresh_gold_strict,
+        repairs.repair_silver_from_bronze,
+        repairs.release_quarantine,
         route.route_bronze_to_silver,
         route.bronze_after_routing,
         transfer.publish_gold_to_database,
@@ -84,6 +118,7 @@ QUERIES = {
         breakdowns.page_performance,
         breakdowns.demographic_cube,
         confidence.gold_rate_intervals,
+        effects.ctr_change_drivers,
         estimates.approx_rolling_reach,
         estimates.approx_segment_reach,
         estimates.approx_similar_audiences,
@@ -93,6 +128,7 @@ QUERIES = {
         journeys.approx_conversion_delay,
         previews.gold_by_main_spelling,
         previews.backlog_gold_impact,
+        privacy.private_audience_report,
         trends.daily_rate_trend,
         trends.ctr_anomalies,
         trends.gold_hourly_history,
@@ -102,6 +138,7 @@ QUERIES = {
         markov.markov_attribution,
         networks.click_rings,
         networks.page_importance,
+        placement.page_reach_plan,
         recommendations.advertiser_recommendations,
         response.click_model,
         response.conversion_model,

@@ -13,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.catalog import QUERIES
 from adstrata.models.response import score_since
-from adstrata.plans import bronze_upkeep, corrections, housekeeping, layers, load, transfer
+from adstrata.plans import bronze_upkeep, corrections, housekeeping, layers, load, repairs, transfer
 from adstrata.plans.end_to_end import catch_up
 from adstrata.plans.profiles import merge_profiles
 from adstrata.plans.refresh import refresh, refresh_if_complete, refresh_incrementally
 from adstrata.plans.route import route
 from adstrata.reports.estimates import DAILY_REACH, rolling_reach, update_daily_sketches
-from adstrata.schemas import AD_EVENTS, BRONZE, EVENT_LAYERS, INGEST_QUARANTINE, ROUTING_QUARANTINE, SILVER, Table
+from adstrata.reports.privacy import publish_audience_report
+from adstrata.schemas import AD_EVENTS, BRONZE, EVENT_LAYERS, SILVER, Table
 from adstrata.session import build_session
 from adstrata.sources.database import Database, database_transaction
 from adstrata.sources.kafka import Subscription, subscribe
@@ -60,14 +61,7 @@ VIEWS = {
     "heavy_pages": heavy_pages.heavy_pages,
     "rolling_reach": lambda warehouse: rolling_reach(warehouse.read(DAILY_REACH)),
 }
-GROWING_TABLES = (
-    AD_EVENTS,
-    *EVENT_LAYERS,
-    INGEST_QUARANTINE,
-    ROUTING_QUARANTINE,
-    repeats.UNIQUE_EVENTS,
-    clicks.SEEN_IMPRESSIONS,
-)
+STREAM_TABLES = (AD_EVENTS, repeats.UNIQUE_EVENTS, clicks.SEEN_IMPRESSIONS)
 MAINTENANCE = {
     "repair-flags": bronze_upkeep.repair_flags,
     "remove-replays": bronze_upkeep.remove_replays,
@@ -75,7 +69,10 @@ MAINTENANCE = {
     "recover-rejected": corrections.recover,
     "reroute-strictly": corrections.reroute,
     "purge-spammers": corrections.purge_spammers,
-    "merge-profiles": lambda warehouse: merge_profiles(warehouse, warehouse.read(SILVER)),
+    "repair-silver": repairs.repair_silver,
+    "release-quarantine": repairs.release,
+    "audience-report": publish_audience_report,
+    "merge-profiles": merge_profiles,
     "sketch-reach": update_daily_sketches,
 }
 
@@ -101,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("init", run_init, _warehouse_option)
     attach = command("attach", run_attach, _warehouse_option)
     attach.add_argument("layer", choices=[table.name for table in EVENT_LAYERS])
-    attach.add_argument("path", help="a Parquet file or folder with the layer's columns")
+    attach.add_argument("paths", nargs="+", help="Parquet files or folders with the layer's columns")
     command("ingest", run_ingest, _warehouse_option, _source_options, _pace_options)
     command("ingest-to-database", run_database_ingest, _warehouse_option, _source_options, _pace_options, _jdbc_options)
     command("load-archive", run_load_archive, _warehouse_option).add_argument("path", help="dated folders of text")
@@ -121,6 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("maintain", run_maintain, _warehouse_option).add_argument("job", choices=MAINTENANCE)
     compact = command("compact", run_compact, _warehouse_option)
     compact.add_argument("--idle-hours", type=float, default=24, help="list only folders unused for this long")
+    compact.add_argument("--file-bytes", type=int, default=housekeeping.FILE_BYTES, help="size of the layers' files")
+    command("route-database", run_database_route, _warehouse_option, _jdbc_options)
     command("import-database", run_import, _warehouse_option, _jdbc_options)
     command("export-gold", run_export, _warehouse_option, _jdbc_options)
     command("show", run_show, _warehouse_option, _output_option).add_argument("table")
@@ -142,9 +141,9 @@ def run_init(arguments: Arguments) -> None:
 
 
 def run_attach(arguments: Arguments) -> None:
-    """Take over Parquet data as part of a layer, without copying it. It may not change afterwards."""
+    """Take over Parquet data as part of a layer, unless an id would repeat. It may not change afterwards."""
     table = next(table for table in EVENT_LAYERS if table.name == arguments.layer)
-    layers.attach_layer(_warehouse(arguments), table, arguments.path)
+    layers.attach_layer(_warehouse(arguments), table, *arguments.paths)
 
 
 def run_ingest(arguments: Arguments) -> None:
@@ -224,12 +223,18 @@ def run_maintain(arguments: Arguments) -> None:
 def run_compact(arguments: Arguments) -> None:
     """Merge small folders, then list the folders that no table uses any more."""
     warehouse = _warehouse(arguments)
-    for table in GROWING_TABLES:
+    housekeeping.compact_main_tables(warehouse, arguments.file_bytes)
+    for table in STREAM_TABLES:
         housekeeping.compact(warehouse, table)
     for folder in housekeeping.unused_folders(warehouse, timedelta(hours=arguments.idle_hours)):
         print(folder)
 
 
+def run_database_route(arguments: Arguments) -> None:
+    """Route the waiting rows of a database's bronze table into the warehouse, and flag them in the database."""
+    transfer.route_from_database(_warehouse(arguments), _database(arguments))
+
+
 def run_import(arguments: Arguments) -> None:
     """Copy bronze, silver and silver_nok from a database into an empty warehouse."""
     transfer.import_layers(_warehouse(arguments), _database(arguments))

@@ -1,21 +1,34 @@
 """What the maintenance jobs leave in the tables. What they return is checked against SQL elsewhere."""
 
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from adstrata.audits.routing import routing_findings
 from adstrata.functions.times import moment
 from adstrata.plans.bronze_upkeep import archive, remove_replays, repair_flags
 from adstrata.plans.corrections import purge_spammers, recover, reroute
 from adstrata.plans.counters import merge_counters
+from adstrata.plans.layers import attach_layer
 from adstrata.plans.profiles import USER_PROFILES, merge_profiles
+from adstrata.plans.repairs import release, repair_silver
 from adstrata.plans.route import route
-from adstrata.schemas import BRONZE, BRONZE_ARCHIVE, EVENT_LAYERS, ROUTING_QUARANTINE, SILVER
-from adstrata.sources.snapshot import read_table, working_copy
+from adstrata.reports.estimates import rolling_reach, update_daily_sketches
+from adstrata.schemas import (
+    BRONZE,
+    BRONZE_ARCHIVE,
+    EVENT_LAYERS,
+    INGEST_QUARANTINE,
+    ROUTING_QUARANTINE,
+    SILVER,
+    SILVER_NOK,
+)
+from adstrata.sources.snapshot import read_table, table_path, working_copy
 from adstrata.sql import statement
-from tests.builders import bronze_row, frame, silver_row, store
-from tests.comparison import assert_matches_sql, tuples
+from tests.builders import bronze_row, frame, message, payload, silver_row, store, write_snapshot
+from tests.comparison import assert_matches_sql, column, tuples
 from tests.faults import stop_at_commit
 
 
@@ -112,22 +125,87 @@ def test_an_increment_of_counters_is_applied_once(spark, warehouse):
         assert rows == [("Acme", 1, 0, "kept"), ("Bolt", 1, 0, "inserted"), (None, 2, 0, "updated")]
 
 
-def test_profile_history_is_the_same_for_any_splits(spark, warehouse, awkward_folder):
-    silver = read_table(spark, awkward_folder, SILVER)
-    for split in (datetime(2025, 3, 9, 3), datetime(2025, 3, 17), datetime(2025, 3, 17), datetime(2026, 1, 1)):
-        history = merge_profiles(warehouse, silver.where(F.col("cleaning_time") < moment(split)))
+def test_profile_history_is_the_same_for_any_splits(spark, warehouse, awkward_folder, small_slices):
+    silver, time = read_table(spark, awkward_folder, SILVER), F.col("cleaning_time")
+    splits = [datetime.min, datetime(2025, 3, 9, 3), datetime(2025, 3, 17), datetime(2025, 3, 17), datetime.max]
+    for start, end in pairwise(splits):
+        with warehouse.transaction() as tx:
+            tx.append(SILVER, silver.where((time >= moment(start)) & (time < moment(end))))
+        history = merge_profiles(warehouse)
     assert_matches_sql(history, statement("user_profile_history"), awkward_folder)
 
 
-def test_a_merge_of_profiles_leaves_closed_versions_where_they_are(spark, warehouse):
-    def seen(day: int) -> dict:
-        return silver_row(day, location=f"Place {day}", cleaning_time=datetime(2025, 3, day))
+def test_a_merge_of_profiles_leaves_closed_versions_where_they_are_unless_a_row_falls_among_them(warehouse):
+    def merge(*places: tuple[int, str]) -> list[str]:
+        store(warehouse, SILVER, [silver_row(n, location=at, cleaning_time=datetime(2025, 3, n)) for n, at in places])
+        return [row["location"] for row in merge_profiles(warehouse).orderBy("version_number").collect()]
 
-    merge_profiles(warehouse, frame(spark, SILVER, [seen(1), seen(2)]))
+    merge((1, "a"), (2, "b"))
     closed, current = warehouse.folders(USER_PROFILES)
-    assert merge_profiles(warehouse, frame(spark, SILVER, [seen(3)])).count() == 3
+    assert merge((3, "c"), (9, "c")) == ["a", "b", "c"]
     assert closed in warehouse.folders(USER_PROFILES)
     assert current not in warehouse.folders(USER_PROFILES)
+    assert merge((5, "d")) == ["a", "b", "c", "d", "c"]
+
+
+def test_profiles_and_sketches_equal_a_rebuild_after_every_kind_of_change(spark, warehouse, tmp_path):
+    def on(day: int, row_id: int, **columns) -> dict:
+        return silver_row(row_id, cleaning_time=datetime(2025, 3, day), **columns)
+
+    def derived(tables) -> list:
+        return [tuples(merge_profiles(tables)), tuples(rolling_reach(update_daily_sketches(tables)))]
+
+    older = table_path(write_snapshot(tmp_path, silver=[on(1, -1, location="Before")]), SILVER)
+    spam = [on(4, 900, user_id=7), on(4, 901), *(on(4, 902 + n, user_id=7, event_name="Click") for n in range(5))]
+    store(warehouse, SILVER, [on(2 + n % 9, n, user_id=100 + n % 300) for n in range(600)] + [on(2, 800), on(9, 801)])
+    store(warehouse, SILVER_NOK, [on(5, 802, gender="unknown", location="Elsewhere-XB", advertiser="Bolt")])
+    changes = [
+        lambda: store(warehouse, SILVER, spam),
+        lambda: recover(warehouse),
+        lambda: purge_spammers(warehouse),
+        lambda: attach_layer(warehouse, SILVER, older),
+        lambda: store(warehouse, SILVER, [silver_row(990, location="Future", cleaning_time=datetime(2099, 1, 1))]),
+        lambda: store(warehouse, SILVER, [on(20, 991, location="Later"), on(20, 992, user_id=100, location="Moved")]),
+    ]
+    earlier = [None, None]
+    for change in changes:
+        change()
+        rebuilt = working_copy(spark, warehouse.root.path, SILVER)
+        kept, fresh = derived(warehouse), derived(rebuilt)
+        assert kept == fresh
+        assert kept[0] != earlier[0] and kept[1] != earlier[1]
+        earlier = kept
+
+
+def test_a_stopped_repair_of_silver_is_completed_and_then_finds_nothing(stored):
+    before = layers(stored)
+    with stop_at_commit():
+        repair_silver(stored)
+    assert layers(stored) == before
+    repairs = tuples(repair_silver(stored).select("target_table", "id", "repair_action"))
+    assert {action for *_, action in repairs} == {"inserted", "updated", "deleted"}
+    for table, old, new in zip(EVENT_LAYERS, before, layers(stored), strict=True):
+        actions = {row_id: action for name, row_id, action in repairs if name == table.name}
+        assert without(new, actions) == without(old, actions)
+        assert all(new[n]["cleaning_time"] == old[n]["cleaning_time"] for n in actions if actions[n] == "updated")
+    findings = routing_findings(*map(stored.read, EVENT_LAYERS))
+    assert by_id(findings).keys() <= by_id(stored.read(ROUTING_QUARANTINE)).keys()
+    repaired = stored.latest()
+    assert repair_silver(stored).isEmpty()
+    assert stored.latest() == repaired
+
+
+def test_released_messages_move_to_bronze_once_and_the_others_stay(warehouse):
+    urls = ["/a?" + "q" * 300, "/a?" + "q" * 300, "/b" * 200 + "#f"]
+    store(warehouse, BRONZE, [bronze_row(5, page_url="/old")])
+    store(warehouse, INGEST_QUARANTINE, [message(n // 2, payload(page_url=url)) for n, url in enumerate(urls)])
+    with stop_at_commit():
+        release(warehouse)
+    assert column(release(warehouse), "released") == [False, True, True]
+    assert column(release(warehouse), "released") == [False]
+    waiting = warehouse.read(BRONZE).where("NOT processed")
+    assert tuples(waiting.select("id", "page_url")) == [(5, "/old"), (6, "/a"), (7, "/a")]
+    assert column(warehouse.read(INGEST_QUARANTINE), "msg_value") == [payload(page_url=urls[2])]
 
 
 def test_a_row_that_a_repair_offers_again_is_quarantined_once(warehouse):
