@@ -77,7 +77,7 @@ class LogBilinear:
         by_position[:] = seen.T @ by_predicted
         _add_rows(by_output, targets, missed * predicted)
         _add_rows(by_output, noise, fooled.transpose(0, 2, 1) @ grouped)
-        np.add.at(by_bias, np.append(targets, noise), np.append(missed, fooled.sum(axis=1)))
+        _add_rows(by_bias, np.append(targets, noise), np.append(missed, fooled.sum(axis=1)))
         return slope
 
     def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
@@ -108,6 +108,6 @@ class LogBilinear:
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add to rows that may repeat. `np.add.at` is many times faster on a flat array than on a matrix."""
+    """Add to rows that may repeat. `np.add.at` would be many times slower on arrays that came through pickle."""
     cells = np.arange(matrix.size).reshape(matrix.shape).take(rows, axis=0)
-    np.add.at(matrix.reshape(-1), cells.reshape(-1), values.reshape(-1))
+    matrix += np.bincount(cells.ravel(), values.ravel(), matrix.size).reshape(matrix.shape)
