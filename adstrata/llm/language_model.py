@@ -151,7 +151,7 @@ class _Scorer:
     smoothed_total: float
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
             tokens = tokenize(chunk["text"])
             symbols = self.symbols.of_tokens(tokens.distinct)
             places = pc.index_in(tokens.distinct, self.carried["token"])

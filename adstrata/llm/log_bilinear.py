@@ -15,7 +15,8 @@ NOISE_SAMPLES = 16
 LEARNING_RATE = 0.2
 # Examples that share their noise samples, which turns scoring the noise into a matrix product.
 _SHARING = 64
-_SCORED_AT_ONCE = 512
+_SCORED_AT_ONCE = 4_096
+_ROWS_IN_CACHE = 64
 
 
 @dataclass(frozen=True)
@@ -84,21 +85,19 @@ class LogBilinear:
         """The natural log of the probability of each symbol but the paddings, normalised over all symbols."""
         inputs, positions, outputs, biases = self._parameters(self.state[0])
         weights = np.vstack([outputs.T, biases + np.log(self.shares)], dtype=np.float32)
-        predicted, ones = np.ones((_SCORED_AT_ONCE, len(weights)), np.float32), np.ones(len(biases), np.float32)
+        predicted = np.ones((_SCORED_AT_ONCE, len(weights)), np.float32)
         places = np.flatnonzero(stream != self.padding)
-        logs = np.empty(len(places))
+        logs, by_symbol = np.empty(len(places)), weights.T.copy()
         for start in range(0, len(places), _SCORED_AT_ONCE):
             some = places[start : start + _SCORED_AT_ONCE]
-            seen = inputs.take(self._contexts(stream, some), axis=0).reshape(len(some), -1)
-            predicted[: len(some), :-1] = seen @ positions
-            scores = predicted[: len(some)] @ weights
-            # Training keeps the scores near log-probabilities, so clipping only guards against overflow.
-            chosen = np.clip(scores, -80, 80, out=scores)[np.arange(len(some)), stream[some]]
-            logs[start : start + len(some)] = chosen - np.log(np.exp(scores, out=scores) @ ones)
+            predicted = predicted[: len(some)]
+            predicted[:, :-1] = inputs.take(self._contexts(stream, some), axis=0).reshape(len(some), -1) @ positions
+            chosen = np.einsum("ij,ij->i", predicted, by_symbol.take(stream[some], axis=0))
+            logs[start : start + len(some)] = chosen - _log_totals(predicted, weights)
         return logs
 
     def _contexts(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return stream[places[:, None] + np.arange(-self.context, 0)]
+        return stream.take(np.arange(-self.context, 0)[:, None] + places).T
 
     def _parameters(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of the input vectors, the stacked matrices of the positions, the output vectors and the biases."""
@@ -107,6 +106,24 @@ class LogBilinear:
         return [*(matrix.reshape(-1, self.dimensions) for matrix in matrices), biases]
 
 
+def _log_totals(predicted: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row, the log of the sum of exp(score) over all symbols."""
+    totals, ones = np.empty(len(predicted), np.float32), np.ones(weights.shape[1], np.float32)
+    scores = np.empty((_ROWS_IN_CACHE, len(ones)), np.float32)
+    # Powers of 2 take half the time of those of e.
+    in_bits = np.ascontiguousarray(weights / np.log(2), np.float32)
+    with np.errstate(all="ignore"):
+        for start in range(0, len(predicted), _ROWS_IN_CACHE):
+            rows = predicted[start : start + _ROWS_IN_CACHE]
+            block = np.matmul(rows, in_bits, out=scores[: len(rows)])
+            totals[start : start + len(rows)] = np.exp2(block, out=block) @ ones
+        logs = np.log(totals)
+    # Training keeps the totals near 1, so the slower way that cannot overflow is seldom needed.
+    if (extreme := ~(np.abs(logs) < 60)).any():
+        logs[extreme] = np.logaddexp.reduce(predicted[extreme] @ weights, axis=1)
+    return logs
+
+
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add to rows that may repeat. `np.add.at` would be many times slower on arrays that came through pickle."""
     cells = np.arange(matrix.size).reshape(matrix.shape).take(rows, axis=0)
