@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adstrata.llm.batches import ranges, text_chunks
+from adstrata.llm.batches import CHUNK_BYTES, ranges, text_chunks
 from adstrata.llm.packing_plan import Pattern, plan_sequences
 from adstrata.llm.tables import DOCUMENTS, whole_text
 from adstrata.llm.tokens import Encoder, Vocabulary
@@ -59,7 +59,7 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, 4 * CHUNK_BYTES):
             encoder = encoder or Encoder(vocabulary)
             ids, offsets = encoder.documents(chunk["text"])
             sizes = np.diff(offsets)

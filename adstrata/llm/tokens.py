@@ -1,6 +1,7 @@
 """Turning texts into token ids with a public tokenizer of the `tokenizers` library."""
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -9,12 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from adstrata.llm.batches import from_lists, spans_within
+from adstrata.llm.batches import from_lists, spans_within, to_lists
 from adstrata.llm.words import Words
 
 _REMEMBERED_BYTES = 2**26
 # The library keeps some hundred bytes per token while it works.
 _ENCODED_BYTES_AT_ONCE = 2**16
+_WORDS_PER_TEXT = 512
+_MARK = "`"
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -44,6 +47,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -59,12 +63,24 @@ class Encoder:
         new = places < 0
         places[new] = len(self._words) + np.arange(new.sum())
         new_words = words.distinct.filter(new)
-        word_ids = pa.concat_arrays([self._word_ids, self._encode(new_words)])
+        word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(new_words)])
         if self._words.nbytes + word_ids.nbytes < _REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         ids, word_offsets = from_lists(word_ids.take(places[words.codes]))
         return ids, word_offsets[words.offsets]
 
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Encode many words as one text, each followed by a mark whose id shows where it ends."""
+        for start in range(0, len(words), _WORDS_PER_TEXT):
+            some = words[start : start + _WORDS_PER_TEXT]
+            ids, _ = from_lists(self._encode(pa.array([f" {_MARK} ".join([*some.to_pylist(), ""])])))
+            marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+            if len(marks) == len(some):
+                yield to_lists(np.delete(ids, marks), np.append(0, marks - np.arange(len(some))))
+            else:
+                # One of the words holds the mark itself.
+                yield self._encode(some)
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _ID_LISTS)]
         for span in spans_within(pc.binary_length(texts).to_numpy(), _ENCODED_BYTES_AT_ONCE):
