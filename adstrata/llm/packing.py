@@ -43,7 +43,7 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW_TOKENS) -
     # The number of slots is bounded by the window, whatever the number of pieces.
     slots = F.broadcast(docs.sparkSession.createDataFrame(_slots(plan_sequences(histogram))))
     return (
-        _ranked_by_length(pieces)
+        _ranked_by_length(pieces, histogram)
         .join(slots, "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
@@ -101,12 +101,15 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_checksums(pack(read_table(spark, sf_dir, DOCUMENTS), word_vocabulary())).drop("ids")
 
 
-def _ranked_by_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. Each length is spread over lanes, since one may hold most pieces."""
-    lanes = _LANES_PER_TASK * task_count(pieces.sparkSession)
-    spread = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(lanes)))
+def _ranked_by_length(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Number the pieces of each length from 0. A common length is spread over lanes, and each is numbered alone."""
+    shares = histogram / max(histogram.sum(), 1)
+    lanes = np.maximum(np.ceil(shares * _LANES_PER_TASK * task_count(pieces.sparkSession)), 1).astype(int)
+    lane_count = F.from_json(F.lit(str(lanes.tolist())), "array<int>")[F.col("length").cast("int")]
+    spread = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), lane_count))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lane_starts = spread.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
+    # One row per lane: at most one for each length and a few for each task.
+    lane_starts = F.broadcast(spread.groupBy("length", "lane").count().select("length", "lane", before.alias("before")))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "start"))
     numbered = spread.withColumn("in_lane", in_lane).join(lane_starts, ["length", "lane"])
     return numbered.withColumn("rank", F.col("before") + F.col("in_lane") - 1)
