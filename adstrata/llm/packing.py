@@ -36,7 +36,7 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW_TOKENS) -
     Every row is packed, also a repeated one or one without an id. Other columns are ignored, and an empty table
     gives no rows.
     """
-    pieces = materialize(cut_documents(docs, vocabulary, window))
+    pieces = materialize(cut_documents(docs, vocabulary, window), compression="zstd")
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
