@@ -4,16 +4,19 @@ Each stage takes the session, the documents that the one before kept, and the fo
 last return rows with the columns they were given, extra ones included. No rows in give no rows out.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.llm.jaccard import JaccardJoin
 from adstrata.llm.lines import remove_repeated_lines
 from adstrata.llm.mixing import language_mixture
-from adstrata.llm.packing import pack, with_checksums, word_vocabulary
+from adstrata.llm.packing import assemble_sequences, pack, with_checksums, word_vocabulary
 from adstrata.llm.tables import DOCUMENTS, LABELS
 from adstrata.llm.toxicity import fit_on_training_fold
-from adstrata.session import materialize
+from adstrata.session import build_session, materialize
 from adstrata.sources.snapshot import read_table
 
 
@@ -73,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    assemble_sequences(run(build_session("corpus pipeline"), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
