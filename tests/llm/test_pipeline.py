@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adstrata.llm.mixing import LANGUAGE_WEIGHTS
+from adstrata.llm.packing import assemble_sequences
 from adstrata.llm.tables import DOCUMENTS, LABELS
 from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table, table_path
@@ -80,10 +81,12 @@ def test_the_languages_end_at_their_weights(results):
     assert {name: count / counts.total() for name, count in counts.items()} == pytest.approx(LANGUAGE_WEIGHTS, abs=0.04)
 
 
-def test_a_run_packs_exactly_what_the_stages_keep(spark, tables, results):
-    pieces = corpus_pipeline.run(spark, tables).collect()
-    assert sorted(pieces) == sorted(results["packing"].collect())
-    assert {piece["doc_id"] for piece in pieces} == set(by_id(results["mixing"]))
+def test_the_command_packs_exactly_what_the_stages_keep(spark, tables, results, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    corpus_pipeline.main([tables, str(tmp_path / "sequences")])
+    written = spark.read.parquet(str(tmp_path / "sequences"))
+    assert sorted(written.collect()) == sorted(assemble_sequences(results["packing"]).collect())
+    assert by_id(results["packing"]).keys() == by_id(results["mixing"]).keys()
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
