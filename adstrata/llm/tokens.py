@@ -1,7 +1,7 @@
 """Turning texts into token ids with a public tokenizer of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,20 +13,22 @@ from tokenizers import Tokenizer
 from adstrata.llm.batches import from_lists, spans_within, to_lists
 from adstrata.llm.words import Words
 
-_REMEMBERED_BYTES = 2**26
+_REMEMBERED_BYTES = 2**25
 # The library keeps some hundred bytes per token while it works.
 _ENCODED_BYTES_AT_ONCE = 2**16
-_WORDS_PER_TEXT = 512
-_MARK = "`"
+_STEMS_PER_TEXT = 256
 _ID_LISTS = pa.list_(pa.uint32())
+# Latin letters, which no normalization changes, and at most one punctuation mark.
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON `definition`, which travels with the job, and the id that ends a document.
 
-    `by_word` promises that the tokenizer drops white space and looks at one word at a time. Each task then
-    encodes a word only once, which gives the same ids in about a third of the time.
+    `by_word` promises a BPE with word ends that lower-cases, drops white space and parts letters from punctuation.
+    Each task then encodes a word only once, which gives the same ids in about a quarter of the time.
     """
 
     definition: str
@@ -47,8 +49,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._word_ends = [number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
+        self._stems, self._rests = _Memory(), _Memory()
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -58,28 +61,25 @@ class Encoder:
         return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A plain word is a stem in lower case and a rest. Any other word is all rest."""
         words = Words.of(texts.cast(pa.string()))
-        places = pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = places < 0
-        places[new] = len(self._words) + np.arange(new.sum())
-        new_words = words.distinct.filter(new)
-        word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(new_words)])
-        if self._words.nbytes + word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
-        ids, word_offsets = from_lists(word_ids.take(places[words.codes]))
+        plain, letters = pc.match_substring_regex(words.distinct, _PLAIN_WORD), pc.ascii_rtrim(words.distinct, _MARKS)
+        marks = pc.if_else(pc.equal(letters, words.distinct), "", pc.utf8_slice_codeunits(words.distinct, -1))
+        stems = self._stems.ids_of(pc.if_else(plain, pc.ascii_lower(letters), ""), self._encode_stems)
+        rests = self._rests.ids_of(pc.if_else(plain, marks, words.distinct), self._encode)
+        in_turn = np.arange(2 * len(stems)).reshape(2, -1).T.ravel()
+        joined, bounds = from_lists(pa.concat_arrays([stems, rests]).take(in_turn))
+        ids, word_offsets = from_lists(to_lists(joined, bounds[::2]).take(words.codes))
         return ids, word_offsets[words.offsets]
 
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
-        """Encode many words as one text, each followed by a mark whose id shows where it ends."""
-        for start in range(0, len(words), _WORDS_PER_TEXT):
-            some = words[start : start + _WORDS_PER_TEXT]
-            ids, _ = from_lists(self._encode(pa.array([f" {_MARK} ".join([*some.to_pylist(), ""])])))
-            marks = np.flatnonzero(np.isin(ids, self._mark_ids))
-            if len(marks) == len(some):
-                yield to_lists(np.delete(ids, marks), np.append(0, marks - np.arange(len(some))))
-            else:
-                # One of the words holds the mark itself.
-                yield self._encode(some)
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        """Encode many stems as one text, and cut its ids at the word ends."""
+        groups = np.append(np.arange(0, len(stems), _STEMS_PER_TEXT), len(stems))
+        ids, _ = from_lists(self._encode(pc.binary_join(to_lists(stems, groups), " ")))
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        if len(ends) != len(stems):
+            raise ValueError("this tokenizer does not work word by word")
+        return to_lists(ids, np.append(0, ends))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _ID_LISTS)]
@@ -87,3 +87,19 @@ class Encoder:
             encodings = self._tokenizer.encode_batch_fast(texts[span].to_pylist(), add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(parts)
+
+
+class _Memory:
+    """The ids of the texts that were seen first, up to `_REMEMBERED_BYTES`."""
+
+    def __init__(self):
+        self._texts, self._ids = pa.array([""]), pa.array([[]], _ID_LISTS)
+
+    def ids_of(self, texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Each text's ids. `encode` is given the distinct texts that are not remembered."""
+        known = len(self._texts)
+        numbered = pa.concat_arrays([self._texts, texts]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, encode(numbered.dictionary[known:])])
+        if numbered.dictionary.nbytes + ids.nbytes < _REMEMBERED_BYTES:
+            self._texts, self._ids = numbered.dictionary, ids
+        return ids.take(numbered.indices[known:])

@@ -76,13 +76,17 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch):
     chance, vocabulary = random.Random(3), word_vocabulary()
     bits = [*" \t\n\x0b\x1c\x85  ́\0.'!1Σİß😀中", "'s", "'LL", "word", "e", "<|endoftext|>"]
     encoder = Encoder(vocabulary)
-    # The backtick is what the encoder puts between words.
-    for more in [[], ["`"]] * 4:
+    for more in [[], [*"JÉÿ×,?", " ", " ", " "]] * 4:
         texts = ["".join(chance.choices(bits + more, k=chance.randrange(25))) for _ in range(40)]
         ids, offsets = encoder.documents(pa.array(texts))
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(vocabulary, texts)
 
 
+def test_a_tokenizer_that_does_not_work_word_by_word_is_not_used_so():
+    with pytest.raises(ValueError, match="word by word"):
+        Encoder(Vocabulary.load("byte_bpe_50k.json", end_id=1, by_word=True)).documents(pa.array(["two words"]))
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_documents_come_back_from_the_assembled_sequences(spark, name):
     chance, vocabulary = random.Random(4), Vocabulary.load(name, end_id=1, by_word=name.startswith("word"))
