@@ -72,7 +72,9 @@ class Folder:
         self._files.delete(self._root, True)
 
     def remove_at_exit(self) -> None:
-        """Like `remove`, when this process ends."""
+        """Like `remove`, when this process ends. Hadoop takes note only of a folder that is there."""
+        if not self.exists():
+            self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
     def _child(self, name: str):

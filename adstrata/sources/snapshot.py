@@ -75,4 +75,7 @@ def working_copy(spark: SparkSession, sf_dir: str, *tables: Table) -> Warehouse:
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    """A new warehouse in the shared folder, which is removed when this process ends."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.root.remove_at_exit()
+    return warehouse
