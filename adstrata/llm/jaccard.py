@@ -1,39 +1,35 @@
 """Joining a corpus to itself by the Jaccard similarity of word shingles.
 
 1. Documents with the same shingles are reduced to one representative.
-2. Representatives that agree in a band of their MinHash signatures share a bucket. A large bucket is cut into
-   parts, and each pair of parts is a tile, so no task holds more than two parts.
-3. A pair is judged in the first band that it shares. Its signatures are compared in steps, and it is dropped
-   once it has next to no chance of reaching the threshold.
-4. Texts are fetched only for the members of pairs that survive, and these pairs are verified exactly.
-
-Candidate pairs never leave their task. A tile reports one row per document: its links and the smallest id it
-is connected to.
+2. Representatives that agree in a band of their MinHash signatures share a bucket.
+3. Those in crowded buckets are compared with one central text. Jaccard distance is a metric, so all within half
+   the allowed distance of it are linked to each other. They form a clique, whose pairs are only counted.
+4. All other pairs of a bucket are candidates, in tiles of bounded size. Their signatures are compared in steps,
+   and a pair is dropped once it has next to no chance of reaching the threshold.
+5. Texts are fetched only for the members of pairs that survive, and these pairs are verified exactly.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.llm import minhash
-from adstrata.llm.batches import CHUNK_BYTES, from_matrix, ranges, spans_within, text_chunks, to_matrix, whole_groups
+from adstrata.llm.jaccard_tiles import SIGNED, TILE, Comparison
+from adstrata.llm.minhash import VALUES_PER_BAND, matches_needed
 from adstrata.llm.tables import DOCUMENTS, whole_text
-from adstrata.llm.words import scramble
 from adstrata.operators.graphs import connected_components
 from adstrata.operators.joins import join_summary
+from adstrata.schemas import Table
 from adstrata.session import materialize, task_count
 from adstrata.sources.snapshot import read_table
 
+# Up to this many ids are broadcast, to pick their texts before the shuffle. Beyond it, all texts are shuffled.
+BROADCAST_IDS = 2_000_000
+
 _DOCUMENT = ["doc_id", "version"]
 _FINGERPRINT = ["digest", "check"]
-_TILE = ["band", "bucket", "low_part", "high_part"]
-_PAIRS_AT_ONCE = 2**16
+_BUCKET = ["band", "bucket"]
+_CLIQUES = Table("cliques", {"doc_id": "bigint", "clique": "bigint"})
 
 
 @dataclass(frozen=True)
@@ -42,7 +38,8 @@ class JaccardJoin:
 
     No link is false. One exactly at the threshold is missed by the bands with probability
     (1 - threshold^4)^bands and pruned with a few times `tolerance`; by default that is about 1e-7 in all.
-    A part of a bucket holds about `part_docs` documents or `part_shingles` shingles. Neither changes the result.
+    A bucket is cut into parts of about `part_docs` documents or `part_shingles` shingles, and is crowded if it has
+    more than `part_docs`. Neither changes the result.
 
     Texts are read whole. One with fewer words than a shingle is linked only to those with the same words, and
     a null or blank one to nothing. Rows with one `doc_id` are one document, and of their texts the one with the
@@ -67,19 +64,29 @@ class JaccardJoin:
         return keyed.join(staying, _DOCUMENT, "left_semi").dropDuplicates(_DOCUMENT).select("row.*")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The links between representatives as `doc_id`, `other_id` and `similarity`, the smaller id first,
-        and each `doc_id` with its `representative`. A group of n different near copies has n(n-1)/2 links."""
+        """The links between representatives, and each `doc_id` with its `representative`.
+
+        A link is `doc_id`, the larger `other_id` and their `similarity`. Among n different near copies there are
+        n(n-1)/2, so prefer `classes` where such groups can be large.
+        """
         membership, representatives = self._collapse_copies(docs)
-        links = self._tiles_with_texts(representatives, docs)
-        return (
-            links.mapInArrow(self._list_links, "doc_id long, other_id long, similarity double"),
-            membership.select("doc_id", "representative"),
-        )
+        tiles = self._tiles(_bucket_members(representatives), representatives, _CLIQUES.empty(docs.sparkSession))
+        schema = "doc_id long, other_id long, similarity double"
+        links = self._hopeful_with_texts(tiles, docs).mapInArrow(self._comparison.list_links, schema)
+        return links, membership.select("doc_id", "representative")
+
+    @property
+    def _comparison(self) -> Comparison:
+        needed = matches_needed(self.threshold, self.tolerance, self.bands * VALUES_PER_BAND)
+        return Comparison(self.threshold, self.shingle_words, self.bands, needed)
 
     def _classes(self, docs: DataFrame) -> DataFrame:
         membership, representatives = self._collapse_copies(docs)
-        tiles = self._tiles_with_texts(representatives, docs)
-        reports = materialize(tiles.mapInArrow(self._report_links, "node long, other long, links long"))
+        members = _bucket_members(representatives)
+        cliques = self._cliques(members, representatives, docs)
+        tiles = self._hopeful_with_texts(self._tiles(members, representatives, cliques), docs)
+        verified = tiles.mapInArrow(self._comparison.report_links, "node long, other long, links long")
+        reports = materialize(verified.union(_links_within(cliques, representatives)))
         links = reports.groupBy("node").agg(F.sum("links").alias("links"))
         linked = connected_components(reports).join(links, "node").withColumnRenamed("node", "representative")
         return join_summary(membership, linked, ["representative"], "left").select(
@@ -90,8 +97,7 @@ class JaccardJoin:
 
     def _collapse_copies(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each document with its `representative` and their number of `copies`, and the signed representatives."""
-        schema = "doc_id long, version long, shingles long, digest long, check long, signature array<long>"
-        rows = docs.dropna(subset="doc_id").select(*_identity(), whole_text()).mapInArrow(self._sign, schema)
+        rows = docs.dropna(subset="doc_id").select(*_identity(), whole_text()).mapInArrow(self._comparison.sign, SIGNED)
         signed = materialize(rows.groupBy("doc_id").agg(F.min(F.struct("*")).alias("row")).select("row.*"))
         first = F.min(F.struct(*_DOCUMENT, "shingles", "signature")).alias("first")
         groups = signed.where("shingles > 0").groupBy(*_FINGERPRINT).agg(first, F.count("*").alias("copies"))
@@ -102,96 +108,59 @@ class JaccardJoin:
         )
         return membership, representatives.drop(*_FINGERPRINT)
 
-    def _tiles_with_texts(self, representatives: DataFrame, docs: DataFrame) -> DataFrame:
-        """The members of each tile that are in a pair which the signatures cannot rule out, with their `text`."""
-        tiles = self._tiles(representatives)
-        hopeful = _by_tile(tiles).mapInArrow(self._keep_hopeful, tiles.schema)
-        seats = F.collect_list(F.struct(*_TILE, "part")).alias("seats")
-        wanted = hopeful.groupBy(*_DOCUMENT, "copies", "signature").agg(seats)
-        texts = join_summary(docs.select(*_identity(), whole_text()), wanted, _DOCUMENT).dropDuplicates(["doc_id"])
-        return _by_tile(texts.select("doc_id", "copies", "signature", "text", F.inline("seats")))
-
-    def _tiles(self, representatives: DataFrame) -> DataFrame:
-        """A row for each representative and each tile that it is in. Buckets of one document make no tile."""
-        entries = representatives.select("doc_id", "shingles", F.posexplode("signature").alias("band", "bucket"))
-        parts = F.ceil(F.greatest(F.count("*") / self.part_docs, F.sum("shingles") / self.part_shingles))
-        buckets = entries.groupBy("band", "bucket").agg(F.count("*").alias("size"), parts.alias("parts"))
-        members = join_summary(entries.drop("shingles"), buckets.where("size > 1"), ["band", "bucket"])
-        seats = members.join(representatives, "doc_id").select(
+    def _cliques(self, members: DataFrame, representatives: DataFrame, docs: DataFrame) -> DataFrame:
+        """The representatives that are close to a central one, whose id names their `clique`.
+
+        The larger its crowded buckets are in all, the more central a text is. Each tries the most central it meets.
+        """
+        crowded = members.where(F.col("size") > self.part_docs)
+        if crowded.isEmpty():
+            return _CLIQUES.empty(docs.sparkSession)
+        weighed = crowded.join(crowded.groupBy("doc_id").agg(F.sum("size").alias("company")), "doc_id")
+        leaders = weighed.groupBy(*_BUCKET).agg(F.max(F.struct("company", "doc_id")).alias("leader"))
+        offers = join_summary(crowded, leaders, _BUCKET)
+        chosen = offers.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("clique"))
+        # Every centre gets a clique too, so no other representative's own id can be the name of one.
+        tried = chosen.union(chosen.select("clique", "clique")).distinct()
+        trials = materialize(tried.join(representatives.select(*_DOCUMENT), "doc_id"))
+
+        texts = materialize(_texts_of(docs, trials))
+        centres = trials.select("clique").distinct().join(texts.toDF("clique", "centre_text"), "clique")
+        faced = join_summary(trials.join(texts, "doc_id"), centres, ["clique"])
+        close = faced.mapInArrow(self._comparison.keep_close, _CLIQUES.ddl)
+        return materialize(close.groupBy("doc_id").agg(F.min("clique").alias("clique")))
+
+    def _tiles(self, members: DataFrame, representatives: DataFrame, cliques: DataFrame) -> DataFrame:
+        """A row for each representative and each tile that it is in.
+
+        The main clique of a large bucket gets inner parts, which face only the outer parts of everyone else.
+        """
+        load = F.greatest(F.lit(1 / self.part_docs), F.col("shingles") / self.part_shingles)
+        marks = {"clique": F.coalesce("clique", "doc_id"), "load": load}
+        seated = members.join(representatives.join(cliques, "doc_id", "left").withColumns(marks), "doc_id")
+        loads = seated.groupBy(*_BUCKET, "clique").agg(F.sum("load").alias("load"))
+        inner_load = F.when(F.sum("load") > 1, F.max("load")).otherwise(0)
+        buckets = loads.groupBy(*_BUCKET).agg(
+            F.count("*").alias("cliques"),
+            F.max(F.struct("load", "clique"))["clique"].alias("main"),
+            F.ceil(inner_load).alias("inner_parts"),
+            F.ceil(F.sum("load") - inner_load).alias("outer_parts"),
+        )
+        # Sums of doubles can differ in a task that is run again, so the numbers of parts are written down.
+        cut = materialize(buckets.where("cliques > 1"))
+        is_inner, spread = F.expr("inner_parts > 0 AND clique = main"), F.xxhash64("doc_id")
+        inner, outer = F.col("inner_parts"), F.col("outer_parts")
+        seats = seated.join(cut, _BUCKET).select(
             "*",
-            F.pmod(F.xxhash64("doc_id"), "parts").alias("part"),
-            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("facing"),
+            F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)).alias("part"),
+            F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)).alias("facing"),
         )
         sides = [F.least("part", "facing").alias("low_part"), F.greatest("part", "facing").alias("high_part")]
-        return seats.select("band", "bucket", *sides, "part", *_DOCUMENT, "copies", "signature")
-
-    def _sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            shingles, offsets = minhash.shingle(chunk["text"], self.shingle_words)
-            counts = np.diff(offsets)
-            starts = offsets[:-1][counts > 0]
-            signed, sums = minhash.signatures(shingles, offsets, self.bands), np.zeros((2, len(chunk)), np.int64)
-            sums[:, counts > 0] = np.add.reduceat([shingles, scramble(shingles)], starts, axis=1).view(np.int64)
-            columns = [*chunk.select(_DOCUMENT).columns, counts, *sums, from_matrix(signed)]
-            yield pa.record_batch(columns, names=[*_DOCUMENT, "shingles", *_FINGERPRINT, "signature"])
-
-    def _keep_hopeful(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        needed = self._matches_needed()
-        for rows, offsets in whole_groups(batches, _TILE):
-            hopeful = np.zeros(len(rows), bool)
-            for left, right in self._hopeful_pairs(rows, offsets, needed):
-                hopeful[left] = hopeful[right] = True
-            yield rows.filter(hopeful)
-
-    def _hopeful_pairs(self, rows: pa.RecordBatch, offsets: np.ndarray, needed: dict[int, int]) -> Iterator[tuple]:
-        """The pairs of rows that these tiles answer for and that survive pruning, in blocks of bounded size."""
-        signed, bands = to_matrix(rows["signature"], self.bands), rows["band"].to_numpy()
-        part, low, high = (rows[name].to_numpy() for name in ("part", "low_part", "high_part"))
-        sizes, numbers = np.diff(offsets), np.arange(len(rows))
-        high_starts = np.repeat(offsets[:-1] + np.add.reduceat(part == low, offsets[:-1], dtype=np.int64), sizes)
-        first_partners = np.where(low == high, numbers + 1, high_starts)
-        partner_counts = (np.repeat(offsets[1:], sizes) - first_partners) * (part == low)
-        for span in spans_within(partner_counts, _PAIRS_AT_ONCE):
-            left = np.repeat(numbers[span], partner_counts[span])
-            right = ranges(first_partners[span], partner_counts[span])
-            for earlier, keys in enumerate(signed.T[: bands[span].max()]):
-                unmet = (keys[left] != keys[right]) | (bands[left] <= earlier)
-                left, right = left[unmet], right[unmet]
-            yield minhash.prune(signed, left, right, needed)
-
-    def _verified(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Rows of a few tiles at a time, with the two row numbers and the similarity of each link among them."""
-        needed = self._matches_needed()
-        for batch, bounds in whole_groups(batches, _TILE):
-            tile_bytes = np.add.reduceat(pc.binary_length(batch["text"]).to_numpy(), bounds[:-1])
-            for span in spans_within(tile_bytes, CHUNK_BYTES):
-                rows = batch[bounds[span.start] : bounds[span.stop]]
-                offsets = bounds[span.start : span.stop + 1] - bounds[span.start]
-                left, right = map(np.concatenate, zip(*self._hopeful_pairs(rows, offsets, needed), strict=True))
-                shingles, starts = minhash.shingle(rows["text"], self.shingle_words)
-                similarity = np.empty(len(left))
-                for first, end in pairwise(offsets):
-                    pairs = slice(*np.searchsorted(left, [first, end]))
-                    own, counts = shingles[starts[first] : starts[end]], np.diff(starts[first : end + 1])
-                    similarity[pairs] = minhash.exact_jaccard(own, counts, left[pairs] - first, right[pairs] - first)
-                linked = similarity >= self.threshold
-                yield rows, left[linked], right[linked], similarity[linked]
-
-    def _report_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, left, right, _ in self._verified(batches):
-            ids, nodes = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
-            ends, partners = np.append(left, right), np.append(right, left)
-            links = np.bincount(nodes[ends], rows["copies"].to_numpy()[partners], len(ids)).astype(np.int64)
-            roots = _smallest_connected(len(ids), nodes[ends], nodes[partners])
-            yield pa.record_batch({"node": ids, "other": ids[roots], "links": links}).filter(links > 0)
-
-    def _list_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, left, right, similarity in self._verified(batches):
-            smaller, larger = np.sort(rows["doc_id"].to_numpy()[np.array([left, right])], axis=0)
-            yield pa.record_batch({"doc_id": smaller, "other_id": larger, "similarity": similarity})
-
-    def _matches_needed(self) -> dict[int, int]:
-        return minhash.matches_needed(self.threshold, self.tolerance, self.bands * minhash.VALUES_PER_BAND)
+        return seats.select(*_BUCKET, *sides, "part", *_DOCUMENT, "clique", "copies", "signature")
+
+    def _hopeful_with_texts(self, tiles: DataFrame, docs: DataFrame) -> DataFrame:
+        hopeful = materialize(_by_tile(tiles).mapInArrow(self._comparison.keep_hopeful, tiles.schema))
+        return _by_tile(hopeful.join(_texts_of(docs, hopeful), "doc_id"))
 
 
 def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -203,16 +172,28 @@ def _identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")]
 
 
-def _by_tile(seats: DataFrame) -> DataFrame:
-    """Tiles take long for their size, so their partitions are fixed instead of merged by size."""
-    return seats.repartition(task_count(seats.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "part")
+def _bucket_members(representatives: DataFrame) -> DataFrame:
+    """A row for each `doc_id` and each bucket that it shares with another, with the bucket's `size`."""
+    entries = representatives.select("doc_id", F.posexplode("signature").alias(*_BUCKET))
+    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"))
+    return materialize(join_summary(entries, sizes.where("size > 1"), _BUCKET))
+
+
+def _links_within(cliques: DataFrame, representatives: DataFrame) -> DataFrame:
+    """Each member of a clique, its centre, and the number of documents that the other members stand for."""
+    members = cliques.join(representatives.select("doc_id", "copies"), "doc_id")
+    totals = members.groupBy("clique").agg(F.sum("copies").alias("total"))
+    return join_summary(members, totals, ["clique"]).selectExpr("doc_id", "clique", "total - copies")
+
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of `doc_id` and `text` for each document that the stored rows `wanted` name."""
+    keys, texts = wanted.select(*_DOCUMENT).distinct(), docs.select(*_identity(), whole_text())
+    if wanted.count() <= BROADCAST_IDS:
+        keys = F.broadcast(keys)
+    return texts.join(keys, _DOCUMENT, "left_semi").groupBy("doc_id").agg(F.first("text").alias("text"))
 
-def _smallest_connected(count: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """For each of `count` nodes, the smallest that links lead to. Every link is given in both directions."""
-    roots = np.arange(count)
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, roots[ends], roots[partners])
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
+
+def _by_tile(seats: DataFrame) -> DataFrame:
+    """Tiles take long for their size, so their partitions are fixed instead of merged by size."""
+    return seats.repartition(task_count(seats.sparkSession), *TILE).sortWithinPartitions(*TILE, "part")

@@ -1,11 +1,12 @@
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from adstrata.llm import minhash
+from adstrata.llm import jaccard, minhash
 from adstrata.llm.jaccard import JaccardJoin
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 
@@ -63,6 +64,20 @@ def test_pairs_and_membership_lose_no_link_between_different_texts(spark, texts)
     assert sorted(map(tuple, links.collect())) == sorted(expected)
 
 
+def test_a_large_group_of_close_copies_costs_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    def seats_for(size: int) -> int:
+        chance = random.Random(2)
+        original = prose(chance, 250)
+        copies = [edited(chance, original, [f"stamp{n}"]) for n in range(size)]
+        texts = [edited(chance, original, ["far"] * 5), *copies, *copies[:9]]
+        with mock.patch.object(jaccard, "_by_tile", wraps=jaccard._by_tile) as deal:
+            assert classes(spark, texts, part_docs=16) == brute_force_classes(texts)
+        return deal.call_args_list[0].args[0].count()
+
+    monkeypatch.setattr(jaccard, "BROADCAST_IDS", 0)
+    assert seats_for(600) < 5 * seats_for(150)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     sizes = [("a", 84), ("a", 104), ("b", 83), ("b", 104)]
     texts = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in sizes]
