@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adstrata.llm.tables import DOCUMENTS
 from adstrata.operators.joins import join_summary
+from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table
 
 WINDOW_LINES = 3
@@ -21,7 +22,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     Only hashes are shuffled. A window that is everywhere is reduced to its first occurrence in each task,
     and adaptive execution splits the join that brings this back to the other occurrences.
     """
-    occurrences = _windows(docs, window)
+    occurrences = materialize(_windows(docs, window))
     place = F.struct("document", "first")
     firsts = occurrences.groupBy("hash", "check").agg(F.min(place).alias("earliest"), F.count("*").alias("seen"))
     repeated = join_summary(occurrences, firsts.where("seen > 1").drop("seen"), ["hash", "check"])
