@@ -25,6 +25,8 @@ from adstrata.sources.snapshot import read_table
 SEGMENT_LENGTHS = (16, 4, 2)
 _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 2_048
+_COMPONENTS_AT_ONCE = 2**16
+_DENSE_SHARE = 1 / 16
 # Far more than rounding can take from a bound, as a share of the product of the two norms.
 _SLACK = 1e-9
 
@@ -94,28 +96,37 @@ def _scan(candidates: _Summarised, queries: _Summarised, run: np.ndarray, k: int
     """The best `k` of a shard for a run of queries. Each query's k-th best score so far is its bar."""
     best = run[:0], candidates.ids[:0], np.empty(0, candidates.matrix.dtype)
     bars = np.full(len(run), -np.inf)
-    for left in _growing_runs(len(candidates.ids), 8 * k):
-        alive = queries.ids[run, None] != candidates.ids[left]
+    for block in _growing_runs(len(candidates.ids), 8 * k):
+        rows, columns = np.nonzero(queries.ids[run, None] != candidates.ids[block])
         for asked, stored in zip(queries.levels, candidates.levels, strict=True):
-            alive &= ~(asked[run] @ stored[left].T < bars[:, None])
-            if not (wanted := alive.any(axis=0)).all():
-                left, alive = left[wanted], alive[:, wanted]
-        found = [best]
-        for row in np.flatnonzero(alive.any(axis=1)):
-            survivors = left[alive[row]]
-            scores = np.einsum("ij,j->i", candidates.matrix[survivors], queries.matrix[run[row]])
-            good = scores >= bars[row]
-            found.append((np.full(good.sum(), run[row]), candidates.ids[survivors[good]], scores[good]))
-        best = best_of(*map(np.concatenate, zip(*found, strict=True)), k)
+            alive = ~(_bounds(asked[run], stored[block], rows, columns) < bars[rows])
+            rows, columns = rows[alive], columns[alive]
+        scores = _products(queries.matrix[run], candidates.matrix[block], rows, columns)
+        good = scores >= bars[rows]
+        found = run[rows[good]], candidates.ids[block][columns[good]], scores[good]
+        best = best_of(*map(np.append, best, found), k)
         starts, stops = np.searchsorted(best[0], run), np.searchsorted(best[0], run, side="right")
         full = stops - starts == k
         bars[full] = best[2][stops[full] - 1]
     return best
 
 
-def _growing_runs(count: int, first: int) -> Iterator[np.ndarray]:
+def _bounds(asked: np.ndarray, stored: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """`_products` of statistics. While many pairs are left, one matrix product is faster than picking them out."""
+    if len(rows) > _DENSE_SHARE * len(asked) * len(stored):
+        return (asked @ stored.T)[rows, columns]
+    return _products(asked, stored, rows, columns)
+
+
+def _products(asked: np.ndarray, stored: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The inner product of `asked[row]` and `stored[column]` for each pair."""
+    parts = np.array_split(np.array([rows, columns]), len(rows) * asked.shape[1] // _COMPONENTS_AT_ONCE + 1, axis=1)
+    return np.concatenate([np.einsum("ij,ij->i", asked[down], stored[across]) for down, across in parts])
+
+
+def _growing_runs(count: int, first: int) -> Iterator[slice]:
     """The numbers below `count` in runs that start short, since nothing is ruled out until there is a bar."""
     start, size = 0, first
     while start < count:
-        yield np.arange(start, min(start + size, count))
+        yield slice(start, start + size)
         start, size = start + size, min(2 * size, _CANDIDATES_AT_ONCE)

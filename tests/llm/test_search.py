@@ -1,9 +1,12 @@
 import math
+from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from adstrata.llm import exact_search
 from adstrata.llm.exact_search import exact_neighbours, segment_statistics
 from adstrata.llm.graph_search import build_index, nearest_neighbours, search_index
 from adstrata.llm.small_world import NO_NODE, SmallWorld
@@ -55,6 +58,26 @@ def test_exact_search_equals_brute_force_across_shards_and_blocks(spark, largest
     assert found(result) == brute_force(matrix, range(0, 900, 10), 5)
 
 
+def test_each_resolution_rules_out_pairs_and_few_are_scored_exactly():
+    walks = np.random.default_rng(5).normal(size=(6_000, 64)).cumsum(axis=1)
+    walks /= np.linalg.norm(walks, axis=1, keepdims=True)
+    vectors, pairs = exact_search._Summarised(np.arange(len(walks)), walks, (16, 4, 2)), Counter()
+
+    def counting(function, name: str):
+        def count(asked, stored, rows, columns):
+            pairs[name, asked.shape[1]] += len(rows)
+            return function(asked, stored, rows, columns)
+
+        return count
+
+    spies = {name: counting(getattr(exact_search, name), name) for name in ("_bounds", "_products")}
+    with mock.patch.multiple(exact_search, **spies):
+        _, ids, _ = exact_search._scan(vectors, vectors, np.arange(100), 5)
+    coarse, middle, fine = (pairs["_bounds", width] for width in (9, 33, 65))
+    assert ids.tolist() == [row[2] for row in brute_force(vectors.matrix, range(100), 5)]
+    assert coarse / 5 > middle > fine > pairs["_products", 64]
+
+
 @pytest.mark.parametrize("search", [exact_neighbours, by_graph])
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark, search):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [5.0, 5.0]), (3, [2.0]), (4, [-1.0, 7.0]), *UNUSABLE]
