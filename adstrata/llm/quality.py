@@ -27,6 +27,7 @@ from adstrata.sources.snapshot import read_tables
 
 WIDTH = 2**18
 JUNK, OFFENSIVE, GOOD = range(3)
+HELD_OUT = (2, 4)
 _SHAPE_VALUE = 0.3
 
 
@@ -69,9 +70,9 @@ class QualityModel:
         return cls(best[:WIDTH].astype(np.float32), _ordered(best[WIDTH:]))
 
     def rate(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
-        """Every row with its `expected_grade`, the `tail_probability` of `min_grade` or better, and `selected`.
+        """Every row with its `expected_grade`, the `tail_probability` of `min_grade` or better, and a flag `keep`.
 
-        A row is selected if that probability is at least `min_probability`. Only the text counts, all of it, and
+        The flag is set if that probability is at least `min_probability`. Only the text counts, all of it, and
         a null text is rated as an empty one. Rows are rated on their own, without a shuffle, so repeated rows
         stay. Other columns pass through, unless named like the three new ones.
         """
@@ -82,8 +83,7 @@ class QualityModel:
         above = of_text(tails, "array<double>")
         tail = F.zeroifnull(F.get(above, min_grade - 1)) if min_grade > 0 else F.lit(1.0)
         expected = sum(above[grade] for grade in range(len(self.thresholds)))
-        selected = tail >= min_probability
-        return docs.withColumns({"expected_grade": expected, "tail_probability": tail, "selected": selected})
+        return docs.withColumns({"expected_grade": expected, "tail_probability": tail, "keep": tail >= min_probability})
 
 
 def text_features(texts: pa.Array) -> SparseRows:
@@ -128,12 +128,13 @@ def grades_from_flags(labels: DataFrame) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's expected grade and its chance of being no junk. A quarter of the ratings is `held_out`."""
+    """Every document's expected grade, its chance of being no junk, and whether to keep it.
+
+    The ratings of the quarter `HELD_OUT` are not learnt from, so that accuracy can be measured on them.
+    """
     docs, labels = read_tables(spark, sf_dir, DOCUMENTS, LABELS)
-    held_out = in_fold(2, 4)
-    model = QualityModel.fit(docs, grades_from_flags(labels.where(~held_out)), grades=GOOD + 1)
-    rated = model.rate(docs, min_grade=OFFENSIVE)
-    return rated.select("doc_id", held_out.alias("held_out"), "expected_grade", "tail_probability", "selected")
+    model = QualityModel.fit(docs, grades_from_flags(labels.where(~in_fold(*HELD_OUT))), grades=GOOD + 1)
+    return model.rate(docs, min_grade=OFFENSIVE).select("doc_id", "expected_grade", "tail_probability", "keep")
 
 
 def _ordered(gaps: np.ndarray) -> np.ndarray:

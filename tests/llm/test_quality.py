@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adstrata.llm.linear import collect_examples, labelled_sample
-from adstrata.llm.quality import QualityModel, ordinal_loss, quality_grades, text_features
-from adstrata.llm.tables import LABELS
+from adstrata.llm.quality import HELD_OUT, QualityModel, ordinal_loss, quality_grades, text_features
+from adstrata.llm.tables import LABELS, in_fold
 from adstrata.sources.snapshot import read_table
 from tests.llm.corpus import by_id, documents, edited, numbers, prose, with_clashing_columns
 
@@ -31,7 +31,7 @@ def test_held_out_texts_get_their_grade(spark, model):
     rows = model.rate(documents(spark, [graded_text(chance, n % GRADES) for n in range(200)]), min_grade=2).collect()
     assert (np.diff(model.thresholds) > 0).all()
     assert np.mean([abs(row["expected_grade"] - row["doc_id"] % GRADES) for row in rows]) < 0.2
-    assert np.mean([row["selected"] == (row["doc_id"] % GRADES >= 2) for row in rows]) > 0.95
+    assert np.mean([row["keep"] == (row["doc_id"] % GRADES >= 2) for row in rows]) > 0.95
 
 
 def test_tail_probabilities_fall_and_add_up_to_the_expected_grade(spark, model):
@@ -57,7 +57,7 @@ def test_odd_rows_are_all_rated_and_a_long_text_is_read_to_its_end(spark, model)
     rows = by_id(rated)
     assert rated.count() == 5
     assert rows[None]["expected_grade"] == rows[1]["expected_grade"]
-    assert (rows[2]["selected"], rows[3]["selected"], rows[3]["score"]) == (True, False, "extra")
+    assert (rows[2]["keep"], rows[3]["keep"], rows[3]["score"]) == (True, False, "extra")
 
 
 def test_without_ratings_all_grades_are_equally_likely(spark):
@@ -77,7 +77,7 @@ def test_the_training_sample_keeps_to_its_bounds_whatever_the_partitions(spark):
 
 def test_accuracy_on_the_held_out_sample_labels(spark, sample_folder):
     labels = read_table(spark, sample_folder, LABELS)
-    rated = quality_grades(spark, sample_folder).where("held_out").join(labels, "doc_id")
-    shares = dict(rated.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
+    rated = quality_grades(spark, sample_folder).where(in_fold(*HELD_OUT)).join(labels, "doc_id")
+    shares = dict(rated.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert shares[1] > 0.97
     assert shares[0] < 0.25
