@@ -2,8 +2,8 @@
 
 1. Documents with the same shingles are reduced to one representative.
 2. Representatives that agree in a band of their MinHash signatures share a bucket.
-3. Those in crowded buckets are compared with one central text. Jaccard distance is a metric, so all within half
-   the allowed distance of it are linked to each other. They form a clique, whose pairs are only counted.
+3. Those in crowded buckets are compared with a centre, the shingles that most of them have. Jaccard distance is
+   a metric, so all within half the allowed distance of it are linked. The pairs of such a clique are only counted.
 4. All other pairs of a bucket are candidates, in tiles of bounded size. Their signatures are compared in steps,
    and a pair is dropped once it has next to no chance of reaching the threshold.
 5. Texts are fetched only for the members of pairs that survive, and these pairs are verified exactly.
@@ -11,12 +11,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.llm.jaccard_tiles import SIGNED, TILE, Comparison
 from adstrata.llm.minhash import VALUES_PER_BAND, matches_needed
-from adstrata.llm.tables import DOCUMENTS, whole_text
+from adstrata.llm.tables import DOCUMENTS, draw, whole_text
 from adstrata.operators.graphs import connected_components
 from adstrata.operators.joins import join_summary
 from adstrata.schemas import Table
@@ -26,6 +26,7 @@ from adstrata.sources.snapshot import read_table
 # Up to this many ids are broadcast, to pick their texts before the shuffle. Beyond it, all texts are shuffled.
 BROADCAST_IDS = 2_000_000
 
+_CENTRE_VOTERS = 15
 _DOCUMENT = ["doc_id", "version"]
 _FINGERPRINT = ["digest", "check"]
 _BUCKET = ["band", "bucket"]
@@ -50,7 +51,7 @@ class JaccardJoin:
     shingle_words: int = 5
     bands: int = 32
     tolerance: float = 1e-8
-    part_docs: int = 512
+    part_docs: int = 256
     part_shingles: int = 2**19
 
     def classes(self, docs: DataFrame) -> DataFrame:
@@ -109,26 +110,28 @@ class JaccardJoin:
         return membership, representatives.drop(*_FINGERPRINT)
 
     def _cliques(self, members: DataFrame, representatives: DataFrame, docs: DataFrame) -> DataFrame:
-        """The representatives that are close to a central one, whose id names their `clique`.
+        """The representatives that are close to the centre of a crowd. The smallest id names their `clique`.
 
-        The larger its crowded buckets are in all, the more central a text is. Each tries the most central it meets.
+        Each joins the crowd of the text with most company in its buckets. A few members of a crowd decide on its
+        centre. A poor centre only leaves more pairs to compare, since every member is then measured against it.
         """
-        crowded = members.where(F.col("size") > self.part_docs)
+        crowded, comparison = members.where(F.col("size") > self.part_docs), self._comparison
         if crowded.isEmpty():
             return _CLIQUES.empty(docs.sparkSession)
         weighed = crowded.join(crowded.groupBy("doc_id").agg(F.sum("size").alias("company")), "doc_id")
         leaders = weighed.groupBy(*_BUCKET).agg(F.max(F.struct("company", "doc_id")).alias("leader"))
         offers = join_summary(crowded, leaders, _BUCKET)
         chosen = offers.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("clique"))
-        # Every centre gets a clique too, so no other representative's own id can be the name of one.
-        tried = chosen.union(chosen.select("clique", "clique")).distinct()
-        trials = materialize(tried.join(representatives.select(*_DOCUMENT), "doc_id"))
-
-        texts = materialize(_texts_of(docs, trials))
-        centres = trials.select("clique").distinct().join(texts.toDF("clique", "centre_text"), "clique")
-        faced = join_summary(trials.join(texts, "doc_id"), centres, ["clique"])
-        close = faced.mapInArrow(self._comparison.keep_close, _CLIQUES.ddl)
-        return materialize(close.groupBy("doc_id").agg(F.min("clique").alias("clique")))
+        crowds = materialize(chosen.join(representatives.select(*_DOCUMENT), "doc_id"))
+
+        texts = materialize(crowds.join(_texts_of(docs, crowds), "doc_id"))
+        drawn = F.row_number().over(Window.partitionBy("clique").orderBy(draw("centre")))
+        voters = texts.withColumn("drawn", drawn).where(F.col("drawn") <= _CENTRE_VOTERS).groupBy("clique")
+        # Spark would count a method's `self` as the parameter for the key.
+        centres = voters.applyInArrow(lambda rows: comparison.centre(rows), "clique long, centre binary")
+        close = materialize(join_summary(texts, centres, ["clique"]).mapInArrow(comparison.keep_close, _CLIQUES.ddl))
+        names = close.groupBy("clique").agg(F.min("doc_id").alias("smallest"))
+        return materialize(join_summary(close, names, ["clique"]).selectExpr("doc_id", "smallest AS clique"))
 
     def _tiles(self, members: DataFrame, representatives: DataFrame, cliques: DataFrame) -> DataFrame:
         """A row for each representative and each tile that it is in.

@@ -53,17 +53,21 @@ class Comparison:
                 }
             )
 
+    def centre(self, rows: pa.Table) -> pa.Table:
+        """One row with the rows' `clique` and its `centre`: the shingles that most of their texts have, as bytes."""
+        sets = self._shingle_sets(rows["text"].combine_chunks())
+        shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.table({"clique": rows["clique"][:1], "centre": [shingles[2 * holders > len(sets)].tobytes()]})
+
     def keep_close(self, batches: Batches) -> Batches:
-        """The `doc_id` and `clique` of rows whose `text` is less than half the allowed distance from `centre_text`."""
-        for batch in batches:
-            sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in ("text", "centre_text"))
-            for rows in (batch[span] for span in spans_within(sizes, CHUNK_BYTES)):
-                centres = rows["centre_text"].dictionary_encode()
-                around, distances = self._shingle_sets(centres.dictionary), []
-                for own, centre in zip(self._shingle_sets(rows["text"]), centres.indices.to_pylist(), strict=True):
-                    shared = len(np.intersect1d(own, around[centre], assume_unique=True))
-                    distances.append(1 - shared / (len(own) + len(around[centre]) - shared))
-                yield rows.select(["doc_id", "clique"]).filter(np.array(distances) <= 0.4999 * (1 - self.threshold))
+        """The `doc_id` and `clique` of rows whose `text` is less than half the allowed distance from `centre`."""
+        for rows in text_chunks(batches):
+            distances = []
+            for own, stored in zip(self._shingle_sets(rows["text"]), rows["centre"], strict=True):
+                centre = np.frombuffer(stored.as_buffer(), np.uint64)
+                shared = len(np.intersect1d(own, centre, assume_unique=True))
+                distances.append(1 - shared / (len(own) + len(centre) - shared))
+            yield rows.select(["doc_id", "clique"]).filter(np.array(distances) <= 0.4999 * (1 - self.threshold))
 
     def keep_hopeful(self, batches: Batches) -> Batches:
         """The rows of tiles that are in a pair which the signatures cannot rule out."""

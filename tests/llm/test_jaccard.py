@@ -68,7 +68,7 @@ def test_a_large_group_of_close_copies_costs_tiles_in_proportion_to_its_size(spa
     def seats_for(size: int) -> int:
         chance = random.Random(2)
         original = prose(chance, 250)
-        copies = [edited(chance, original, [f"stamp{n}"]) for n in range(size)]
+        copies = [edited(chance, original, [f"stamp{n}"] * 2) for n in range(size)]
         texts = [edited(chance, original, ["far"] * 5), *copies, *copies[:9]]
         with mock.patch.object(jaccard, "_by_tile", wraps=jaccard._by_tile) as deal:
             assert classes(spark, texts, part_docs=16) == brute_force_classes(texts)
