@@ -103,7 +103,8 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _ranked_by_length(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Number the pieces of each length from 0. A common length is spread over lanes, and each is numbered alone."""
-    shares = histogram / max(histogram.sum(), 1)
+    tokens = histogram * np.arange(len(histogram))
+    shares = histogram / max(histogram.sum(), 1) + tokens / max(tokens.sum(), 1)
     lanes = np.maximum(np.ceil(shares * _LANES_PER_TASK * task_count(pieces.sparkSession)), 1).astype(int)
     lane_count = F.from_json(F.lit(str(lanes.tolist())), "array<int>")[F.col("length").cast("int")]
     spread = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), lane_count))
