@@ -27,14 +27,15 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> I
     for batch in batches:
         for span in spans_within(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[span]
+            # Arrow would keep what it has freed, where numpy cannot use it.
+            pa.default_memory_pool().release_unused()
 
 
 def of_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that `function` computes from chunks of the column `text`."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        spans = spans_within(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
-        return pa.concat_arrays([function(texts[span]) for span in spans])
+        return pa.concat_arrays([function(chunk["text"]) for chunk in text_chunks([pa.record_batch({"text": texts})])])
 
     return F.arrow_udf(apply, result_type)(whole_text())
 
