@@ -10,7 +10,6 @@ from adstrata.functions.times import HOUR, TEN_MINUTES, floor_time, moment, next
 from adstrata.functions.urls import page_of, section_of
 from adstrata.operators.parsing import overlong_events, parse_events, storable_events
 from adstrata.schemas import AD_EVENTS, EVENT_FIELDS
-from adstrata.session import default_settings
 from tests.builders import EVENT, frame, message, payload
 
 NOTHING = dict.fromkeys(EVENT_FIELDS)
@@ -41,10 +40,11 @@ def test_numbers_are_read_leniently_in_either_ansi_mode(spark, ansi):
     users |= dict.fromkeys(["", " ", "abc", "1e3", "3 4", "- 3", "1.2.3", str(2**63), "\x003", "\xa03", "٣"])
     campaigns = {"3 9": 3, "7.": 7, ".": 0, ".5": 0, "1.5 2": 1, str(2**31 - 1): 2**31 - 1}
     campaigns |= dict.fromkeys([" 3", "+", "x", "", "1,2", str(2**31)])
-    with default_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert [row["user_id"] for row in parse(spark, [payload(user_id=text) for text in users])] == [*users.values()]
-        rows = parse(spark, [payload(campaign=text) for text in campaigns])
-        assert [row["campaign"] for row in rows] == [*campaigns.values()]
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    assert [row["user_id"] for row in parse(session, [payload(user_id=text) for text in users])] == [*users.values()]
+    rows = parse(session, [payload(campaign=text) for text in campaigns])
+    assert [row["campaign"] for row in rows] == [*campaigns.values()]
 
 
 def test_malformed_bytes_are_replaced_as_unicode_recommends(spark):
