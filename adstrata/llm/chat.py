@@ -23,7 +23,7 @@ ROLE_END = ": "
 TURN_END = "</turn>\n"
 LOSS_ROLES = ("assistant",)
 
-# Applied in this order. `##` takes two rounds, since the matches of one round do not overlap.
+# Applied in this order. `##` is replaced twice, since the matches of one pass do not overlap.
 _ESCAPES = [("\\", "\\\\"), ("##", "#\\#"), ("##", "#\\#"), ("</turn>", "<\\/turn>")]
 _ROLE_ESCAPES = [*_ESCAPES, (ROLE_END, ":\\ ")]
 _RENDERED_DDL = "struct<formatted: string, loss_spans: array<struct<start: long, stop: long>>>"

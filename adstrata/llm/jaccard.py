@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from adstrata.llm.jaccard_tiles import SIGNED, TILE, Comparison
 from adstrata.llm.minhash import VALUES_PER_BAND, matches_needed
-from adstrata.llm.tables import DOCUMENTS, draw, whole_text
+from adstrata.llm.tables import draw, read_documents, whole_text
 from adstrata.operators.graphs import connected_components
 from adstrata.operators.joins import join_summary
 from adstrata.schemas import Table
 from adstrata.session import materialize, task_count
-from adstrata.sources.snapshot import read_table
 
 # Up to this many ids are broadcast, to pick their texts before the shuffle. Beyond it, all texts are shuffled.
 BROADCAST_IDS = 2_000_000
@@ -168,7 +167,7 @@ class JaccardJoin:
 
 def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its class of copies and its number of links, at 0.8 on shingles of five words."""
-    return JaccardJoin().classes(read_table(spark, sf_dir, DOCUMENTS))
+    return JaccardJoin().classes(read_documents(spark, sf_dir))
 
 
 def _identity() -> list[Column]:

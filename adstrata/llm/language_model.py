@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from adstrata.llm.batches import CHUNK_BYTES, offsets_of, summed, text_chunks, to_lists
 from adstrata.llm.log_bilinear import LogBilinear
-from adstrata.llm.tables import DOCUMENTS, in_fold, whole_text
+from adstrata.llm.tables import in_fold, read_documents, whole_text
 from adstrata.llm.words import Words
 from adstrata.session import materialize
-from adstrata.sources.snapshot import read_table
 
 # No word is empty, so this cannot be mistaken for one.
 END = ""
@@ -134,7 +133,7 @@ def tokenize(texts: pa.Array) -> Words:
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of four fifths of the corpus; the rest is `held_out`."""
-    docs, held_out = read_table(spark, sf_dir, DOCUMENTS), in_fold(1, 5)
+    docs, held_out = read_documents(spark, sf_dir), in_fold(1, 5)
     model = LanguageModel.fit(docs.where(~held_out))
     trained_on = F.lit(model.total).cast("long").alias("train_tokens")
     scores = model.score(docs)

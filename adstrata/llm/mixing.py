@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from adstrata.llm.batches import from_matrix, of_text, summed, to_matrix
 from adstrata.llm.linear import MAX_CELLS, SparseRows, collect_examples, hashed_words, labelled_sample, minimise
-from adstrata.llm.tables import DOCUMENTS, draw
+from adstrata.llm.tables import draw, read_documents
 from adstrata.llm.words import Words
 from adstrata.session import materialize
-from adstrata.sources.snapshot import read_table
 
 WIDTH = 2**16
 OTHER = "(other)"
@@ -179,7 +178,7 @@ def language_mixture(docs: DataFrame, max_rate: float) -> Mixture:
 
 def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to take each document, at most four times, for a corpus of the same size with `LANGUAGE_WEIGHTS`."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
+    docs = read_documents(spark, sf_dir)
     rated = language_mixture(docs, max_rate=4.0).rates(docs)
     posterior = F.array_max("posteriors").alias("posterior")
     return rated.select("doc_id", "source", "n_tokens", "domain", posterior, "rate", "copies")

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from adstrata.llm.batches import CHUNK_BYTES, ranges, text_chunks
 from adstrata.llm.packing_plan import Pattern, plan_sequences
-from adstrata.llm.tables import DOCUMENTS, whole_text
+from adstrata.llm.tables import read_documents, whole_text
 from adstrata.llm.tokens import Encoder, Vocabulary
 from adstrata.session import materialize, task_count
-from adstrata.sources.snapshot import read_table
 
 WINDOW_TOKENS = 2_048
 ID_TYPE = np.dtype("<u4")
@@ -98,7 +97,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return with_checksums(pack(read_table(spark, sf_dir, DOCUMENTS), word_vocabulary())).drop("ids")
+    return with_checksums(pack(read_documents(spark, sf_dir), word_vocabulary())).drop("ids")
 
 
 def _ranked_by_length(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:

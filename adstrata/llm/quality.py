@@ -21,9 +21,9 @@ from adstrata.llm.linear import (
     minimise,
     sigmoid,
 )
-from adstrata.llm.tables import DOCUMENTS, LABELS, in_fold
+from adstrata.llm.tables import LABELS, in_fold, read_documents
 from adstrata.llm.words import Words, count_pairs, scramble
-from adstrata.sources.snapshot import read_tables
+from adstrata.sources.snapshot import read_table
 
 WIDTH = 2**18
 JUNK, OFFENSIVE, GOOD = range(3)
@@ -132,7 +132,7 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The ratings of the quarter `HELD_OUT` are not learnt from, so that accuracy can be measured on them.
     """
-    docs, labels = read_tables(spark, sf_dir, DOCUMENTS, LABELS)
+    docs, labels = read_documents(spark, sf_dir), read_table(spark, sf_dir, LABELS)
     model = QualityModel.fit(docs, grades_from_flags(labels.where(~in_fold(*HELD_OUT))), grades=GOOD + 1)
     return model.rate(docs, min_grade=OFFENSIVE).select("doc_id", "expected_grade", "tail_probability", "keep")
 

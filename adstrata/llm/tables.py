@@ -1,9 +1,10 @@
 """The tables of a corpus, and column expressions that all operators read them with."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.schemas import Table
+from adstrata.sources.snapshot import read_table
 
 DOCUMENTS = Table(
     "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
@@ -12,6 +13,22 @@ LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<double>"})
 CONVERSATIONS = Table("conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"})
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
+    return read_table(spark, sf_dir, DOCUMENTS)
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MB at a time, unless the session has chosen a size. No result depends on it.
+
+    Each task holds several copies of a batch outside the heap, which at Spark's default adds up to hundreds of MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4000000")
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text and bytes that are no UTF-8 replaced."""

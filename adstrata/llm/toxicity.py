@@ -20,7 +20,7 @@ from adstrata.llm.label_model import UNLABELLED, LabelModel
 from adstrata.llm.lexicons import Lexicons, dwells, mine_terms
 from adstrata.llm.linear import SparseRows, collect_examples, labelled_sample, minimise, sigmoid
 from adstrata.llm.minhash import shingle, signatures
-from adstrata.llm.tables import DOCUMENTS, LABELS, in_fold
+from adstrata.llm.tables import LABELS, in_fold, read_documents
 from adstrata.session import materialize
 from adstrata.sources.snapshot import read_table
 
@@ -129,7 +129,7 @@ def fit_on_training_fold(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityMo
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and whether it reaches `THRESHOLD`."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
+    docs = read_documents(spark, sf_dir)
     model, held_out = fit_on_training_fold(docs, read_table(spark, sf_dir, LABELS))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
