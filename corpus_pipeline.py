@@ -14,7 +14,7 @@ from adstrata.llm.jaccard import JaccardJoin
 from adstrata.llm.lines import remove_repeated_lines
 from adstrata.llm.mixing import language_mixture
 from adstrata.llm.packing import assemble_sequences, pack, with_checksums, word_vocabulary
-from adstrata.llm.tables import DOCUMENTS, LABELS
+from adstrata.llm.tables import LABELS, limit_arrow_batches, read_documents
 from adstrata.llm.toxicity import fit_on_training_fold
 from adstrata.session import build_session, materialize
 from adstrata.sources.snapshot import read_table
@@ -22,6 +22,7 @@ from adstrata.sources.snapshot import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose text is toxic. Null and empty texts stay, and repeated rows share their fate."""
+    limit_arrow_batches(spark)
     model, _ = fit_on_training_fold(docs, read_table(spark, sf_dir, LABELS))
     return model.without_toxic(docs)
 
@@ -72,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read back by the next."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
