@@ -73,11 +73,13 @@ def test_probabilities_of_all_tokens_add_up_to_one(spark):
     assert 10 ** scores[0] + sum(10 ** (score - scores[0]) for score in scores[1:]) == pytest.approx(1 - unreachable)
 
 
-def test_the_network_is_normalised_in_every_context():
+@pytest.mark.parametrize("scale", [1, 12])
+def test_the_network_is_normalised_in_every_context(scale):
     network = random_network()
+    network.state[:] *= scale
     for before in ([], [3], [0, 2, 1]):
         logs = [network.log_probabilities(np.array([4, 4, *before, symbol]))[-1] for symbol in range(4)]
-        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-6)
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-6 * scale**3)
 
 
 def test_the_gradient_equals_finite_differences():
