@@ -7,7 +7,12 @@ A backslash goes before each backslash, before a `#` that follows another, and b
 So neither control string can stand inside a turn, and dropping those backslashes restores the text.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +22,22 @@ from pyspark.sql import functions as F
 
 from adstrata.llm.batches import offsets_of, to_lists
 from adstrata.llm.layouts import LAYOUTS, Layout, canonical_turns
+from adstrata.operators.timeline import Timeline, total
+from adstrata.session import materialize
 
 TURN_START = "### "
 ROLE_END = ": "
 TURN_END = "</turn>\n"
 LOSS_ROLES = ("assistant",)
+PART_BYTES = 2**18
 
 # Applied in this order. `##` is replaced twice, since the matches of one pass do not overlap.
 _ESCAPES = [("\\", "\\\\"), ("##", "#\\#"), ("##", "#\\#"), ("</turn>", "<\\/turn>")]
 _ROLE_ESCAPES = [*_ESCAPES, (ROLE_END, ":\\ ")]
 _RENDERED_DDL = "struct<formatted: string, loss_spans: array<struct<start: long, stop: long>>>"
+_MARK_BYTES = len(TURN_START + ROLE_END + TURN_END)
+_SIZES = ["n_turns", "loss_chars", "formatted_chars"]
+_DIGESTS = {"turns_sha256": "turns_text", "loss_sha256": "loss_text"}
 
 
 def format_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -59,16 +70,29 @@ def format_turns(conversations: DataFrame, loss_roles: Sequence[str] = LOSS_ROLE
     return conversations.withColumns({name: rendered[name] for name in ("formatted", "loss_spans")})
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """From one row per turn to one per `conv_id`, with its `turns` in the order of `turn`.
+def gather_turns(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """From stored rows of one turn each to one row per `conv_id` and `part`, with its `turns` in the order of `turn`.
+
+    A conversation of less than `part_bytes` is one row, which is flagged as `whole`. A longer one is cut between
+    turns into parts of about that size, which spread over the tasks. Their formatted texts, laid end to end in the
+    order of `part`, are that of the conversation.
 
     A null `turn` comes last, and ties go by role, then text. A null role or text is empty, a repeated row is
     a repeated turn, and a row without a `conv_id` belongs to no conversation and is left out.
     """
-    said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
-    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *said)))
-    turns = F.transform(ordered, lambda turn: turn.dropFields("unnumbered", "turn"))
-    return rows.dropna(subset="conv_id").groupBy("conv_id").agg(turns.alias("turns"))
+    place = {"unnumbered": F.col("turn").isNull(), "turn": F.zeroifnull("turn")}
+    said = {name: F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text")}
+    filled = rows.dropna(subset="conv_id").select("conv_id", "turn", *said).withColumns(place | said)
+    # Hot conversations are sliced by the place alone, so that no text is among the cuts, which are broadcast.
+    timeline = replace(Timeline.of(filled, ["conv_id"], list(place)), order=[*place, *said])
+    size = F.octet_length("role") + F.octet_length("text") + _MARK_BYTES
+    counted = timeline.looking_back(before=total(size)).rows.fillna(0, "before")
+
+    ordered = F.sort_array(F.collect_list(F.struct(*place, *said)))
+    return counted.groupBy("conv_id", F.floor(F.col("before") / part_bytes).alias("part")).agg(
+        (F.max(F.col("before") + size) < part_bytes).alias("whole"),
+        F.transform(ordered, lambda turn: turn.dropFields(*place)).alias("turns"),
+    )
 
 
 def read_turns(formatted: Column) -> Column:
@@ -95,24 +119,42 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
 
 
 def read_back_digests(chats: DataFrame) -> DataFrame:
-    """Sizes and SHA-256 digests of what each formatted conversation holds, to compare with its source."""
-    read = chats.select(
-        "conv_id",
-        read_turns(F.col("formatted")).alias("turns"),
-        read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss_text"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "layout",
-    )
+    """Sizes and SHA-256 digests of what each conversation's formatted parts hold, to compare with its source.
+
+    A whole conversation is digested where it lies. SHA-256 cannot be computed in pieces, so the parts of a long one
+    are read side by side and then flow past one task in order, which holds only a batch of them at a time.
+    """
+    loss_text = read_loss_text(F.col("formatted"), F.col("loss_spans"))
+    read = chats.withColumns({"turns": read_turns(F.col("formatted")), "loss_text": loss_text})
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read.select(
-        "conv_id",
+    summaries = read.withColumn("turns_text", F.array_join(listed, "")).select(
+        F.col("conv_id").cast("long"),
+        "part",
+        "whole",
         F.array_size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "layout",
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        *[F.when(F.col("whole"), F.sha2(text, 256)).alias(digest) for digest, text in _DIGESTS.items()],
+        *[F.when(~F.col("whole"), F.col(text)).alias(text) for text in _DIGESTS.values()],
     )
+    parts = materialize(summaries)
+    whole = parts.where("whole").select("conv_id", *_SIZES, *_DIGESTS)
+    in_order = parts.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    digests = whole.union(in_order.mapInArrow(_digest_parts, whole.schema))
+    return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From parts sorted by `conv_id` and `part`: each conversation's sizes and digests."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        sizes, running = Counter(), {name: hashlib.sha256() for name in _DIGESTS}
+        for part in parts:
+            sizes.update({name: part[name] for name in _SIZES})
+            for name, text in _DIGESTS.items():
+                running[name].update(part[text].encode())
+        digests = {name: digest.hexdigest() for name, digest in running.items()}
+        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **sizes, **digests}])
 
 
 def _escape(texts: pa.Array, escapes: list[tuple[str, str]]) -> pa.Array:

@@ -1,12 +1,16 @@
 """All records and chat turns here are made up for the tests."""
 
+import hashlib
 import json
 import random
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from adstrata.llm.chat import format_records, format_turns, gather_turns, read_loss_text, read_turns
+from adstrata.llm.chat import format_records, format_turns, gather_turns, read_back_digests, read_loss_text, read_turns
 from adstrata.llm.layouts import LAYOUTS, Layout, Says, canonical_turns, field_paths
 from adstrata.llm.tables import CONVERSATIONS
 from tests.llm.corpus import with_clashing_columns
@@ -108,10 +112,48 @@ def test_turn_rows_are_ordered_with_nulls_last_and_repeats_kept(spark):
     rows = [(1, None, "user", "z"), (1, 2, "user", "b"), (1, 2, "user", "a"), *[(1, 0, None, None)] * 2]
     table = spark.createDataFrame([*rows, (None, 0, "user", "x")], CONVERSATIONS.ddl)
     gathered = gather_turns(with_clashing_columns(table))
-    assert gathered.collect() == [(1, [("", ""), ("", ""), ("user", "a"), ("user", "b"), ("user", "z")])]
+    assert gathered.collect() == [(1, 0, True, [("", ""), ("", ""), ("user", "a"), ("user", "b"), ("user", "z")])]
+
+
+@pytest.fixture(scope="module")
+def turn_rows() -> list[tuple]:
+    """Sorted turns with ties, of which conversation 0 has a third."""
+    chance = random.Random(1)
+    places = [(0, n // 2) for n in range(4_000)] + [(1 + n // 8, n % 8) for n in range(8_000)]
+    texts = ["", "é###", "</turn>\\", "fine " * 30]
+    return sorted((*place, chance.choice(["user", "assistant"]), chance.choice(texts)) for place in places)
+
+
+def formatted_parts(spark, turn_rows: list[tuple], part_bytes: int):
+    table = spark.createDataFrame(random.Random(2).sample(turn_rows, len(turn_rows)), CONVERSATIONS.ddl)
+    return format_turns(gather_turns(table, part_bytes))
+
+
+def test_a_conversation_with_a_third_of_the_rows_is_formatted_in_bounded_parts(spark, turn_rows):
+    parts = formatted_parts(spark, turn_rows, 4_096).where("conv_id = 0").orderBy("part").collect()
+    (whole,) = formatted_parts(spark, turn_rows, 2**30).where("conv_id = 0").collect()
+    assert max(len(part["formatted"]) for part in parts) < 4_096 * 1.1
+    assert "".join(part["formatted"] for part in parts) == whole["formatted"]
+    assert whole["turns"] == [row[2:] for row in turn_rows if row[0] == 0]
+
+
+@pytest.mark.parametrize("part_bytes", [100, 500, 2**30])
+def test_digests_do_not_depend_on_where_conversations_are_cut(spark, turn_rows, part_bytes):
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    expected = []
+    for conv_id, rows in groupby(turn_rows, itemgetter(0)):
+        turns = [row[2:] for row in rows]
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learnt = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), digest(listed), len(learnt), digest(learnt)))
+    digests = read_back_digests(formatted_parts(spark, turn_rows, part_bytes)).drop("formatted_chars")
+    assert sorted(digests.collect()) == expected
 
 
 def test_extra_columns_pass_through_and_an_empty_table_stays_empty(spark):
     (row,) = format_records(with_clashing_columns(records(spark, [RECORDS["completion"]]))).collect()
     assert (row["turns"], row["row"], row["odd.name"]) == (EXCHANGE, "extra", "extra")
     assert round_trip(spark, []) == []
+    assert read_back_digests(formatted_parts(spark, [], 100)).collect() == []
