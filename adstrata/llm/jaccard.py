@@ -2,8 +2,8 @@
 
 1. Documents with the same shingles are reduced to one representative.
 2. Representatives that agree in a band of their MinHash signatures share a bucket.
-3. Those in crowded buckets are compared with a centre, the shingles that most of them have. Jaccard distance is
-   a metric, so all within half the allowed distance of it are linked. The pairs of such a clique are only counted.
+3. Those in crowded buckets form circles whose pairs need no comparing, since all or none of them are linked.
+   `jaccard_crowds` has the rules.
 4. All other pairs of a bucket are candidates, in tiles of bounded size. Their signatures are compared in steps,
    and a pair is dropped once it has next to no chance of reaching the threshold.
 5. Texts are fetched only for the members of pairs that survive, and these pairs are verified exactly.
@@ -11,25 +11,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.llm.jaccard_tiles import SIGNED, TILE, Comparison
+from adstrata.llm.jaccard_crowds import ALONE, CIRCLES, CLOSE, choose_crowds, find_circles, links_within
+from adstrata.llm.jaccard_tiles import BUCKET, SIGNED, TILE, Comparison
 from adstrata.llm.minhash import VALUES_PER_BAND, matches_needed
-from adstrata.llm.tables import draw, read_documents, whole_text
+from adstrata.llm.tables import read_documents, whole_text
 from adstrata.operators.graphs import connected_components
 from adstrata.operators.joins import join_summary
-from adstrata.schemas import Table
 from adstrata.session import materialize, task_count
 
 # Up to this many ids are broadcast, to pick their texts before the shuffle. Beyond it, all texts are shuffled.
 BROADCAST_IDS = 2_000_000
 
-_CENTRE_VOTERS = 15
 _DOCUMENT = ["doc_id", "version"]
 _FINGERPRINT = ["digest", "check"]
-_BUCKET = ["band", "bucket"]
-_CLIQUES = Table("cliques", {"doc_id": "bigint", "clique": "bigint"})
 
 
 @dataclass(frozen=True)
@@ -58,10 +55,11 @@ class JaccardJoin:
         return self._classes(docs).drop("version")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One row of `docs` per class: that of the smallest id."""
+        """One row of `docs` per class: that of the smallest id. Rows without an id are in no class, and stay."""
         staying = self._classes(docs).where("doc_id = class_id").select(*_DOCUMENT)
         keyed = docs.select(*_identity(), F.struct("*").alias("row"))
-        return keyed.join(staying, _DOCUMENT, "left_semi").dropDuplicates(_DOCUMENT).select("row.*")
+        firsts = keyed.join(staying, _DOCUMENT, "left_semi").dropDuplicates(_DOCUMENT).select("row.*")
+        return firsts.union(docs.where(F.col("doc_id").isNull()))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between representatives, and each `doc_id` with its `representative`.
@@ -70,7 +68,9 @@ class JaccardJoin:
         n(n-1)/2, so prefer `classes` where such groups can be large.
         """
         membership, representatives = self._collapse_copies(docs)
-        tiles = self._tiles(_bucket_members(representatives), representatives, _CLIQUES.empty(docs.sparkSession))
+        members = _bucket_members(representatives)
+        unlinked = self._circles(members, representatives, docs).where(F.col("standing") != CLOSE)
+        tiles = self._tiles(members, representatives, unlinked)
         schema = "doc_id long, other_id long, similarity double"
         links = self._hopeful_with_texts(tiles, docs).mapInArrow(self._comparison.list_links, schema)
         return links, membership.select("doc_id", "representative")
@@ -83,10 +83,10 @@ class JaccardJoin:
     def _classes(self, docs: DataFrame) -> DataFrame:
         membership, representatives = self._collapse_copies(docs)
         members = _bucket_members(representatives)
-        cliques = self._cliques(members, representatives, docs)
-        tiles = self._hopeful_with_texts(self._tiles(members, representatives, cliques), docs)
+        circles = self._circles(members, representatives, docs)
+        tiles = self._hopeful_with_texts(self._tiles(members, representatives, circles), docs)
         verified = tiles.mapInArrow(self._comparison.report_links, "node long, other long, links long")
-        reports = materialize(verified.union(_links_within(cliques, representatives)))
+        reports = materialize(verified.union(links_within(circles, representatives)))
         links = reports.groupBy("node").agg(F.sum("links").alias("links"))
         linked = connected_components(reports).join(links, "node").withColumnRenamed("node", "representative")
         return join_summary(membership, linked, ["representative"], "left").select(
@@ -108,57 +108,43 @@ class JaccardJoin:
         )
         return membership, representatives.drop(*_FINGERPRINT)
 
-    def _cliques(self, members: DataFrame, representatives: DataFrame, docs: DataFrame) -> DataFrame:
-        """The representatives that are close to the centre of a crowd. The smallest id names their `clique`.
-
-        Each joins the crowd of the text with most company in its buckets. A few members of a crowd decide on its
-        centre. A poor centre only leaves more pairs to compare, since every member is then measured against it.
-        """
-        crowded, comparison = members.where(F.col("size") > self.part_docs), self._comparison
+    def _circles(self, members: DataFrame, representatives: DataFrame, docs: DataFrame) -> DataFrame:
+        """The `CIRCLES` among the members of crowded buckets."""
+        crowded = members.where(F.col("size") > self.part_docs)
         if crowded.isEmpty():
-            return _CLIQUES.empty(docs.sparkSession)
-        weighed = crowded.join(crowded.groupBy("doc_id").agg(F.sum("size").alias("company")), "doc_id")
-        leaders = weighed.groupBy(*_BUCKET).agg(F.max(F.struct("company", "doc_id")).alias("leader"))
-        offers = join_summary(crowded, leaders, _BUCKET)
-        chosen = offers.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("clique"))
-        crowds = materialize(chosen.join(representatives.select(*_DOCUMENT), "doc_id"))
-
-        texts = materialize(crowds.join(_texts_of(docs, crowds), "doc_id"))
-        drawn = F.row_number().over(Window.partitionBy("clique").orderBy(draw("centre")))
-        voters = texts.withColumn("drawn", drawn).where(F.col("drawn") <= _CENTRE_VOTERS).groupBy("clique")
-        # Spark would count a method's `self` as the parameter for the key.
-        centres = voters.applyInArrow(lambda rows: comparison.centre(rows), "clique long, centre binary")
-        close = materialize(join_summary(texts, centres, ["clique"]).mapInArrow(comparison.keep_close, _CLIQUES.ddl))
-        names = close.groupBy("clique").agg(F.min("doc_id").alias("smallest"))
-        return materialize(join_summary(close, names, ["clique"]).selectExpr("doc_id", "smallest AS clique"))
-
-    def _tiles(self, members: DataFrame, representatives: DataFrame, cliques: DataFrame) -> DataFrame:
+            return CIRCLES.empty(docs.sparkSession)
+        crowds = materialize(choose_crowds(crowded).join(representatives.select(*_DOCUMENT), "doc_id"))
+        return find_circles(materialize(crowds.join(_texts_of(docs, crowds), "doc_id")), self._comparison)
+
+    def _tiles(self, members: DataFrame, representatives: DataFrame, circles: DataFrame) -> DataFrame:
         """A row for each representative and each tile that it is in.
 
-        The main clique of a large bucket gets inner parts, which face only the outer parts of everyone else.
+        The main circle of a large bucket gets inner parts, which face only the outer parts of everyone else. Those
+        who stand alone get no seat in a crowded bucket.
         """
         load = F.greatest(F.lit(1 / self.part_docs), F.col("shingles") / self.part_shingles)
-        marks = {"clique": F.coalesce("clique", "doc_id"), "load": load}
-        seated = members.join(representatives.join(cliques, "doc_id", "left").withColumns(marks), "doc_id")
-        loads = seated.groupBy(*_BUCKET, "clique").agg(F.sum("load").alias("load"))
+        marks = {"circle": F.coalesce("circle", "doc_id"), "load": load}
+        marked = members.join(representatives.join(circles, "doc_id", "left").withColumns(marks), "doc_id")
+        seated = marked.where((F.col("size") <= self.part_docs) | ~F.col("standing").eqNullSafe(ALONE))
+        loads = seated.groupBy(*BUCKET, "circle").agg(F.sum("load").alias("load"))
         inner_load = F.when(F.sum("load") > 1, F.max("load")).otherwise(0)
-        buckets = loads.groupBy(*_BUCKET).agg(
-            F.count("*").alias("cliques"),
-            F.max(F.struct("load", "clique"))["clique"].alias("main"),
+        buckets = loads.groupBy(*BUCKET).agg(
+            F.count("*").alias("circles"),
+            F.max(F.struct("load", "circle"))["circle"].alias("main"),
             F.ceil(inner_load).alias("inner_parts"),
             F.ceil(F.sum("load") - inner_load).alias("outer_parts"),
         )
         # Sums of doubles can differ in a task that is run again, so the numbers of parts are written down.
-        cut = materialize(buckets.where("cliques > 1"))
-        is_inner, spread = F.expr("inner_parts > 0 AND clique = main"), F.xxhash64("doc_id")
+        cut = materialize(buckets.where("circles > 1"))
+        is_inner, spread = F.expr("inner_parts > 0 AND circle = main"), F.xxhash64("doc_id")
         inner, outer = F.col("inner_parts"), F.col("outer_parts")
-        seats = seated.join(cut, _BUCKET).select(
+        seats = seated.join(cut, BUCKET).select(
             "*",
             F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)).alias("part"),
             F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)).alias("facing"),
         )
         sides = [F.least("part", "facing").alias("low_part"), F.greatest("part", "facing").alias("high_part")]
-        return seats.select(*_BUCKET, *sides, "part", *_DOCUMENT, "clique", "copies", "signature")
+        return seats.select(*BUCKET, *sides, "part", *_DOCUMENT, "circle", "copies", "signature")
 
     def _hopeful_with_texts(self, tiles: DataFrame, docs: DataFrame) -> DataFrame:
         hopeful = materialize(_by_tile(tiles).mapInArrow(self._comparison.keep_hopeful, tiles.schema))
@@ -176,16 +162,9 @@ def _identity() -> list[Column]:
 
 def _bucket_members(representatives: DataFrame) -> DataFrame:
     """A row for each `doc_id` and each bucket that it shares with another, with the bucket's `size`."""
-    entries = representatives.select("doc_id", F.posexplode("signature").alias(*_BUCKET))
-    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"))
-    return materialize(join_summary(entries, sizes.where("size > 1"), _BUCKET))
-
-
-def _links_within(cliques: DataFrame, representatives: DataFrame) -> DataFrame:
-    """Each member of a clique, its centre, and the number of documents that the other members stand for."""
-    members = cliques.join(representatives.select("doc_id", "copies"), "doc_id")
-    totals = members.groupBy("clique").agg(F.sum("copies").alias("total"))
-    return join_summary(members, totals, ["clique"]).selectExpr("doc_id", "clique", "total - copies")
+    entries = representatives.select("doc_id", F.posexplode("signature").alias(*BUCKET))
+    sizes = entries.groupBy(*BUCKET).agg(F.count("*").alias("size"))
+    return materialize(join_summary(entries, sizes.where("size > 1"), BUCKET))
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:

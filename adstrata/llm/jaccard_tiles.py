@@ -16,9 +16,14 @@ from adstrata.llm import minhash
 from adstrata.llm.batches import CHUNK_BYTES, from_matrix, ranges, spans_within, text_chunks, to_matrix, whole_groups
 from adstrata.llm.words import scramble
 
-TILE = ["band", "bucket", "low_part", "high_part"]
+BUCKET = ["band", "bucket"]
+TILE = [*BUCKET, "low_part", "high_part"]
 SIGNED = "doc_id long, version long, shingles long, digest long, check long, signature array<long>"
+MEASURED = "doc_id long, crowd long, shingles long, close boolean, added array<long>"
+# A bound settles pairs only if it holds by more than rounding could explain.
+MARGIN = 1e-9
 _PAIRS_AT_ONCE = 2**16
+_SHINGLE_LIST = pa.list_(pa.int64())
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,7 +32,7 @@ Batches = Iterator[pa.RecordBatch]
 class Comparison:
     """The functions for `mapInArrow`. `needed` is the result of `minhash.matches_needed`.
 
-    Rows of tiles come sorted by `TILE` and `part`, each with `doc_id`, `clique`, `copies` and `signature`.
+    Rows of tiles come sorted by `TILE` and `part`, each with `doc_id`, `circle`, `copies` and `signature`.
     """
 
     threshold: float
@@ -54,20 +59,29 @@ class Comparison:
             )
 
     def centre(self, rows: pa.Table) -> pa.Table:
-        """One row with the rows' `clique` and its `centre`: the shingles that most of their texts have, as bytes."""
+        """One row with the rows' `crowd` and its `centre`: the shingles that most of their texts have."""
         sets = self._shingle_sets(rows["text"].combine_chunks())
         shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
-        return pa.table({"clique": rows["clique"][:1], "centre": [shingles[2 * holders > len(sets)].tobytes()]})
+        centre = pa.array([shingles[2 * holders > len(sets)]], _SHINGLE_LIST)
+        return pa.table({"crowd": rows["crowd"][:1], "centre": centre})
 
-    def keep_close(self, batches: Batches) -> Batches:
-        """The `doc_id` and `clique` of rows whose `text` is less than half the allowed distance from `centre`."""
+    def measure(self, batches: Batches) -> Batches:
+        """Rows of `MEASURED`: what each `text` has `added` to its `centre`, and whether it is still `close` to it."""
         for rows in text_chunks(batches):
-            distances = []
-            for own, stored in zip(self._shingle_sets(rows["text"]), rows["centre"], strict=True):
-                centre = np.frombuffer(stored.as_buffer(), np.uint64)
-                shared = len(np.intersect1d(own, centre, assume_unique=True))
-                distances.append(1 - shared / (len(own) + len(centre) - shared))
-            yield rows.select(["doc_id", "clique"]).filter(np.array(distances) <= 0.4999 * (1 - self.threshold))
+            sets = self._shingle_sets(rows["text"])
+            centres = [centre.values.to_numpy() for centre in rows["centre"]]
+            added = [np.setdiff1d(own, centre, assume_unique=True) for own, centre in zip(sets, centres, strict=True)]
+            sizes, centre_sizes, gained = (np.array(list(map(len, lists))) for lists in (sets, centres, added))
+            lost = centre_sizes - (sizes - gained)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "crowd": rows["crowd"],
+                    "shingles": sizes,
+                    "close": lost + self.threshold * gained <= (1 - self.threshold - MARGIN) * centre_sizes / 2,
+                    "added": pa.array(added, _SHINGLE_LIST),
+                }
+            )
 
     def keep_hopeful(self, batches: Batches) -> Batches:
         """The rows of tiles that are in a pair which the signatures cannot rule out."""
@@ -94,16 +108,16 @@ class Comparison:
 
     def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         shingles, offsets = minhash.shingle(texts, self.shingle_words)
-        runs = map(np.sort, np.split(shingles, offsets[1:-1]))
+        runs = map(np.sort, np.split(shingles.view(np.int64), offsets[1:-1]))
         return [run[np.append(True, run[1:] != run[:-1])] for run in runs]
 
     def _hopeful_pairs(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple]:
         """The pairs of rows that these tiles answer for and that survive pruning, in blocks of bounded size.
 
-        A pair belongs to the first band that it shares, and to none if it lies within a clique.
+        A pair belongs to the first band that it shares, and to none if it lies within a circle.
         """
         signed = to_matrix(rows["signature"], self.bands)
-        bands, _, low, high, part, cliques = (rows[name].to_numpy() for name in [*TILE, "part", "clique"])
+        bands, _, low, high, part, circles = (rows[name].to_numpy() for name in [*TILE, "part", "circle"])
         sizes, numbers = np.diff(offsets), np.arange(len(rows))
         high_starts = np.repeat(offsets[:-1] + np.add.reduceat(part == low, offsets[:-1], dtype=np.int64), sizes)
         first_partners = np.where(low == high, numbers + 1, high_starts)
@@ -111,7 +125,7 @@ class Comparison:
         for span in spans_within(partner_counts, _PAIRS_AT_ONCE):
             left = np.repeat(numbers[span], partner_counts[span])
             right = ranges(first_partners[span], partner_counts[span])
-            for earlier, keys in enumerate([cliques, *signed.T[: bands[span].max()]], start=-1):
+            for earlier, keys in enumerate([circles, *signed.T[: bands[span].max()]], start=-1):
                 unmet = (keys[left] != keys[right]) | (bands[left] <= earlier)
                 left, right = left[unmet], right[unmet]
             yield minhash.prune(signed, left, right, self.needed)

@@ -5,9 +5,12 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from adstrata.llm import jaccard, minhash
 from adstrata.llm.jaccard import JaccardJoin
+from adstrata.llm.jaccard_crowds import ALONE, APART, CLOSE, find_circles
+from adstrata.llm.jaccard_tiles import Comparison
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 
 
@@ -35,6 +38,19 @@ def classes(spark, texts, ids=None, **settings) -> list[tuple]:
     return sorted(map(tuple, JaccardJoin(**settings).classes(documents(spark, texts, ids)).collect()))
 
 
+def seats_to_compare(spark, texts: list) -> int:
+    """The rows of all tiles, in a join whose result is held to brute force."""
+    with mock.patch.object(jaccard, "_by_tile", wraps=jaccard._by_tile) as deal:
+        assert classes(spark, texts, part_docs=16) == brute_force_classes(texts)
+    return deal.call_args_list[0].args[0].count()
+
+
+def filled_in(own_words: list[int]) -> list[str]:
+    """Texts of the same 80 shingles, and as many of their own as they have own words."""
+    template = [f"common{place}" for place in range(84)]
+    return [" ".join(template + [f"own{n}x{place}" for place in range(size)]) for n, size in enumerate(own_words)]
+
+
 @pytest.fixture(scope="module")
 def texts() -> list:
     """Copies on both sides of the threshold, a chain of versions, a shared passage, and texts with few words."""
@@ -69,15 +85,35 @@ def test_a_large_group_of_close_copies_costs_tiles_in_proportion_to_its_size(spa
         chance = random.Random(2)
         original = prose(chance, 250)
         copies = [edited(chance, original, [f"stamp{n}"] * 2) for n in range(size)]
-        texts = [edited(chance, original, ["far"] * 5), *copies, *copies[:9]]
-        with mock.patch.object(jaccard, "_by_tile", wraps=jaccard._by_tile) as deal:
-            assert classes(spark, texts, part_docs=16) == brute_force_classes(texts)
-        return deal.call_args_list[0].args[0].count()
+        return seats_to_compare(spark, [edited(chance, original, ["far"] * 5), *copies, *copies[:9]])
 
     monkeypatch.setattr(jaccard, "BROADCAST_IDS", 0)
     assert seats_for(600) < 5 * seats_for(150)
 
 
+@pytest.mark.parametrize("own_words", [[9], [11], [2, 21]], ids=["just linked", "just unlinked", "copies and others"])
+def test_texts_around_one_template_are_settled_with_next_to_no_comparing(spark, own_words):
+    texts = filled_in(own_words * 200)
+    assert seats_to_compare(spark, texts) < len(texts)
+
+
+def test_no_link_is_lost_at_the_borders_between_standings(spark):
+    texts = [*filled_in(list(range(26)) * 4), f"{filled_in([0] * 25 + [25])[-1]} more"]
+    assert classes(spark, texts, part_docs=16) == brute_force_classes(texts)
+
+
+def test_standings_agree_with_brute_force_however_the_crowds_are_chosen(spark, texts):
+    texts = [text for text in [*texts, *filled_in(list(range(26)))] if shingles(text)]
+    crowd = F.when(F.col("text").startswith("common"), -1).otherwise(F.col("doc_id") % 2)
+    circles = find_circles(documents(spark, texts).withColumn("crowd", crowd), Comparison(0.8, 5, 32, {})).collect()
+    links = brute_force_links(texts)
+    assert {row["standing"] for row in circles} == {CLOSE, APART, ALONE}
+    assert not {row["doc_id"] for row in circles if row["standing"] == ALONE} & {end for pair in links for end in pair}
+    for one, other in combinations(sorted(circles), 2):
+        if one["circle"] == other["circle"]:
+            assert ((one["doc_id"], other["doc_id"]) in links) == (one["standing"] == CLOSE)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     sizes = [("a", 84), ("a", 104), ("b", 83), ("b", 104)]
     texts = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in sizes]
@@ -104,6 +140,11 @@ def test_deduplicating_keeps_one_row_per_class_with_all_its_columns(spark):
     assert sorted(row["doc_id"] for row in kept.collect()) == [1, 3, 4, 5]
 
 
+def test_deduplicating_loses_no_row_for_lack_of_an_id(spark):
+    kept = JaccardJoin().deduplicate(documents(spark, ["named", "nameless", "nameless too"], ids=[1, None, None]))
+    assert sorted(row["text"] for row in kept.collect()) == ["named", "nameless", "nameless too"]
+
+
 def test_the_posterior_equals_numerical_integration():
     grid = (np.arange(100_000) + 0.5) / 100_000
     for matches in (10, 22, 30):

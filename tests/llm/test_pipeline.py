@@ -72,7 +72,7 @@ def test_repeated_lines_are_cut_and_only_an_emptied_document_goes(results):
 
 
 def test_one_document_of_each_group_stays(results):
-    assert dropped(results, "line_dedup", "jaccard_join") == Counter([NEAR_COPY, REPEATED, None])
+    assert dropped(results, "line_dedup", "jaccard_join") == Counter([NEAR_COPY, REPEATED])
 
 
 def test_the_languages_end_at_their_weights(results):
