@@ -43,7 +43,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked documents, keep the one with the smallest id.
 
-    Null and empty texts are linked to nothing and stay. Of rows with one id, one stays; rows without an id go.
+    Null and empty texts and rows without an id are linked to nothing, and stay. Of rows with one id, one stays.
     """
     return JaccardJoin().deduplicate(docs)
 
