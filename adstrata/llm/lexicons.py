@@ -88,7 +88,7 @@ def mine_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     telling = signs.withColumn("evidence", F.col("texts") * surprise).where(share >= MIN_PRECISION)
     narrowest_first = F.col("term").endswith("*"), F.length("term").desc(), "term", "dwelt"
     ranked = telling.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), *narrowest_first)
-    candidates = ranked.limit(MAX_CANDIDATES).toArrow()
+    candidates = _without_idle_stems(ranked.limit(MAX_CANDIDATES).toArrow())
 
     terms, dwelt = candidates["term"].combine_chunks(), candidates["dwelt"].to_numpy()
     shown, _ = collect_examples(sample.where("label > 0.5"), lambda texts: _shown_signs(texts, terms, dwelt))
@@ -134,6 +134,21 @@ def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(counts).filter(texts > 0)
 
 
+def _without_idle_stems(candidates: pa.Table) -> pa.Table:
+    """Of signs sorted by falling `evidence`: the words, and the stems that beat their best word by `MIN_EVIDENCE`.
+
+    Otherwise `los*` would come in on the evidence for `loser`, and condemn every text with the Spanish `los`.
+    A stem that is idle as one kind of sign goes as the other kind too.
+    """
+    signs, best_word = candidates.to_pylist(), {}
+    for word in (sign for sign in signs if not sign["term"].endswith("*")):
+        for size in STEM_LENGTHS:
+            best_word.setdefault((f"{word['term'][:size]}*", word["dwelt"]), word["evidence"])
+    gains = [sign["evidence"] - best_word.get((sign["term"], sign["dwelt"]), 0) for sign in signs]
+    idle = candidates["term"].filter(np.array(gains) < MIN_EVIDENCE)
+    return candidates.filter(pc.invert(pc.is_in(candidates["term"], idle)))
+
+
 def _shown_signs(texts: pa.Array, candidates: pa.Array, dwelt: np.ndarray) -> SparseRows:
     """Which of the candidate signs each text shows."""
     names, rows, terms, dwelling = _signs(texts)

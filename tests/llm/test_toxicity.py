@@ -85,6 +85,15 @@ def test_many_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
     assert (scores(spark, model, others[20:]) < 0.3).all()
 
 
+def test_a_harmless_word_is_not_condemned_for_starting_like_an_insult(spark):
+    chance = random.Random(8)
+    abusive, *clean = (edited(chance, prose(chance, 80, "es"), ["los"] * 4) for _ in range(41))
+    texts = [*corpus(9, 300, KNOWN), f"{abusive} idiot scum", *clean]
+    labels = numbers(spark, "toxic", [(n, int(n % 10 == 0)) for n in range(301)])
+    model = ToxicityModel.fit(documents(spark, texts), labels)
+    assert (scores(spark, model, texts[300:]) >= 0.3).tolist() == [True] + [False] * 40
+
+
 def test_odd_rows_and_insults_at_the_end_of_a_very_long_text(spark, model):
     long = prose(random.Random(6), 150_000)
     null, empty, clean, abusive = scores(spark, model, [None, "", long, f"{long} {' '.join(KNOWN + INVENTED)}"])
