@@ -52,6 +52,8 @@ def ranked_pages(bronze: DataFrame) -> DataFrame:
     moves_in = F.sum(F.when(F.col("came_from").isNotNull(), F.col("weight")).otherwise(0)).alias("move_count")
     # The walk shuffles numbers instead of URLs. Writing the numbers down is what fixes them.
     pages = materialize(arrivals.groupBy("page_url").agg(moves_in).withColumn("node", F.monotonically_increasing_id()))
+    # URLs compress so well that Spark would collect and broadcast far more of them than its threshold means to allow.
+    pages = pages.hint("merge")
     sources = pages.select(F.col("page_url").alias("came_from"), F.col("node").alias("source"))
     targets = pages.select("page_url", F.col("node").alias("target"))
     edges = arrivals.join(sources, "came_from").join(targets, "page_url").select("source", "target", "weight")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count, sums
 from adstrata.operators.joins import join_summary, stacked
-from adstrata.session import cached, materialize, task_count, with_settings
+from adstrata.session import cached, materialize, with_settings
 
 EDGES_PER_LANE = 100_000
 STEPS_PER_SWEEP = 12
@@ -44,8 +44,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     Once it is below `tolerance` everywhere, so is the relative error of every node's visits.
     """
     spark, links = nodes.sparkSession, materialize(_links(edges, damping))
-    size = links.count()
-    tasks = max(1, min(task_count(spark), size // MIN_LINKS_PER_TASK), math.ceil(size / MAX_LINKS_PER_TASK))
+    size, cores = links.count(), spark.sparkContext.defaultParallelism
+    # Every task of every step sends its metrics back, so there are more tasks than cores only to bound their size.
+    tasks = max(1, min(cores, size // MIN_LINKS_PER_TASK), math.ceil(size / MAX_LINKS_PER_TASK))
     # A step's sums arrive partitioned like the cached links, so it takes one shuffle and the links never
     # move. Adaptive execution would merge partitions and so undo that.
     fixed_partitions = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
@@ -111,7 +112,9 @@ def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
     """
     targets = [F.col("target").alias("node"), F.col("target_lane").alias("lane")]
     passed_on = F.sum(F.col("share") * F.col("residual")).alias("residual")
-    steps = [state]
+    # With all steps partitioned alike, one task gathers a partition of all of them. Otherwise each step would
+    # take tasks of its own, and each of those would send back the metrics of the whole sweep.
+    steps = [state.repartition("node", "lane")]
     with ExitStack() as caches:
         for _ in range(STEPS_PER_SWEEP):
             moving = links.join(steps[-1].hint("shuffle_hash"), ["node", "lane"])

@@ -15,6 +15,7 @@ from adstrata.operators.ids import compare_ids, duplicate_ids, with_serial_ids,
 from adstrata.operators.overlap import advertiser_lists, possible_pairs, shared_users
 from adstrata.operators.quantiles import exact_percentiles
 from adstrata.operators.timeline import Timeline, highest, lowest, total
+from adstrata.session import with_settings
 from tests import brute_force
 from tests.comparison import column, tuples
 
@@ -142,3 +143,22 @@ def test_page_rank_reaches_the_limit(spark, monkeypatch, shape):
     ranks = graphs.page_rank(spark.range(30).toDF("node"), edges, damping=0.85, tolerance=1e-9)
     assert dict(tuples(ranks)) == pytest.approx(brute_force.page_rank(range(30), weights), rel=2e-9)
     assert np.isclose(sum(column(ranks, "rank")), 1)
+
+
+def test_page_rank_gathers_a_sweep_in_one_task_per_core(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "MIN_LINKS_PER_TASK", 1)
+    context, cores = spark.sparkContext, spark.sparkContext.defaultParallelism
+    nodes = spark.range(3 * cores, numPartitions=1).toDF("node")
+    edges = nodes.where("node > 0").selectExpr("node AS source", "0L AS target", "1 AS weight")
+    nodes, edges = with_settings({"spark.sql.shuffle.partitions": str(2 * cores)}, nodes, edges)
+    context.setLocalProperty("spark.jobGroup.id", "ranking")
+    try:
+        ranks = graphs.page_rank(nodes, edges, damping=0.85, tolerance=1e-9)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    expected = brute_force.page_rank(range(3 * cores), {(node, 0): 1 for node in range(1, 3 * cores)})
+    assert dict(tuples(ranks)) == pytest.approx(expected, rel=2e-9)
+
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("ranking") for stage in tracker.getJobInfo(job).stageIds}
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) == cores
