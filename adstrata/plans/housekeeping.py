@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
 from adstrata.functions.quality import is_pending
+from adstrata.operators.joins import stacked
 from adstrata.schemas import EVENT_LAYERS, INGEST_QUARANTINE, ROUTING_QUARANTINE, STORED_AT, Table
 from adstrata.sources.warehouse import Warehouse, is_external, label_of
 
@@ -49,9 +50,9 @@ def compact_by_day(warehouse: Warehouse, layer: Table, file_bytes: int = FILE_BY
         arrived = tx.read_folders(layer, loose).selectExpr(f"string({row_date})").distinct().collect()
         touched = {None, *(day or _UNDATED for (day,) in arrived)}
         merged = [folder for folder, day in days.items() if day in touched]
-        files, order = math.ceil(sum(map(warehouse.size, merged)) / file_bytes), [_DAY, "id"]
+        files = sum(map(warehouse.size, merged)) / file_bytes
         rows = tx.withdraw_folders(layer, merged).withColumn(_DAY, F.expr(row_date))
-        written = tx.write_split(layer, rows.repartitionByRange(files, *order).sortWithinPartitions(*order), _DAY)
+        written = tx.write_split(layer, _spread_days(rows, files).sortWithinPartitions(_DAY, "id"), _DAY)
         tx.append_folders(layer, list(chain(*written.values())))
 
 
@@ -88,3 +89,23 @@ def unused_folders(warehouse: Warehouse, idle_for: timedelta = timedelta(0)) ->
     folders = chain(*[warehouse.root.subfolders(write) if write in partly_used else [write] for write in writes])
     idle = [folder for folder in folders if folder not in in_use and warehouse.root.changed_at(folder) <= since]
     return list(map(warehouse.locate, idle))
+
+
+def _spread_days(rows: DataFrame, files: float) -> DataFrame:
+    """Partition rows that would fill `files` files, so that no task sorts more than it needs for a file.
+
+    Days never share a file, so each one that fits into a file gets a task of its own. Larger days are cut by id.
+    """
+    day = F.coalesce(F.col(_DAY).cast("string"), F.lit(_UNDATED))
+    counts = dict(rows.groupBy(day).count().collect())
+    total = sum(counts.values())
+    needed = {name: math.ceil(files * count / total) for name, count in counts.items()}
+    small = sorted(name for name in needed if needed[name] == 1)
+    large = sorted(name for name in needed if needed[name] > 1)
+    parts = []
+    if small:
+        task = F.array_position(F.lit(small), day).cast("int") - 1
+        parts.append(rows.where(day.isin(small)).repartitionById(len(small), task))
+    if large:
+        parts.append(rows.where(day.isin(large)).repartitionByRange(sum(map(needed.get, large)), _DAY, "id"))
+    return stacked(*parts) if parts else rows

@@ -1,5 +1,6 @@
 import os
 import shutil
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -180,6 +181,27 @@ def test_a_folder_counts_as_unused_only_once_no_reader_or_writer_can_need_it(spa
     assert unused_folders(warehouse, day) == [warehouse.locate(replaced)]
 
 
+def test_compaction_gives_each_small_day_its_own_task_and_cuts_a_large_day_by_id(warehouse):
+    days = [1, 3, None] * 100 + [2] * 3_000
+    rows = [bronze_row(-place, ingestion_time=day and datetime(2025, 3, day)) for place, day in enumerate(days)]
+    store(warehouse, BRONZE, rows)
+    before = tuples(warehouse.read(BRONZE))
+    compact_by_day(warehouse, BRONZE, file_bytes=sum(map(warehouse.size, warehouse.folders(BRONZE))) // 3)
+    assert tuples(warehouse.read(BRONZE)) == before
+
+    files = warehouse.read_folders(BRONZE, warehouse.folders(BRONZE), "_metadata.file_name", "_metadata.row_index")
+    # A file's name starts with the number of the task that wrote it.
+    placed = files.selectExpr("split(file_name, '-')[1] AS task", "day(ingestion_time) AS day", "row_index", "id")
+    written = defaultdict(list)
+    for task, day, _, row_id in placed.orderBy("task", "row_index").collect():
+        written[task, day].append(row_id)
+    assert Counter(day for _, day in written) == {1: 1, 2: 3, 3: 1, None: 1}
+    assert len({task for task, _ in written}) == len(written)
+    for wanted in set(days):
+        ids = [row_id for (_, day), file_ids in written.items() if day == wanted for row_id in file_ids]
+        assert ids == sorted(ids)
+
+
 def test_compaction_spreads_a_hot_value_over_its_files(warehouse):
     for _ in range(2):
         store(warehouse, NOTES, [{"key": "hot", "value": 0}] * 3_000)
