@@ -5,7 +5,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,8 @@ CONVERSION_WINDOW = DAY
 HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 25
 VALIDATION_SHARE = 0.25
+# Each running fit caches its own copy of the cases, at about 140 bytes a case.
+CACHED_CASES_PER_CORE = 5_000_000
 
 
 class Prior(NamedTuple):
@@ -48,22 +50,27 @@ def train(events: DataFrame, label: str, model_path: str) -> PipelineModel:
 
     The prior is chosen on `events` too. `PipelineModel.load` reads the model back for `score`.
     """
-    with materialized(_cases(events, label)) as cases:
-        model = _fit(cases, choose_prior(cases))
+    with materialized(_hashed(_cases(events, label))) as cases:
+        prior = choose_prior(cases)
+        model = PipelineModel([_hasher(prior.advertiser_weights, "features"), _fit(cases, prior)])
     model.save(model_path)
     return model
 
 
 def choose_prior(cases: DataFrame) -> Prior:
     """That of `PRIORS` with which the earlier cases best predict those that are `is_recent`, by log loss."""
+    spark, earlier = cases.sparkSession, cases.where("NOT is_recent")
     chance = vector_to_array("probability")[F.col("label").cast("int")]
 
     def loss(prior: Prior) -> float:
-        model = _fit(cases.where("NOT is_recent"), prior)
-        scored = model.transform(cases.where("is_recent").withColumns(_features()))
+        scored = _fit(earlier, prior).transform(_vectors(cases.where("is_recent"), prior))
         return scored.agg(F.zeroifnull(F.sum(-F.log(chance) * F.col("weight")))).first()[0]
 
-    losses = side_by_side(cases.sparkSession, *[partial(loss, prior) for prior in PRIORS])
+    # Large fits take turns. Together they would push each other's cases to disk, and read them back at every step.
+    at_once = max(1, CACHED_CASES_PER_CORE * spark.sparkContext.defaultParallelism // earlier.count())
+    losses = []
+    for first in range(0, len(PRIORS), at_once):
+        losses += side_by_side(spark, *[partial(loss, prior) for prior in PRIORS[first : first + at_once]])
     return PRIORS[losses.index(min(losses))]
 
 
@@ -131,24 +138,41 @@ def _cases(events: DataFrame, label: str) -> DataFrame:
     split = events.agg(F.max(day) - VALIDATION_SHARE * (F.max(day) - F.min(day))).first()[0]
     inputs = ["advertiser", "campaign", "gender", "income", "location", page_of("page_url").alias("page_url")]
     outcome = [F.col(label).cast("double").alias("label"), (day > F.lit(split)).alias("is_recent")]
-    return events.groupBy(*inputs, *outcome).agg(row_count("weight"))
+    # Half a case of each outcome keeps the fit defined when the history lacks one of them.
+    half = ["double(id) AS label", "false AS is_recent", "0.5D AS weight"]
+    halves = events.sparkSession.range(2, numPartitions=1).selectExpr(*half)
+    return stacked(events.groupBy(*inputs, *outcome).agg(row_count("weight")), halves)
 
 
-def _fit(cases: DataFrame, prior: Prior) -> PipelineModel:
-    # Half a case of each outcome keeps the fit defined when the history lacks one of them.
-    halves = cases.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
-    weighted, features = stacked(cases, halves), _features(prior.advertiser_weights)
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
+def _hashed(cases: DataFrame) -> DataFrame:
+    """The cases with the vectors that `PRIORS` need in place of their inputs.
+
+    Hashing costs more than fitting, and each fit reads its cases twice, so the vectors are worth storing.
+    """
+    vectors = {prior.advertiser_weights: f"features_{prior.advertiser_weights}" for prior in PRIORS}
+    hashers = PipelineModel([_hasher(weights, column) for weights, column in vectors.items()])
+    return hashers.transform(cases.withColumns(_features())).select("label", "is_recent", "weight", *vectors.values())
+
+
+def _hasher(advertiser_weights: int, column: str) -> FeatureHasher:
+    return FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(_features(advertiser_weights)), outputCol=column)
+
+
+def _vectors(cases: DataFrame, prior: Prior) -> DataFrame:
+    return cases.select("label", "weight", F.col(f"features_{prior.advertiser_weights}").alias("features"))
+
+
+def _fit(cases: DataFrame, prior: Prior) -> LogisticRegressionModel:
     regression = LogisticRegression(
         weightCol="weight",
         rawPredictionCol="",
         predictionCol="",
-        regParam=1 / (prior.deviation**2 * weighted.agg(F.sum("weight")).first()[0]),
+        regParam=1 / (prior.deviation**2 * cases.agg(F.sum("weight")).first()[0]),
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(weighted.withColumns(features)))])
+    return regression.fit(_vectors(cases, prior))
 
 
 def _features(advertiser_weights: int = max(PRIORS).advertiser_weights) -> dict[str, Column]:

@@ -8,8 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from adstrata.models import response
 from adstrata.models.balancing import audience_balancing_weights
 from adstrata.models.demographics import infer_demographics, infer_unknown_demographics
 from adstrata.models.forecast import forecast_impressions, impression_forecast
@@ -151,6 +153,26 @@ def test_the_prior_is_chosen_by_the_last_training_days(spark, tmp_path, lasting)
     assert chosen == pytest.approx((max if lasting else min)(PRIORS).deviation)
 
 
+def test_large_fits_take_turns_on_vectors_that_are_hashed_already(spark, tmp_path, monkeypatch, capsys):
+    fit, running, overlaps = LogisticRegression.fit, [], []
+
+    def watched_fit(regression, cases):
+        running.append(regression)
+        cases.explain()
+        model = fit(regression, cases)
+        overlaps.append(len(running))
+        running.remove(regression)
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched_fit)
+    monkeypatch.setattr(response, "CACHED_CASES_PER_CORE", 0)
+    rows = [silver_row(day, cleaning_time=datetime(2025, 3, day), processed=day % 2 == 0) for day in range(1, 9)]
+    train(frame(spark, SILVER, rows), "processed", str(tmp_path / "model"))
+    plans = capsys.readouterr().out
+    assert overlaps == [1] * (len(PRIORS) + 1)
+    assert (plans.count("FileScan"), plans.count("UDF")) == (len(overlaps), 0)
+
+
 CLICKS_SQL = statement("labelled_clicks")
 
 
