compact_layers: merge a day's appends without a shuffle

Symptom: Compacting the layers sent every row through a shuffle, 727 MB in all for 0.07 GB of Parquet.
Evidence: 349 MB of that only brought rows together by day, although each append already held a single day. Finding the days and counting their rows took a scan each.
Fix: One scan lists what each folder holds of each day, and each task reads the folders of its file directly. A day is still shuffled if one of its folders is too large for a file or holds more than two days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 899 -> 920 s, shuffle 7.25 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.36 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3565 -> 3196 s, shuffle 44.02 -> 22.94 GB, spill 13.41 -> 14.01 GB, read 13.80 -> 14.86 GB, longest task 28 -> 41 s, peak JVM execution memory of a task 1208 -> 1074 MB; with hot keys, at 1 GB of input CPU 927 -> 891 s, shuffle 7.02 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.20 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,17 +3,20 @@
 import math
 import posixpath
 import time
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.counters import row_count
 from adstrata.functions.quality import is_pending
 from adstrata.operators.joins import stacked
 from adstrata.schemas import EVENT_LAYERS, INGEST_QUARANTINE, ROUTING_QUARANTINE, STORED_AT, Table
-from adstrata.sources.warehouse import Warehouse, is_external, label_of
+from adstrata.session import side_by_side, with_settings
+from adstrata.sources.warehouse import Transaction, Warehouse, is_external, label_of
 
 SMALL_FOLDER_BYTES = 2**30
 FILE_BYTES = 2**28
@@ -21,6 +24,21 @@ FILE_BYTES = 2**28
 _DAY = "row_date"
 # How Spark names the folder of a null value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+# An append that runs over midnight is read for both its days. One with more days is read once and shuffled.
+_MAX_READS_OF_A_FOLDER = 2
+# Every task carries the plan of its whole write, which has a scan for each file.
+_FILES_PER_WRITE = 32
+# Spark would otherwise run a union of single partitions as one task.
+_TASK_PER_FILE = {"spark.sql.unionOutputPartitioning": "false"}
+
+
+class _Piece(NamedTuple):
+    """What one folder holds of one day."""
+
+    day: str
+    first_id: int
+    row_count: int
+    folder: str
 
 
 def compact(warehouse: Warehouse, table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
@@ -46,14 +64,13 @@ def compact_by_day(warehouse: Warehouse, layer: Table, file_bytes: int = FILE_BY
         days = {folder: label_of(folder, _DAY) for folder in tx.folders(layer) if not is_external(folder)}
         if not (loose := [folder for folder, day in days.items() if day is None]):
             return
-        row_date = f"date({STORED_AT[layer.name]})"
-        arrived = tx.read_folders(layer, loose).selectExpr(f"string({row_date})").distinct().collect()
-        touched = {None, *(day or _UNDATED for (day,) in arrived)}
-        merged = [folder for folder, day in days.items() if day in touched]
-        files = sum(map(warehouse.size, merged)) / file_bytes
-        rows = tx.withdraw_folders(layer, merged).withColumn(_DAY, F.expr(row_date))
-        written = tx.write_split(layer, _spread_days(rows, files).sortWithinPartitions(_DAY, "id"), _DAY)
-        tx.append_folders(layer, list(chain(*written.values())))
+        pieces = _withdraw_pieces(tx, layer, loose)
+        touched = {piece.day for piece in pieces}
+        if reopened := [folder for folder, day in days.items() if day in touched]:
+            pieces += _withdraw_pieces(tx, layer, reopened)
+        if pieces:
+            files = sum(map(warehouse.size, loose + reopened)) / file_bytes
+            _write_days(tx, layer, _plan_writes(tx, layer, pieces, files))
 
 
 def compact_main_tables(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> None:
@@ -91,15 +108,72 @@ def unused_folders(warehouse: Warehouse, idle_for: timedelta = timedelta(0)) ->
     return list(map(warehouse.locate, idle))
 
 
-def _spread_days(rows: DataFrame, files: float) -> DataFrame:
-    """Partition rows that would fill `files` files, so that no task sorts more than it needs for a file.
+def _dated(rows: DataFrame, layer: Table) -> DataFrame:
+    return rows.withColumn(_DAY, F.col(STORED_AT[layer.name]).cast("date"))
+
+
+def _day_label() -> Column:
+    return F.coalesce(F.col(_DAY).cast("string"), F.lit(_UNDATED))
+
+
+def _withdraw_pieces(tx: Transaction, layer: Table, folders: list[str]) -> list[_Piece]:
+    """Take the folders out of the layer, and find out what they hold. One row per folder and day is collected."""
+    rows = _dated(tx.withdraw_folders(layer, folders), layer)
+    files = rows.groupBy(_DAY, F.col("_metadata.file_path").alias("file")).agg(F.min("id").alias("id"), row_count())
+    pieces = files.groupBy(_day_label(), F.regexp_replace("file", "/[^/]*$", ""))
+    found = pieces.agg(F.zeroifnull(F.min("id")), F.sum("row_count")).collect()
+    return [_Piece(day, first_id, count, tx.warehouse.folder_at(uri)) for day, uri, first_id, count in found]
+
+
+def _plan_writes(tx: Transaction, layer: Table, pieces: list[_Piece], files: float) -> list[DataFrame]:
+    """Arrange pieces that would fill `files` files as writes of whole days, with one partition per file.
+
+    A task reads the pieces of its file straight from their folders. A day is shuffled only if one of its
+    pieces is too large for a file, or lies in a folder of many days.
+    """
+
+    def read(chosen: list[_Piece]) -> DataFrame:
+        return _dated(tx.read_folders(layer, sorted({piece.folder for piece in chosen})), layer)
+
+    total, days_in = sum(piece.row_count for piece in pieces), Counter(piece.folder for piece in pieces)
+    by_day, direct, shuffled = defaultdict(list), [], {}
+    for piece in sorted(pieces):
+        by_day[piece.day].append(piece)
+    for day, own in by_day.items():
+        count = sum(piece.row_count for piece in own)
+        needed = math.ceil(files * count / total)
+        file_rows = math.ceil(count / needed)
+        if any(piece.row_count > file_rows or days_in[piece.folder] > _MAX_READS_OF_A_FOLDER for piece in own):
+            shuffled[day] = needed
+        else:
+            of_day = F.col(_DAY).eqNullSafe(F.lit(None if day == _UNDATED else day).cast("date"))
+            direct.append([read(run).where(of_day).coalesce(1) for run in _runs(own, file_rows)])
+
+    batches = min(len(direct), math.ceil(sum(map(len, direct)) / _FILES_PER_WRITE))
+    writes = [stacked(*chain(*direct[first::batches])) for first in range(batches)]
+    if shuffled:
+        writes.append(_spread_days(read([piece for piece in pieces if piece.day in shuffled]), shuffled))
+    return with_settings(_TASK_PER_FILE, *writes)
+
+
+def _runs(pieces: list[_Piece], most_rows: int) -> list[list[_Piece]]:
+    """Part the pieces, in their order, into runs of at most `most_rows` rows."""
+    runs, room = [], 0
+    for piece in pieces:
+        if piece.row_count > room:
+            runs.append([])
+            room = most_rows
+        runs[-1].append(piece)
+        room -= piece.row_count
+    return runs
+
+
+def _spread_days(rows: DataFrame, needed: dict[str, int]) -> DataFrame:
+    """Shuffle the rows of the given days into the `needed` number of files each, with one partition per file.
 
     Days never share a file, so each one that fits into a file gets a task of its own. Larger days are cut by id.
     """
-    day = F.coalesce(F.col(_DAY).cast("string"), F.lit(_UNDATED))
-    counts = dict(rows.groupBy(day).count().collect())
-    total = sum(counts.values())
-    needed = {name: math.ceil(files * count / total) for name, count in counts.items()}
+    day = _day_label()
     small = sorted(name for name in needed if needed[name] == 1)
     large = sorted(name for name in needed if needed[name] > 1)
     parts = []
@@ -108,4 +182,14 @@ def _spread_days(rows: DataFrame, files: float) -> DataFrame:
         parts.append(rows.where(day.isin(small)).repartitionById(len(small), task))
     if large:
         parts.append(rows.where(day.isin(large)).repartitionByRange(sum(map(needed.get, large)), _DAY, "id"))
-    return stacked(*parts) if parts else rows
+    return stacked(*parts)
+
+
+def _write_days(tx: Transaction, layer: Table, writes: list[DataFrame]) -> None:
+    """Add the rows to the layer as one folder per day, with every file sorted by id."""
+
+    def write(rows: DataFrame) -> list[str]:
+        return list(chain(*tx.write_split(layer, rows.sortWithinPartitions(_DAY, "id"), _DAY).values()))
+
+    written = side_by_side(tx.warehouse.spark, *[lambda rows=rows: write(rows) for rows in writes])
+    tx.append_folders(layer, sorted(chain(*written), key=posixpath.basename))

@@ -20,6 +20,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,10 @@ class Warehouse:
     def locate(self, folder: str) -> str:
         return folder if is_external(folder) else f"{self.root.path}/{folder}"
 
+    def folder_at(self, uri: str) -> str:
+        """The name of a folder under the root, from its address as `_metadata.file_path` encodes it."""
+        return str(_bare_path(unquote(uri)).relative_to(_bare_path(self.root.path)))
+
     def size(self, folder: str) -> int:
         return Folder(self.spark, self.locate(folder)).size()
 

@@ -17,6 +17,7 @@ from adstrata.sources.snapshot import read_table, working_copy
 from adstrata.sources.warehouse import ConflictError, Warehouse
 from tests.builders import bronze_row, frame, store, write_snapshot
 from tests.comparison import column, tuples
+from tests.effort import measured
 from tests.faults import stop_at_commit
 
 NOTES = Table("notes", {"key": "string", "value": "int"})
@@ -26,6 +27,19 @@ def notes(spark, **values):
     return frame(spark, NOTES, [{"key": key, "value": value} for key, value in values.items()])
 
 
+def day_files(warehouse) -> dict[int | None, list[list[int]]]:
+    """The ids in bronze's files as they are stored, per day of the month."""
+    rows = warehouse.read_folders(BRONZE, warehouse.folders(BRONZE), "_metadata.file_name", "_metadata.row_index")
+    files = defaultdict(lambda: defaultdict(list))
+    for row in rows.orderBy("file_name", "row_index").collect():
+        files[row["ingestion_time"] and row["ingestion_time"].day][row["file_name"]].append(row["id"])
+    return {day: list(ids.values()) for day, ids in files.items()}
+
+
+def on_day(day: int | None, ids) -> list[dict]:
+    return [bronze_row(row_id, ingestion_time=day and datetime(2025, 3, day)) for row_id in ids]
+
+
 def test_layers_are_created_once_with_their_declared_columns(warehouse):
     store(warehouse, BRONZE, [bronze_row(1)])
     create_layers(warehouse)
@@ -202,6 +216,44 @@ def test_compaction_gives_each_small_day_its_own_task_and_cuts_a_large_day_by_id
         assert ids == sorted(ids)
 
 
+def test_compaction_merges_the_appends_of_small_and_large_days_without_shuffling_them(spark, warehouse):
+    for day, first_id in [(2, 300), (1, 0), (2, 100), (2, 400), (None, 500), (2, 200)]:
+        store(warehouse, BRONZE, on_day(day, reversed(range(first_id, first_id + 100))))
+    with measured(spark) as effort:
+        compact_by_day(warehouse, BRONZE, file_bytes=sum(map(warehouse.size, warehouse.folders(BRONZE))) // 2)
+    assert day_files(warehouse) == {
+        1: [list(range(100))],
+        2: [list(range(100, 300)), list(range(300, 500))],
+        None: [list(range(500, 600))],
+    }
+    assert len({Path(file).name.split("-")[1] for file in warehouse.read(BRONZE).inputFiles()}) == 4
+    assert effort.rows_shuffled <= 2 * 6
+    assert effort.rows_read == 2 * 600
+
+
+@pytest.mark.parametrize("files_per_write", [1, 32])
+def test_compaction_keeps_odd_rows_however_days_share_folders(spark, tmp_path, monkeypatch, files_per_write):
+    monkeypatch.setattr("adstrata.plans.housekeeping._FILES_PER_WRITE", files_per_write)
+    warehouse = Warehouse(spark, str(tmp_path / "é + 100%20"))
+    store(warehouse, BRONZE, on_day(1, [7, 7, None]))
+    store(warehouse, BRONZE, on_day(1, [7]) + on_day(2, [-1]))
+    store(warehouse, BRONZE, on_day(2, [3]) + on_day(3, [4]) + on_day(4, [5]))
+    store(warehouse, BRONZE, [{}])
+    rows = Counter(warehouse.read(BRONZE).collect())
+    compact_by_day(warehouse, BRONZE)
+    assert Counter(warehouse.read(BRONZE).collect()) == rows
+    assert day_files(warehouse) == {1: [[None, 7, 7, 7]], 2: [[-1, 3]], 3: [[4]], 4: [[5]], None: [[None]]}
+    assert len(warehouse.folders(BRONZE)) == 5
+
+
+def test_compaction_drops_a_folder_without_rows(spark, warehouse):
+    BRONZE.empty(spark).write.parquet(warehouse.locate("bronze/empty"))
+    with warehouse.transaction() as tx:
+        tx.append_folders(BRONZE, ["bronze/empty"])
+    compact_by_day(warehouse, BRONZE)
+    assert warehouse.folders(BRONZE) == []
+
+
 def test_compaction_spreads_a_hot_value_over_its_files(warehouse):
     for _ in range(2):
         store(warehouse, NOTES, [{"key": "hot", "value": 0}] * 3_000)
