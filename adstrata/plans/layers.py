attach_history: check a delivery without rereading the layer

Symptom: Attaching history read 72.8 million rows for layers that hold 4.3 million.
Evidence: Each delivery was scanned four times, and its conflicting ids were shuffled a second time to count them. After an accepted one the whole layer was scanned for its highest id, the silver tables twice, and it was recounted after refused ones too.
Fix: One pass gives a delivery's size, id range and missing ids, and one grouping finds repeated and taken ids. An empty layer needs no lookup, the search for the highest id skips all below the delivery's own, and an unchanged layer is not counted again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 634 -> 527 s, shuffle 0.68 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.40 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 269 -> 268 MB; at 6 GB of input CPU 2139 -> 1493 s, shuffle 4.09 -> 3.18 GB, spill 1.26 -> 1.13 GB, read 24.46 -> 20.43 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 578 -> 398 s, shuffle 0.68 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.24 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 269 -> 268 MB.

@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from adstrata.operators.ids import compare_ids, duplicate_ids
 from adstrata.operators.joins import stacked
-from adstrata.schemas import BRONZE, BRONZE_ARCHIVE, EVENT_LAYERS, LAYERS, ROUTING_QUARANTINE, TARGETS, Table
+from adstrata.schemas import BRONZE, BRONZE_ARCHIVE, LAYERS, ROUTING_QUARANTINE, TARGETS, Table
 from adstrata.sources.warehouse import Transaction, Warehouse, external_folders
 
 LAST_ID = "last_id"
 LAST_ROUTED_ID = "last_routed_id"
 
-_NUMBERED = (*EVENT_LAYERS, BRONZE_ARCHIVE, ROUTING_QUARANTINE)
+_BESIDE_TARGETS = (BRONZE, BRONZE_ARCHIVE, ROUTING_QUARANTINE)
+
+
+class IdSpan(NamedTuple):
+    """How many rows were offered to a layer, with their lowest and highest id."""
+
+    row_count: int
+    low: int | None
+    high: int | None
 
 
 class KeyCheck(NamedTuple):
@@ -60,44 +68,61 @@ def offer_delivery(warehouse: Warehouse, table: Table, paths: Sequence[str]) ->
             raise ValueError(f"{path} lacks these columns of {table.name}: {', '.join(missing)}")
     deliveries = [external_folders(warehouse.spark, path) for path in paths]
     with warehouse.transaction() as tx:
-        offered = [tx.read_folders(table, folders) for folders in deliveries]
-        check = check_keys(tx, table, stacked(table.empty(warehouse.spark), *offered))
+        offered = stacked(table.empty(warehouse.spark), *[tx.read_folders(table, folders) for folders in deliveries])
+        span = _id_span(table, offered)
+        check = check_keys(tx, table, offered, span)
         if check.accepted and deliveries:
             tx.append_folders(table, list(chain(*deliveries)))
             # Two overlapping deliveries could both bring an id. Only one of them can advance the mark.
             tx.marks[f"{table.name}:attached_at_version"] = tx.version
-            reserve_stored_ids(tx)
+            reserve_stored_ids(tx, table, span.high)
     return check
 
 
-def check_keys(tx: Transaction, table: Table, offered: DataFrame) -> KeyCheck:
+def check_keys(tx: Transaction, table: Table, offered: DataFrame, span: IdSpan | None = None) -> KeyCheck:
     """Look for offered ids that repeat, or that the layer holds. Bronze still holds the ids that it has archived."""
-    count, low, high = offered.selectExpr("count(*)", "min(id)", "max(id)").first()
-    if not offered.where("id IS NULL").isEmpty():
-        raise ValueError(f"a row for {table.name} has no id")
-    homes = [BRONZE, BRONZE_ARCHIVE] if table == BRONZE else [table]
-    stored = stacked(*map(tx.read, homes)).where(F.col("id").between(low, high)).selectExpr("id", "true AS stored")
-    taken = compare_ids("offered & stored", offered.selectExpr("id", "true AS offered"), stored)
-    conflicts = stacked(duplicate_ids(offered), taken)
-    return KeyCheck(count, *conflicts.selectExpr("count(DISTINCT id)", "min(id)").first())
+    count, low, high = span or _id_span(table, offered)
+    homes, ids = [BRONZE, BRONZE_ARCHIVE] if table == BRONZE else [table], offered.select("id")
+    if any(map(tx.folders, homes)):
+        stored = stacked(*map(tx.read, homes)).where(F.col("id").between(low, high)).selectExpr("id", "true AS stored")
+        taken = compare_ids("offered & stored", offered.selectExpr("id", "true AS offered"), stored)
+        # A taken id counts as one more copy, so a single grouping finds both kinds of conflict.
+        ids = stacked(ids, taken.select("id"))
+    return KeyCheck(count, *duplicate_ids(ids).selectExpr("count(*)", "min(id)").first())
 
 
-def reserve_stored_ids(tx: Transaction) -> None:
-    """Take note of rows that were numbered elsewhere: new ids start above theirs, and routing looks them up."""
-    tx.marks[LAST_ID] = max(_highest_id(tx, _NUMBERED), tx.marks.get(LAST_ID, 0))
-    tx.marks[LAST_ROUTED_ID] = _highest_id(tx, TARGETS)
+def reserve_stored_ids(tx: Transaction, table: Table | None = None, held_id: int | None = None) -> None:
+    """Take note of rows that were numbered elsewhere: new ids start above theirs, and routing looks them up.
+
+    Only ids above those noted already are searched for, and above `held_id`, which `table` is known to hold.
+    """
+    routed = _highest_id(tx, TARGETS, tx.marks.get(LAST_ROUTED_ID), held_id if table in TARGETS else None)
+    tx.marks[LAST_ID] = _highest_id(tx, _BESIDE_TARGETS, tx.marks.get(LAST_ID, 0), held_id, routed)
+    tx.marks[LAST_ROUTED_ID] = routed or 0
 
 
 def last_id(tx: Transaction) -> int:
     """The highest id given so far. The tables are searched only until a load has recorded it."""
-    return tx.marks[LAST_ID] if LAST_ID in tx.marks else _highest_id(tx, _NUMBERED)
+    return tx.marks[LAST_ID] if LAST_ID in tx.marks else _highest_id(tx, _BESIDE_TARGETS + TARGETS) or 0
 
 
 def last_routed_id(tx: Transaction) -> int:
     """Like `last_id`, for the ids in silver and silver_nok."""
-    return tx.marks[LAST_ROUTED_ID] if LAST_ROUTED_ID in tx.marks else _highest_id(tx, TARGETS)
+    return tx.marks[LAST_ROUTED_ID] if LAST_ROUTED_ID in tx.marks else _highest_id(tx, TARGETS) or 0
+
+
+def _id_span(table: Table, offered: DataFrame) -> IdSpan:
+    count, with_id, low, high = offered.selectExpr("count(*)", "count(id)", "min(id)", "max(id)").first()
+    if with_id < count:
+        raise ValueError(f"a row for {table.name} has no id")
+    return IdSpan(count, low, high)
 
 
-def _highest_id(tx: Transaction, tables: Sequence[Table]) -> int:
-    ids = [tx.read(table).select("id") for table in tables if tx.folders(table)]
-    return reduce(DataFrame.union, ids).agg(F.zeroifnull(F.max("id"))).first()[0] if ids else 0
+def _highest_id(tx: Transaction, tables: Sequence[Table], *known: int | None) -> int | None:
+    """The highest of the `known` ids and those in the tables. Parquet skips all that lies below a known one."""
+    floor = max((value for value in known if value is not None), default=None)
+    if not (parts := [tx.read(table).select("id") for table in tables if tx.folders(table)]):
+        return floor
+    ids = reduce(DataFrame.union, parts)
+    (found,) = (ids if floor is None else ids.where(F.col("id") > floor)).agg(F.max("id")).first()
+    return floor if found is None else found

@@ -16,7 +16,7 @@ from adstrata.operators.gold import from_stored
 from adstrata.operators.ids import duplicate_ids
 from adstrata.plans.end_to_end import catch_up
 from adstrata.plans.housekeeping import compact
-from adstrata.plans.layers import attach_layer
+from adstrata.plans.layers import LAST_ID, LAST_ROUTED_ID, attach_layer, offer_delivery
 from adstrata.plans.load import backfill, load_archive, loaded_by_date
 from adstrata.plans.refresh import refresh, refresh_if_complete, refresh_incrementally
 from adstrata.plans.route import append_routed, route
@@ -38,6 +38,7 @@ from adstrata.sql import statement
 from adstrata.streaming.ingest import ingest_job
 from tests.builders import NOON, bronze_row, frame, message, payload, silver_row, store, write_snapshot
 from tests.comparison import assert_matches_sql, column, tuples
+from tests.effort import measured
 from tests.faults import stop_at_commit
 
 
@@ -46,6 +47,10 @@ def gold_of(warehouse, *changes: dict) -> dict:
     return {row["advertiser"]: row.asDict() for row in from_stored(refresh(warehouse)).collect()}
 
 
+def silver_export(folder: Path, ids) -> str:
+    return table_path(write_snapshot(folder, silver=list(map(silver_row, ids))), SILVER)
+
+
 def test_ingest_keeps_repeats_and_quarantines_the_raw_overlong_message(spark, warehouse, tmp_path):
     overlong = payload(page_url="x" * 256)
     folder = write_snapshot(tmp_path, ad_events=[message(0, payload())] * 2 + [message(1, overlong), message(2, None)])
@@ -115,6 +120,37 @@ def test_history_that_would_double_an_id_is_refused_whole(spark, warehouse, tmp_
     assert column(route(warehouse), "id") == [1, 2, 3]
 
 
+def test_attaching_reads_only_the_delivery_and_not_the_history_below_it(spark, warehouse, tmp_path):
+    with measured(spark) as first:
+        attach_layer(warehouse, SILVER, silver_export(tmp_path / "older", range(1_000)))
+    with measured(spark) as second:
+        attach_layer(warehouse, SILVER, silver_export(tmp_path / "newer", range(1_000, 1_010)))
+    assert (first.rows_read, second.rows_read) == (2 * 1_000, 3 * 10)
+    assert [warehouse.latest().marks[name] for name in (LAST_ID, LAST_ROUTED_ID)] == [1_009, 1_009]
+
+
+def test_an_id_conflicts_once_whether_it_repeats_is_taken_or_both(warehouse, tmp_path):
+    def offer(*ids: int | None):
+        return offer_delivery(warehouse, SILVER, [silver_export(tmp_path / str(len(ids)), ids)])
+
+    store(warehouse, SILVER, list(map(silver_row, [-5, 2, 4, 4, 6, 6])))
+    assert offer(-9, -5, 1, 1, 2, 2, 3, 6, 7) == (9, 4, -5)
+    with pytest.raises(ValueError, match="no id"):
+        offer(8, None, None)
+    assert offer() == (0, 0, None)
+    assert offer(3, 5) == (2, 0, None)
+    assert sorted(column(warehouse.read(SILVER), "id")) == [-5, 2, 3, 4, 4, 5, 6, 6]
+
+
+def test_attaching_also_reserves_higher_ids_that_were_stored_unnoted(warehouse, tmp_path):
+    attach_layer(warehouse, SILVER, silver_export(tmp_path / "first", [-3]))
+    assert [warehouse.latest().marks[name] for name in (LAST_ID, LAST_ROUTED_ID)] == [0, -3]
+    store(warehouse, SILVER_NOK, [silver_row(40)])
+    store(warehouse, BRONZE_ARCHIVE, [bronze_row(50)])
+    attach_layer(warehouse, SILVER, silver_export(tmp_path / "second", [7]))
+    assert [warehouse.latest().marks[name] for name in (LAST_ID, LAST_ROUTED_ID)] == [50, 40]
+
+
 def test_a_byte_order_mark_in_a_payload_survives_the_archive_wherever_its_line_falls(spark, warehouse, tmp_path):
     values = [BOM_UTF8 + payload()] * 20 + [BOM_UTF8, payload(user_id=7)]
     write_archive(frame(spark, AD_EVENTS, list(starmap(message, enumerate(values)))), str(tmp_path / "archive"))
