@@ -103,12 +103,15 @@ def reserve_stored_ids(tx: Transaction, table: Table | None = None, held_id: int
 
 def last_id(tx: Transaction) -> int:
     """The highest id given so far. The tables are searched only until a load has recorded it."""
-    return tx.marks[LAST_ID] if LAST_ID in tx.marks else _highest_id(tx, _BESIDE_TARGETS + TARGETS) or 0
+    if LAST_ID in tx.marks:
+        return tx.marks[LAST_ID]
+    # Ids are given in bronze, so its highest one leaves little to read in the tables that it feeds.
+    return _highest_id(tx, [*TARGETS, BRONZE_ARCHIVE, ROUTING_QUARANTINE], _highest_id(tx, [BRONZE])) or 0
 
 
-def last_routed_id(tx: Transaction) -> int:
-    """Like `last_id`, for the ids in silver and silver_nok."""
-    return tx.marks[LAST_ROUTED_ID] if LAST_ROUTED_ID in tx.marks else _highest_id(tx, TARGETS) or 0
+def last_routed_id(tx: Transaction, search_from: int | None = None) -> int:
+    """Like `last_id`, for the ids in silver and silver_nok. A search skips those up to `search_from`, as if routed."""
+    return tx.marks[LAST_ROUTED_ID] if LAST_ROUTED_ID in tx.marks else _highest_id(tx, TARGETS, search_from) or 0
 
 
 def _id_span(table: Table, offered: DataFrame) -> IdSpan:

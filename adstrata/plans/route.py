@@ -1,7 +1,8 @@
 """The ten-minute job: move waiting bronze rows to silver or silver_nok."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,13 @@ _ROUTED_AT = "routed_at_version"
 _SETTLED = "bronze:folders_without_pending_rows"
 
 
-def append_routed(tx: Transaction, bronze: DataFrame) -> DataFrame:
-    """Append the pending rows that no target holds yet, and return them with their `target_table`."""
+def append_routed(tx: Transaction, bronze: DataFrame, id_bounds: Sequence[int | None] = ()) -> DataFrame:
+    """Append the pending rows that no target holds yet, and return them with their `target_table`.
+
+    `id_bounds` saves a scan. If given, the lowest and the highest pending id must be among them.
+    """
     stamps = {"cleaning_time": utc_now(), "processed": F.lit(False), "bound_for": destination()}
-    with _new_rows(tx, pending(bronze)) as new:
+    with _new_rows(tx, pending(bronze), id_bounds) as new:
         folders = tx.write_split(SILVER, as_routed(new).withColumns(stamps), "bound_for")
     if folders:
         # Two overlapping runs could both add an id. Only one of them can advance the mark.
@@ -50,10 +54,11 @@ def route(warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     with warehouse.transaction() as tx:
         unseen = sorted(set(tx.folders(BRONZE)).difference(tx.marks.get(_SETTLED, [])))
-        if waiting := warehouse.folders_with(BRONZE, unseen, pending):
-            bronze = tx.withdraw_folders(BRONZE, waiting)
-            flagged = mark_processed(bronze)
-            added, _ = side_by_side(spark, lambda: append_routed(tx, bronze), lambda: tx.append(BRONZE, flagged))
+        if waiting := warehouse.folders_with(BRONZE, unseen, pending, range_of="id"):
+            bronze, id_bounds = tx.withdraw_folders(BRONZE, list(waiting)), list(chain(*waiting.values()))
+            added, _ = side_by_side(
+                spark, lambda: append_routed(tx, bronze, id_bounds), lambda: tx.append(BRONZE, mark_processed(bronze))
+            )
         else:
             added = both_targets(*[table.empty(spark) for table in TARGETS])
         if unseen:
@@ -85,26 +90,27 @@ def bronze_after_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _new_rows(tx: Transaction, waiting: DataFrame) -> Iterator[DataFrame]:
+def _new_rows(tx: Transaction, waiting: DataFrame, id_bounds: Sequence[int | None]) -> Iterator[DataFrame]:
     """The waiting rows that no target holds, for the length of a block."""
-    if id_range := _ids_to_look_up(tx, waiting):
-        routed = both_targets(*map(tx.read, TARGETS)).where(F.col("id").between(*id_range))
-        with materialized(routed_already(waiting, routed)) as done:
+    if id_range := _ids_to_look_up(tx, waiting, id_bounds):
+        in_range = F.col("id").between(*id_range)
+        routed = both_targets(*map(tx.read, TARGETS)).where(in_range)
+        with materialized(routed_already(waiting.where(in_range), routed)) as done:
             yield waiting.join(done, "id", "left_anti")
     else:
         yield waiting
 
 
-def _ids_to_look_up(tx: Transaction, waiting: DataFrame) -> tuple[int, int] | None:
-    """The range of the waiting ids, unless all are newer than those routed. The targets are then not even listed.
+def _ids_to_look_up(tx: Transaction, waiting: DataFrame, id_bounds: Sequence[int | None]) -> tuple[int, int] | None:
+    """The range of the waiting ids that are no newer than those routed. Without any, the targets are not even listed.
 
     That is the normal case, so the cost of a run does not grow with the history.
     """
     if LAST_ROUTED_ID not in tx.marks and not any(map(tx.folders, TARGETS)):
         return None
-    lowest, highest = waiting.selectExpr("min(id)", "max(id)").first()
-    if lowest is None:
+    if not (ids := set(id_bounds or waiting.selectExpr("min(id)", "max(id)").first()) - {None}):
         return None
-    routed_through = last_routed_id(tx)
+    lowest, highest = min(ids), max(ids)
+    routed_through = last_routed_id(tx, search_from=lowest)
     tx.marks[LAST_ROUTED_ID] = max(highest, routed_through)
-    return (lowest, highest) if lowest <= routed_through else None
+    return (lowest, min(highest, routed_through)) if lowest <= routed_through else None

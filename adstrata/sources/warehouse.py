@@ -105,18 +105,27 @@ class Warehouse:
         parts = [readers[tree].schema(table.ddl).parquet(*paths) for tree, paths in trees.items()]
         return stacked(*[rows.selectExpr(*table.columns, *also) for rows in parts])
 
-    def folders_with(self, table: Table, folders: list[str], select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Those of a table's `folders` in which `select` finds a row. One row per folder is collected."""
+    def folders_with(
+        self, table: Table, folders: list[str], select: Callable[[DataFrame], DataFrame], range_of: str | None = None
+    ) -> dict[str, list]:
+        """Those of a table's `folders` in which `select` finds a row. One row per folder is collected.
+
+        Each comes with the lowest and highest value of the column `range_of` in those rows. A single folder is
+        read only up to its first such row, so it comes with no values.
+        """
         if len(folders) <= 1:
-            return [folder for folder in folders if not select(self.read_folders(table, folders)).isEmpty()]
+            return {folder: [] for folder in folders if not select(self.read_folders(table, folders)).isEmpty()}
         # Attached data may be a single file, which then stands for itself.
         attached = [posixpath.basename(folder) for folder in filter(is_external, folders) if _PARTITION not in folder]
-        files = select(self.read_folders(table, folders, "_metadata.file_path AS _file")).select("_file").distinct()
+        found = select(self.read_folders(table, folders, "_metadata.file_path AS _file"))
+        value = F.col(range_of) if range_of else F.lit(None)
+        files = found.groupBy("_file").agg(F.min(value).alias("low"), F.max(value).alias("high"))
         file = F.expr("url_decode(replace(_file, '+', '%2B'))")
         owner = F.when(F.substring_index(file, "/", -1).isin(attached), F.array(file)).otherwise(F.array())
-        owners = files.select(F.explode(F.array_append(owner, F.regexp_replace(file, "/[^/]*$", "")))).distinct()
-        touched = {_bare_path(path) for (path,) in owners.collect()}
-        return [folder for folder in folders if _bare_path(self.locate(folder)) in touched]
+        owners = files.withColumn("owner", F.explode(F.array_append(owner, F.regexp_replace(file, "/[^/]*$", ""))))
+        ranges = owners.groupBy("owner").agg(F.min("low"), F.max("high"))
+        touched = {_bare_path(path): bounds for path, *bounds in ranges.collect()}
+        return {folder: touched[path] for folder in folders if (path := _bare_path(self.locate(folder))) in touched}
 
     def locate(self, folder: str) -> str:
         return folder if is_external(folder) else f"{self.root.path}/{folder}"
@@ -222,7 +231,7 @@ class Transaction:
 
         The caller appends what is to stay. An update thus rewrites the folders it touches, not the table.
         """
-        affected = self.warehouse.folders_with(table, self.folders(table), select)
+        affected = list(self.warehouse.folders_with(table, self.folders(table), select))
         return self.withdraw_folders(table, affected) if affected else table.empty(self.warehouse.spark)
 
     def withdraw_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:

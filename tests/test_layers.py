@@ -3,6 +3,7 @@
 import os
 import shutil
 from codecs import BOM_UTF8
+from collections import Counter
 from datetime import datetime
 from itertools import starmap
 from pathlib import Path
@@ -16,7 +17,7 @@ from adstrata.operators.gold import from_stored
 from adstrata.operators.ids import duplicate_ids
 from adstrata.plans.end_to_end import catch_up
 from adstrata.plans.housekeeping import compact
-from adstrata.plans.layers import LAST_ID, LAST_ROUTED_ID, attach_layer, offer_delivery
+from adstrata.plans.layers import LAST_ID, LAST_ROUTED_ID, attach_layer, last_id, offer_delivery
 from adstrata.plans.load import backfill, load_archive, loaded_by_date
 from adstrata.plans.refresh import refresh, refresh_if_complete, refresh_incrementally
 from adstrata.plans.route import append_routed, route
@@ -33,7 +34,7 @@ from adstrata.schemas import (
 from adstrata.session import shared_folder
 from adstrata.sources.snapshot import read_table, stream_table, table_path
 from adstrata.sources.text_archive import write_archive
-from adstrata.sources.warehouse import ConflictError
+from adstrata.sources.warehouse import ConflictError, Transaction
 from adstrata.sql import statement
 from adstrata.streaming.ingest import ingest_job
 from tests.builders import NOON, bronze_row, frame, message, payload, silver_row, store, write_snapshot
@@ -248,6 +249,43 @@ def test_routing_new_ids_reads_no_history_but_old_ids_are_still_looked_up(wareho
     assert column(route(warehouse), "id") == [7]
 
 
+def test_the_search_for_the_last_id_reads_only_what_lies_above_bronze(spark, warehouse):
+    assert last_id(Transaction(warehouse, warehouse.latest())) == 0
+    store(warehouse, SILVER, list(map(silver_row, range(-1_010, -10))))
+    assert last_id(Transaction(warehouse, warehouse.latest())) == -11
+    store(warehouse, BRONZE, [bronze_row(-10), bronze_row(None)])
+    store(warehouse, BRONZE_ARCHIVE, [bronze_row(-7)])
+    with measured(spark) as effort:
+        assert last_id(Transaction(warehouse, warehouse.latest())) == -7
+    assert effort.rows_read == 3
+
+
+def test_routing_after_an_outage_skips_old_silver_and_looks_up_only_old_ids(spark, warehouse):
+    store(warehouse, SILVER, list(map(silver_row, range(10_000))))
+    store(warehouse, SILVER, [silver_row(10_001)])
+    store(warehouse, BRONZE, [bronze_row(10_000), bronze_row(10_001)])
+    store(warehouse, BRONZE, list(map(bronze_row, range(20_000, 30_000))))
+    with measured(spark) as effort:
+        added = route(warehouse)
+    assert set(column(added, "id")) == {10_000, *range(20_000, 30_000)}
+    # The new rows are read to find them, to route them and to flag them.
+    assert effort.rows_read < 4 * 10_000
+    assert warehouse.latest().marks[LAST_ROUTED_ID] == 29_999
+
+
+@pytest.mark.parametrize(("routed_id", "last_routed"), [(-9, 6), (-2, 6), (4, 6), (6, 6), (9, 9)])
+def test_routing_keeps_null_and_repeated_ids_wherever_the_routed_ones_lie(warehouse, routed_id, last_routed):
+    store(warehouse, SILVER_NOK, [silver_row(routed_id)])
+    folders = [[None], [4, 4, None], [6, -2]]
+    for ids in folders:
+        store(warehouse, BRONZE, list(map(bronze_row, ids)))
+    store(warehouse, BRONZE, [bronze_row(50, processed=None)])
+    added = Counter(row["id"] for row in route(warehouse).collect())
+    assert added == Counter(row_id for ids in folders for row_id in ids if row_id != routed_id)
+    assert warehouse.latest().marks[LAST_ROUTED_ID] == last_routed
+    assert warehouse.read(BRONZE).where("NOT processed").isEmpty()
+
+
 def test_routing_leaves_no_scratch_behind(spark, warehouse):
     store(warehouse, SILVER, [silver_row(5)])
     store(warehouse, BRONZE, [bronze_row(4), bronze_row(5)])
